@@ -15,11 +15,6 @@ def nanos(score: Column | str) -> Column:
     return F.floor(score * 1e9 + 0.5)
 
 
-def jaccard(n_common: Column, n1: Column, n2: Column) -> Column:
-    """Shared members divided by the members of either set."""
-    return n_common / (n1 + n2 - n_common)
-
-
 def set_cosine(first: Column | str, second: Column | str) -> Column:
     """Cosine of two arrays of distinct values; null if either is null or empty."""
     sizes = F.array_size(first).cast("double") * F.array_size(second)

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The ten punctuation marks that are deleted before words are counted.
 DELETED_MARKS = "([,.!?:;])"
+# Unicode white space: six control characters and the separators, the last of which is the ideographic space.
+WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c).startswith("Z"))
 
 
 def trimmed(text: Column | str) -> Column:
     """Strip Unicode white space from both ends; Spark's ``trim`` leaves tabs and no-break spaces."""
-    return F.regexp_replace(text, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def _tokens(text: Column | str, deleted: str, token: str) -> Column:

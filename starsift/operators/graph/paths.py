@@ -111,8 +111,11 @@ def edge_betweenness(graph: Graph, max_roots: int | None = None) -> DataFrame:
     small, large = graph.split_by_size(TASK_EDGES)
     schema = f"src {graph.id_type}, dst {graph.id_type}, betweenness double"
     parts = [_root_slices(small, max_roots).applyInArrow(lambda edges: kernels.betweenness_part(edges, max_roots), schema)]
-    for roots in _root_batches(large, max_roots) if large else ():
-        lasting = scratch_path(spark, "betweenness")
-        with scratch_scope(spark):
-            parts.append(materialize(_betweenness_by_joins(large, roots), lasting))
+    if large:
+        # An edge that no sampled root's paths cross still needs its row.
+        parts.append(large.edges.selectExpr("src", "dst", "0D AS betweenness"))
+        for roots in _root_batches(large, max_roots):
+            lasting = scratch_path(spark, "betweenness")
+            with scratch_scope(spark):
+                parts.append(materialize(_betweenness_by_joins(large, roots), lasting))
     return reduce(DataFrame.unionByName, parts).groupBy("src", "dst").agg(F.sum("betweenness").alias("betweenness"))

@@ -1,9 +1,9 @@
-"""Stars from review text, by ridge regression on hashed words."""
+"""Stars from review text, by ridge regression on its words."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +24,26 @@ def _documents(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 
 def fit_text_model(
-    reviews: DataFrame, stopwords: DataFrame, n_features: int = 2**17, penalty: float = 2.0, iterations: int = 25
+    reviews: DataFrame,
+    stopwords: DataFrame,
+    min_reviews: int = 5,
+    vocabulary_size: int = 2**18,
+    penalty: float = 2.0,
+    iterations: int = 10,
 ) -> PipelineModel:
-    """Learn which words go with which stars. ``penalty`` weighs the squared coefficients against the total error."""
+    """Learn a weight for each of the commonest words that at least ``min_reviews`` reviews use.
+
+    ``penalty`` weighs the squared weights against the total error. Without such words the model predicts the mean.
+    """
     documents = materialize(_documents(reviews.where("stars IS NOT NULL"), stopwords))
-    n_documents = known_row_count(documents)
-    if not n_documents:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {NEUTRAL_STARS}D AS prediction FROM __THIS__")])
-    regression = LinearRegression(
-        labelCol="stars", regParam=penalty / n_documents, standardization=False, solver="l-bfgs", maxIter=iterations, tol=1e-4
-    )
-    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features, binary=True)
-    return Pipeline(stages=[hashing, Normalizer(inputCol="counts", outputCol="features"), regression]).fit(documents)
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_reviews, vocabSize=vocabulary_size)
+    words = counter.fit(documents)
+    if not words.transform(documents).schema["counts"].metadata["ml_attr"]["num_attrs"]:
+        mean = documents.agg(F.coalesce(F.avg("stars"), F.lit(NEUTRAL_STARS))).first()[0]
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {mean}D AS prediction FROM __THIS__")])
+    regression = LinearRegression(labelCol="stars", standardization=False, solver="l-bfgs", maxIter=iterations)
+    regression.setRegParam(penalty / known_row_count(documents))
+    return Pipeline(stages=[words, Normalizer(inputCol="counts", outputCol="features"), regression]).fit(documents)
 
 
 def predict_from_text(model: PipelineModel, reviews: DataFrame, stopwords: DataFrame) -> DataFrame:

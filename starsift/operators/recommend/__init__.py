@@ -1 +1,8 @@
 """Content-based and collaborative recommenders."""
+
+from pyspark import cloudpickle
+
+from starsift.operators.recommend import kernels
+
+# Ship the kernel with each task, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(kernels)

@@ -9,31 +9,35 @@ from pyspark.sql import functions as F
 
 from starsift.operators.sets import tiles
 from starsift.operators.sets.overlap import Threshold, overlapping_pairs
-from starsift.operators.skew import HotKeys, shuffle_partitions
-from starsift.workspace import known_row_count, materialize, materialize_once
+from starsift.operators.skew import shuffle_partitions, skew_join
+from starsift.workspace import known_row_count, materialize, materialize_once, project
 
 # Hashes come in groups. The hash range is cut into a prime number of strata, and within a group each member
 # steps through different strata, so it is sure to have a low value somewhere. As in SuperMinHash (Ertl, 2017),
 # that keeps every hash uniform while far fewer pairs of small sets are missed than with independent hashes.
+# A member's offset within the stratum is the same in all hashes, and tells which member a minimum came from.
 _GROUP_HASHES = 50
 _STRATA = 53
 _STRATUM_WIDTH = 2**50
 
+# Bands per 64-bit word of a bit set, leaving out the sign.
+_WORD_BANDS = 63
+
 # Sets are compared in shards of at most about this many members.
 SHARD_MEMBERS = 4_096
 
 
 def _signature_groups(sets: DataFrame, n_hashes: int, seed: int) -> DataFrame:
     """Return ``(id, hash_group, n, minima)``. Minima combine before the shuffle, so a large set is no burden."""
-    span = _STRATA * _STRATUM_WIDTH
     grouped = sets.selectExpr("id", "member", f"explode(sequence(0, {(n_hashes - 1) // _GROUP_HASHES})) AS hash_group")
     walks = grouped.selectExpr(
         "id",
         "hash_group",
-        f"pmod(xxhash64(member, hash_group, {seed}, 'start'), {span}) AS start",
-        f"(1 + pmod(xxhash64(member, hash_group, {seed}, 'step'), {_STRATA - 1})) * {_STRATUM_WIDTH} AS step",
+        f"pmod(xxhash64(member, {seed}), {_STRATUM_WIDTH})"
+        f" + pmod(xxhash64(member, {seed}, hash_group, 'start'), {_STRATA}) * {_STRATUM_WIDTH} AS start",
+        f"(1 + pmod(xxhash64(member, {seed}, hash_group, 'step'), {_STRATA - 1})) * {_STRATUM_WIDTH} AS step",
     )
-    minima = ", ".join(f"min((start + {index} * step) % {span})" for index in range(_GROUP_HASHES))
+    minima = ", ".join(f"min((start + {index} * step) % {_STRATA * _STRATUM_WIDTH})" for index in range(_GROUP_HASHES))
     return walks.groupBy("id", "hash_group").agg(F.count("*").alias("n"), F.expr(f"array({minima}) AS minima"))
 
 
@@ -44,17 +48,33 @@ def signatures(sets: DataFrame, n_hashes: int = 100, seed: int = 0) -> DataFrame
     return groups.groupBy("id", "n").agg(F.expr(f"slice({in_order}, 1, {n_hashes}) AS signature"))
 
 
-def _band_buckets(signed: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Return ``(id, n, band, bucket)``; sets that agree on all ``rows`` values of a band share its bucket."""
-    per_band = signed.selectExpr("id", "n", "signature", f"explode(sequence(0, {bands - 1})) AS band")
-    return per_band.selectExpr("id", "n", "band", f"xxhash64(slice(signature, band * {rows} + 1, {rows})) AS bucket")
+def _band_buckets(sets: DataFrame, bands: int, rows: int, seed: int) -> DataFrame:
+    """Return ``(id, n, buckets)``, where a band's bucket stands for the members that its ``rows`` minima came from.
+
+    A member of a small set wins in many bands. Joining on the bucket alone, not on band and bucket,
+    lets two sets meet once for all those bands.
+    """
+    if bands < 1 or rows < 1:
+        raise ValueError("bands and rows must be at least 1")
+    winners = ", ".join(f"signature[band * {rows} + {row}] % {_STRATUM_WIDTH}" for row in range(rows))
+    buckets = f"transform(sequence(0, {bands - 1}), band -> xxhash64({winners})) AS buckets"
+    return materialize(signatures(sets, bands * rows, seed)).selectExpr("id", "n", buckets)
 
 
 def band_candidates(sets: DataFrame, bands: int, rows: int, seed: int = 0) -> DataFrame:
     """Return ``(id1, id2, n_bands, first_band)`` for the pairs that agree on a whole band, unverified."""
-    buckets = _band_buckets(materialize(signatures(sets, bands * rows, seed)), bands, rows)
-    matches = tiles.bucket_matches(buckets.drop("n"), ["bucket", "band"])
-    return matches.groupBy("id1", "id2").agg(F.expr("int(count(*)) AS n_bands"), F.min("band").alias("first_band"))
+    # The bands in which a set has a bucket are a bit set, held in several columns.
+    words = {f"from_{start}_": start for start in range(0, bands, _WORD_BANDS)}
+    own = (
+        F.expr(f"bit_or(IF(band - {start} BETWEEN 0 AND {_WORD_BANDS - 1}, shiftleft(1L, band - {start}), 0)) AS {word}")
+        for word, start in words.items()
+    )
+    per_band = _band_buckets(sets, bands, rows, seed).selectExpr("id", "posexplode_outer(buckets) AS (band, bucket)")
+    matches = tiles.bucket_matches(materialize(per_band.groupBy("id", "bucket").agg(*own)), "bucket")
+    shared = matches.groupBy("id1", "id2").agg(*(F.expr(f"bit_or({word}1 & {word}2) AS {word}") for word in words))
+    n_bands = " + ".join(f"bit_count({word})" for word in words)
+    lowest = ", ".join(f"{start} + bit_count((nullif({word}, 0) & -{word}) - 1)" for word, start in words.items())
+    return shared.selectExpr("id1", "id2", f"{n_bands} AS n_bands", f"coalesce({lowest}) AS first_band").where("n_bands > 0")
 
 
 def count_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -69,8 +89,7 @@ def count_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     large = sets.groupBy("id").count().where(f"count > {SHARD_MEMBERS}")
     shards = (
-        HotKeys(sets, "id")
-        .join(sets, large, "id", "left")
+        skew_join(sets, large, "id", "left")
         .groupBy("id", F.expr(f"pmod(hash(member), {n_shards('coalesce(count, 1)')}) AS shard"))
         .agg(F.collect_list("member").alias("members"))
     )
@@ -90,19 +109,28 @@ def lsh_pairs(sets: DataFrame, threshold: Threshold, bands: int = 100, rows: int
     its sets go through the exact search instead, which finds every qualifying pair among them.
     """
     sets = materialize_once(sets)
-    signed = materialize(signatures(sets, bands * rows, seed).where(threshold.met("n", "n", "n")))
-    bucket = ["bucket", "band"]
-    buckets = _band_buckets(signed, bands, rows)
-    crowded = materialize(buckets.groupBy(*bucket).count().where(f"count > {tiles.BLOCK_ROWS}"))
-
-    roomy = buckets.join(crowded, bucket, "left_anti").repartition(shuffle_partitions(sets), *bucket)
-    first, second = (roomy.selectExpr(*bucket, f"id AS id{side}", f"n AS n{side}") for side in (1, 2))
-    matches = first.join(second.hint("merge"), bucket).where("id1 < id2").where(threshold.met("least(n1, n2)"))
-    found = count_common(matches.select("id1", "id2", "n1", "n2").distinct(), sets).where(threshold.met("n_common"))
+    signed = _band_buckets(sets, bands, rows, seed).where(threshold.met("n", "n", "n"))
+    # With one row per band, a shared member is either a shared bucket or a member that never won.
+    n_unseen = "n - size(buckets)" if rows == 1 else "n"
+    buckets = signed.withColumn("buckets", F.array_distinct("buckets")).selectExpr(
+        "id", "n", f"{n_unseen} AS n_unseen", "explode_outer(buckets) AS bucket"
+    )
+    crowded = materialize(buckets.groupBy("bucket").count().where(f"count > {tiles.BLOCK_ROWS}"))
+
+    roomy = buckets.join(crowded, "bucket", "left_anti").repartition(shuffle_partitions(sets), "bucket")
+    first, second = (roomy.toDF("bucket", f"id{side}", f"n{side}", f"n_unseen{side}") for side in (1, 2))
+    candidates = (
+        first.join(second.hint("merge"), "bucket")
+        .where(f"id1 < id2 AND {threshold.met('least(n1, n2)')}")
+        .groupBy("id1", "id2", "n1", "n2")
+        .agg(F.expr("count(*) + max(n_unseen1 + n_unseen2) AS at_most"))
+        .where(threshold.met("least(at_most, n1, n2)"))
+    )
+    found = count_common(candidates.drop("at_most"), sets).where(threshold.met("n_common"))
     if not known_row_count(crowded):
         return found
-    in_crowds = buckets.join(crowded, bucket, "left_semi").select("id").distinct()
-    crowd_sets = HotKeys(sets, "id").join(sets.select("id", "member"), in_crowds, "id")
+    in_crowds = buckets.join(crowded, "bucket", "left_semi").select("id").distinct()
+    crowd_sets = skew_join(project(sets, "id", "member"), in_crowds, "id")
     return found.unionByName(overlapping_pairs(crowd_sets, threshold)).distinct()
 
 

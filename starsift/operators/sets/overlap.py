@@ -11,10 +11,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.scores import jaccard
 from starsift.operators.sets.tiles import bucket_matches
 from starsift.operators.skew import HotKeys, skew_join
 from starsift.workspace import materialize, materialize_once
@@ -35,12 +34,14 @@ class Threshold:
         if self.min_common < 1 or not 0 <= self.min_jaccard <= 1:
             raise ValueError("min_common must be at least 1, and min_jaccard from 0 to 1")
 
-    def met(self, n_common: str, n1: str = "n1", n2: str = "n2") -> Column:
-        """Whether sets of sizes ``n1`` and ``n2`` qualify with ``n_common`` members; all are SQL expressions."""
-        enough = F.expr(f"{n_common} >= {self.min_common} AND least({n1}, {n2}) >= {self.min_size}")
-        if not self.min_jaccard:
-            return enough
-        return enough & (jaccard(F.expr(n_common), F.expr(n1), F.expr(n2)) >= self.min_jaccard)
+    def met(self, n_common: str, n1: str = "n1", n2: str = "n2") -> str:
+        """The SQL condition that sets of sizes ``n1`` and ``n2`` qualify with ``n_common`` shared members."""
+        condition = f"{n_common} >= {self.min_common}"
+        if self.min_size > 1:
+            condition += f" AND least({n1}, {n2}) >= {self.min_size}"
+        if self.min_jaccard > 0:
+            condition += f" AND {n_common} / ({n1} + {n2} - {n_common}) >= {self.min_jaccard}D"
+        return f"({condition})"
 
 
 def memberships(df: DataFrame, key: str, member: str) -> DataFrame:
@@ -62,7 +63,7 @@ def _cutoffs(rated: DataFrame, threshold: Threshold) -> DataFrame:
     enough_alone = threshold.met("n_top", "n", f"greatest(n_top, {threshold.min_size})")
     return (
         levels.where(threshold.met("n", "n", "n"))
-        .withColumn("held", (F.col("level") > RARE_MEMBER_SETS) & ~enough_alone)
+        .withColumn("held", F.expr(f"level > {RARE_MEMBER_SETS} AND NOT {enough_alone}"))
         .groupBy("id", "n")
         .agg(F.expr("max(IF(held, 0, level)) AS cutoff"), F.expr("sum(IF(held, count, 0)) AS n_held"))
     )
@@ -94,7 +95,7 @@ def overlapping_pairs(
 
     # The shared members that the join misses are all held back by the set with the lower cutoff.
     matches = (
-        bucket_matches(ranked.where("popularity BETWEEN 2 AND cutoff").drop("popularity"), ["member"], focus)
+        bucket_matches(ranked.where("popularity BETWEEN 2 AND cutoff").drop("popularity"), "member", focus)
         .where(threshold.met("least(n1, n2)"))
         .selectExpr("*", "cutoff1 <= cutoff2 AS first_holds", "IF(cutoff1 <= cutoff2, n_held1, n_held2) AS n_held")
     )
@@ -137,7 +138,7 @@ def changed_pairs(
 
 def with_jaccard(pairs: DataFrame) -> DataFrame:
     """Add ``sim``, the Jaccard similarity, to ``(n1, n2, n_common)`` rows."""
-    return pairs.withColumn("sim", jaccard(F.col("n_common"), F.col("n1"), F.col("n2")))
+    return pairs.withColumn("sim", F.expr("n_common / (n1 + n2 - n_common)"))
 
 
 def both_ways(pairs: DataFrame, key: str, partner: str) -> DataFrame:

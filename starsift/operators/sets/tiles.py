@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from starsift.operators.skew import shuffle_partitions
 BLOCK_ROWS = 1_000
 
 
-def bucket_matches(rows: DataFrame, bucket: Sequence[str], focus: str | None = None) -> DataFrame:
+def bucket_matches(rows: DataFrame, bucket: str, focus: str | None = None) -> DataFrame:
     """Match rows of different ``id`` that have the same ``bucket``, each two of them once.
 
     The other columns come back twice, suffixed 1 and 2, with ``id1 < id2``. With ``focus``, a boolean
@@ -22,15 +20,15 @@ def bucket_matches(rows: DataFrame, bucket: Sequence[str], focus: str | None = N
     Callers keep popular values out of the buckets. A bucket that is large all the same is split into
     blocks, and each two blocks meet in a tile of their own, so that no task takes the whole bucket.
     """
-    carried = [column for column in rows.columns if column not in bucket]
-    large = rows.groupBy(*bucket).count().where(f"count > {BLOCK_ROWS}")
+    carried = [column for column in rows.columns if column != bucket]
+    large = rows.groupBy(bucket).count().where(f"count > {BLOCK_ROWS}")
     tiles = (
-        rows.join(large, list(bucket), "left")
+        rows.join(large, bucket, "left")
         .selectExpr(*rows.columns, f"int(ceil(coalesce(count, 1) / {BLOCK_ROWS})) AS n_blocks")
         .selectExpr("*", "pmod(hash(id), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other")
         .selectExpr(*rows.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
     )
-    tile = [*bucket, "low", "high"]
+    tile = [bucket, "low", "high"]
     tiles = tiles.repartition(shuffle_partitions(rows), *tile)
     first, second = (
         tiles.selectExpr(*tile, *(f"{column} AS {column}{side}" for column in [*carried, "block"])) for side in (1, 2)

@@ -80,7 +80,10 @@ def dominant_words(reviews: DataFrame, stopwords: DataFrame, share: float = 0.00
         .groupBy("sketch_group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {capacity}) AS sketch"), F.count("*").alias("total"))
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {capacity}) AS sketch", "sum(total) AS total")
+    # Spark cannot combine zero sketches. With a constant key, no input means no group.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"), F.sum("total").alias("total")
+    )
     estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total")
     return estimates.where(F.col("count") >= F.col("total") * (0.75 * share)).selectExpr(
         "item AS word", "count AS approx_n"

@@ -26,12 +26,20 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def fully_parsed(records: DataFrame) -> DataFrame:
+    """Keep later filters out of the JSON parser, which would skip the rest of a rejected line unchecked.
+
+    The condition always holds, but Spark moves no filter past one that it considers non-deterministic.
+    """
+    return records.where("spark_partition_id() >= 0")
+
+
 def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read JSON lines with a declared schema. Extra fields are ignored; a malformed line fails the job."""
     reader = spark.read.schema(schema)
     if is_parquet(path):
         return reader.parquet(path)
-    return reader.options(**JSON_OPTIONS).json(path)
+    return fully_parsed(reader.options(**JSON_OPTIONS).json(path))
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:

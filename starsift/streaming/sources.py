@@ -22,12 +22,12 @@ def _stream(spark: SparkSession, path: str, schema: str, pace: Pace, exchange_fo
 
 def stream_reviews(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """Reviews from JSON lines."""
-    return _stream(spark, path, schemas.REVIEWS, pace, "json", **readers.JSON_OPTIONS)
+    return readers.fully_parsed(_stream(spark, path, schemas.REVIEWS, pace, "json", **readers.JSON_OPTIONS))
 
 
 def stream_pairs(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """Requests for predictions from JSON lines."""
-    return _stream(spark, path, schemas.PAIRS, pace, "json", **readers.JSON_OPTIONS)
+    return readers.fully_parsed(_stream(spark, path, schemas.PAIRS, pace, "json", **readers.JSON_OPTIONS))
 
 
 def stream_visits(spark: SparkSession, path: str, pace: Pace) -> DataFrame:

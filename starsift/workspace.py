@@ -62,7 +62,8 @@ def materialize(df: DataFrame, path: str | None = None, session: SparkSession |
     spark = session or df.sparkSession
     path = path or scratch_path(spark, "table")
     written = Observation()
-    df.observe(written, F.expr("count(*) AS n_rows")).write.parquet(path)
+    # Without dictionaries the files are quicker to write, and their size is a fair guide to what can be broadcast.
+    df.observe(written, F.expr("count(*) AS n_rows")).write.option("parquet.enable.dictionary", "false").parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _row_counts[table] = written.get["n_rows"]
     return table
