@@ -82,7 +82,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
             command.add_argument(name, **_value_options(hints[name]))
         else:
             flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_value_options(hints[name]))
+            options = _value_options(hints[name])
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
     command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators.graph.communities import community_lists, label_propagation
+from starsift.operators.graph.communities import label_propagation, member_lists, with_positions
 from starsift.operators.graph.covisits import covisit_edges, covisit_graph
 from starsift.operators.graph.girvan_newman import girvan_newman
 from starsift.operators.graph.louvain import louvain
@@ -18,9 +18,9 @@ from starsift.workspace import materialize
 
 
 def _report_communities(partition: DataFrame, output: str) -> DataFrame:
-    communities = community_lists(partition)
-    write_community_report(communities, output)
-    return communities
+    members = with_positions(partition)
+    write_community_report(members, output)
+    return member_lists(members)
 
 
 def _report_betweenness(graph: Graph, output: str, max_roots: int | None = None) -> DataFrame:

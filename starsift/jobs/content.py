@@ -19,6 +19,8 @@ def train_content_model(
     return read_content_model(spark, model)
 
 
-def predict_content_matches(spark: SparkSession, pairs: str, model: str, output: str, min_sim: float = 0.01) -> DataFrame:
+def predict_content_matches(
+    spark: SparkSession, pairs: str, model: str, output: str, min_sim: float = 0.01
+) -> DataFrame:
     """Score user and business pairs against a saved content model and write those that match."""
     return write_json_lines(matching_pairs(read_pairs(spark, pairs), read_content_model(spark, model), min_sim), output)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import HotKeys, shuffle_partitions
+from starsift.operators.skew import HotKeys, shuffle_partitions, skew_join
 from starsift.workspace import materialize, materialize_once
 
 
@@ -37,4 +37,5 @@ def containing_baskets(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
 def with_support(candidates: DataFrame, baskets: DataFrame) -> DataFrame:
     """Add the ``support`` of each row's ``itemset``; it is 0 for the empty set."""
     counts = containing_baskets(candidates, baskets).groupBy("itemset").agg(F.count("*").alias("support"))
-    return candidates.join(counts, "itemset", "left").select(*candidates.columns, F.zeroifnull("support").alias("support"))
+    counted = skew_join(candidates, counts, "itemset", "left")
+    return counted.select(*candidates.columns, F.zeroifnull("support").alias("support"))

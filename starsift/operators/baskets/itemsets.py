@@ -19,7 +19,7 @@ from starsift.operators.baskets import kernels
 from starsift.operators.sets.overlap import Threshold, memberships, overlapping_pairs
 from starsift.operators.skew import shuffle_partitions, skew_join
 from starsift.sources.versions import Versions
-from starsift.workspace import materialize, materialize_once, project
+from starsift.workspace import materialize, materialize_measuring, materialize_once, project
 
 # An itemset in at most this many baskets has all its extensions mined in one task.
 TASK_BASKETS = 2_000
@@ -66,11 +66,11 @@ def _item_projections(baskets: DataFrame, min_support: int) -> DataFrame:
         "IF(n1 <= n2, id2, id1) AS partner",
         "greatest(n1, n2) AS partner_support",
     )
-    together = skew_join(baskets, materialize(partners), "item").join(
-        baskets.withColumnRenamed("item", "partner"), ["basket", "partner"]
-    )
+    holders = skew_join(baskets, partners, "item")
+    together = holders.join(baskets.withColumnRenamed("item", "partner"), ["basket", "partner"])
     tail = F.expr("sort_array(collect_list(struct(partner_support, partner))).partner AS tail")
-    return together.groupBy("item", "support", "basket").agg(tail).selectExpr("array(item) AS itemset", "support", "tail")
+    tails = together.groupBy("item", "support", "basket").agg(tail)
+    return tails.selectExpr("array(item) AS itemset", "support", "tail")
 
 
 def _extensions(projections: DataFrame) -> DataFrame:
@@ -103,11 +103,11 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int | None
     found = [frequent_items(baskets, min_support)]
     projections, size = _item_projections(baskets, min_support), 1
     while size < limit:
-        projections = materialize(projections)
+        projections, top_support = materialize_measuring(projections, "max(support)")
         found.append(_mine_in_tasks(projections.where(f"support <= {TASK_BASKETS}"), min_support, limit))
-        common = projections.where(f"support > {TASK_BASKETS}")
-        if common.isEmpty():
+        if top_support <= TASK_BASKETS:
             break
+        common = projections.where(f"support > {TASK_BASKETS}")
         found.append(materialize(_frequent(_extensions(common), min_support)))
         projections, size = _next_projections(common, found[-1]), size + 1
     return reduce(DataFrame.union, found)

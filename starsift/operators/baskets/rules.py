@@ -50,10 +50,11 @@ def association_rules(baskets: DataFrame, min_support: int, min_confidence: floa
 
 
 def recommend_by_rules(baskets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
-    """Return ``(basket, rank, item, confidence)`` for the ``k`` best items that a basket's rules point to and it lacks."""
+    """Return ``(basket, rank, item, confidence)`` for the ``k`` best new items that a basket's rules point to."""
     baskets = materialize_once(baskets)
     rules = materialize(rules.selectExpr("antecedent AS itemset", "consequent AS item", "confidence"))
     fired = containing_baskets(rules, baskets).join(rules, "itemset")
     best = fired.groupBy("basket", "item").agg(F.max("confidence").alias("confidence"))
     new = best.join(baskets, ["basket", "item"], "left_anti")
-    return top_k_per_group(new, ["basket"], [F.desc("confidence"), "item"], k).select("basket", "rank", "item", "confidence")
+    ranked = top_k_per_group(new, ["basket"], [F.desc("confidence"), "item"], k)
+    return ranked.select("basket", "rank", "item", "confidence")

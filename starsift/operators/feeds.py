@@ -88,7 +88,7 @@ def latest_records(parsed: DataFrame, keys: Sequence[str], fields: Sequence[str]
 def merge_records(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Lay ``updates`` over ``stored`` and add each row's ``origin``: kept, replaced or inserted."""
     kept = stored.join(updates.select(key), key, "left_anti").withColumn("origin", F.lit("kept"))
-    known = stored.select(key, F.lit("replaced").alias("origin"))
+    known = stored.join(updates, key, "left_semi").select(key, F.lit("replaced").alias("origin"))
     return kept.unionByName(updates.join(known, key, "left").fillna({"origin": "inserted"}))
 
 

@@ -21,7 +21,7 @@ def label_propagation(graph: Graph, iterations: int = 5) -> DataFrame:
     """Return ``(id, community)`` after all vertices have taken their neighbours' commonest label ``iterations`` times.
 
     Labels start as the ids, all vertices change at once, and the least label wins a tie (Raghavan,
-    Albert and Kumara, 2007). Votes are counted before the shuffle, so a hub does not gather them all.
+    Albert and Kumara, 2007). A hub's votes are tallied in parts, not gathered in one task.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
@@ -29,26 +29,35 @@ def label_propagation(graph: Graph, iterations: int = 5) -> DataFrame:
     # At first every label has one vote.
     labels = arcs.groupBy("id").agg(F.min("neighbour").alias("community"))
     for iteration in range(2, iterations + 1):
-        votes = graph.hubs.join(arcs, labels.toDF("neighbour", "vote"), "neighbour").groupBy("id", "vote").count()
-        labels = votes.groupBy("id").agg(F.expr("min(struct(-count, vote)).vote AS community"))
+        votes = graph.hubs.join(arcs, labels.toDF("neighbour", "vote"), "neighbour")
+        tally = graph.hubs.colocate(votes, "id").groupBy("id", "vote").count()
+        labels = tally.groupBy("id").agg(F.expr("min(struct(-count, vote)).vote AS community"))
         if iteration % _ITERATIONS_PER_PLAN == 0:
             labels = materialize(labels)
     return materialize_once(labels)
 
 
+def _names(partition: DataFrame) -> DataFrame:
+    return partition.groupBy("community").agg(F.min("id").alias("name"), F.count("*").alias("size"))
+
+
 def with_sizes(partition: DataFrame) -> DataFrame:
     """Return ``(id, community, size)`` with each community named by its least member."""
     partition = materialize_once(partition)
-    names = partition.groupBy("community").agg(F.min("id").alias("name"), F.count("*").alias("size"))
-    return skew_join(partition, names, "community").selectExpr("id", "name AS community", "size")
+    return skew_join(partition, _names(partition), "community").selectExpr("id", "name AS community", "size")
 
 
-def community_lists(partition: DataFrame) -> DataFrame:
-    """Return ``(position, size, members)`` for a report, ordered by size and then by first member."""
-    lists = partition.groupBy("community").agg(
-        F.count("*").alias("size"), F.sort_array(F.collect_list("id")).alias("members")
-    )
-    return numbered(lists, ["size", F.col("members")[0]], "position", start=1).select("position", "size", "members")
+def with_positions(partition: DataFrame) -> DataFrame:
+    """Return ``(position, id, is_first)``; communities count from 1 by size, then by their least member."""
+    partition = materialize_once(partition)
+    positions = numbered(_names(partition), ["size", "name"], "position", start=1)
+    return skew_join(partition, positions, "community").selectExpr("position", "id", "id = name AS is_first")
+
+
+def member_lists(members: DataFrame) -> DataFrame:
+    """Gather ``with_positions`` into ``(position, size, members)``, for display. No algorithm or report needs this."""
+    in_order = F.sort_array(F.collect_list("id"))
+    return members.groupBy("position").agg(F.count("*").alias("size"), in_order.alias("members"))
 
 
 def _labelled_arcs(graph: Graph, partition: DataFrame) -> DataFrame:
@@ -71,7 +80,10 @@ def modularity_by_community(graph: Graph, partition: DataFrame) -> DataFrame:
 
 def compare_partitions(graph: Graph, partitions: Mapping[str, DataFrame]) -> DataFrame:
     """Return ``(method, n_communities, n_singletons, largest, modularity)`` for each named partition."""
-    scored = (modularity_by_community(graph, rows).withColumn("method", F.lit(name)) for name, rows in partitions.items())
+    scored = (
+        modularity_by_community(graph, partition).withColumn("method", F.lit(name))
+        for name, partition in partitions.items()
+    )
     return (
         reduce(DataFrame.union, scored)
         .groupBy("method")

@@ -20,8 +20,8 @@ def _small_stars(links: DataFrame) -> DataFrame:
 
     Rebalancing splits an oversized partition, so the edges of a hub do not all go to one task.
     """
-    contract = partial(kernels.contract_to_stars, max_edges=CONTRACT_EDGES)
-    return materialize(links.hint("rebalance", "dst").mapInArrow(contract, links.schema))
+    to_stars = partial(kernels.contract_to_stars, max_edges=CONTRACT_EDGES)
+    return materialize(links.hint("rebalance", "dst").mapInArrow(to_stars, links.schema))
 
 
 def _large_stars(links: DataFrame) -> DataFrame:

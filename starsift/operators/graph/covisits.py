@@ -29,7 +29,8 @@ def threshold_sweep(visits: DataFrame, lowest: int, highest: int) -> DataFrame:
     components covers them all.
     """
     edges = materialize(covisit_edges(visits, lowest))
-    copies = edges.selectExpr("src", "dst", f"explode(sequence({lowest}, int(least(n_common, {highest})))) AS min_common")
+    thresholds_met = f"sequence({lowest}, int(least(n_common, {highest})))"
+    copies = edges.selectExpr("src", "dst", f"explode({thresholds_met}) AS min_common")
     tagged = copies.selectExpr("concat(min_common, ':', src) AS src", "concat(min_common, ':', dst) AS dst")
     sizes = connected_components(tagged).groupBy("community").count()
     facts = (

@@ -136,7 +136,7 @@ def _cut_everything(graph: Graph, progress: str) -> DataFrame:
     return stored_events.read_all(schema)
 
 
-def _with_turns(steps: DataFrame) -> DataFrame:
+def _with_turns(steps: DataFrame, n_edges: int) -> DataFrame:
     """Add ``turn``: the history with tied scores made equal, and negated so that it sorts in cutting order.
 
     Scores are put in bins one tolerance wide. Each takes the highest score of the next bin if that is
@@ -145,7 +145,9 @@ def _with_turns(steps: DataFrame) -> DataFrame:
     scores = steps.select("*", F.posexplode("history").alias("place", "score"))
     scores = scores.withColumn("bin", F.floor(F.ln("score") / TIE_TOLERANCE))
     highest = scores.groupBy("bin").agg(F.max("score").alias("own_top"))
-    binned = scores.join(highest, "bin").join(highest.selectExpr("bin - 1 AS bin", "own_top AS next_top"), "bin", "left")
+    common = HotKeys(scores, "bin", at_most=n_edges)
+    above = highest.selectExpr("bin - 1 AS bin", "own_top AS next_top")
+    binned = common.join(common.join(scores, highest, "bin"), above, "bin", "left")
     level = f"-IF(score >= next_top * (1 - {TIE_TOLERANCE}), next_top, own_top)"
     turn = f"sort_array(collect_list(struct(place, {level} AS level))).level AS turn"
     return binned.groupBy(*steps.columns).agg(F.expr(turn))
@@ -159,11 +161,12 @@ def girvan_newman(graph: Graph, progress: str | None = None) -> Cutting:
     """
     events = _cut_everything(graph, progress or scratch_path(graph.edges.sparkSession, "cutting"))
     changes = [F.expr(f"coalesce(sum({change}), 0) AS {change}") for change in _CHANGES]
-    steps = materialize(_with_turns(events.groupBy("history").agg(F.count("src").alias("n_cut"), *changes)))
+    by_history = events.groupBy("history").agg(F.count("src").alias("n_cut"), *changes)
+    steps = materialize(_with_turns(by_history, graph.n_edges))
     turns = steps.groupBy("turn").agg(
         F.max(F.element_at("history", -1)).alias("top_betweenness"), F.sum("n_cut").alias("n_cut"), *changes
     )
-    so_far = running_totals(turns, ["turn"], round_no=F.lit(1), cut=F.col("n_cut"), **{c: F.col(c) for c in _CHANGES})
+    so_far = running_totals(turns, "turn", {"round_no": "1", "cut": "n_cut"} | {change: change for change in _CHANGES})
 
     m = graph.n_edges
     components = graph.component_edges.select("component", "component_size").distinct()

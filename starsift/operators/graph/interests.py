@@ -21,7 +21,8 @@ def top_categories_by_community(partition: DataFrame, visits: DataFrame, busines
     """Return ``(community, rank, category, n_visits)`` for the ``k`` most visited tags of each community."""
     by_business = _member_visits(partition, visits).groupBy("community", "business_id").count()
     tags = businesses.select("business_id", F.explode(distinct_tags("categories")).alias("category"))
-    counts = by_business.join(tags, "business_id").groupBy("community", "category").agg(F.sum("count").alias("n_visits"))
+    tagged = by_business.join(tags, "business_id")
+    counts = tagged.groupBy("community", "category").agg(F.sum("count").alias("n_visits"))
     best = top_k_per_group(counts, ["community"], [F.desc("n_visits"), "category"], k)
     return best.select("community", "rank", "category", "n_visits")
 
@@ -36,5 +37,6 @@ def recommend_within_community(partition: DataFrame, visits: DataFrame, k: int)
     favourites = visited.groupBy("community", "business_id").agg(F.count("*").alias("n_members"))
     users = visited.groupBy("user_id", "community").agg(F.expr(f"count(*) + {k} AS depth"))
     order = [F.desc("n_members"), "business_id"]
-    candidates = list_heads(users, favourites, "community", order).join(visited, ["user_id", "business_id"], "left_anti")
+    offered = list_heads(users, favourites, "community", order)
+    candidates = offered.join(visited, ["user_id", "business_id"], "left_anti")
     return top_k_per_group(candidates, ["user_id"], order, k).select("user_id", "rank", "business_id", "n_members")

@@ -111,11 +111,27 @@ def _path_shares(n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray) ->
     return total
 
 
+def _far_half_shares(n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Like ``_path_shares``, but a path counts twice in its far half, once on its middle edge and not before."""
+    total = np.zeros(len(src))
+    for search in _searches(n, src, dst, roots):
+        # Column j of a flow is for the paths that end j levels further on. Row 0 serves cells without children.
+        row, beyond = np.zeros(len(search.dist), np.int64), np.zeros((1, 0))
+        for level, (parent, child, edge) in reversed(list(enumerate(search.hops, 1))):
+            reach = np.column_stack([np.ones(len(child)), beyond[row[child], : level - 1]])
+            flow = reach * (search.n_paths[parent] / search.n_paths[child])[:, None]
+            np.add.at(total, edge, flow.sum(1) + flow[:, : level - 1].sum(1))
+            row[parent] = np.arange(1, len(parent) + 1)
+            beyond = np.zeros((len(parent) + 1, flow.shape[1]))
+            np.add.at(beyond, row[parent], flow)
+    return total
+
+
 def _own_slice(roots: np.ndarray, edges: pa.Table) -> np.ndarray:
     return roots[edges["slice"][0].as_py() :: edges["n_slices"][0].as_py()]
 
 
-def path_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def path_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield ``(root, id, dist, n_paths)`` for one slice of the roots of one component."""
     edges = pa.Table.from_batches(batches)
     ids, src, dst = _indexed(edges)
@@ -130,8 +146,9 @@ def betweenness_part(edges: pa.Table, max_roots: int | None) -> pa.Table:
     edges = _in_order(edges)
     ids, src, dst = _indexed(edges)
     roots = np.random.default_rng(0).permutation(len(ids))[:max_roots]
-    shares = _path_shares(len(ids), src, dst, _own_slice(roots, edges))
-    return pa.table({"src": edges["src"], "dst": edges["dst"], "betweenness": shares * (len(ids) / len(roots) / 2)})
+    shares = _path_shares if len(roots) == len(ids) else _far_half_shares
+    score = shares(len(ids), src, dst, _own_slice(roots, edges)) * (len(ids) / len(roots) / 2)
+    return pa.table({"src": edges["src"], "dst": edges["dst"], "betweenness": score})
 
 
 def cut_to_the_end(edges: pa.Table, schema: pa.Schema, tolerance: float) -> pa.Table:
@@ -166,7 +183,9 @@ def cut_to_the_end(edges: pa.Table, schema: pa.Schema, tolerance: float) -> pa.T
     return pa.Table.from_pylist(events, schema)
 
 
-def _move_vertices(links: list[Counter], degree: list[int], label: list[int], order: list[int], two_m: int) -> list[int]:
+def _move_vertices(
+    links: list[Counter], degree: list[int], label: list[int], order: list[int], two_m: int
+) -> list[int]:
     """Move single vertices to the neighbouring community that gains most modularity, until none gains."""
     total = Counter()
     for vertex, community in enumerate(label):
@@ -179,7 +198,7 @@ def _move_vertices(links: list[Counter], degree: list[int], label: list[int], or
             pull = Counter({label[vertex]: 0})
             for neighbour, weight in links[vertex].items():
                 pull[label[neighbour]] += weight
-            gains = {community: weight * two_m - degree[vertex] * total[community] for community, weight in pull.items()}
+            gains = {target: weight * two_m - degree[vertex] * total[target] for target, weight in pull.items()}
             best = max(gains, key=gains.get)
             moved |= best != label[vertex]
             label[vertex] = best

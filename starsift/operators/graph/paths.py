@@ -8,10 +8,8 @@ one level at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -68,54 +66,60 @@ def _levels(graph: Graph, roots: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def _betweenness_by_joins(graph: Graph, roots: DataFrame) -> DataFrame:
-    """Pass path shares back from the deepest level and return the roots' part of ``(src, dst, betweenness)``."""
+def _betweenness_by_joins(graph: Graph, roots: DataFrame, far_half: bool) -> DataFrame:
+    """Pass path shares back from the deepest level and return the roots' part of ``(src, dst, betweenness)``.
+
+    A share travels back to the level ``stop``: the root, or with ``far_half`` the middle of its path.
+    """
     arcs = graph.arcs.select("id", "neighbour")
     levels = _levels(graph, roots)
-    flows = [levels[-1].selectExpr("root", "id AS parent", "id AS child", "n_paths AS share")]
+    flows = [levels[-1].selectExpr("root", "id AS parent", "id AS child", "0 AS depth", "0D AS stop", "0D AS share")]
     for depth in range(len(levels) - 2, 0, -1):
-        beyond = flows[-1].groupBy("root", F.col("parent").alias("id")).agg(F.sum("share").alias("beyond"))
-        children = levels[depth].join(beyond, ["root", "id"], "left")
-        per_path = children.selectExpr("root", "id", "(1 + coalesce(beyond, 0)) / n_paths AS per_path")
+        ending = levels[depth].selectExpr("root", "id", f"{(depth + 1) / 2 if far_half else 0}D AS stop", "1D AS share")
+        passing = flows[-1].where(f"stop <= {depth}").select("root", "parent", "stop", "share")
+        reach = ending.union(passing).groupBy("root", "id", "stop").agg(F.sum("share").alias("reach"))
+        children = reach.join(levels[depth].toDF("root", "id", "child_paths"), ["root", "id"])
         parents = levels[depth - 1].withColumnRenamed("id", "neighbour")
-        hops = graph.hubs.join(arcs, per_path, "id").join(parents, ["root", "neighbour"])
-        flows.append(materialize(hops.selectExpr("root", "neighbour AS parent", "id AS child", "per_path * n_paths AS share")))
+        hops = graph.hubs.join(arcs, children, "id").join(parents, ["root", "neighbour"])
+        share = "reach * n_paths / child_paths AS share"
+        flow = ("neighbour AS parent", "id AS child", f"{depth} AS depth", "stop", share)
+        flows.append(materialize(hops.selectExpr("root", *flow)))
     weighted = skew_join(reduce(DataFrame.union, flows), roots, "root")
     by_edge = weighted.groupBy(F.least("parent", "child").alias("src"), F.greatest("parent", "child").alias("dst"))
-    return by_edge.agg(F.expr("sum(share * weight) / 2 AS betweenness"))
+    # A share is halved where the search from the path's other end counts it too.
+    return by_edge.agg(F.expr("sum(share * weight / IF(stop IN (0, depth), 2, 1)) AS betweenness"))
 
 
 def shortest_path_counts(graph: Graph) -> DataFrame:
     """Return ``(root, id, dist, n_paths)`` for every two connected vertices, a root and itself included."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return kernels.path_counts(batches)
-
     small, large = graph.split_by_size(TASK_EDGES)
-    parts = [_root_slices(small).applyInArrow(search, f"root {graph.id_type}, id {graph.id_type}, dist int, n_paths double")]
-    for roots in _root_batches(large) if large else ():
-        for dist, level in enumerate(_levels(large, roots)):
-            parts.append(level.withColumn("dist", F.lit(dist)))
+    schema = f"root {graph.id_type}, id {graph.id_type}, dist int, n_paths double"
+    parts = [_root_slices(small).applyInArrow(kernels.path_counts, schema)]
+    if large:
+        for roots in _root_batches(large):
+            parts += [level.withColumn("dist", F.lit(dist)) for dist, level in enumerate(_levels(large, roots))]
     return reduce(DataFrame.unionByName, parts)
 
 
 def edge_betweenness(graph: Graph, max_roots: int | None = None) -> DataFrame:
     """Return ``(src, dst, betweenness)``: an edge's share of the shortest paths, summed over all vertex pairs.
 
-    With ``max_roots`` the result is an unbiased estimate from a fixed sample of that many roots in each
-    component (Brandes and Pich, 2007), and the work is linear in the number of edges.
+    With ``max_roots`` the work is linear in the number of edges, and the result is an unbiased estimate
+    from a fixed sample of that many roots in each component. Only the far half of a path then counts, as
+    the edges near a sampled root would be overrated (Geisberger, Sanders and Schultes, 2008).
     """
     if max_roots is not None and max_roots < 1:
         raise ValueError("max_roots must be at least 1")
     spark = graph.edges.sparkSession
     small, large = graph.split_by_size(TASK_EDGES)
     schema = f"src {graph.id_type}, dst {graph.id_type}, betweenness double"
-    parts = [_root_slices(small, max_roots).applyInArrow(lambda edges: kernels.betweenness_part(edges, max_roots), schema)]
+    slices = _root_slices(small, max_roots)
+    parts = [slices.applyInArrow(lambda edges: kernels.betweenness_part(edges, max_roots), schema)]
     if large:
         # An edge that no sampled root's paths cross still needs its row.
         parts.append(large.edges.selectExpr("src", "dst", "0D AS betweenness"))
         for roots in _root_batches(large, max_roots):
             lasting = scratch_path(spark, "betweenness")
             with scratch_scope(spark):
-                parts.append(materialize(_betweenness_by_joins(large, roots), lasting))
+                parts.append(materialize(_betweenness_by_joins(large, roots, max_roots is not None), lasting))
     return reduce(DataFrame.unionByName, parts).groupBy("src", "dst").agg(F.sum("betweenness").alias("betweenness"))

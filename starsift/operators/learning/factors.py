@@ -57,7 +57,7 @@ def _biases(residuals: DataFrame, side: str, damping: float) -> DataFrame:
         (F.sum("residual") / (F.count("*") + damping)).alias(f"{side}_bias"),
         F.ceil(F.count("*") / SHARD_RATINGS).alias(shards),
     )
-    return running_totals(biases, [f"{side}_id"], **{f"{side}_last": F.col(shards)})
+    return running_totals(biases, f"{side}_id", {f"{side}_last": shards})
 
 
 def _with_tastes(biases: DataFrame, factors: DataFrame, side: str, rank: int) -> DataFrame:
@@ -68,7 +68,12 @@ def _with_tastes(biases: DataFrame, factors: DataFrame, side: str, rank: int) ->
 
 
 def fit_factors(
-    ratings: DataFrame, rank: int = 8, iterations: int = 8, regularization: float = 0.3, damping: float = 3.0, seed: int = 0
+    ratings: DataFrame,
+    rank: int = 8,
+    iterations: int = 8,
+    regularization: float = 0.3,
+    damping: float = 3.0,
+    seed: int = 0,
 ) -> FactorModel:
     """Fit damped biases to ``(user_id, business_id, stars)``, then ALS to what they leave unexplained."""
     ratings = materialize_once(ratings)
@@ -91,5 +96,7 @@ def fit_factors(
     else:
         user_factors = business_factors = ratings.sparkSession.createDataFrame([], "id int, features array<float>")
     return FactorModel(
-        mean, _with_tastes(users, user_factors, "user", rank), _with_tastes(businesses, business_factors, "business", rank)
+        mean,
+        _with_tastes(users, user_factors, "user", rank),
+        _with_tastes(businesses, business_factors, "business", rank),
     )

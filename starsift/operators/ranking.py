@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import HotKeys
-from starsift.workspace import materialize, materialize_once
+from starsift.workspace import materialize, materialize_once, project
 
 Order = Sequence[Column | str]
 
@@ -31,28 +31,41 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Order, k: int) -
     return df.withColumn("rank", rank).where(f"rank <= {k}")
 
 
-def running_totals(df: DataFrame, order: Order, **amounts: Column) -> DataFrame:
-    """Add each amount's total up to and including the row, in an ``order`` that has no ties.
+def _range_offsets(ranged: DataFrame, amounts: Mapping[str, str]) -> dict[str, str]:
+    """Return SQL for each whole-number amount's total over the ranges before a row's own ``_range``.
 
-    Rows are split into ranges. Each range is summed on its own and shifted by the totals of the
-    ranges before it, which take one collected row per range.
+    This collects one row per range, that is, per shuffle partition.
     """
-    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sums = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    if len(ranged.inputFiles()) == 1:
+        return dict.fromkeys(amounts, "0L")
+    sums = ranged.groupBy("_range").agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()))
     by_range = {row["_range"]: row for row in sums.collect()}
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def offset(name: str) -> Column:
+    def offset(name: str) -> str:
         totals = (by_range[index][name] if index in by_range else 0 for index in range(max(by_range, default=0)))
-        return F.get(F.lit(list(accumulate(totals, initial=0))), "_range")
+        return f"array({', '.join(f'{total}L' for total in accumulate(totals, initial=0))})[_range]"
 
-    totals = {name: F.sum(amount).over(so_far) + offset(name) for name, amount in amounts.items()}
+    return {name: offset(name) for name in amounts}
+
+
+def running_totals(df: DataFrame, order: str, amounts: Mapping[str, str]) -> DataFrame:
+    """Add the total of each whole-number amount up to and including the row, by the unique column ``order``.
+
+    Rows are split into ranges. Each range is summed on its own and shifted by the ranges before it.
+    """
+    ranged = materialize(df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    offsets = _range_offsets(ranged, amounts)
+    so_far = f"OVER (PARTITION BY _range ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    totals = {name: F.expr(f"sum({amount}) {so_far} + {offsets[name]}") for name, amount in amounts.items()}
     return ranged.withColumns(totals).drop("_range")
 
 
 def numbered(df: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
-    """Number the rows without gaps in ``order``, as the column ``name``."""
-    return running_totals(df, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + (start - 1))
+    """Number the rows without gaps in an ``order`` that has no ties, as the column ``name`` of a scratch table."""
+    # The low 33 bits of the id count the rows of a partition. After a sort, a retried task counts the same way.
+    place = "monotonically_increasing_id() % shiftleft(1L, 33) AS _row"
+    ranged = materialize(df.orderBy(*order).selectExpr("*", "spark_partition_id() AS _range", place))
+    return project(ranged, *df.columns, f"{_range_offsets(ranged, {name: '1'})[name]} + _row + {start} AS {name}")
 
 
 def dense_index(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -66,7 +79,7 @@ def ranked_in_group(df: DataFrame, key: str, order: Order) -> DataFrame:
     hot = HotKeys(df, key)
     if not hot:
         return df.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint"))
-    placed = materialize(numbered(df, [key, *order], "_place"))
+    placed = numbered(df, [key, *order], "_place")
     starts = placed.groupBy(key).agg(F.min("_place").alias("_start"))
     return hot.join(placed, starts, key).select(*df.columns, F.expr("_place - _start + 1 AS rank"))
 

@@ -14,6 +14,8 @@ from starsift.workspace import materialize, materialize_once, project
 ITEM_THRESHOLD = Threshold(min_common=3)
 USER_THRESHOLD = Threshold(min_common=3, min_jaccard=0.01)
 
+_BUSINESS_SETS = ("business_id AS id", "user_id AS member", "stars AS value")
+_USER_SETS = ("user_id AS id", "business_id AS member", "stars AS value")
 _SUMS = {"x": "value1", "y": "value2", "xx": "value1 * value1", "yy": "value2 * value2", "xy": "value1 * value2"}
 
 
@@ -22,11 +24,11 @@ def _correlation() -> Column:
 
 
 def _by_business(ratings: DataFrame) -> DataFrame:
-    return project(materialize_once(ratings), "business_id AS id", "user_id AS member", "stars AS value")
+    return project(materialize_once(ratings), *_BUSINESS_SETS)
 
 
 def _by_user(ratings: DataFrame) -> DataFrame:
-    return project(materialize_once(ratings), "user_id AS id", "business_id AS member", "stars AS value")
+    return project(materialize_once(ratings), *_USER_SETS)
 
 
 def _positive(pairs: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ def _positive(pairs: DataFrame) -> DataFrame:
 def business_correlations(ratings: DataFrame, threshold: Threshold = ITEM_THRESHOLD) -> DataFrame:
     """Return ``(b1, b2, n_common, mean1, mean2, pearson)``, all over the pair's common raters."""
     pairs = overlapping_pairs(_by_business(ratings), threshold, _SUMS).withColumn("pearson", _correlation())
-    return pairs.selectExpr("id1 AS b1", "id2 AS b2", "n_common", "x / n_common AS mean1", "y / n_common AS mean2", "pearson")
+    means = "x / n_common AS mean1", "y / n_common AS mean2"
+    return pairs.selectExpr("id1 AS b1", "id2 AS b2", "n_common", *means, "pearson")
 
 
 def fit_item_model(ratings: DataFrame, threshold: Threshold = ITEM_THRESHOLD) -> DataFrame:
@@ -54,7 +57,8 @@ def fit_user_model(ratings: DataFrame, threshold: Threshold = USER_THRESHOLD) ->
 def fit_user_model_lsh(ratings: DataFrame, threshold: Threshold = USER_THRESHOLD, bands: int = 50) -> DataFrame:
     """Like ``fit_user_model``, among the pairs that MinHash proposes; pairs with little overlap may be missed."""
     sets = _by_user(ratings)
-    pairs = lsh_pairs(sets, threshold, bands).selectExpr("IF(n1 <= n2, id1, id2) AS id", "IF(n1 <= n2, id2, id1) AS id2")
+    smaller_first = "IF(n1 <= n2, id1, id2) AS id", "IF(n1 <= n2, id2, id1) AS id2"
+    pairs = lsh_pairs(sets, threshold, bands).selectExpr(*smaller_first)
     smaller = skew_join(sets, materialize(pairs), "id").withColumnsRenamed({"id": "id1", "value": "value1"})
     common = smaller.join(sets.toDF("id2", "member", "value2"), ["id2", "member"])
     sums = (F.expr(f"sum({amount}) AS {name}") for name, amount in _SUMS.items())
@@ -62,7 +66,7 @@ def fit_user_model_lsh(ratings: DataFrame, threshold: Threshold = USER_THRESHOLD
 
 
 def item_model_changes(
-    model: DataFrame, ratings: DataFrame, rerated: DataFrame, threshold: Threshold = ITEM_THRESHOLD
+    model: DataFrame, ratings: DataFrame, rerated: DataFrame, min_common: int = ITEM_THRESHOLD.min_common
 ) -> DataFrame:
     """Return ``(id1, id2, old_sim, new_sim)`` where ``model`` differs from a model fitted to ``ratings``.
 
@@ -70,7 +74,7 @@ def item_model_changes(
     pairs with such a business are computed again. A null similarity means the pair is not in that model.
     """
     changed = materialize(rerated.selectExpr("business_id AS id").distinct())
-    new = _positive(changed_pairs(_by_business(ratings), changed, threshold, _SUMS))
+    new = _positive(changed_pairs(ratings.selectExpr(*_BUSINESS_SETS), changed, min_common, _SUMS))
     ends = model.selectExpr("explode(array(id1, id2)) AS id", "id1", "id2", "sim AS old_sim")
     old = skew_join(ends, changed, "id").drop("id").distinct()
     return old.join(new.withColumnRenamed("sim", "new_sim"), ["id1", "id2"], "full").where("NOT old_sim <=> new_sim")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.scores import nanos
+from starsift.operators.recommend import top_lists
 from starsift.operators.recommend.content import build_profiles, score_pairs
 from starsift.operators.recommend.correlation import fit_item_model, fit_user_model
 from starsift.operators.recommend.prediction import predict_item_based, predict_user_based
@@ -34,6 +36,26 @@ def neighbourhood_errors(reviews: DataFrame, year: int) -> DataFrame:
     return item_based.union(errors("user_based", predict_user_based(requests, training, fit_user_model(ratings))))
 
 
+def top_list_hits(reviews: DataFrame, year: int, k: int) -> DataFrame:
+    """Return ``(method, n_users, n_recommended, n_hits)`` for lists of ``k`` businesses made from the training rows.
+
+    A hit is a recommended business that the user went on to review in the held-out year.
+    """
+    training, held_out = split_by_year(reviews, year)
+    ratings = materialize(rating_matrix(training))
+    reviewed = distinct_pairs(held_out).withColumn("hit", F.lit(True))
+    lists = {
+        "popular": top_lists.recommend_popular(ratings, k),
+        "item_based": top_lists.recommend_item_based(ratings, fit_item_model(ratings), k),
+        "user_based": top_lists.recommend_user_based(ratings, fit_user_model(ratings), k),
+    }
+    counts = ("count(DISTINCT user_id) AS n_users", "count(*) AS n_recommended", "count(hit) AS n_hits")
+    scored = (
+        rows.join(reviewed, PAIR, "left").selectExpr(f"'{method}' AS method", *counts) for method, rows in lists.items()
+    )
+    return reduce(DataFrame.union, scored)
+
+
 def content_recall(reviews: DataFrame, stopwords: DataFrame, year: int, cutoff_percents: Sequence[int]) -> DataFrame:
     """Return ``(cutoff_percent, n_test, n_matched, recall)``: the held-out pairs that each cut-off would match."""
     training, held_out = split_by_year(reviews, year)

@@ -13,13 +13,15 @@ from starsift.operators.ranking import top_k_per_group
 from starsift.operators.recommend.ratings import PAIR, join_both_sides, mean_stars, rated
 from starsift.operators.sets.overlap import both_ways
 from starsift.operators.skew import HotKeys
-from starsift.workspace import materialize, materialize_once
+from starsift.workspace import known_row_count, materialize_once
 
 # A user-based prediction, or its deviation from the user's mean, this close to 0 counts as no prediction.
 _NEGLIGIBLE = 1e-12
 
 
-def _neighbours(requests: DataFrame, reviews: DataFrame, model: DataFrame, fixed: str, modelled: str, k: int) -> DataFrame:
+def _neighbours(
+    requests: DataFrame, reviews: DataFrame, model: DataFrame, fixed: str, modelled: str, k: int
+) -> DataFrame:
     """Return ``(user_id, business_id, rank, neighbour_id, neighbour_stars, sim)``.
 
     A request's neighbours are the ratings that have its ``fixed`` id and a model partner of its
@@ -63,20 +65,26 @@ def predict_user_based(
     means = mean_stars(reviews, "user_id").selectExpr("user_id", "avg_stars AS mean")
     if averages is not None:
         means = means.join(averages, "user_id", "full").selectExpr("user_id", "coalesce(avg_stars, mean) AS mean")
-    means = materialize(means)
+    requests, model = materialize_once(requests), materialize_once(model)
+    well_connected = HotKeys(both_ways(model, "user_id", "neighbour_id"), "user_id", at_most=known_row_count(model))
+    neighbours = _neighbours(requests, reviews, model, "business_id", "user_id", k)
     deviations = (
-        _neighbours(requests, reviews, model, "business_id", "user_id", k)
-        .join(means.toDF("neighbour_id", "neighbour_mean"), "neighbour_id")
+        well_connected.join(neighbours, means.toDF("neighbour_id", "neighbour_mean"), "neighbour_id")
         .groupBy(*PAIR)
         .agg(F.expr("sum((neighbour_stars - neighbour_mean) * sim) AS deviation"), F.expr("sum(abs(sim)) AS weight"))
         .where(F.abs("deviation") >= _NEGLIGIBLE)
     )
-    predictions = deviations.join(means, "user_id").selectExpr(*PAIR, "mean + deviation / weight AS stars")
+    with_means = HotKeys(requests, "user_id").join(deviations, means, "user_id")
+    predictions = with_means.selectExpr(*PAIR, "mean + try_divide(deviation, weight) AS stars")
     return predictions.where(F.abs("stars") >= _NEGLIGIBLE)
 
 
 def predict_with_fallbacks(
-    requests: DataFrame, reviews: DataFrame, item_model: DataFrame, user_model: DataFrame, averages: DataFrame | None = None
+    requests: DataFrame,
+    reviews: DataFrame,
+    item_model: DataFrame,
+    user_model: DataFrame,
+    averages: DataFrame | None = None,
 ) -> DataFrame:
     """Return ``(user_id, business_id, stars, source)`` for every request, clamped to the rating scale.
 
@@ -95,4 +103,5 @@ def predict_with_fallbacks(
     )
     sources = ["item_based", "user_based", "business_mean", "user_mean"]
     source = F.coalesce(*(F.when(F.isnotnull(name), name) for name in sources), F.lit("global_mean"))
-    return answers.select(*PAIR, clamp_stars(F.coalesce(*sources, "global_mean")).alias("stars"), source.alias("source"))
+    stars = clamp_stars(F.coalesce(*sources, "global_mean"))
+    return answers.select(*PAIR, stars.alias("stars"), source.alias("source"))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.scores import nanos
 from starsift.operators.ranking import list_heads, top_k_per_group
-from starsift.operators.recommend.ratings import PAIR
+from starsift.operators.recommend.ratings import PAIR, join_both_sides
 from starsift.operators.sets.overlap import Threshold, both_ways, overlapping_pairs
 from starsift.operators.skew import HotKeys, skew_join
-from starsift.workspace import materialize, materialize_once, project
+from starsift.workspace import known_row_count, materialize, materialize_once, project
 
 
 def _closest(partners: DataFrame, key: str, partner: str, n: int) -> DataFrame:
@@ -19,8 +19,10 @@ def _closest(partners: DataFrame, key: str, partner: str, n: int) -> DataFrame:
 
 def _best_new(votes: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """Total the ``(user_id, business_id, score)`` votes and keep each user's ``k`` best outside ``seen``."""
-    totals = votes.groupBy(*PAIR).agg(F.sum("score").alias("score")).join(seen, PAIR, "left_anti")
-    best = top_k_per_group(totals, ["user_id"], [nanos("score").desc(), "business_id"], k)
+    # What was seen takes part as a veto, so that totals, exclusion and ranking share one shuffle.
+    ballots = HotKeys(seen, "user_id").colocate(votes.union(seen.selectExpr(*PAIR, "NULL")), "user_id")
+    totals = ballots.groupBy(*PAIR).agg(F.sum("score").alias("score"), F.expr("bool_or(score IS NULL) AS vetoed"))
+    best = top_k_per_group(totals.where("NOT vetoed"), ["user_id"], [nanos("score").desc(), "business_id"], k)
     return best.select("user_id", "rank", "business_id", "score")
 
 
@@ -43,12 +45,13 @@ def recommend_user_based(ratings: DataFrame, model: DataFrame, k: int = 5, n_par
     theirs = project(ratings, "user_id AS neighbour_id", "business_id", "stars")
     activity = ratings.groupBy("user_id").count()
     closest = _closest(both_ways(model, "user_id", "neighbour_id"), "user_id", "neighbour_id", n_partners)
-    by_activity = closest.join(activity.toDF("neighbour_id", "n_rated"), "neighbour_id")
+    hot_users = HotKeys(ratings, "user_id")
+    by_activity = hot_users.join(closest, activity.toDF("neighbour_id", "n_rated"), "neighbour_id")
     neighbours = materialize(top_k_per_group(by_activity, ["user_id"], [F.desc("n_rated"), "neighbour_id"], n_partners))
     most_active = neighbours.where("rank = 1").select("user_id", "neighbour_id", "sim")
     vote = [*PAIR, "stars * sim AS score"]
 
-    other_votes = skew_join(theirs, neighbours.where("rank > 1"), "neighbour_id").selectExpr(*vote)
+    other_votes = hot_users.join(theirs, neighbours.where("rank > 1"), "neighbour_id").selectExpr(*vote)
     readers = most_active.join(activity, "user_id").selectExpr("user_id", "neighbour_id", f"count + {k} AS depth")
     heads = list_heads(readers, theirs, "neighbour_id", [F.desc("stars"), "business_id"])
     candidates = other_votes.select(*PAIR).union(heads.select(*PAIR)).distinct()
@@ -70,6 +73,20 @@ def fit_covisit_model(pairs: DataFrame, n_partners: int = 20, min_common: int =
     return _closest(shares, "business_id", "candidate", n_partners)
 
 
+def _popularity_votes(pairs: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """Offer each of the ``(user_id, count)`` users enough of the most visited businesses to hold ``k`` new ones."""
+    share = F.count("*") / max(known_row_count(pairs), 1)
+    popular = pairs.groupBy("business_id").agg(share.alias("score"), F.lit(0).alias("list"))
+    readers = users.selectExpr("user_id", "0 AS list", f"count + {k} AS depth")
+    return list_heads(readers, popular, "list", [F.desc("score"), "business_id"]).select(*PAIR, "score")
+
+
+def recommend_popular(pairs: DataFrame, k: int = 10) -> DataFrame:
+    """The baseline: give every user the ``k`` most visited businesses that are new to them."""
+    pairs = materialize_once(pairs)
+    return _best_new(_popularity_votes(pairs, pairs.groupBy("user_id").count(), k), pairs, k)
+
+
 def recommend_by_covisits(pairs: DataFrame, model: DataFrame, k: int = 10, min_businesses: int = 5) -> DataFrame:
     """Give ``k`` businesses to each user with at least ``min_businesses``, by the votes of those they went to.
 
@@ -77,11 +94,5 @@ def recommend_by_covisits(pairs: DataFrame, model: DataFrame, k: int = 10, min_b
     """
     pairs = materialize_once(pairs)
     active = pairs.groupBy("user_id").count().where(F.col("count") >= min_businesses)
-    visited = skew_join(pairs, active.select("user_id"), "user_id")
-    votes = HotKeys(pairs, "business_id").join(visited, model, "business_id").select("user_id", "candidate", "sim")
-
-    share = F.count("*") / pairs.agg(F.count("*")).scalar()
-    popular = pairs.groupBy("business_id").agg(share.alias("score"), F.lit(0).alias("list"))
-    readers = active.selectExpr("user_id", "0 AS list", f"count + {k} AS depth")
-    fill = list_heads(readers, popular, "list", [F.desc("score"), "business_id"]).select(*PAIR, "score")
-    return _best_new(fill.union(votes), pairs, k)
+    votes = join_both_sides(pairs, active.select("user_id"), model).select("user_id", "candidate", "sim")
+    return _best_new(_popularity_votes(pairs, active, k).union(votes), pairs, k)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.sets import tiles
 from starsift.operators.sets.overlap import Threshold, overlapping_pairs
-from starsift.operators.skew import shuffle_partitions, skew_join
+from starsift.operators.skew import skew_join
 from starsift.workspace import known_row_count, materialize, materialize_once, project
 
 # Hashes come in groups. The hash range is cut into a prime number of strata, and within a group each member
@@ -66,7 +66,7 @@ def band_candidates(sets: DataFrame, bands: int, rows: int, seed: int = 0) -> Da
     # The bands in which a set has a bucket are a bit set, held in several columns.
     words = {f"from_{start}_": start for start in range(0, bands, _WORD_BANDS)}
     own = (
-        F.expr(f"bit_or(IF(band - {start} BETWEEN 0 AND {_WORD_BANDS - 1}, shiftleft(1L, band - {start}), 0)) AS {word}")
+        F.expr(f"bit_or(IF(band - band % {_WORD_BANDS} = {start}, shiftleft(1L, band - {start}), 0)) AS {word}")
         for word, start in words.items()
     )
     per_band = _band_buckets(sets, bands, rows, seed).selectExpr("id", "posexplode_outer(buckets) AS (band, bucket)")
@@ -74,7 +74,8 @@ def band_candidates(sets: DataFrame, bands: int, rows: int, seed: int = 0) -> Da
     shared = matches.groupBy("id1", "id2").agg(*(F.expr(f"bit_or({word}1 & {word}2) AS {word}") for word in words))
     n_bands = " + ".join(f"bit_count({word})" for word in words)
     lowest = ", ".join(f"{start} + bit_count((nullif({word}, 0) & -{word}) - 1)" for word, start in words.items())
-    return shared.selectExpr("id1", "id2", f"{n_bands} AS n_bands", f"coalesce({lowest}) AS first_band").where("n_bands > 0")
+    pairs = shared.selectExpr("id1", "id2", f"{n_bands} AS n_bands", f"coalesce({lowest}) AS first_band")
+    return pairs.where("n_bands > 0")
 
 
 def count_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -117,11 +118,10 @@ def lsh_pairs(sets: DataFrame, threshold: Threshold, bands: int = 100, rows: int
     )
     crowded = materialize(buckets.groupBy("bucket").count().where(f"count > {tiles.BLOCK_ROWS}"))
 
-    roomy = buckets.join(crowded, "bucket", "left_anti").repartition(shuffle_partitions(sets), "bucket")
-    first, second = (roomy.toDF("bucket", f"id{side}", f"n{side}", f"n_unseen{side}") for side in (1, 2))
+    roomy = buckets.join(crowded, "bucket", "left_anti") if known_row_count(crowded) else buckets
     candidates = (
-        first.join(second.hint("merge"), "bucket")
-        .where(f"id1 < id2 AND {threshold.met('least(n1, n2)')}")
+        tiles.bucket_matches(roomy, "bucket", largest=tiles.BLOCK_ROWS)
+        .where(threshold.met("least(n1, n2)"))
         .groupBy("id1", "id2", "n1", "n2")
         .agg(F.expr("count(*) + max(n_unseen1 + n_unseen2) AS at_most"))
         .where(threshold.met("least(at_most, n1, n2)"))

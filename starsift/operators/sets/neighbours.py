@@ -1,4 +1,9 @@
-"""Nearest sets and clusters of sets by Jaccard similarity, both exact."""
+"""Nearest sets and clusters of sets by Jaccard similarity, both exact.
+
+Here a single shared member can be enough, and a popular member would pair up all of its sets. But of the
+sets that share just one given member with a set, the smallest are the most similar. So beside the pairs
+that share two members or more, only the pairs with each member's smallest sets are needed.
+"""
 
 from __future__ import annotations
 
@@ -13,31 +18,31 @@ from starsift.operators.skew import HotKeys, skew_join
 from starsift.workspace import materialize, materialize_once
 
 
-def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
-    """Return ``(id, rank, neighbour_id, sim)`` for the ``k`` most similar sets of each, ties going to the least id.
-
-    There is no similarity threshold to prune by. But of the sets that share just one given member
-    with a set, the smallest are the most similar. So beside the pairs that share two members or more,
-    only the ``k + 1`` smallest sets of each member can make a list.
-    """
-    sets = materialize_once(sets)
-    several = both_ways(with_jaccard(overlapping_pairs(sets, Threshold(min_common=2))), "id", "neighbour_id")
-
+def _pairs_with_smallest(sets: DataFrame, n_smallest: int) -> DataFrame:
+    """Return ``(id, neighbour_id, sim)`` with each member's smallest sets; ``sim`` counts that member alone."""
     sized = materialize(skew_join(sets, sets.groupBy("id").agg(F.count("*").alias("n")), "id"))
-    smallest = top_k_per_group(sized, ["member"], ["n", "id"], k + 1)
-    single = (
-        HotKeys(sized, "member")
-        .join(sized, smallest.selectExpr("member", "id AS neighbour_id", "n AS neighbour_n"), "member")
+    smallest = top_k_per_group(sized, ["member"], ["n", "id"], n_smallest)
+    return (
+        skew_join(sized, smallest.selectExpr("member", "id AS neighbour_id", "n AS neighbour_n"), "member")
         .where("id <> neighbour_id")
         .selectExpr("id", "neighbour_id", "1 / (n + neighbour_n - 1) AS sim")
     )
-    candidates = several.unionByName(single).groupBy("id", "neighbour_id").agg(F.max("sim").alias("sim"))
-    best = top_k_per_group(candidates, ["id"], [F.desc("sim"), "neighbour_id"], k)
+
+
+def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
+    """Return ``(id, rank, neighbour_id, sim)`` for the ``k`` most similar sets of each, ties going to the least id."""
+    sets = materialize_once(sets)
+    several = both_ways(with_jaccard(overlapping_pairs(sets, Threshold(min_common=2))), "id", "neighbour_id")
+    candidates = HotKeys(sets, "id").colocate(several.unionByName(_pairs_with_smallest(sets, k + 1)), "id")
+    scored = candidates.groupBy("id", "neighbour_id").agg(F.max("sim").alias("sim"))
+    best = top_k_per_group(scored, ["id"], [F.desc("sim"), "neighbour_id"], k)
     return best.select("id", "rank", "neighbour_id", "sim")
 
 
-def cluster_sets(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Return ``(id, community, size)`` for every set, linking the pairs that meet ``threshold``."""
+def cluster_sets(sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """Return ``(id, community, size)`` for every set, linking those with a similarity of ``min_jaccard`` or more."""
     sets = materialize_once(sets)
-    links = overlapping_pairs(sets, threshold).selectExpr("id1 AS src", "id2 AS dst")
-    return with_sizes(materialize(connected_components(links, sets.select("id"))))
+    several = overlapping_pairs(sets, Threshold(2, min_jaccard)).selectExpr("id1 AS src", "id2 AS dst")
+    single = _pairs_with_smallest(sets, 1).where(F.col("sim") >= min_jaccard)
+    links = several.union(single.select(F.least("id", "neighbour_id"), F.greatest("id", "neighbour_id")))
+    return with_sizes(connected_components(links, sets))

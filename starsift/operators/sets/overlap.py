@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.sets.tiles import bucket_matches
 from starsift.operators.skew import HotKeys, skew_join
-from starsift.workspace import materialize, materialize_once
+from starsift.workspace import materialize_measuring, materialize_once
 
 # A member of at most this many sets costs less to join on than to look up, and is never held back.
 RARE_MEMBER_SETS = 32
@@ -69,51 +69,37 @@ def _cutoffs(rated: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _ranked_members(sets: DataFrame, threshold: Threshold, hot_sets: HotKeys) -> DataFrame:
-    """Add each member's ``popularity`` and each set's cutoff; drop rows that cannot be part of a pair."""
-    rated = skew_join(sets, sets.groupBy("member").agg(F.count("*").alias("popularity")), "member")
-    return hot_sets.join(rated, _cutoffs(rated, threshold), "id")
-
-
-def overlapping_pairs(
-    sets: DataFrame, threshold: Threshold, sums: Mapping[str, str] | None = None, focus: str | None = None
+def _joined_totals(
+    ranked: DataFrame, largest: int, threshold: Threshold, amounts: Mapping[str, str], focus: str | None
 ) -> DataFrame:
-    """Return ``(id1, id2, n1, n2, n_common, *sums)`` for every pair that meets ``threshold``, with ``id1 < id2``.
+    """Total ``amounts`` over the members that neither set holds back, for the pairs that can still qualify.
 
-    ``sums`` names SQL expressions to total over the shared members. They see the ``value`` column of
-    ``sets`` as ``value1`` and ``value2``.
-
-    ``focus`` names a boolean column that is constant per set. Only pairs with a focused set are then
-    returned, and ``id1`` is a focused set rather than the lesser one.
+    The shared members that this misses are all held back by the set with the lower cutoff.
     """
-    sums = sums or {}
-    sets = materialize_once(sets)
-    hot_sets = HotKeys(sets, "id")
-    ranked = materialize(_ranked_members(sets, threshold, hot_sets))
-    if not sums:
-        ranked = ranked.withColumn("value", F.lit(1))
-
-    # The shared members that the join misses are all held back by the set with the lower cutoff.
-    matches = (
-        bucket_matches(ranked.where("popularity BETWEEN 2 AND cutoff").drop("popularity"), "member", focus)
+    joinable = ranked.where("popularity BETWEEN 2 AND cutoff").drop("popularity")
+    return (
+        bucket_matches(joinable, "member", largest, focus)
         .where(threshold.met("least(n1, n2)"))
         .selectExpr("*", "cutoff1 <= cutoff2 AS first_holds", "IF(cutoff1 <= cutoff2, n_held1, n_held2) AS n_held")
-    )
-    pair = ["id1", "id2", "n1", "n2", "first_holds", "n_held"]
-    amounts = {"n_common": "1", **sums}
-    candidates = (
-        matches.groupBy(*pair)
+        .groupBy("id1", "id2", "n1", "n2", "first_holds", "n_held")
         .agg(*(F.expr(f"sum({amount}) AS joined_{name}") for name, amount in amounts.items()))
         .where(threshold.met("least(joined_n_common + n_held, n1, n2)"))
     )
 
+
+def _with_held_members(
+    candidates: DataFrame, ranked: DataFrame, hot_sets: HotKeys, amounts: Mapping[str, str]
+) -> DataFrame:
+    """Complete the totals by looking up one set's held-back members in the other set."""
     held = ranked.where("popularity > cutoff").selectExpr("id AS holder", "member", "value AS holder_value")
     popular = ranked.where(f"popularity > {RARE_MEMBER_SETS}").selectExpr(
         "id AS other", "member", "value AS other_value", "true AS shared"
     )
-    sided = candidates.selectExpr("*", "IF(first_holds, id1, id2) AS holder", "IF(first_holds, id2, id1) AS other")
+    # A pair with nothing to look up goes by its smaller set, so that a hot set's pairs do not meet on one null key.
+    other = "IF(IF(member IS NULL, n1 > n2, first_holds), id2, id1) AS other"
     looked_up = (
-        hot_sets.join(sided, held, "holder", "left")
+        hot_sets.join(candidates.selectExpr("*", "IF(first_holds, id1, id2) AS holder"), held, "holder", "left")
+        .selectExpr("*", other)
         .join(popular, ["other", "member"], "left")
         .selectExpr(
             "*",
@@ -121,19 +107,45 @@ def overlapping_pairs(
             "IF(first_holds, other_value, holder_value) AS value2",
         )
     )
-    totals = looked_up.groupBy(*candidates.columns).agg(
+    return looked_up.groupBy(*candidates.columns).agg(
         *(F.expr(f"joined_{name} + sum(IF(shared, {amount}, 0)) AS {name}") for name, amount in amounts.items())
     )
+
+
+def overlapping_pairs(
+    sets: DataFrame, threshold: Threshold, sums: Mapping[str, str] | None = None, focus: str | None = None
+) -> DataFrame:
+    """Return ``(id1, id2, n1, n2, n_common, *sums)`` for every pair that meets ``threshold``, with ``id1 < id2``.
+
+    ``sums`` names SQL expressions to total over the shared members. They see the ``value`` column of
+    ``sets`` as ``value1`` and ``value2``.
+
+    ``focus`` names a boolean column that is constant per set. Only pairs with a focused set are then
+    returned, and ``id1`` is a focused set rather than the lesser one.
+    """
+    sets = materialize_once(sets)
+    hot_sets = HotKeys(sets, "id")
+    rated = skew_join(sets, sets.groupBy("member").agg(F.expr("count(*) AS popularity")), "member")
+    with_cutoffs = hot_sets.join(rated, _cutoffs(hot_sets.colocate(rated, "id"), threshold), "id")
+    ranked, largest = materialize_measuring(with_cutoffs, "max(IF(popularity <= cutoff, popularity, 0))")
+    if not sums:
+        ranked = ranked.withColumn("value", F.lit(1))
+    amounts = {"n_common": "1", **(sums or {})}
+    candidates = _joined_totals(ranked, largest, threshold, amounts, focus)
+    totals = _with_held_members(candidates, ranked, hot_sets, amounts)
     return totals.where(threshold.met("n_common")).select("id1", "id2", "n1", "n2", *amounts)
 
 
 def changed_pairs(
-    sets: DataFrame, changed: DataFrame, threshold: Threshold, sums: Mapping[str, str] | None = None
+    sets: DataFrame, changed: DataFrame, min_common: int, sums: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Return the ``overlapping_pairs`` that involve one of the distinct ids in ``changed``, which comes first."""
-    sets = materialize_once(sets)
+    """Return ``(id1, id2, n_common, *sums)`` for the overlapping pairs that have a set in ``changed``.
+
+    ``changed`` holds distinct ids, and ``id1`` is one of them. Only the members of these sets are searched.
+    """
     marked = skew_join(sets, changed.selectExpr("id", "true AS changed"), "id", "left").fillna({"changed": False})
-    return overlapping_pairs(marked, threshold, sums, focus="changed")
+    relevant = HotKeys(sets, "member").join(marked, marked.where("changed").select("member").distinct(), "member")
+    return overlapping_pairs(relevant, Threshold(min_common), sums, focus="changed").drop("n1", "n2")
 
 
 def with_jaccard(pairs: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starsift.operators.skew import shuffle_partitions
 
@@ -11,28 +10,35 @@ from starsift.operators.skew import shuffle_partitions
 BLOCK_ROWS = 1_000
 
 
-def bucket_matches(rows: DataFrame, bucket: str, focus: str | None = None) -> DataFrame:
-    """Match rows of different ``id`` that have the same ``bucket``, each two of them once.
-
-    The other columns come back twice, suffixed 1 and 2, with ``id1 < id2``. With ``focus``, a boolean
-    column, only matches with a focused row are made; side 1 is then focused and may have the greater id.
-
-    Callers keep popular values out of the buckets. A bucket that is large all the same is split into
-    blocks, and each two blocks meet in a tile of their own, so that no task takes the whole bucket.
-    """
-    carried = [column for column in rows.columns if column != bucket]
+def _tiles(rows: DataFrame, bucket: str) -> DataFrame:
+    """Give each row its ``block`` within the bucket, and repeat it for every tile ``(low, high)`` with that block."""
     large = rows.groupBy(bucket).count().where(f"count > {BLOCK_ROWS}")
-    tiles = (
+    return (
         rows.join(large, bucket, "left")
         .selectExpr(*rows.columns, f"int(ceil(coalesce(count, 1) / {BLOCK_ROWS})) AS n_blocks")
         .selectExpr("*", "pmod(hash(id), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other")
         .selectExpr(*rows.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
     )
-    tile = [bucket, "low", "high"]
-    tiles = tiles.repartition(shuffle_partitions(rows), *tile)
-    first, second = (
-        tiles.selectExpr(*tile, *(f"{column} AS {column}{side}" for column in [*carried, "block"])) for side in (1, 2)
-    )
+
+
+def _self_join(rows: DataFrame, keys: list[str]) -> DataFrame:
+    placed = rows.repartition(shuffle_partitions(rows), *keys)
+    first, second = (placed.toDF(*(c if c in keys else f"{c}{side}" for c in rows.columns)) for side in (1, 2))
+    return first.join(second.hint("merge"), keys)
+
+
+def bucket_matches(rows: DataFrame, bucket: str, largest: int | None = None, focus: str | None = None) -> DataFrame:
+    """Match rows of different ``id`` that have the same ``bucket``, each two of them once.
+
+    The other columns come back twice, suffixed 1 and 2, with ``id1 < id2``. With ``focus``, a boolean
+    column, only matches with a focused row are made; side 1 is then focused and may have the greater id.
+
+    Callers keep popular values out of the buckets, and may pass a bound on the ``largest`` one. A bucket
+    that is large all the same is split into blocks, and each two blocks meet in a tile of their own, so
+    that no task takes the whole bucket.
+    """
     once = "id1 < id2" if focus is None else f"{focus}1 AND (id1 < id2 OR NOT {focus}2)"
-    matches = first.join(second.hint("merge"), tile).where(f"block1 + block2 = low + high AND {once}")
-    return matches.drop("low", "high", "block1", "block2")
+    if largest is not None and largest <= BLOCK_ROWS:
+        return _self_join(rows, [bucket]).where(once)
+    matches = _self_join(_tiles(rows, bucket), [bucket, "low", "high"])
+    return matches.where(f"block1 + block2 = low + high AND {once}").drop("low", "high", "block1", "block2")

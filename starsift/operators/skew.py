@@ -11,6 +11,8 @@ from starsift.workspace import known_row_count
 HOT_KEY_ROWS = 100_000
 # Bounds the list of hot keys that is broadcast. A key beyond the list holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
+# Of every HOT_KEY_ROWS rows, this many are counted to find the hot keys.
+_PROBED_ROWS = 200
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -29,8 +31,9 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 class HotKeys:
     """The values of one column that hold too many rows for a task, and joins that split them.
 
-    Finding them takes one counting pass over ``rows``. It is skipped if no key can be hot, going by the
-    size of a scratch table or by ``at_most``, a bound on the rows of any one key.
+    They are estimated in one pass over ``rows``; the estimate steers how work is placed and never changes
+    a result. The pass is skipped if no key can be hot, going by the size of a scratch table or by
+    ``at_most``, a bound on the rows of any one key.
     """
 
     def __init__(self, rows: DataFrame, column: str, at_most: int | None = None) -> None:
@@ -38,8 +41,10 @@ class HotKeys:
         at_most = known_row_count(rows) if at_most is None else at_most
         if at_most is not None and at_most <= HOT_KEY_ROWS:
             return
-        counts = rows.groupBy(F.col(column).alias("_hot_key")).count().where(f"count > {HOT_KEY_ROWS}")
-        n_shares = f"int(least(ceil(count / {HOT_KEY_ROWS}), {4 * shuffle_partitions(rows)})) AS _shares"
+        probed = min(_PROBED_ROWS, HOT_KEY_ROWS)
+        keys = rows.selectExpr(f"{column} AS _hot_key").sample(probed / HOT_KEY_ROWS, seed=0)
+        counts = keys.groupBy("_hot_key").count().where(f"count > {probed}")
+        n_shares = f"int(least(ceil(count / {probed}), {4 * shuffle_partitions(rows)})) AS _shares"
         hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr("_hot_key", n_shares)
         if found := hottest.collect():
             self._shares = rows.sparkSession.createDataFrame(found, hottest.schema).coalesce(1)
@@ -62,6 +67,10 @@ class HotKeys:
         repeated = self._with_shares(table, on).select(*table.columns, every_salt)
         return dealt.join(repeated, [on, "_salt"], how).drop("_salt")
 
+    def colocate(self, rows: DataFrame, on: str) -> DataFrame:
+        """Partition ``rows`` by ``on``, so that several groupings share one shuffle, unless a key is hot."""
+        return rows if self else rows.repartition(on)
+
     def _with_shares(self, df: DataFrame, on: str) -> DataFrame:
         marked = df.join(F.broadcast(self._shares), F.col(on).eqNullSafe(F.col("_hot_key")), "left")
         return marked.fillna({"_shares": 1})

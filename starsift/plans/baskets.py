@@ -75,6 +75,12 @@ def candidate_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.selectExpr("set_id", "size(itemset) AS size", "support", f"support >= {VISIT_SUPPORT} AS frequent")
 
 
+def two_pass_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both passes together: the sets of businesses that nine users share, from the candidates of two chunks."""
+    _, frequent = two_pass.two_pass_itemsets(_visit_baskets(spark, data_dir), REPORT_SUPPORT, n_chunks=2)
+    return frequent
+
+
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets of businesses that no larger set explains."""
     return rules.closed_itemsets(itemsets.frequent_itemsets(_visit_baskets(spark, data_dir), VISIT_SUPPORT))

@@ -70,6 +70,9 @@ holders AS (
 SELECT set_id, len(members)::INT AS size, count(user_id) AS support, count(user_id) >= 6 AS frequent
 FROM watched LEFT JOIN holders USING (set_id) GROUP BY set_id, members"""
 
+TWO_PASS_BUSINESS_SETS = f"""WITH RECURSIVE {VISITED}, {_frequent("SELECT user_id, business_id, 0, 9 FROM visited")}
+SELECT * FROM frequent"""
+
 CLOSED_ITEMSETS = f"""WITH RECURSIVE {_VISIT_SETS}, {_SPLITS}
 SELECT *, NOT EXISTS (FROM splits WHERE antecedent = itemset) AS maximal
 FROM frequent WHERE NOT EXISTS (FROM splits WHERE antecedent = itemset AND splits.support = frequent.support)"""

@@ -98,3 +98,8 @@ def user_cf_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
 def cf_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coverage and error of both kinds of prediction on the held-out year."""
     return evaluation.neighbourhood_errors(Dataset(spark, data_dir).reviews, HOLDOUT_YEAR)
+
+
+def top_list_holdout_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often lists of five from both models, and from plain popularity, foresee the held-out year's reviews."""
+    return evaluation.top_list_hits(Dataset(spark, data_dir).reviews, HOLDOUT_YEAR, k=5)

@@ -50,9 +50,14 @@ TEST_PREDICTIONS = f"""{ratings()}, {_MODELS}, averages AS ({USER_AVERAGES_LOAD}
 requests AS (SELECT DISTINCT * FROM test_pairs WHERE user_id IS NOT NULL AND business_id IS NOT NULL),
 {_PREDICTIONS}"""
 
+_TRAINING = f"(FROM reviews WHERE NOT {HELD_OUT})"
+_ITEM_VOTES = "SELECT user_id, id2, stars * sim FROM ratings JOIN closest ON id1 = business_id"
+_USER_VOTES = "SELECT id1, business_id, stars * sim FROM closest JOIN ratings ON id2 = user_id"
+_POPULAR_VOTES = "SELECT user_id, b.* FROM activity, (SELECT business_id, count(*) FROM ratings GROUP BY 1) b"
 
-def _top_list(model: str, votes: str) -> str:
-    return f"""WITH {ratings()}, {_MODELS},
+
+def _top_list(votes: str, model: str = "item_model", source: str = "reviews") -> str:
+    return f"""WITH {ratings(source)}, {_MODELS},
 closest AS (FROM {model} QUALIFY row_number() OVER (PARTITION BY id1 ORDER BY round(sim, 9) DESC, id2) <= 10),
 votes(user_id, business_id, vote) AS ({votes})
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(sum(vote), 9) DESC, business_id)::INT AS rank,
@@ -102,15 +107,22 @@ answers AS (
 SELECT user_id, business_id, CASE WHEN answer < 1 THEN 1 WHEN answer > 5 THEN 5 ELSE answer END AS stars, source
 FROM answers"""
 
-ITEM_CF_TOP_RECOMMENDATIONS = _top_list(
-    "item_model", "SELECT user_id, id2, stars * sim FROM ratings JOIN closest ON id1 = business_id"
-)
+ITEM_CF_TOP_RECOMMENDATIONS = _top_list(_ITEM_VOTES, "item_model")
+
+USER_CF_TOP_RECOMMENDATIONS = _top_list(_USER_VOTES, "user_model")
 
-USER_CF_TOP_RECOMMENDATIONS = _top_list(
-    "user_model", "SELECT id1, business_id, stars * sim FROM closest JOIN ratings ON id2 = user_id"
+TOP_LIST_HOLDOUT_HITS = " UNION ALL ".join(
+    f"""SELECT '{method}' AS method, count(DISTINCT user_id) AS n_users, count(*) AS n_recommended, count(hit) AS n_hits
+FROM ({lists})
+LEFT JOIN (SELECT DISTINCT user_id, business_id, 1 AS hit FROM reviews WHERE {HELD_OUT}) USING (user_id, business_id)"""
+    for method, lists in {
+        "popular": _top_list(_POPULAR_VOTES, source=_TRAINING),
+        "item_based": _top_list(_ITEM_VOTES, "item_model", _TRAINING),
+        "user_based": _top_list(_USER_VOTES, "user_model", _TRAINING),
+    }.items()
 )
 
-CF_HOLDOUT_ERROR = f"""WITH {ratings(f"(FROM reviews WHERE NOT {HELD_OUT})")}, {_MODELS},
+CF_HOLDOUT_ERROR = f"""WITH {ratings(_TRAINING)}, {_MODELS},
 truth AS (WITH {ratings(f"(FROM reviews WHERE {HELD_OUT})")} SELECT user_id, business_id, stars AS actual FROM ratings),
 requests AS (SELECT user_id, business_id FROM truth),
 averages AS (SELECT '' AS user_id, 0::DOUBLE AS avg_stars WHERE false),

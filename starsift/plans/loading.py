@@ -54,7 +54,9 @@ def user_averages_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_visits_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who reviewed which business in NV, as read back from the exported CSV."""
     data = Dataset(spark, data_dir)
-    return exports.export_state_visits(spark, data.path("reviews"), data.path("businesses"), data.output("visits"), "NV")
+    return exports.export_state_visits(
+        spark, data.path("reviews"), data.path("businesses"), data.output("visits"), state="NV"
+    )
 
 
 def all_states_visits_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,17 @@ N_PARTITIONS = 20
 def review_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the totals, the reviews of 2021, and the ten most active users and commonest words."""
     data = Dataset(spark, data_dir)
-    return reports.report_summary(spark, data.path("reviews"), data.output("summary"), data.path("stopwords"), year=2021)
+    return reports.report_summary(
+        spark, data.path("reviews"), data.output("summary"), data.path("stopwords"), year=2021, n_users=10, n_words=10
+    )
 
 
 def top_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty categories with the best average stars."""
     data = Dataset(spark, data_dir)
-    return reports.report_top_categories(spark, data.path("reviews"), data.path("businesses"), data.output("categories"))
+    return reports.report_top_categories(
+        spark, data.path("reviews"), data.path("businesses"), data.output("categories"), n_categories=20
+    )
 
 
 def busy_businesses_default_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def similar_business_neighbours(spark: SparkSession, data_dir: str) -> DataFrame
 
 def similar_business_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markets: the businesses that chains of similar pairs connect."""
-    clusters = neighbours.cluster_sets(_users_by_business(spark, data_dir), SIMILAR)
+    clusters = neighbours.cluster_sets(_users_by_business(spark, data_dir), SIMILAR.min_jaccard)
     return clusters.toDF("business_id", "cluster_id", "cluster_size")
 
 

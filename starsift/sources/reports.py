@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.sources.filesystem import create_text_file
+from starsift.workspace import is_empty
 
 # The headings of the itemset report's two sections.
 CANDIDATES_HEADING = "Candidates:\n"
 FREQUENT_HEADING = "\n\nFrequent Itemsets:\n"
+# A file name that sorts after Spark's numbered part files.
+_LAST_PART = "part-end.txt"
 
 
 def _mixed_list(*values: Column) -> Column:
@@ -82,14 +85,20 @@ def write_itemset_report(candidates: DataFrame, frequent: DataFrame, path: str)
     # A set of size n comes with its 2^n subsets, so there are at most a few dozen lines to broadcast.
     records = sets.join(F.broadcast(line_starts), sets.columns, "left").orderBy(*sets.columns)
     records.select(F.concat(separator, F.lit("("), _quoted("itemset"))).write.text(path, lineSep=")")
-    if frequent.isEmpty():
-        headings = (CANDIDATES_HEADING if candidates.isEmpty() else "") + FREQUENT_HEADING
-        create_text_file(frequent.sparkSession, f"{path}/part-end.txt", headings)
+    if is_empty(frequent):
+        headings = (CANDIDATES_HEADING if is_empty(candidates) else "") + FREQUENT_HEADING
+        create_text_file(frequent.sparkSession, f"{path}/{_LAST_PART}", headings)
 
 
-def write_community_report(communities: DataFrame, path: str) -> None:
-    """Write ``(position, members)`` as one line per community, like ``'a', 'b', 'c'``."""
-    communities.orderBy("position").select(_quoted("members")).write.text(path)
+def write_community_report(members: DataFrame, path: str) -> None:
+    """Write ``(position, id, is_first)`` as one line per position, like ``'a', 'b', 'c'``.
+
+    One line can hold any number of members, so each is a record that ends in its closing quote.
+    """
+    opening = F.when(~F.col("is_first"), ", '").when(F.col("position") > 1, "\n'").otherwise("'")
+    members.orderBy("position", "id").select(F.concat(opening, "id")).write.text(path, lineSep="'")
+    if not is_empty(members):
+        create_text_file(members.sparkSession, f"{path}/{_LAST_PART}", "\n")
 
 
 def write_betweenness_report(scores: DataFrame, path: str) -> None:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.operators.recommend.prediction import predict_item_based
 from starsift.operators.recommend.ratings import PAIR, rated
+from starsift.operators.skew import skew_join
 from starsift.sources.models import read_similarities
 from starsift.sources.readers import read_reviews
 from starsift.sources.versions import Versions
@@ -30,8 +32,10 @@ def follow_requests(
     def answer(requests: DataFrame, batch_id: int) -> None:
         relevant = history.join(requests.select("user_id").distinct(), "user_id", "left_semi")
         predictions = predict_item_based(requests.distinct(), relevant, similarities)
-        answered = requests.join(predictions, PAIR, "left")
-        answers.write(batch_id, answered.fillna({"n_neighbours": 0}))
+        # One request may be repeated very often, so the pair as a whole is the key that can be hot.
+        pair = F.struct(*PAIR).alias("pair")
+        answered = skew_join(requests.select(pair), predictions.select(pair, "stars", "n_neighbours"), "pair", "left")
+        answers.write(batch_id, answered.selectExpr("pair.*", "stars", "coalesce(n_neighbours, 0) AS n_neighbours"))
 
     run(stream_pairs(spark, pairs, pace).dropna(), output, answer, pace)
     return answers.read_all(_ANSWERS)

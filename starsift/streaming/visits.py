@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from starsift.operators.baskets.containment import as_itemset, containing_baskets
 from starsift.operators.recommend.ratings import PAIR, distinct_pairs
-from starsift.operators.sets.overlap import Threshold, changed_pairs
+from starsift.operators.sets.overlap import changed_pairs
 from starsift.operators.skew import skew_join
 from starsift.sources import schemas
 from starsift.sources.readers import read_candidate_sets
 from starsift.sources.versions import KeyedTable, Versions
 from starsift.streaming.runner import CATCH_UP, Pace, add_to_totals, append_new, run
 from starsift.streaming.sources import stream_visits
+from starsift.workspace import materialize
 
 
 def _follow_new_visits(
@@ -31,16 +32,16 @@ def _follow_new_visits(
     run(stream_visits(spark, visits, pace), output, record, pace)
 
 
-def follow_user_graph(spark: SparkSession, min_common: int, visits: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
+def follow_user_graph(
+    spark: SparkSession, min_common: int, visits: str, output: str, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Append a link to ``output/edges``, once, when two users reach ``min_common`` shared businesses."""
     edges = Versions(spark, f"{output}/edges")
 
     def link(new: DataFrame, so_far: DataFrame, batch_id: int) -> None:
-        changed = new.select("user_id").distinct()
-        their_businesses = skew_join(so_far, changed, "user_id").select("business_id").distinct()
-        sets = skew_join(so_far, their_businesses, "business_id").selectExpr("user_id AS id", "business_id AS member")
-        pairs = changed_pairs(sets, changed.toDF("id"), Threshold(min_common))
-        append_new(edges, pairs.selectExpr("least(id1, id2) AS src", "greatest(id1, id2) AS dst"), ["src", "dst"], batch_id)
+        pairs = changed_pairs(so_far.toDF("id", "member"), new.selectExpr("user_id AS id").distinct(), min_common)
+        links = pairs.selectExpr("least(id1, id2) AS src", "greatest(id1, id2) AS dst")
+        append_new(edges, links, links.columns, batch_id)
 
     _follow_new_visits(spark, visits, output, link, pace)
     return edges.read_all("src string, dst string")
@@ -53,7 +54,8 @@ def follow_set_support(
 
     A user adds to a set's support in the one batch that brings the last of its businesses.
     """
-    watched = read_candidate_sets(spark, candidate_sets).select("set_id", as_itemset("business_ids").alias("itemset"))
+    given = read_candidate_sets(spark, candidate_sets)
+    watched = materialize(given.select("set_id", as_itemset("business_ids").alias("itemset")))
     supports = KeyedTable(spark, f"{output}/table", "set_id bigint, support bigint", ["set_id"])
 
     def count(new: DataFrame, so_far: DataFrame, batch_id: int) -> None:
@@ -61,7 +63,7 @@ def follow_set_support(
         members = containing_baskets(watched, grown).withColumn("item", F.explode("itemset"))
         completed = members.join(new.toDF("basket", "item"), ["basket", "item"], "left_semi")
         gains = completed.groupBy("itemset").agg(F.count_distinct("basket").alias("support"))
-        add_to_totals(supports, watched.join(gains, "itemset").drop("itemset"), batch_id)
+        add_to_totals(supports, skew_join(watched, gains, "itemset").drop("itemset"), batch_id)
 
     _follow_new_visits(spark, visits, output, count, pace)
     return watched.select("set_id").join(supports.read(), "set_id", "left").fillna({"support": 0})

@@ -69,13 +69,19 @@ def materialize(df: DataFrame, path: str | None = None, session: SparkSession |
     return table
 
 
+def materialize_measuring(df: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
+    """Materialize ``df``, and also return a SQL aggregate of it that is taken in the same pass; null gives 0."""
+    seen = Observation()
+    return materialize(df.observe(seen, F.expr(f"coalesce({aggregate}, 0) AS value"))), seen.get["value"]
+
+
 def materialize_once(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but a scratch table is returned as it is."""
     return df if df in _row_counts else materialize(df)
 
 
 def project(table: DataFrame, *columns: str) -> DataFrame:
-    """Select or rename columns of a scratch table; the result still counts as one."""
+    """Apply cheap SQL expressions to each row of a scratch table; the result still counts as one."""
     view = table.selectExpr(*columns)
     _row_counts[view] = _row_counts[table]
     return view
@@ -84,3 +90,8 @@ def project(table: DataFrame, *columns: str) -> DataFrame:
 def known_row_count(df: DataFrame) -> int | None:
     """Return the rows of a table made by ``materialize`` without running a job, or None for other frames."""
     return _row_counts.get(df)
+
+
+def is_empty(df: DataFrame) -> bool:
+    """Tell whether ``df`` has no rows; for a scratch table this runs no job."""
+    return _row_counts[df] == 0 if df in _row_counts else df.isEmpty()

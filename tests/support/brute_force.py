@@ -22,7 +22,10 @@ def overlaps(sets):
 def frequent_itemsets(baskets, min_support):
     """``{itemset: support}``, by counting every subset of every basket."""
     counts = Counter(
-        subset for basket in baskets for size in range(1, len(basket) + 1) for subset in combinations(sorted(basket), size)
+        subset
+        for basket in baskets
+        for size in range(1, len(basket) + 1)
+        for subset in combinations(sorted(basket), size)
     )
     return {itemset: support for itemset, support in counts.items() if support >= min_support}
 
@@ -38,7 +41,8 @@ def shortest_paths(edges):
         found[root], walks, length = {}, Counter([root]), 0
         while walks.keys() - found[root].keys():
             found[root] = {vertex: (length, count) for vertex, count in walks.items()} | found[root]
-            walks, length = sum((Counter(dict.fromkeys(adjacent[v], n)) for v, n in walks.items()), Counter()), length + 1
+            walks = sum((Counter(dict.fromkeys(adjacent[end], count)) for end, count in walks.items()), Counter())
+            length += 1
     return found
 
 
@@ -77,6 +81,7 @@ def edge_cutting(edges):
         left -= cut
         labels = components(left, neighbours(edges))
         partitions.append(labels)
-        log.append((len(log) + 1, float(top), len(cut), len(left), len(set(labels.values())), float(modularity(edges, labels))))
+        quality = float(modularity(edges, labels))
+        log.append((len(log) + 1, float(top), len(cut), len(left), len(set(labels.values())), quality))
         cuts += [(*edge, len(log)) for edge in cut]
     return log, cuts, max(partitions, key=lambda labels: modularity(edges, labels))

@@ -89,20 +89,23 @@ def build(seed=1):
     reviews = [_review(rng, f"r{number}", pair) for number, pair in enumerate(_pairs(rng))]
     reviews += [*rng.sample(reviews, 20), *[reviews[0]] * 30, ("mute", "u3", "termless", 3.0, "the and 12", "2020")]
     arrivals = [_review(rng, f"r{rng.randrange(0, 900, 9)}", pair) for pair in rng.sample(_pairs(rng), 150)]
-    spoilers = [{"stars": v} for v in ("4", 0, 5.5, 4, 2.5, True)] + [{"user_id": 7}, {"text": 5}, {"date": "2024-01-01"}]
+    spoilers = [{"stars": stars} for stars in ("4", 0, 5.5, 4, 2.5, True)]
+    spoilers += [{"user_id": 7}, {"text": 5}, {"date": "2024-01-01"}]
     changes = [_business(rng, rng.choice([*BUSINESSES, "new1", "new2", "new3", None])) for _ in range(40)]
     averages = [{user: rng.choice([3, 2.75, 4.1, None, "4"]) for user in rng.sample(USERS, 15)} for _ in range(4)]
     raw_pairs = [f"{user or ''},{business or ''}" for user, business in _pairs(rng)]
     watched = [rng.sample(BUSINESSES[:12] + BUSINESSES[-1:], rng.randint(1, 4)) for _ in range(30)]
     watched += [None, [], [None], ["b0", None, "b0"], ["b0", "unknown"], *[BUSINESSES[-1:]] * 8]
+    odd_requests = [("stranger", "b1"), ("u1", "nowhere"), ("x", "y"), (None, "b1"), *[("u1", "b2")] * 9]
+    repeated_key = '{"u1": 1, "u1": 2e0, "u1": null}'
     return {
         "reviews": reviews,
         "businesses": [_business(rng, business_id) for business_id in [*BUSINESSES, "unreviewed"]],
         "stopwords": [(word,) for word in ["the", " and\t", "and", "", "BA", "ko "]],
         "visits": _pairs(rng),
-        "test_pairs": [*_pairs(rng)[::3], ("stranger", "b1"), ("u1", "nowhere"), ("x", "y"), (None, "b1"), *[("u1", "b2")] * 9],
+        "test_pairs": _pairs(rng)[::3] + odd_requests,
         "basket_lines": list(enumerate([*raw_pairs, *["user_id,business_id"] * 10, "", "1;2", "07,7,web"])),
-        "user_averages": list(enumerate([*map(json.dumps, averages), '{"u1": 1, "u1": 2e0, "u1": null}', *BROKEN_LINES])),
+        "user_averages": list(enumerate([*map(json.dumps, averages), repeated_key, *BROKEN_LINES])),
         "business_feed": _feed(rng, "businesses", changes, [{"name": 5}, {"categories": ["Food"]}, {"business_id": 1}]),
         "review_feed": [
             (line_id, datetime(2024, 1, 5) + timedelta(hours=line_id), line)

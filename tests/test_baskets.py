@@ -17,7 +17,8 @@ SUPPORT = 6
 
 
 def table_of(spark, baskets):
-    return spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item string")
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    return spark.createDataFrame(rows, "basket int, item string")
 
 
 def expected_itemsets(baskets=BASKETS):

@@ -65,7 +65,8 @@ def test_held_out_stars_do_not_leak_into_predictions(spark, odd_dir, tmp_path):
     names = ["factor_rating_predict", "stars_from_text"]
     usual, flipped = run_queries(spark, odd_dir, names), run_queries(spark, odd_tables.write(tables, tmp_path), names)
     for name in names:
-        assert_same_rows(flipped[name].result().drop_columns("stars"), rows_of(usual[name].result().drop_columns("stars")))
+        before, after = (rows_of(results[name].result().drop_columns("stars")) for results in (usual, flipped))
+        assert_same_rows(after, before)
 
 
 def implicit_lists(spark, folder):

@@ -76,11 +76,18 @@ def test_sampled_betweenness_covers_every_edge_and_keeps_the_scale(spark, any_se
     assert sum(score for _, _, score in estimates) == pytest.approx(len(clique))
 
 
-def test_sampled_betweenness_is_close(spark):
+def test_a_sample_of_all_roots_gives_the_exact_betweenness(spark, any_search):
+    expected = [(*edge, float(score)) for edge, score in brute_force.betweenness(SHAPES).items()]
+    assert_same_rows(edge_betweenness(graph_of(spark, SHAPES), max_roots=6), expected)
+
+
+@pytest.mark.parametrize("with_hub", [False, True])
+def test_sampled_betweenness_is_close(spark, with_hub):
     edges = circles(10, 8, seed=3)
+    edges += [("hub", vertex) for vertex in brute_force.neighbours(edges)] if with_hub else []
     exact = brute_force.betweenness(edges)
-    estimates = rows_of(edge_betweenness(graph_of(spark, edges), max_roots=40))
-    assert 0 < sum(abs(score - exact[src, dst]) for src, dst, score in estimates) < 0.25 * sum(exact.values())
+    estimates = rows_of(edge_betweenness(graph_of(spark, edges), max_roots=30))
+    assert 0 < sum(abs(score - exact[src, dst]) for src, dst, score in estimates) < 0.15 * sum(exact.values())
 
 
 def assert_replays_edge_cutting(cutting, edges):
@@ -116,7 +123,8 @@ def test_the_uncut_graph_does_not_compete(spark):
 def test_edge_cutting_queries_on_odd_visits(spark, odd_dir):
     edges = [row[:2] for row in run_sql(odd_dir, graphs_sql.COVISIT_GRAPH_EDGES)[1]]
     log, _, best = brute_force.edge_cutting(edges)
-    groups = sorted((len(members), sorted(members)) for members in brute_force.group(map(reversed, best.items())).values())
+    communities = brute_force.group((label, vertex) for vertex, label in best.items())
+    groups = sorted((len(members), sorted(members)) for members in communities.values())
     propagated = run_sql(odd_dir, graphs_sql.LABEL_PROPAGATION_COMMUNITIES)[1]
     partitions = {
         "components": brute_force.components(edges),
@@ -126,7 +134,8 @@ def test_edge_cutting_queries_on_odd_visits(spark, odd_dir):
     comparison = []
     for method, labels in partitions.items():
         sizes = list(Counter(labels.values()).values())
-        comparison.append((method, len(sizes), sizes.count(1), max(sizes), float(brute_force.modularity(edges, labels))))
+        quality = float(brute_force.modularity(edges, labels))
+        comparison.append((method, len(sizes), sizes.count(1), max(sizes), quality))
     expected = {
         "girvan_newman_round_log": log,
         "girvan_newman_communities": [(position, *group) for position, group in enumerate(groups, 1)],

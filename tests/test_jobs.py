@@ -55,7 +55,8 @@ def test_summary_report(run, files, expected, tmp_path):
     run("report-summary", files / "reviews", tmp_path / "out", files / "stopwords", 2021, "--n-users", 3)
     [(total, in_year, n_users, users, words)] = expected("review_summary_report")
     top_users = [list(user.values()) for user in users[:3]]
-    assert json.loads(read_parts(tmp_path / "out")) == {"A": total, "B": in_year, "C": n_users, "D": top_users, "E": words}
+    report = json.loads(read_parts(tmp_path / "out"))
+    assert report == {"A": total, "B": in_year, "C": n_users, "D": top_users, "E": words}
 
 
 def test_category_report(run, files, expected, tmp_path):
@@ -90,7 +91,8 @@ def test_content_model_and_matches(run, files, expected, tmp_path):
 def test_neighbourhood_model_and_predictions(run, files, expected, tmp_path, kind, ids, model_query, query):
     model, output = tmp_path / "model", tmp_path / "out"
     run("train-neighbourhood-model", files / "reviews", model, kind)
-    run("predict-stars", files / "reviews", files / "test_pairs", model, output, kind, "--averages", files / "user_averages")
+    averages = "--averages", files / "user_averages"
+    run("predict-stars", files / "reviews", files / "test_pairs", model, output, kind, *averages)
     assert_same_rows(json_rows(model, *ids, "sim"), expected(model_query))
     assert_same_rows(json_rows(output, "user_id", "business_id", "stars"), expected(query))
 
@@ -148,5 +150,6 @@ def test_a_new_export_of_all_states_replaces_the_old(spark, run, files, expected
         run("export-all-states", files / "reviews", businesses, tmp_path / "out")
     folders = Path(urlparse(exports.current_export(spark, str(tmp_path / "out"))).path).glob("state=*")
     states = {unquote(folder.name[6:]): rows_of(read_visits(spark, str(folder), multiline=True)) for folder in folders}
-    assert {state: len(rows) for state, rows in states.items()} == {r[0]: r[1] for r in expected("all_states_visits_export")}
+    manifest = {state: n_rows for state, n_rows, *_ in expected("all_states_visits_export")}
+    assert {state: len(rows) for state, rows in states.items()} == manifest
     assert_same_rows(states["NV"], expected("state_visits_export"))

@@ -23,7 +23,8 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(unmerged_spark, monke
     table = unmerged_spark.range(30_000).toDF("key")
 
     def largest_task(joined):
-        return max(size for _, size in joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect())
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+        return max(size for _, size in tasks.collect())
 
     assert HotKeys(rows, "key") and not HotKeys(table, "key")
     assert largest_task(rows.join(table, "key")) > 10_000
@@ -31,9 +32,8 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(unmerged_spark, monke
 
 
 def test_running_totals_cross_partitions(unmerged_spark):
-    totals = running_totals(unmerged_spark.range(500).repartition(5), [F.desc("id")], total=F.col("id"))
-    descending = range(499, -1, -1)
-    assert_same_rows(totals, zip(descending, accumulate(descending), strict=True))
+    totals = running_totals(unmerged_spark.range(500).repartition(5), "id", {"total": "id"})
+    assert_same_rows(totals, enumerate(accumulate(range(500))))
 
 
 def test_dense_index_follows_code_points(unmerged_spark):

@@ -72,7 +72,7 @@ def test_a_member_of_every_set_is_counted_but_never_joined_on(spark, monkeypatch
 
 def test_changed_pairs_are_those_with_a_changed_set(spark, any_limits):
     sets, changed, threshold = skewed_sets(), {0, 7, 8, 51}, Threshold(min_common=3)
-    found = changed_pairs(table_of(spark, sets), spark.createDataFrame(changed, "int").toDF("id"), threshold)
+    found = changed_pairs(table_of(spark, sets), spark.createDataFrame(changed, "int").toDF("id"), min_common=3)
     expected = [(a, b, common) for a, b, _, _, common in qualifying(sets, threshold) if changed & {a, b}]
     assert_same_rows(found.selectExpr("least(id1, id2)", "greatest(id1, id2)", "n_common"), expected)
 

@@ -81,7 +81,7 @@ def test_a_similarity_model_may_list_a_pair_in_either_order(spark, file_with):
 
 def test_content_model_round_trip(spark, output):
     profiles = [("business", "same", [2, 0]), ("user", "same", [1, 1])]
-    models.write_content_model(spark.createDataFrame(profiles, "kind string, id string, features array<bigint>"), output)
+    models.write_content_model(spark.createDataFrame(profiles, ["kind", "id", "features"]), output)
     assert read_parts(output) == '{"business":"same","features":[2,0]}\n{"user":"same","features":[1,1]}\n'
     assert_same_rows(models.read_content_model(spark, output), profiles)
 
@@ -92,7 +92,8 @@ def test_content_model_round_trip(spark, output):
         (
             [["3"], ["28"], ["1"], ["28", "3"], ["1", "3"]],
             [["3"], ["28"], ["28", "3"]],
-            "Candidates:\n('1'),('28'),('3')\n\n('1', '3'),('28', '3')\n\nFrequent Itemsets:\n('28'),('3')\n\n('28', '3')",
+            "Candidates:\n('1'),('28'),('3')\n\n('1', '3'),('28', '3')\n\n"
+            "Frequent Itemsets:\n('28'),('3')\n\n('28', '3')",
         ),
         ([["1"]], [], "Candidates:\n('1')\n\nFrequent Itemsets:\n"),
         ([], [], "Candidates:\n\n\nFrequent Itemsets:\n"),
@@ -100,7 +101,8 @@ def test_content_model_round_trip(spark, output):
     ids=["both sections", "nothing frequent", "nothing at all"],
 )
 def test_itemset_report_is_whole_across_part_files(unmerged_spark, output, candidates, frequent, expected):
-    sections = (unmerged_spark.createDataFrame([(s, len(s)) for s in sets], ITEMSETS) for sets in (candidates, frequent))
+    rows = ([(itemset, len(itemset)) for itemset in section] for section in (candidates, frequent))
+    sections = (unmerged_spark.createDataFrame(section, ITEMSETS) for section in rows)
     reports.write_itemset_report(*sections, output)
     assert read_parts(output) == expected
 
