@@ -12,8 +12,8 @@ from starsift.functions.scores import clamp_stars, nanos
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.recommend.ratings import PAIR, join_both_sides, mean_stars, rated
 from starsift.operators.sets.overlap import both_ways
-from starsift.operators.skew import HotKeys
-from starsift.workspace import known_row_count, materialize_once
+from starsift.operators.skew import HotKeys, two_sided_join
+from starsift.workspace import known_row_count, materialize, materialize_once
 
 # A user-based prediction, or its deviation from the user's mean, this close to 0 counts as no prediction.
 _NEGLIGIBLE = 1e-12
@@ -27,15 +27,25 @@ def _neighbours(
     A request's neighbours are the ratings that have its ``fixed`` id and a model partner of its
     ``modelled`` id. Either list can be very long, so each request walks the shorter and looks up the other.
     """
-    requests = materialize_once(requests)
-    history = rated(reviews).selectExpr(fixed, f"{modelled} AS neighbour_id", "stars AS neighbour_stars").distinct()
-    partners = both_ways(materialize_once(model), modelled, "neighbour_id")
-    hot_fixed, hot_modelled = HotKeys(requests, fixed), HotKeys(requests, modelled)
-
-    sized = hot_fixed.join(requests, history.groupBy(fixed).agg(F.count("*").alias("n_history")), fixed)
-    sized = hot_modelled.join(sized, partners.groupBy(modelled).agg(F.count("*").alias("n_partners")), modelled)
-    via_history = hot_fixed.join(sized.where("n_history <= n_partners"), history, fixed)
-    via_partners = hot_modelled.join(sized.where("n_history > n_partners"), partners, modelled)
+    requests, model = materialize_once(requests), materialize_once(model)
+    entries = rated(reviews).selectExpr(fixed, f"{modelled} AS neighbour_id", "stars AS neighbour_stars")
+    history, partners = entries.distinct(), both_ways(model, modelled, "neighbour_id")
+
+    def hot_requests(rows: DataFrame, key: str) -> HotKeys:
+        return HotKeys(rows, key, at_most=known_row_count(requests))
+
+    sized = requests
+    for key, lists, length in ((fixed, history, "n_history"), (modelled, partners, "n_partners")):
+        sized = hot_requests(requests, key).join(sized, lists.groupBy(key).agg(F.count("*").alias(length)), key)
+    sized = materialize(sized)
+
+    def walk(condition: str, lists: DataFrame, key: str, long_lists: HotKeys) -> DataFrame:
+        walkers = sized.where(condition).select(*PAIR)
+        return two_sided_join(walkers, lists, key, hot_requests(walkers, key), long_lists)
+
+    well_connected = HotKeys(partners, modelled, at_most=known_row_count(model))
+    via_history = walk("n_history <= n_partners", history, fixed, HotKeys(entries, fixed))
+    via_partners = walk("n_history > n_partners", partners, modelled, well_connected)
     found = via_history.join(partners, [modelled, "neighbour_id"]).unionByName(
         via_partners.join(history, [fixed, "neighbour_id"])
     )

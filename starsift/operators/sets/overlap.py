@@ -20,6 +20,8 @@ from starsift.workspace import materialize_measuring, materialize_once
 
 # A member of at most this many sets costs less to join on than to look up, and is never held back.
 RARE_MEMBER_SETS = 32
+# A set holds back at most this many members, which bounds the lookups per pair. The others are joined on.
+MAX_HELD_MEMBERS = 1_000
 
 
 @dataclass(frozen=True)
@@ -61,9 +63,10 @@ def _cutoffs(rated: DataFrame, threshold: Threshold) -> DataFrame:
     whole_set = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     levels = levels.withColumns({"n": F.sum("count").over(whole_set), "n_top": F.sum("count").over(from_top)})
     enough_alone = threshold.met("n_top", "n", f"greatest(n_top, {threshold.min_size})")
+    held = f"level > {RARE_MEMBER_SETS} AND n_top <= {MAX_HELD_MEMBERS} AND NOT {enough_alone}"
     return (
         levels.where(threshold.met("n", "n", "n"))
-        .withColumn("held", F.expr(f"level > {RARE_MEMBER_SETS} AND NOT {enough_alone}"))
+        .withColumn("held", F.expr(held))
         .groupBy("id", "n")
         .agg(F.expr("max(IF(held, 0, level)) AS cutoff"), F.expr("sum(IF(held, count, 0)) AS n_held"))
     )

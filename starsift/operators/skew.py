@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from starsift.workspace import known_row_count
 
-# A key with more rows than this is split into shares of about this size.
+# A key with more rows than this is hot.
 HOT_KEY_ROWS = 100_000
+# So many rows are dealt into this many shares. Small shares even out when they are hashed to tasks.
+_SHARES = 16
 # Bounds the list of hot keys that is broadcast. A key beyond the list holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 # Of every HOT_KEY_ROWS rows, this many are counted to find the hot keys.
@@ -44,10 +46,10 @@ class HotKeys:
         probed = min(_PROBED_ROWS, HOT_KEY_ROWS)
         keys = rows.selectExpr(f"{column} AS _hot_key").sample(probed / HOT_KEY_ROWS, seed=0)
         counts = keys.groupBy("_hot_key").count().where(f"count > {probed}")
-        n_shares = f"int(least(ceil(count / {probed}), {4 * shuffle_partitions(rows)})) AS _shares"
-        hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr("_hot_key", n_shares)
-        if found := hottest.collect():
-            self._shares = rows.sparkSession.createDataFrame(found, hottest.schema).coalesce(1)
+        n_shares = f"int(least(count * {_SHARES} DIV {probed}, {4 * shuffle_partitions(rows)})) AS _shares"
+        hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr("_hot_key", n_shares).toArrow()
+        if len(hottest):
+            self._shares = rows.sparkSession.createDataFrame(hottest)
 
     def __bool__(self) -> bool:
         return self._shares is not None
@@ -56,21 +58,28 @@ class HotKeys:
         """``rows.join(table, on, how)`` for inner and left joins, with the hot values of ``on`` salted.
 
         The rows of a hot key are dealt into shares, and only that key's rows of ``table`` are repeated.
-        The salt depends on a row's values and input partition, so it parts identical rows, yet a
-        retried task deals the same way.
         """
-        if self._shares is None:
+        if not self:
             return rows.join(table, on, how)
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_shares"))
-        dealt = self._with_shares(rows, on).select(*rows.columns, salt.alias("_salt"))
-        every_salt = F.expr("explode(sequence(0, _shares - 1)) AS _salt")
-        repeated = self._with_shares(table, on).select(*table.columns, every_salt)
-        return dealt.join(repeated, [on, "_salt"], how).drop("_salt")
+        return self.deal(rows, on, "_salt").join(self.repeat(table, on, "_salt"), [on, "_salt"], how).drop("_salt")
 
     def colocate(self, rows: DataFrame, on: str) -> DataFrame:
         """Partition ``rows`` by ``on``, so that several groupings share one shuffle, unless a key is hot."""
         return rows if self else rows.repartition(on)
 
+    def deal(self, rows: DataFrame, on: str, salt: str) -> DataFrame:
+        """Add each row's share as the column ``salt``.
+
+        It depends on the row's values and input partition: identical rows are parted, yet a retried task
+        deals the same way.
+        """
+        share = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_shares"))
+        return self._with_shares(rows, on).select(*rows.columns, share.alias(salt))
+
+    def repeat(self, table: DataFrame, on: str, salt: str) -> DataFrame:
+        """Repeat each row for every share of its key, as the column ``salt``."""
+        return self._with_shares(table, on).select(*table.columns, F.expr(f"explode(sequence(0, _shares - 1)) {salt}"))
+
     def _with_shares(self, df: DataFrame, on: str) -> DataFrame:
         marked = df.join(F.broadcast(self._shares), F.col(on).eqNullSafe(F.col("_hot_key")), "left")
         return marked.fillna({"_shares": 1})
@@ -79,3 +88,15 @@ class HotKeys:
 def skew_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, which must be cheap to read twice, to ``table`` with the hot keys of ``rows`` split."""
     return HotKeys(rows, on).join(rows, table, on, how)
+
+
+def two_sided_join(left: DataFrame, right: DataFrame, on: str, hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:
+    """An inner join where each side has hot keys of its own. A key that is hot in both becomes a grid of tasks."""
+    salts = []
+    if hot_left:
+        left, right = hot_left.deal(left, on, "_left_salt"), hot_left.repeat(right, on, "_left_salt")
+        salts.append("_left_salt")
+    if hot_right:
+        left, right = hot_right.repeat(left, on, "_right_salt"), hot_right.deal(right, on, "_right_salt")
+        salts.append("_right_salt")
+    return left.join(right, [on, *salts]).drop(*salts)

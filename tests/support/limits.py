@@ -8,6 +8,7 @@ TINY = {
     "skew.HOT_KEY_ROWS": 5,
     "sets.tiles.BLOCK_ROWS": 8,
     "sets.overlap.RARE_MEMBER_SETS": 2,
+    "sets.overlap.MAX_HELD_MEMBERS": 5,
     "sets.minhash.SHARD_MEMBERS": 4,
     "baskets.itemsets.TASK_BASKETS": 11,
     "graph.components.CONTRACT_EDGES": 5,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import dense_index, list_heads, running_totals, top_k
-from starsift.operators.skew import HotKeys, skew_join
+from starsift.operators.skew import HotKeys, skew_join, two_sided_join
 from tests.support.results import assert_same_rows, rows_of
 
 
@@ -17,6 +17,13 @@ def test_a_salted_join_equals_a_plain_one(spark, any_limits, how):
     assert_same_rows(skew_join(rows, table, "key", how), rows_of(rows.join(table, "key", how)))
 
 
+def test_a_join_with_hot_keys_on_both_sides_equals_a_plain_one(spark, any_limits):
+    left = spark.createDataFrame(enumerate("a" * 20 + "b" * 20 + "cd"), "left_row int, key string")
+    right = spark.createDataFrame(enumerate("a" * 20 + "b" + "c" * 20 + "e" * 20), "right_row int, key string")
+    joined = two_sided_join(left, right, "key", HotKeys(left, "key"), HotKeys(right, "key"))
+    assert_same_rows(joined, rows_of(left.join(right, "key")))
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(unmerged_spark, monkeypatch):
     monkeypatch.setattr("starsift.operators.skew.HOT_KEY_ROWS", 300)
     rows = unmerged_spark.range(30_000, numPartitions=64).selectExpr("IF(id % 3 = 0, 0, id) AS key")
