@@ -12,7 +12,7 @@ from starsift.operators.graph.model import Graph
 from starsift.operators.graph.paths import edge_betweenness
 from starsift.sources.readers import read_visits
 from starsift.sources.reports import write_betweenness_report, write_community_report
-from starsift.sources.versions import Versions
+from starsift.sources.versions import Versions, claim
 from starsift.sources.writers import write_table
 from starsift.workspace import materialize
 
@@ -70,6 +70,7 @@ def store_cutting_log(spark: SparkSession, min_common: int, visits: str, output:
 
     ``output`` gets the folders graph, progress, cuts and rounds.
     """
+    claim(spark, output, min_common=min_common, visits=visits)
     edges = Versions(spark, f"{output}/graph")
     if edges.latest() < 0:
         edges.write(0, covisit_edges(read_visits(spark, visits), min_common))

@@ -12,6 +12,7 @@ from starsift.operators.baskets.two_pass import two_pass_itemsets
 from starsift.operators.feeds import parse_visit_lines
 from starsift.sources.readers import read_lines, read_visits
 from starsift.sources.reports import write_itemset_report
+from starsift.sources.versions import claim
 
 # The basket and item columns for each kind of basket.
 _BASKET_COLUMNS = {"user": ("user_id", "business_id"), "business": ("business_id", "user_id")}
@@ -65,5 +66,6 @@ def report_state_itemsets(
 
 def store_itemset_levels(spark: SparkSession, support: int, visits: str, output: str) -> DataFrame:
     """Mine sets of businesses size by size, storing each size; a rerun resumes after the last finished one."""
+    claim(spark, output, support=support, visits=visits)
     baskets = to_baskets(read_visits(spark, visits), "user_id", "business_id")
     return level_summary(apriori(baskets, support, output)).withColumnRenamed("n_items", "n_businesses")

@@ -6,10 +6,11 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators.layout import layout_as_read, layout_by_business
+from starsift.operators.layout import layout_as_read, layout_by_business, partition_by_business
 from starsift.operators.reviews import review_summary, top_categories
 from starsift.sources.readers import read_businesses, read_reviews, read_stopwords
 from starsift.sources.reports import write_category_report, write_layout_report, write_summary_report
+from starsift.sources.writers import write_table
 from starsift.workspace import materialize
 
 
@@ -39,10 +40,12 @@ def report_busy_businesses(
     layout: Literal["default", "customized"] = "default",
     n_partitions: int = 20,
     more_than: int = 50,
+    copy: str | None = None,
 ) -> DataFrame:
     """Report the businesses with many reviews, and the number of reviews in each partition.
 
     The default layout is the input's own. The customized one has ``n_partitions``, chosen by business id.
+    ``copy`` also writes the reviews themselves in the layout, as a Parquet file per partition.
     """
     if layout not in ("default", "customized"):
         raise ValueError(f"unknown layout: {layout!r}")
@@ -50,4 +53,6 @@ def report_busy_businesses(
     measured = layout_as_read(rows) if layout == "default" else layout_by_business(rows, n_partitions)
     busy = measured.busy_businesses(more_than)
     write_layout_report(busy, measured.partition_rows, output)
+    if copy:
+        write_table(rows if layout == "default" else partition_by_business(rows, n_partitions), copy)
     return busy

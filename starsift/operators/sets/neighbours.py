@@ -1,8 +1,11 @@
 """Nearest sets and clusters of sets by Jaccard similarity, both exact.
 
-Here a single shared member can be enough, and a popular member would pair up all of its sets. But of the
-sets that share just one given member with a set, the smallest are the most similar. So beside the pairs
-that share two members or more, only the pairs with each member's smallest sets are needed.
+The results are linear in the number of sets, so two sources of quadratically many pairs are avoided:
+
+* A popular member pairs up all of its sets. But of the sets that share just that member with a given
+  set, the smallest are the most similar, so only the pairs with each member's smallest sets are made.
+* Copies of one set all pair up with each other. But they are equally similar to any set, and ties go to
+  the least id, so only the pairs with the first few copies are made.
 """
 
 from __future__ import annotations
@@ -15,25 +18,39 @@ from starsift.operators.graph.components import connected_components
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.sets.overlap import Threshold, both_ways, overlapping_pairs, with_jaccard
 from starsift.operators.skew import HotKeys, skew_join
-from starsift.workspace import materialize, materialize_once
+from starsift.workspace import materialize, materialize_once, project
+
+
+def _with_copies_marked(sets: DataFrame, n_first: int) -> DataFrame:
+    """Add each set's size ``n``, and ``is_first``: whether it is among the first ``n_first`` with these members."""
+    digest = F.expr("struct(bit_xor(xxhash64(0, member)), bit_xor(xxhash64(1, member))) AS digest")
+    digests = sets.groupBy("id").agg(F.count("*").alias("n"), digest)
+    first = top_k_per_group(digests, ["n", "digest"], ["id"], n_first).select("id", "rank")
+    marks = digests.join(first, "id", "left").selectExpr("id", "n", "rank IS NOT NULL AS is_first")
+    return materialize(skew_join(sets, marks, "id"))
+
 
+def _deciding_pairs(sets: DataFrame, n_first: int, min_jaccard: float) -> DataFrame:
+    """Return ``(id, neighbour_id, sim)`` rows that include each set's best ``n_first``, counting the set itself.
 
-def _pairs_with_smallest(sets: DataFrame, n_smallest: int) -> DataFrame:
-    """Return ``(id, neighbour_id, sim)`` with each member's smallest sets; ``sim`` counts that member alone."""
-    sized = materialize(skew_join(sets, sets.groupBy("id").agg(F.count("*").alias("n")), "id"))
-    smallest = top_k_per_group(sized, ["member"], ["n", "id"], n_smallest)
-    return (
-        skew_join(sized, smallest.selectExpr("member", "id AS neighbour_id", "n AS neighbour_n"), "member")
-        .where("id <> neighbour_id")
+    A pair can come more than once; its true similarity is the greatest of its rows.
+    """
+    marked = _with_copies_marked(sets, n_first)
+    two_or_more = Threshold(min_common=2, min_jaccard=min_jaccard)
+    several = overlapping_pairs(project(marked, "id", "member", "is_first"), two_or_more, focus="is_first")
+    smallest = top_k_per_group(marked, ["member"], ["n", "id"], n_first)
+    single = (
+        skew_join(marked, smallest.selectExpr("member", "id AS neighbour_id", "n AS neighbour_n"), "member")
         .selectExpr("id", "neighbour_id", "1 / (n + neighbour_n - 1) AS sim")
+        .where(f"id <> neighbour_id AND sim >= {min_jaccard}D")
     )
+    return both_ways(with_jaccard(several), "id", "neighbour_id").unionByName(single)
 
 
 def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
     """Return ``(id, rank, neighbour_id, sim)`` for the ``k`` most similar sets of each, ties going to the least id."""
     sets = materialize_once(sets)
-    several = both_ways(with_jaccard(overlapping_pairs(sets, Threshold(min_common=2))), "id", "neighbour_id")
-    candidates = HotKeys(sets, "id").colocate(several.unionByName(_pairs_with_smallest(sets, k + 1)), "id")
+    candidates = HotKeys(sets, "id").colocate(_deciding_pairs(sets, k + 1, min_jaccard=0.0), "id")
     scored = candidates.groupBy("id", "neighbour_id").agg(F.max("sim").alias("sim"))
     best = top_k_per_group(scored, ["id"], [F.desc("sim"), "neighbour_id"], k)
     return best.select("id", "rank", "neighbour_id", "sim")
@@ -42,7 +59,5 @@ def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
 def cluster_sets(sets: DataFrame, min_jaccard: float) -> DataFrame:
     """Return ``(id, community, size)`` for every set, linking those with a similarity of ``min_jaccard`` or more."""
     sets = materialize_once(sets)
-    several = overlapping_pairs(sets, Threshold(2, min_jaccard)).selectExpr("id1 AS src", "id2 AS dst")
-    single = _pairs_with_smallest(sets, 1).where(F.col("sim") >= min_jaccard)
-    links = several.union(single.select(F.least("id", "neighbour_id"), F.greatest("id", "neighbour_id")))
-    return with_sizes(connected_components(links, sets))
+    ends = "least(id, neighbour_id) AS src", "greatest(id, neighbour_id) AS dst"
+    return with_sizes(connected_components(_deciding_pairs(sets, 1, min_jaccard).selectExpr(*ends), sets))

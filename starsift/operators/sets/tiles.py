@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsift.operators.skew import shuffle_partitions
 
@@ -10,23 +11,19 @@ from starsift.operators.skew import shuffle_partitions
 BLOCK_ROWS = 1_000
 
 
-def _tiles(rows: DataFrame, bucket: str) -> DataFrame:
-    """Give each row its ``block`` within the bucket, and repeat it for every tile ``(low, high)`` with that block."""
-    large = rows.groupBy(bucket).count().where(f"count > {BLOCK_ROWS}")
+def _in_tiles(side: DataFrame, large: DataFrame, bucket: str, own: int, other: int) -> DataFrame:
+    """Put each row of one side in a block of its bucket, and repeat it for every block of the other side."""
     return (
-        rows.join(large, bucket, "left")
-        .selectExpr(*rows.columns, f"int(ceil(coalesce(count, 1) / {BLOCK_ROWS})) AS n_blocks")
-        .selectExpr("*", "pmod(hash(id), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other")
-        .selectExpr(*rows.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
+        side.join(large, bucket, "left")
+        .fillna({"n_blocks1": 1, "n_blocks2": 1})
+        .selectExpr(
+            *side.columns,
+            f"pmod(hash(id{own}), n_blocks{own}) AS block{own}",
+            f"explode(sequence(0, n_blocks{other} - 1)) AS block{other}",
+        )
     )
 
 
-def _self_join(rows: DataFrame, keys: list[str]) -> DataFrame:
-    placed = rows.repartition(shuffle_partitions(rows), *keys)
-    first, second = (placed.toDF(*(c if c in keys else f"{c}{side}" for c in rows.columns)) for side in (1, 2))
-    return first.join(second.hint("merge"), keys)
-
-
 def bucket_matches(rows: DataFrame, bucket: str, largest: int | None = None, focus: str | None = None) -> DataFrame:
     """Match rows of different ``id`` that have the same ``bucket``, each two of them once.
 
@@ -37,8 +34,20 @@ def bucket_matches(rows: DataFrame, bucket: str, largest: int | None = None, foc
     that is large all the same is split into blocks, and each two blocks meet in a tile of their own, so
     that no task takes the whole bucket.
     """
-    once = "id1 < id2" if focus is None else f"{focus}1 AND (id1 < id2 OR NOT {focus}2)"
-    if largest is not None and largest <= BLOCK_ROWS:
-        return _self_join(rows, [bucket]).where(once)
-    matches = _self_join(_tiles(rows, bucket), [bucket, "low", "high"])
-    return matches.where(f"block1 + block2 = low + high AND {once}").drop("low", "high", "block1", "block2")
+
+    def suffixed(side: DataFrame, number: int) -> DataFrame:
+        return side.toDF(*(column if column == bucket else f"{column}{number}" for column in rows.columns))
+
+    is_focused = focus or "true"
+    first, second, keys = suffixed(rows.where(is_focused), 1), suffixed(rows, 2), [bucket]
+    if largest is None or largest > BLOCK_ROWS:
+        sizes = rows.groupBy(bucket).agg(
+            F.expr(f"greatest(int(ceil(count_if({is_focused}) / {BLOCK_ROWS})), 1) AS n_blocks1"),
+            F.expr(f"int(ceil(count(*) / {BLOCK_ROWS})) AS n_blocks2"),
+        )
+        large = sizes.where("n_blocks2 > 1")
+        first, second = _in_tiles(first, large, bucket, 1, 2), _in_tiles(second, large, bucket, 2, 1)
+        keys += ["block1", "block2"]
+    first, second = (side.repartition(shuffle_partitions(rows), *keys) for side in (first, second))
+    once = f"id1 < id2 OR NOT {focus}2" if focus else "id1 < id2"
+    return first.join(second.hint("merge"), keys).where(once).drop("block1", "block2")

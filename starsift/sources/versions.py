@@ -7,14 +7,27 @@ There must be one writer at a time.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.sources.filesystem import glob
+from starsift.sources.filesystem import create_text_file, glob
+
+
+def claim(spark: SparkSession, path: str, **parameters: str | int) -> None:
+    """Tie a folder of progress to the parameters of its run, so that a different run cannot resume from it."""
+    description = json.dumps(parameters, sort_keys=True)
+    name = f"_run-{sha256(description.encode()).hexdigest()[:16]}.json"
+    claims = glob(spark, f"{path}/_run-*.json")
+    if not claims:
+        create_text_file(spark, f"{path}/{name}", description)
+    elif not claims[0].endswith(name):
+        raise ValueError(f"{path} holds a run with other parameters; see {claims[0]}")
 
 
 class Versions:

@@ -6,12 +6,14 @@ from ast import literal_eval
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from starsift import cli
 from starsift.jobs import exports, ingest
 from starsift.sources.readers import read_visits
-from tests.support import odd_tables
+from starsift.sources.versions import Versions
+from tests.support import brute_force, odd_tables
 from tests.support.faults import stopped_before
 from tests.support.results import STATEMENTS, assert_same_rows, read_parts, rows_of, run_sql
 
@@ -75,6 +77,18 @@ def test_layout_report(run, files, expected, tmp_path, layout):
     assert layout == "default" or report["n_items"] == sizes
 
 
+def test_a_copy_in_the_customized_layout_has_each_review_in_the_file_its_key_names(run, files, tmp_path):
+    options = "--layout", "customized", "--n-partitions", 7, "--copy", tmp_path / "copy"
+    run("report-busy-businesses", files / "reviews", tmp_path / "out", *options)
+    placed = [
+        (int(part.name.split("-")[1]), business)
+        for part in (tmp_path / "copy").glob("part-*")
+        for business in pq.read_table(part)["business_id"].to_pylist()
+    ]
+    businesses = [review[2] for review in odd_tables.build()["reviews"]]
+    assert_same_rows(placed, [((ord(b[0]) - ord(b[-1])) % 7 if b else 0, b) for b in businesses])
+
+
 def test_content_model_and_matches(run, files, expected, tmp_path):
     run("train-content-model", files / "reviews", tmp_path / "model", files / "stopwords")
     run("predict-content-matches", files / "test_pairs", tmp_path / "model", tmp_path / "out")
@@ -123,6 +137,29 @@ def test_graph_reports(run, tmp_path):
     assert read_parts(tmp_path / "cut") == read_parts(tmp_path / "optimised") == communities
 
 
+def test_the_cutting_log_resumes_but_only_with_the_same_parameters(spark, run, odd_dir, expected, tmp_path):
+    paths = f"{odd_dir}/visits.parquet", tmp_path
+    with stopped_before("/cuts", version=0):
+        run("store-cutting-log", 7, *paths)
+    with pytest.raises(ValueError, match="other parameters"):
+        run("store-cutting-log", 6, *paths)
+    run("store-cutting-log", 7, *paths)
+    log, cuts, _ = brute_force.edge_cutting([row[:2] for row in expected("covisit_graph_edges")])
+    assert_same_rows(Versions(spark, f"{tmp_path}/rounds").read(0), log)
+    assert_same_rows(Versions(spark, f"{tmp_path}/cuts").read(0), cuts)
+
+
+def test_the_stored_graph_and_rating_matrix(spark, run, odd_dir, expected, tmp_path):
+    run("store-user-graph", 7, f"{odd_dir}/visits.parquet", tmp_path)
+    run("export-rating-matrix", f"{odd_dir}/reviews.parquet", tmp_path)
+    tables = {folder.name: spark.read.parquet(str(folder)) for folder in tmp_path.iterdir()}
+    assert_same_rows(tables["edges"], expected("covisit_graph_edges"))
+    assert_same_rows(tables["vertices"], [row[:1] for row in expected("graph_adjacency")])
+    decoded = tables["matrix"].join(tables["users"], "user_idx").join(tables["businesses"], "business_idx")
+    columns = "user_id", "business_id", "user_idx", "business_idx", "stars"
+    assert_same_rows(decoded.select(*columns), expected("indexed_rating_matrix"))
+
+
 def test_review_ingest_splits_a_text_feed(spark, run, files, expected, tmp_path):
     run("ingest-reviews", files / "review_feed", tmp_path / "out", tmp_path / "quarantine")
     lines, statuses = [row[-1] for row in odd_tables.build()["review_feed"]], expected("review_json_ingest")

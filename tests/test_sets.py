@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift.operators.sets import minhash, overlap
+from starsift.operators.sets.neighbours import cluster_sets, nearest_sets
 from starsift.operators.sets.overlap import Threshold, changed_pairs, overlapping_pairs
 from starsift.operators.sets.tiles import bucket_matches
 from starsift.plans import similarity
@@ -77,6 +78,23 @@ def test_changed_pairs_are_those_with_a_changed_set(spark, any_limits):
     assert_same_rows(found.selectExpr("least(id1, id2)", "greatest(id1, id2)", "n_common"), expected)
 
 
+def test_neighbours_and_clusters_are_exact_among_many_copies(spark, any_limits):
+    sets = skewed_sets()
+    sets |= {key: sets[key % 4] for key in range(60, 90)}
+    similar = [(a, b, common / (n1 + n2 - common)) for a, b, n1, n2, common in qualifying(sets, Threshold())]
+    ranked = brute_force.group((a, (-sim, b)) for x, y, sim in similar for a, b in ((x, y), (y, x)))
+    best = [(a, rank, b, -sim) for a in ranked for rank, (sim, b) in enumerate(sorted(ranked[a])[:3], 1)]
+    assert_same_rows(nearest_sets(table_of(spark, sets), k=3), best)
+    clusters = brute_force.components([(a, b) for a, b, sim in similar if sim >= 0.5], sets)
+    assert_same_rows(cluster_sets(table_of(spark, sets), 0.5).drop("size"), clusters.items())
+
+
+def test_copies_of_a_set_are_not_paired_with_each_other(spark):
+    sets = spark.range(50_000).selectExpr("id", "explode(array(1, 2, 3)) AS member")
+    lists = nearest_sets(sets, k=1).groupBy("neighbour_id", "sim").count()
+    assert_same_rows(lists, [(0, 1.0, 49_999), (1, 1.0, 1)])
+
+
 def test_a_threshold_of_no_shared_member_is_refused():
     with pytest.raises(ValueError, match="min_common"):
         Threshold(min_common=0)
