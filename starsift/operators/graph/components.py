@@ -8,25 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.graph import kernels
-from starsift.operators.skew import skew_join
+from starsift.operators.skew import HotKeys, skew_join
 from starsift.workspace import materialize
 
 # A task contracts at most about this many edges at a time.
 CONTRACT_EDGES = 2_000_000
 
 
-def _small_stars(links: DataFrame) -> DataFrame:
-    """Bring each vertex's edges to lesser vertices together, and contract whatever is connected within a task.
+def _small_stars(placed: DataFrame) -> DataFrame:
+    """Contract whatever is connected within a task to a star around its least vertex.
 
-    Rebalancing splits an oversized partition, so the edges of a hub do not all go to one task.
+    Where a task has all of a vertex's edges to lesser vertices, this includes the small-star operation.
     """
     to_stars = partial(kernels.contract_to_stars, max_edges=CONTRACT_EDGES)
-    return materialize(links.hint("rebalance", "dst").mapInArrow(to_stars, links.schema))
+    links = placed.select("src", "dst").sortWithinPartitions("dst")
+    return materialize(links.mapInArrow(to_stars, links.schema))
 
 
 def _large_stars(links: DataFrame) -> DataFrame:
     """Move each edge's lesser end to that vertex's least neighbour."""
-    least = links.groupBy(F.col("dst").alias("vertex")).agg(F.min("src").alias("least")).toDF("src", "least")
+    least = links.groupBy("dst").agg(F.min("src")).toDF("src", "least")
     return skew_join(links, least, "src", "left").selectExpr("coalesce(least, src) AS src", "dst")
 
 
@@ -42,9 +43,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     ``vertices`` may list further ids; those without an edge are components of their own. The number
     of passes grows with the logarithm of a component's size, not with its diameter.
     """
-    stars = _small_stars(edges.select("src", "dst"))
+    stars = _small_stars(edges.select("src", "dst").hint("rebalance", "dst"))
     while not _are_disjoint_stars(stars):
-        stars = _small_stars(_large_stars(stars))
+        stars = _small_stars(HotKeys(stars, "dst").partition(_large_stars(stars), "dst"))
     labels = stars.selectExpr("explode(array(src, dst)) AS id", "src AS community")
     if vertices is not None:
         labels = labels.union(vertices.selectExpr("id", "id AS community"))

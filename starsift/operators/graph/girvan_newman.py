@@ -9,15 +9,19 @@ without those that a lower one followed. A cut with a low score waits for all hi
 and the cuts that it enables wait with it. So cuts happen in the order of their histories, compared
 element by element with the higher score first, and cuts with equal histories share a round.
 
-Cutting yields *events*: a history, optionally the ``src`` and ``dst`` of a removed edge, and changes to the
-three totals that give modularity (``new_communities``, ``parted_edges`` and ``degree_squares``).
+The work goes in passes, each of which stores one table with two kinds of rows:
+
+* *Events* have no ``component``. They hold a history, optionally the ``src`` and ``dst`` of a removed edge, and
+  changes to the totals that give modularity: ``new_communities``, ``parted_edges`` and ``degree_squares``.
+* The other rows are the *pieces* that are left. A piece is a connected ``component`` of what remains, with
+  the history of its last cut and all original edges between its vertices; ``alive`` marks those not yet cut.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,8 +37,10 @@ from starsift.workspace import materialize, scratch_path, scratch_scope
 
 # Scores within this relative distance of the highest are tied with it.
 TIE_TOLERANCE = 1e-9
-# The largest component that one task cuts to the end. Larger ones lose one cut per pass until they split.
+# The largest piece that is cut in one task. For a larger one, the whole cluster makes one cut per pass.
 TASK_EDGES = 20_000
+# After this many roots times edges, a task hands back what is left of its piece to be stored and spread anew.
+PASS_WORK = 2_000_000_000
 
 _PIECE_COLUMNS = ("component", "src", "dst", "src_degree", "dst_degree", "alive", "history")
 _CHANGES = ("new_communities", "parted_edges", "degree_squares")
@@ -58,22 +64,20 @@ class Cutting:
         return connected_components(self.cuts.where(F.col("round_no") > F.lit(best)), self.graph.arcs)
 
 
-def _event_schema(graph: Graph) -> StructType:
-    changes = ", ".join(f"{change} bigint" for change in _CHANGES)
-    return StructType.fromDDL(f"history array<double>, src {graph.id_type}, dst {graph.id_type}, {changes}")
+def _pass_schema(graph: Graph) -> StructType:
+    ids = ", ".join(f"{column} {graph.id_type}" for column in ("src", "dst", "component"))
+    counts = ", ".join(f"{column} bigint" for column in ("component_size", "src_degree", "dst_degree", *_CHANGES))
+    return StructType.fromDDL(f"history array<double>, {ids}, alive boolean, {counts}")
 
 
 def _cut_in_tasks(pieces: DataFrame, schema: StructType) -> DataFrame:
-    arrow_schema, tolerance = to_arrow_schema(schema), TIE_TOLERANCE
+    settings = to_arrow_schema(schema), TIE_TOLERANCE, PASS_WORK
     grouped = pieces.select(*_PIECE_COLUMNS).repartition(shuffle_partitions(pieces), "component").groupBy("component")
-    return grouped.applyInArrow(lambda edges: kernels.cut_to_the_end(edges, arrow_schema, tolerance), schema)
-
+    return grouped.applyInArrow(lambda edges: kernels.cut_piece(edges, *settings), schema)
 
-def _cut_once(graph: Graph, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Make one cut in each of ``pieces``; return the events and the pieces that remain.
 
-    A piece lists all original edges between its vertices; ``alive`` tells which are not cut yet.
-    """
+def _cut_once(graph: Graph, pieces: DataFrame) -> DataFrame:
+    """Make one cut in each of ``pieces``; return the events and the pieces that remain."""
     scores = edge_betweenness(Graph(pieces.where("alive").select("src", "dst")))
     scored = materialize(pieces.join(scores, ["src", "dst"], "left"))
     tops = scored.groupBy("component").agg(F.max("betweenness").alias("top"))
@@ -109,31 +113,31 @@ def _cut_once(graph: Graph, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     inner = marked.where("src_community = dst_community")
     remaining = inner.withColumns({"component": inner.src_community, "alive": F.expr("alive AND NOT cut")})
     sizes = remaining.groupBy("component").agg(F.count("*").alias("component_size"))
-    events = edge_events.unionByName(split_events, allowMissingColumns=True)
-    return events, skew_join(remaining.select(*_PIECE_COLUMNS), sizes, "component")
+    sized = skew_join(remaining.select(*_PIECE_COLUMNS), sizes, "component")
+    return edge_events.unionByName(split_events, allowMissingColumns=True).unionByName(sized, allowMissingColumns=True)
 
 
 def _cut_everything(graph: Graph, progress: str) -> DataFrame:
-    """Return all events. Each pass stores its events and the pieces left over, and a rerun goes on from there."""
+    """Run passes until no piece is left, going on from the last stored one, and return all events."""
     spark = graph.edges.sparkSession
-    schema = _event_schema(graph)
-    stored_events, stored_pieces = Versions(spark, f"{progress}/events"), Versions(spark, f"{progress}/pieces")
-    # A pass with pieces left over stores them before its events, so events without pieces mark the end.
-    while (finished := stored_events.latest()) < 0 or finished in stored_pieces.folders():
-        if finished < 0:
-            uncut = graph.label_ends(graph.component_edges, graph.degrees, "degree")
-            pieces = uncut.selectExpr("*", "true AS alive", "CAST(array() AS array<double>) AS history")
-        else:
-            pieces = stored_pieces.read(finished)
+    schema, passes = _pass_schema(graph), Versions(spark, progress)
+
+    def run_pass(number: int, pieces: DataFrame) -> None:
         with scratch_scope(spark):
-            events = _cut_in_tasks(pieces.where(f"component_size <= {TASK_EDGES}"), schema)
-            large = pieces.where(f"component_size > {TASK_EDGES}")
+            outcome = _cut_in_tasks(pieces.where(f"component_size <= {TASK_EDGES}"), schema)
+            large = pieces.where(f"component_size > {TASK_EDGES}").select(*_PIECE_COLUMNS)
             if graph.n_edges > TASK_EDGES and not large.isEmpty():
-                more_events, remaining = _cut_once(graph, large)
-                events = events.unionByName(more_events)
-                stored_pieces.write(finished + 1, remaining)
-            stored_events.write(finished + 1, events)
-    return stored_events.read_all(schema)
+                outcome = outcome.unionByName(_cut_once(graph, large))
+            passes.write(number, outcome)
+
+    if passes.latest() < 0:
+        uncut = graph.label_ends(graph.component_edges, graph.degrees, "degree")
+        run_pass(0, uncut.selectExpr("*", "true AS alive", "CAST(array() AS array<double>) AS history"))
+    last = passes.latest()
+    while not (left := passes.read_all(schema, start=last).where("component IS NOT NULL")).isEmpty():
+        last += 1
+        run_pass(last, left)
+    return passes.read_all(schema).where("component IS NULL")
 
 
 def _with_turns(steps: DataFrame, n_edges: int) -> DataFrame:
@@ -153,41 +157,47 @@ def _with_turns(steps: DataFrame, n_edges: int) -> DataFrame:
     return binned.groupBy(*steps.columns).agg(F.expr(turn))
 
 
-def girvan_newman(graph: Graph, progress: str | None = None) -> Cutting:
-    """Cut until no edge remains. Each round removes every edge that is tied for the highest betweenness.
+def _totals() -> list[Column]:
+    return [F.expr(f"coalesce(sum({change}), 0) AS {change}") for change in _CHANGES]
 
-    Progress is kept in the folder ``progress``, which belongs to this graph; a stopped run resumes from it.
-    Modularity always refers to the uncut graph.
-    """
-    events = _cut_everything(graph, progress or scratch_path(graph.edges.sparkSession, "cutting"))
-    changes = [F.expr(f"coalesce(sum({change}), 0) AS {change}") for change in _CHANGES]
-    by_history = events.groupBy("history").agg(F.count("src").alias("n_cut"), *changes)
-    steps = materialize(_with_turns(by_history, graph.n_edges))
+
+def _rounds(graph: Graph, steps: DataFrame) -> DataFrame:
+    """Merge the steps of each turn, and add up their changes from the uncut graph on."""
     turns = steps.groupBy("turn").agg(
-        F.max(F.element_at("history", -1)).alias("top_betweenness"), F.sum("n_cut").alias("n_cut"), *changes
+        F.max(F.element_at("history", -1)).alias("top_betweenness"), F.sum("n_cut").alias("n_cut"), *_totals()
     )
     so_far = running_totals(turns, "turn", {"round_no": "1", "cut": "n_cut"} | {change: change for change in _CHANGES})
-
     m = graph.n_edges
     components = graph.component_edges.select("component", "component_size").distinct()
     n_components, squares = components.selectExpr("count(*)", "sum(4 * component_size * component_size)").first()
+    # Modularity times 4m^2: 4m times the edges within communities, minus their squared total degrees.
     score = f"CAST({4 * m} AS decimal(18, 0)) * ({m} - parted_edges) - ({squares or 0} + degree_squares)"
-    rounds = materialize(
-        so_far.selectExpr(
-            "turn",
-            "round_no",
-            "top_betweenness",
-            "n_cut",
-            f"{m} - cut AS n_left",
-            f"{n_components} + new_communities AS n_communities",
-            f"double({score}) / {4 * m * m}D AS modularity",
-            f"{score} AS exact_score",
-        )
+    return so_far.selectExpr(
+        "turn",
+        "round_no",
+        "top_betweenness",
+        "n_cut",
+        f"{m} - cut AS n_left",
+        f"{n_components} + new_communities AS n_communities",
+        f"double({score}) / {4 * m * m}D AS modularity",
+        f"{score} AS exact_score",
     )
+
+
+def girvan_newman(graph: Graph, progress: str | None = None) -> Cutting:
+    """Cut until no edge remains. Each round removes every edge that is tied for the highest betweenness.
+
+    Progress is kept in the folder ``progress``, which belongs to this graph; a stopped run resumes from it.
+    Modularity always refers to the uncut graph.
+    """
+    events = _cut_everything(graph, progress or scratch_path(graph.edges.sparkSession, "cutting"))
+    by_history = events.groupBy("history").agg(F.count("src").alias("n_cut"), *_totals())
+    steps = materialize(_with_turns(by_history, graph.n_edges))
+    rounds = materialize(_rounds(graph, steps))
     round_numbers = steps.join(rounds.select("turn", "round_no"), "turn").select("history", "round_no")
     removed = events.where("src IS NOT NULL").select("history", "src", "dst")
-    cuts = HotKeys(removed, "history", at_most=m).join(removed, round_numbers, "history").drop("history")
-    return Cutting(graph, rounds.drop("turn"), cuts)
+    cuts = HotKeys(removed, "history", at_most=graph.n_edges).join(removed, round_numbers, "history")
+    return Cutting(graph, rounds.drop("turn"), cuts.drop("history"))
 
 
 def cut_top_edges(graph: Graph) -> DataFrame:

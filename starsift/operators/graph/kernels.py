@@ -43,22 +43,27 @@ def _least_connected(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
 
 
 def contract_to_stars(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
-    """Replace each run of about ``max_edges`` edges by edges from the least vertex of each connected part."""
+    """Replace each run of about ``max_edges`` edges by edges from the least vertex of each connected part.
 
-    def stars(run: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ids, src, dst = _indexed(pa.Table.from_batches(run))
+    The edges come sorted by ``dst``, and those of one ``dst`` stay in one run unless they fill it alone.
+    """
+
+    def stars(edges: pa.Table) -> pa.RecordBatch:
+        ids, src, dst = _indexed(edges)
         least = _least_connected(len(ids), src, dst)
         leaves = np.flatnonzero(least != np.arange(len(ids)))
         return pa.record_batch({"src": ids.take(least[leaves]), "dst": ids.take(leaves)})
 
-    run = []
+    pending = []
     for batch in batches:
-        run.append(batch)
-        if sum(map(len, run)) >= max_edges:
-            yield stars(run)
-            run = []
-    if run:
-        yield stars(run)
+        run = pa.Table.from_batches([*pending, batch])
+        if len(run) >= max_edges:
+            end = pc.index(run["dst"], run["dst"][-1]).as_py() or len(run)
+            yield stars(run[:end])
+            run = run[end:]
+        pending = [part for part in run.to_batches() if len(part)]
+    if pending:
+        yield stars(pa.Table.from_batches(pending))
 
 
 class _Search(NamedTuple):
@@ -151,36 +156,45 @@ def betweenness_part(edges: pa.Table, max_roots: int | None) -> pa.Table:
     return pa.table({"src": edges["src"], "dst": edges["dst"], "betweenness": score})
 
 
-def cut_to_the_end(edges: pa.Table, schema: pa.Schema, tolerance: float) -> pa.Table:
-    """Cut one component until no edge is left; return its events as ``girvan_newman`` defines them."""
+def cut_piece(edges: pa.Table, schema: pa.Schema, tolerance: float, max_work: int) -> pa.Table:
+    """Cut one piece, and the pieces it falls into, until none is left or ``max_work`` roots times edges are spent.
+
+    Returns the events and the edges of the unfinished pieces, as ``girvan_newman`` defines them.
+    """
     edges = _in_order(edges)
     ids, src, dst = _indexed(edges)
     degree = _degrees(edges, len(ids), src, dst)
     alive = edges["alive"].to_numpy().copy()
-    ends = edges.select(["src", "dst"]).to_pylist()
-    events = []
+    ends = edges.select(["src", "dst", "src_degree", "dst_degree"]).to_pylist()
+    rows, work = [], 0
     pieces = [(np.arange(len(src)), edges["history"][0].as_py())]
-    while pieces:
+    while pieces and work < max_work:
         inner, history = pieces.pop()
         vertices, (first, second) = np.unique([src[inner], dst[inner]], return_inverse=True)
+        work += len(vertices) * len(inner)
+
         live = alive[inner]
         score = _path_shares(len(vertices), first[live], second[live], np.arange(len(vertices))) / 2
         top = float(score.max())
         history = [earlier for earlier in history if earlier * (1 - tolerance) <= top] + [top]
         cut = inner[live][score >= top * (1 - tolerance)]
         alive[cut] = False
+        rows += [{**ends[edge], "history": history} for edge in cut]
+
         part = _least_connected(len(vertices), first[alive[inner]], second[alive[inner]])
         together = part[first] == part[second]
         totals = np.bincount(part, degree[vertices]).astype(np.int64)
-        events += [{"history": history, **ends[edge]} for edge in cut]
-        events[-1].update(
+        rows[-1].update(
             new_communities=np.count_nonzero(totals) - 1,
             parted_edges=np.count_nonzero(~together),
             degree_squares=totals @ totals - totals.sum() ** 2,
         )
         kept, home = inner[together], part[first[together]]
         pieces += [(kept[home == piece], history) for piece in np.unique(home)]
-    return pa.Table.from_pylist(events, schema)
+    for inner, history in pieces:
+        piece = {"component": ids[src[inner[0]]].as_py(), "component_size": len(inner), "history": history}
+        rows += [{**ends[edge], **piece, "alive": alive[edge]} for edge in inner]
+    return pa.Table.from_pylist(rows, schema)
 
 
 def _move_vertices(

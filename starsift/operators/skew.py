@@ -67,6 +67,10 @@ class HotKeys:
         """Partition ``rows`` by ``on``, so that several groupings share one shuffle, unless a key is hot."""
         return rows if self else rows.repartition(on)
 
+    def partition(self, rows: DataFrame, on: str) -> DataFrame:
+        """Partition ``rows`` by ``on``; only the rows of a hot key end up in several partitions."""
+        return self.deal(rows, on, "_salt").repartition(on, "_salt").drop("_salt") if self else rows.repartition(on)
+
     def deal(self, rows: DataFrame, on: str, salt: str) -> DataFrame:
         """Add each row's share as the column ``salt``.
 

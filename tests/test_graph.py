@@ -2,10 +2,11 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, count, pairwise
 
 import pytest
 
+from starsift.operators.graph import components
 from starsift.operators.graph.communities import label_propagation
 from starsift.operators.graph.components import connected_components
 from starsift.operators.graph.girvan_newman import girvan_newman
@@ -57,6 +58,26 @@ def test_components_of_a_long_path_and_a_hub_across_partitions(unmerged_spark, a
     assert_same_rows(found, [(v, 0) for v in path] + [(v, 500) for v in [*range(500, 560), 600]] + [(999, 999)])
 
 
+@pytest.mark.parametrize(
+    "setting",
+    [("spark.sql.adaptive.enabled", "false"), ("spark.sql.execution.arrow.maxRecordsPerBatch", "3")],
+    ids=["without adaptive execution", "with partitions larger than a task contracts at once"],
+)
+def test_components_converge(spark, monkeypatch, setting):
+    session, passes, is_done = spark.newSession(), count(1), components._are_disjoint_stars
+    session.conf.set(*setting)
+
+    def is_done_in_time(links):
+        assert next(passes) <= 15
+        return is_done(links)
+
+    monkeypatch.setattr(components, "_are_disjoint_stars", is_done_in_time)
+    monkeypatch.setattr(components, "CONTRACT_EDGES", 5)
+    path = random.Random(1).sample(range(100), 100)
+    found = connected_components(session.createDataFrame(edges_of(pairwise(path)), ["src", "dst"]))
+    assert_same_rows(found, [(vertex, 0) for vertex in path])
+
+
 def test_shortest_path_counts(spark, any_search):
     paths = brute_force.shortest_paths(SHAPES)
     expected = [(root, vertex, dist, float(n)) for root in paths for vertex, (dist, n) in paths[root].items()]
@@ -104,14 +125,15 @@ def test_components_cut_in_parallel_give_the_order_of_the_whole_graph(unmerged_s
     assert_replays_edge_cutting(girvan_newman(graph_of(unmerged_spark, edges)), edges)
 
 
-def test_large_components_are_cut_pass_by_pass_and_resume(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr("starsift.operators.graph.girvan_newman.TASK_EDGES", 6)
+@pytest.mark.parametrize(("limit", "value"), [("TASK_EDGES", 6), ("PASS_WORK", 50)])
+def test_long_cutting_goes_pass_by_pass_and_resumes(spark, monkeypatch, tmp_path, limit, value):
+    monkeypatch.setattr(f"starsift.operators.graph.girvan_newman.{limit}", value)
     edges = SHAPES + edges_of("AB AC BC AD BD CD EF EG FG DE AF GH".split())
-    graph = graph_of(spark, edges)
-    with stopped_before("events", version=1):
-        girvan_newman(graph, str(tmp_path))
-    assert_replays_edge_cutting(girvan_newman(graph, str(tmp_path)), edges)
-    assert len(list((tmp_path / "events").glob("v00000000-*"))) == 1
+    graph, progress = graph_of(spark, edges), tmp_path / "progress"
+    with stopped_before("progress", version=1):
+        girvan_newman(graph, str(progress))
+    assert_replays_edge_cutting(girvan_newman(graph, str(progress)), edges)
+    assert len(list(progress.glob("v00000000-*"))) == 1
 
 
 def test_the_uncut_graph_does_not_compete(spark):
