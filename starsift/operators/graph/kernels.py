@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, OrderedDict, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -200,23 +200,26 @@ def cut_piece(edges: pa.Table, schema: pa.Schema, tolerance: float, max_work: in
 def _move_vertices(
     links: list[Counter], degree: list[int], label: list[int], order: list[int], two_m: int
 ) -> list[int]:
-    """Move single vertices to the neighbouring community that gains most modularity, until none gains."""
-    total = Counter()
+    """Move single vertices to the neighbouring community that gains most modularity.
+
+    After its first visit, a vertex is looked at again only when a neighbour has moved.
+    """
+    total = [0] * len(label)
     for vertex, community in enumerate(label):
         total[community] += degree[vertex]
-    moved = True
-    while moved:
-        moved = False
-        for vertex in order:
-            total[label[vertex]] -= degree[vertex]
-            pull = Counter({label[vertex]: 0})
-            for neighbour, weight in links[vertex].items():
-                pull[label[neighbour]] += weight
-            gains = {target: weight * two_m - degree[vertex] * total[target] for target, weight in pull.items()}
-            best = max(gains, key=gains.get)
-            moved |= best != label[vertex]
-            label[vertex] = best
-            total[best] += degree[vertex]
+    waiting = OrderedDict.fromkeys(order)
+    while waiting:
+        vertex, _ = waiting.popitem(last=False)
+        own = label[vertex]
+        total[own] -= degree[vertex]
+        pull = defaultdict(int, {own: 0})
+        for neighbour, weight in links[vertex].items():
+            pull[label[neighbour]] += weight
+        gains = {target: weight * two_m - degree[vertex] * total[target] for target, weight in pull.items()}
+        best = label[vertex] = max(gains, key=gains.get)
+        total[best] += degree[vertex]
+        if best != own:
+            waiting.update((neighbour, None) for neighbour in links[vertex] if label[neighbour] != best)
     return label
 
 

@@ -23,6 +23,8 @@ from starsift.workspace import known_row_count, materialize, scratch_path, scrat
 TASK_EDGES = 2_000_000
 # A task's share of a component, in roots times edges.
 TASK_WORK = 20_000_000
+# A further copy of a component pays for its shuffle only if it serves about this many roots.
+SLICE_ROOTS = 256
 # Roots times edges that the search by joins takes on at once; this bounds its scratch tables.
 JOIN_WORK = 50_000_000_000
 
@@ -31,7 +33,8 @@ def _root_slices(edges: DataFrame, max_roots: int | None = None) -> GroupedData:
     """Group the edges by component and slice, with a copy of the component for each slice of its roots."""
     partitions = shuffle_partitions(edges)
     n_roots = "component_size" if max_roots is None else f"least(component_size, {max_roots})"
-    n_slices = f"int(least(ceil({n_roots} * component_size / {TASK_WORK}), {n_roots}, {4 * partitions})) AS n_slices"
+    slice_roots = f"greatest({TASK_WORK} / component_size, {SLICE_ROOTS})"
+    n_slices = f"int(least(ceil({n_roots} / {slice_roots}), {4 * partitions})) AS n_slices"
     return (
         edges.selectExpr("component", "src", "dst", n_slices)
         .selectExpr("*", "explode(sequence(0, n_slices - 1)) AS slice")

@@ -16,8 +16,9 @@ from starsift.workspace import known_row_count, materialize, materialize_once
 
 # ALS keeps all ratings of an id in one block, so an id with more than this many is trained as several.
 SHARD_RATINGS = 100_000
-# ALS gets a block for about this many ratings, up to the number of shuffle partitions.
+# ALS gets a block for about this many ratings. Its tasks keep a buffer for every two blocks, hence the bound.
 _BLOCK_RATINGS = 25_000
+_MAX_BLOCKS = 1_024
 # The prediction of a model that has seen no rating: the middle of the scale.
 NEUTRAL_STARS = 3.0
 
@@ -91,7 +92,8 @@ def fit_factors(
     )
     if n_ratings := known_row_count(residuals):
         als = ALS(rank=rank, maxIter=iterations, regParam=regularization, seed=seed)
-        fitted = als.setNumBlocks(min(n_ratings // _BLOCK_RATINGS + 1, shuffle_partitions(ratings))).fit(residuals)
+        n_blocks = min(n_ratings // _BLOCK_RATINGS + 1, shuffle_partitions(ratings), _MAX_BLOCKS)
+        fitted = als.setNumBlocks(n_blocks).fit(residuals)
         user_factors, business_factors = fitted.userFactors, fitted.itemFactors
     else:
         user_factors = business_factors = ratings.sparkSession.createDataFrame([], "id int, features array<float>")

@@ -74,10 +74,11 @@ class HotKeys:
     def deal(self, rows: DataFrame, on: str, salt: str) -> DataFrame:
         """Add each row's share as the column ``salt``.
 
-        It depends on the row's values and input partition: identical rows are parted, yet a retried task
-        deals the same way.
+        It depends on the row's input partition, so that identical rows are parted, and on its ids and counts.
+        A retried task must deal the same way, which rules out random numbers and sums of floats.
         """
-        share = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_shares"))
+        exact = [column for column, kind in rows.dtypes if kind in ("string", "int", "bigint")]
+        share = F.pmod(F.hash(F.spark_partition_id(), *exact), F.col("_shares"))
         return self._with_shares(rows, on).select(*rows.columns, share.alias(salt))
 
     def repeat(self, table: DataFrame, on: str, salt: str) -> DataFrame:

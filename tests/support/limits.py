@@ -13,6 +13,7 @@ TINY = {
     "baskets.itemsets.TASK_BASKETS": 11,
     "graph.components.CONTRACT_EDGES": 5,
     "graph.paths.TASK_WORK": 40,
+    "graph.paths.SLICE_ROOTS": 1,
     "recommend.content.MERGE_PROFILES": 3,
     "recommend.profile_search.BLOCK_PROFILES": 16,
     "recommend.profile_search.BLOCK_VISITORS": 4,

@@ -45,6 +45,7 @@ SHAPES = edges_of("ab ac bc cd de df ef  gh hi jk kl gj hk il  mn no op mp  qr".
 def any_search(request, monkeypatch):
     if request.param == "in root slices":
         monkeypatch.setattr("starsift.operators.graph.paths.TASK_WORK", 10)
+        monkeypatch.setattr("starsift.operators.graph.paths.SLICE_ROOTS", 1)
     if request.param == "by joins":
         monkeypatch.setattr("starsift.operators.graph.paths.TASK_EDGES", 4)
         monkeypatch.setattr("starsift.operators.graph.paths.JOIN_WORK", 50)
