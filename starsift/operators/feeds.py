@@ -13,6 +13,7 @@ from starsift.functions.text import trimmed
 
 REVIEW_FIELDS = ("review_id", "user_id", "business_id", "stars", "text", "date")
 BUSINESS_FIELDS = ("business_id", "name", "state", "categories")
+# The header line of a visits file.
 VISITS_HEADER = "user_id,business_id"
 
 

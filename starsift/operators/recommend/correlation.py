@@ -11,6 +11,7 @@ from starsift.operators.sets.overlap import Threshold, changed_pairs, overlappin
 from starsift.operators.skew import skew_join
 from starsift.workspace import materialize, materialize_once, project
 
+# The overlap that two businesses, or two users, need before their correlation is trusted.
 ITEM_THRESHOLD = Threshold(min_common=3)
 USER_THRESHOLD = Threshold(min_common=3, min_jaccard=0.01)
 

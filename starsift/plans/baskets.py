@@ -14,6 +14,7 @@ from starsift.sources.dataset import Dataset
 from starsift.sources.readers import read_candidate_sets
 from starsift.workspace import materialize
 
+# The baskets that make a set frequent in the reports and in the visits, and the confidence that makes a rule.
 REPORT_SUPPORT = 9
 VISIT_SUPPORT = 6
 MIN_CONFIDENCE = 0.8

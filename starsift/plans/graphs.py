@@ -13,6 +13,7 @@ from starsift.operators.graph.model import Graph
 from starsift.operators.reviews import visits_in_state
 from starsift.sources.dataset import Dataset
 
+# Two users are linked when they share this many businesses.
 MIN_COMMON = 7
 
 

@@ -8,7 +8,9 @@ from starsift.jobs import reports
 from starsift.operators import layout, reviews, words
 from starsift.sources.dataset import Dataset
 
+# A business with more reviews than this is busy.
 BUSY_REVIEWS = 50
+# The partitions of the customized layout.
 N_PARTITIONS = 20
 
 

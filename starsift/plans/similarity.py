@@ -9,6 +9,7 @@ from starsift.operators.sets import minhash, neighbours
 from starsift.operators.sets.overlap import Threshold, memberships, overlapping_pairs, with_jaccard
 from starsift.sources.dataset import Dataset
 
+# Two businesses are similar when they share a twentieth of their users.
 SIMILAR = Threshold(min_jaccard=0.05)
 
 

@@ -1,6 +1,8 @@
 """Each stream ends in the batch result, though its rows come shuffled, in several runs, with a batch replayed."""
 
+import json
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -83,3 +85,31 @@ def test_invalid_lines_of_a_text_feed_are_quarantined_unchanged(spark, tmp_path)
     assert rows_of(stored) == [("r", "u", "b", 4.0, None, "2024-01-01")]
     quarantine = Versions(spark, str(tmp_path / "output" / "quarantine")).read_all("line string, status string")
     assert rows_of(quarantine) == [(' {"cut ', "malformed")]
+
+
+def test_json_reviews_are_followed_until_the_stream_is_stopped(spark, tmp_path):
+    arrivals, output = tmp_path / "arrivals", str(tmp_path / "output")
+    arrivals.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(reviews.follow_latest_ratings, spark, str(arrivals), output, Pace(interval="0 seconds"))
+        while not spark.streams.active and not following.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for review_id, stars, date in [("newer", 5, "2022"), ("late", 1, "2020")]:
+                review = {"review_id": review_id, "user_id": "u", "business_id": "b", "stars": stars, "date": date}
+                (tmp_path / review_id).write_text(json.dumps(review))
+                (arrivals / review_id).hardlink_to(tmp_path / review_id)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(following.result()) == [("u", "b", "newer", 5.0, "2022")]
+
+
+def test_csv_visits_are_followed_file_by_file(spark, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    (arrivals / "first").write_text("user_id,business_id\n07,1\n07,2\n7,1\n")
+    (arrivals / "second").write_text("user_id,business_id\n7,2\nuser_id,business_id\n8,1\n8,1\n")
+    edges = visits.follow_user_graph(spark, 2, str(arrivals), str(tmp_path / "output"), Pace(1))
+    assert rows_of(edges) == [("07", "7")]
