@@ -75,7 +75,7 @@ def parse_user_averages(lines: DataFrame) -> DataFrame:
     A line that is not one complete object is skipped whole, and so is an entry that is not a number.
     """
     entries = lines.select("line_id", F.posexplode(json_object(trimmed("line"), "map<string, variant>")))
-    numbers = entries.withColumn("value", json_number(F.col("value"))).where("value IS NOT NULL")
+    numbers = entries.withColumn("value", _evaluated_once(json_number(F.col("value")))).where("value IS NOT NULL")
     latest = F.max_by("value", F.struct("line_id", "pos"))
     return numbers.groupBy(F.col("key").alias("user_id")).agg(latest.alias("avg_stars"))
 

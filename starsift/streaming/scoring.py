@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.recommend.prediction import predict_item_based
 from starsift.operators.recommend.ratings import PAIR, rated
-from starsift.operators.skew import skew_join
+from starsift.operators.skew import HotKeys, skew_join
 from starsift.sources.models import read_similarities
 from starsift.sources.readers import read_reviews
 from starsift.sources.versions import Versions
@@ -26,11 +26,12 @@ def follow_requests(
     A request that the model cannot answer gets null stars and 0 neighbours.
     """
     similarities = materialize(read_similarities(spark, model, "item_based"))
-    history = materialize(rated(read_reviews(spark, reviews)).select(*PAIR, "stars"))
+    history = materialize(rated(read_reviews(spark, reviews)).select(*PAIR, "stars").distinct())
+    hot_users = HotKeys(history, "user_id")
     answers = Versions(spark, f"{output}/answers")
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        relevant = history.join(requests.select("user_id").distinct(), "user_id", "left_semi")
+        relevant = materialize(hot_users.join(history, requests.select("user_id").distinct(), "user_id"))
         predictions = predict_item_based(requests.distinct(), relevant, similarities)
         # One request may be repeated very often, so the pair as a whole is the key that can be hot.
         pair = F.struct(*PAIR).alias("pair")
