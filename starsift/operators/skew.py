@@ -45,11 +45,21 @@ class HotKeys:
             return
         probed = min(_PROBED_ROWS, HOT_KEY_ROWS)
         keys = rows.selectExpr(f"{column} AS _hot_key").sample(probed / HOT_KEY_ROWS, seed=0)
-        counts = keys.groupBy("_hot_key").count().where(f"count > {probed}")
-        n_shares = f"int(least(count * {_SHARES} DIV {probed}, {4 * shuffle_partitions(rows)})) AS _shares"
-        hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr("_hot_key", n_shares).toArrow()
+        self._keep_hottest(keys.groupBy("_hot_key").count(), probed)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, column: str, n_rows: str) -> HotKeys:
+        """Take the hot keys from a table that already has the rows of each key, instead of scanning the rows."""
+        hot = cls(counts, column, at_most=0)
+        hot._keep_hottest(counts.selectExpr(f"{column} AS _hot_key", f"{n_rows} AS count"), HOT_KEY_ROWS)
+        return hot
+
+    def _keep_hottest(self, counts: DataFrame, limit: int) -> None:
+        n_shares = f"int(least(count * {_SHARES} DIV {limit}, {4 * shuffle_partitions(counts)})) AS _shares"
+        hot = counts.where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        hottest = hot.selectExpr("_hot_key", n_shares).toArrow()
         if len(hottest):
-            self._shares = rows.sparkSession.createDataFrame(hottest)
+            self._shares = counts.sparkSession.createDataFrame(hottest)
 
     def __bool__(self) -> bool:
         return self._shares is not None
