@@ -23,8 +23,8 @@ def _report_communities(partition: DataFrame, output: str) -> DataFrame:
     return member_lists(members)
 
 
-def _report_betweenness(graph: Graph, output: str, max_roots: int | None = None) -> DataFrame:
-    scores = materialize(edge_betweenness(graph, max_roots))
+def _report_betweenness(graph: Graph, output: str, max_error: float | None = None) -> DataFrame:
+    scores = materialize(edge_betweenness(graph, max_error))
     write_betweenness_report(scores, output)
     return scores
 
@@ -50,10 +50,10 @@ def report_modularity_communities(spark: SparkSession, min_common: int, visits:
 
 
 def report_betweenness(
-    spark: SparkSession, min_common: int, visits: str, output: str, max_roots: int | None = None
+    spark: SparkSession, min_common: int, visits: str, output: str, max_error: float | None = None
 ) -> DataFrame:
-    """Report every link's betweenness, highest first; ``max_roots`` estimates it from that many users per component."""
-    return _report_betweenness(covisit_graph(read_visits(spark, visits), min_common), output, max_roots)
+    """Report every link's betweenness, highest first; ``max_error`` allows an estimate with that total error."""
+    return _report_betweenness(covisit_graph(read_visits(spark, visits), min_common), output, max_error)
 
 
 def report_cut_communities(

@@ -15,6 +15,7 @@ The work goes in passes, each of which stores one table with two kinds of rows:
   changes to the totals that give modularity: ``new_communities``, ``parted_edges`` and ``degree_squares``.
 * The other rows are the *pieces* that are left. A piece is a connected ``component`` of what remains, with
   the history of its last cut and all original edges between its vertices; ``alive`` marks those not yet cut.
+  The next pass supersedes them, so a run keeps only its latest pieces and its progress stays linear in the edges.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from starsift.operators.graph.model import Graph
 from starsift.operators.graph.paths import edge_betweenness
 from starsift.operators.ranking import running_totals
 from starsift.operators.skew import HotKeys, shuffle_partitions, skew_join
+from starsift.sources.filesystem import resolve
 from starsift.sources.versions import Versions
 from starsift.workspace import materialize, scratch_path, scratch_scope
 
@@ -122,21 +124,27 @@ def _cut_everything(graph: Graph, progress: str) -> DataFrame:
     spark = graph.edges.sparkSession
     schema, passes = _pass_schema(graph), Versions(spark, progress)
 
-    def run_pass(number: int, pieces: DataFrame) -> None:
+    def run_pass(number: int, pieces: DataFrame) -> str:
+        """Store a pass, and return the folder of its pieces."""
         with scratch_scope(spark):
             outcome = _cut_in_tasks(pieces.where(f"component_size <= {TASK_EDGES}"), schema)
             large = pieces.where(f"component_size > {TASK_EDGES}").select(*_PIECE_COLUMNS)
             if graph.n_edges > TASK_EDGES and not large.isEmpty():
                 outcome = outcome.unionByName(_cut_once(graph, large))
-            passes.write(number, outcome)
+            outcome = outcome.selectExpr("*", "IF(component IS NULL, 'events', 'pieces') AS kind")
+            return passes.save(number, outcome.write.format("parquet").partitionBy("kind")) + "/kind=pieces"
 
+    own_pieces = None
     if passes.latest() < 0:
         uncut = graph.label_ends(graph.component_edges, graph.degrees, "degree")
-        run_pass(0, uncut.selectExpr("*", "true AS alive", "CAST(array() AS array<double>) AS history"))
+        own_pieces = run_pass(0, uncut.selectExpr("*", "true AS alive", "CAST(array() AS array<double>) AS history"))
     last = passes.latest()
     while not (left := passes.read_all(schema, start=last).where("component IS NOT NULL")).isEmpty():
         last += 1
-        run_pass(last, left)
+        superseded, own_pieces = own_pieces, run_pass(last, left)
+        if superseded:
+            files, location = resolve(spark, superseded)
+            files.delete(location, True)
     return passes.read_all(schema).where("component IS NULL")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter, OrderedDict, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -26,10 +25,11 @@ def _in_order(edges: pa.Table) -> pa.Table:
     return edges.sort_by([("src", "ascending"), ("dst", "ascending")])
 
 
-def _degrees(edges: pa.Table, n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    degree = np.zeros(n, np.int64)
-    degree[src], degree[dst] = edges["src_degree"].to_numpy(), edges["dst_degree"].to_numpy()
-    return degree
+def _per_vertex(edges: pa.Table, name: str, n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Gather the whole numbers that the edges carry as ``src_<name>`` and ``dst_<name>``."""
+    values = np.zeros(n, np.int64)
+    values[src], values[dst] = edges[f"src_{name}"].to_numpy(), edges[f"dst_{name}"].to_numpy()
+    return values
 
 
 def _least_connected(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
@@ -117,12 +117,15 @@ def _path_shares(n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray) ->
 
 
 def _far_half_shares(n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray) -> np.ndarray:
-    """Like ``_path_shares``, but a path counts twice in its far half, once on its middle edge and not before."""
+    """Like ``_path_shares``, but a path counts twice in its far half, once on its middle edge and not before.
+
+    Paths of one edge are left out.
+    """
     total = np.zeros(len(src))
     for search in _searches(n, src, dst, roots):
         # Column j of a flow is for the paths that end j levels further on. Row 0 serves cells without children.
         row, beyond = np.zeros(len(search.dist), np.int64), np.zeros((1, 0))
-        for level, (parent, child, edge) in reversed(list(enumerate(search.hops, 1))):
+        for level, (parent, child, edge) in reversed(list(enumerate(search.hops[1:], 2))):
             reach = np.column_stack([np.ones(len(child)), beyond[row[child], : level - 1]])
             flow = reach * (search.n_paths[parent] / search.n_paths[child])[:, None]
             np.add.at(total, edge, flow.sum(1) + flow[:, : level - 1].sum(1))
@@ -146,13 +149,19 @@ def path_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"root": root, "id": vertex, "dist": search.dist, "n_paths": search.n_paths})
 
 
-def betweenness_part(edges: pa.Table, max_roots: int | None) -> pa.Table:
-    """Return what one slice of the roots of one component adds to ``(src, dst, betweenness)``."""
+def betweenness_part(edges: pa.Table, sample: slice | None) -> pa.Table:
+    """Return what one slice of the roots of one component adds to ``(src, dst, betweenness)``.
+
+    ``sample`` selects from the vertices in the order of their draws; only far halves of paths count then.
+    """
     edges = _in_order(edges)
     ids, src, dst = _indexed(edges)
-    roots = np.random.default_rng(0).permutation(len(ids))[:max_roots]
-    shares = _path_shares if len(roots) == len(ids) else _far_half_shares
-    score = shares(len(ids), src, dst, _own_slice(roots, edges)) * (len(ids) / len(roots) / 2)
+    if sample is None:
+        shares, roots = _path_shares, np.arange(len(ids))
+    else:
+        draws = _per_vertex(edges, "draw", len(ids), src, dst)
+        shares, roots = _far_half_shares, np.argsort(draws, kind="stable")[sample]
+    score = shares(len(ids), src, dst, _own_slice(roots, edges)) / 2
     return pa.table({"src": edges["src"], "dst": edges["dst"], "betweenness": score})
 
 
@@ -163,7 +172,7 @@ def cut_piece(edges: pa.Table, schema: pa.Schema, tolerance: float, max_work: in
     """
     edges = _in_order(edges)
     ids, src, dst = _indexed(edges)
-    degree = _degrees(edges, len(ids), src, dst)
+    degree = _per_vertex(edges, "degree", len(ids), src, dst)
     alive = edges["alive"].to_numpy().copy()
     ends = edges.select(["src", "dst", "src_degree", "dst_degree"]).to_pylist()
     rows, work = [], 0
@@ -195,61 +204,3 @@ def cut_piece(edges: pa.Table, schema: pa.Schema, tolerance: float, max_work: in
         piece = {"component": ids[src[inner[0]]].as_py(), "component_size": len(inner), "history": history}
         rows += [{**ends[edge], **piece, "alive": alive[edge]} for edge in inner]
     return pa.Table.from_pylist(rows, schema)
-
-
-def _move_vertices(
-    links: list[Counter], degree: list[int], label: list[int], order: list[int], two_m: int
-) -> list[int]:
-    """Move single vertices to the neighbouring community that gains most modularity.
-
-    After its first visit, a vertex is looked at again only when a neighbour has moved.
-    """
-    total = [0] * len(label)
-    for vertex, community in enumerate(label):
-        total[community] += degree[vertex]
-    waiting = OrderedDict.fromkeys(order)
-    while waiting:
-        vertex, _ = waiting.popitem(last=False)
-        own = label[vertex]
-        total[own] -= degree[vertex]
-        pull = defaultdict(int, {own: 0})
-        for neighbour, weight in links[vertex].items():
-            pull[label[neighbour]] += weight
-        gains = {target: weight * two_m - degree[vertex] * total[target] for target, weight in pull.items()}
-        best = label[vertex] = max(gains, key=gains.get)
-        total[best] += degree[vertex]
-        if best != own:
-            waiting.update((neighbour, None) for neighbour in links[vertex] if label[neighbour] != best)
-    return label
-
-
-def _louvain(
-    src: np.ndarray, dst: np.ndarray, weight: np.ndarray, degree: np.ndarray, two_m: int, rng: np.random.Generator
-) -> np.ndarray:
-    """Move vertices, solve the graph of the resulting communities, and refine that answer by moving again."""
-    n = len(degree)
-    links = [Counter() for _ in range(n)]
-    for first, second, amount in np.column_stack([src, dst, weight])[src != dst].tolist():
-        links[first][second] += amount
-        links[second][first] += amount
-    order = rng.permutation(n).tolist()
-    names, label = np.unique(_move_vertices(links, degree.tolist(), list(range(n)), order, two_m), return_inverse=True)
-    if len(names) == n:
-        return label
-    coarse = _louvain(label[src], label[dst], weight, np.bincount(label, degree).astype(np.int64), two_m, rng)
-    return np.array(_move_vertices(links, degree.tolist(), coarse[label].tolist(), order, two_m))
-
-
-def louvain_communities(edges: pa.Table, two_m: int, attempts: int) -> pa.Table:
-    """Return ``(id, community)`` for one weighted component: the best of ``attempts`` runs, in connected parts."""
-    edges = _in_order(edges)
-    ids, src, dst = _indexed(edges)
-    weight, degree = edges["weight"].to_numpy(), _degrees(edges, len(ids), src, dst)
-
-    def quality(label: np.ndarray) -> float:
-        return 2.0 * two_m * weight[label[src] == label[dst]].sum() - np.square(np.bincount(label, degree)).sum()
-
-    rng = np.random.default_rng(0)
-    label = max((_louvain(src, dst, weight, degree, two_m, rng) for _ in range(attempts)), key=quality)
-    inner = label[src] == label[dst]
-    return pa.table({"id": ids, "community": ids.take(_least_connected(len(ids), src[inner], dst[inner]))})

@@ -1,86 +1,94 @@
 """Communities by modularity optimisation (Blondel et al., 2008), for graphs too large to cut edge by edge.
 
-No community spans two components, and given the total number of edges their gains are independent.
-Components that fit in a task are solved there, in parallel. A larger one is first coarsened by joins:
-its vertices move to better communities, and each community becomes a vertex of a smaller graph.
+Vertices move to the neighbouring community that gains most, by joins and many at a time. Each community
+then becomes a vertex of a smaller graph, which is solved in the same way, and its answer is refined by
+moving single vertices again. Graphs of every size take this one path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starsift.operators.graph import kernels
 from starsift.operators.graph.components import connected_components
 from starsift.operators.graph.model import Graph
-from starsift.operators.skew import HotKeys, shuffle_partitions, skew_join
+from starsift.operators.skew import HotKeys, skew_join
 from starsift.workspace import materialize
 
-# The largest component that one task solves.
-TASK_EDGES = 500_000
+# Moves that are made together can undo each other, so this many sweeps without a gain are waited out.
+PATIENCE = 4
+
+# Gains are added up as whole numbers of this part of an edge, so that the order of adding decides nothing.
+_UNITS = 1_000_000
 
 
-def _move_vertices(graph: Graph, two_m: int, sweeps: int) -> DataFrame:
-    """Return ``(id, degree, community)`` after ``sweeps`` of moves to the community that gains most.
+def _sweep(graph: Graph, labels: DataFrame, two_m: int, number: int) -> tuple[DataFrame, float, float]:
+    """Move some vertices of ``(id, degree, community)``, and return the new labels.
 
+    Also return the modularity of the old ones, less a constant, and the total that single moves could gain.
     Half of the vertices move in a sweep and the other half in the next, so that neighbours seldom swap places.
+    Of two vertices that are alone, only the greater may join the other (Lu et al., 2015).
     """
-    ends = graph.edges.selectExpr("stack(2, src, src_degree, dst, dst_degree) AS (id, degree)")
-    labels = materialize(ends.distinct().withColumn("community", F.col("id")))
-    arcs = graph.arcs.select("id", "neighbour", "weight")
-    for sweep in range(sweeps):
-        offers = graph.hubs.join(
-            arcs.where(f"pmod(hash(id, {sweep // 2}), 2) = {sweep % 2}"),
-            labels.selectExpr("id AS neighbour", "community AS target"),
-            "neighbour",
-        )
-        options = offers.select("id", "target", "weight").union(labels.selectExpr("id", "community", "0L"))
-        pulls = options.groupBy("id", "target").agg(F.sum("weight").alias("pull"))
-        totals = labels.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("total"))
-        gain = f"pull - degree / {two_m} * (total - IF(target = community, degree, 0))"
-        best = f"max_by(target, struct({gain}, target = community, hash(target), target)) AS community"
-        weighed = HotKeys(labels, "community").join(pulls, totals, "target")
-        labels = materialize(graph.hubs.join(weighed, labels, "id").groupBy("id", "degree").agg(F.expr(best)))
-    return labels
-
-
-def _coarsen(graph: Graph, two_m: int, sweeps: int) -> tuple[DataFrame, Graph]:
-    """Merge vertices into connected groups; return ``(id, community)`` and the weighted graph of the groups."""
-    labels = _move_vertices(graph, two_m, sweeps)
-    edges = graph.edges.select("src", "dst", "weight")
-    inner = graph.label_ends(edges, labels, "community").where("src_community = dst_community")
-    groups = materialize(connected_components(inner, labels))
-    ends = ("src_community", "dst_community")
-    between = Graph(
-        graph.label_ends(edges, groups, "community")
-        .where("src_community <> dst_community")
-        .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"), "weight")
-        .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("weight"))
+    targets = labels.selectExpr("id AS neighbour", "community AS target")
+    offers = graph.hubs.join(graph.arcs, targets, "neighbour").select("id", "target", "weight")
+    pulls = offers.union(labels.selectExpr("id", "community", "0L")).groupBy("id", "target")
+    pulls = pulls.agg(F.sum("weight").alias("pull"))
+    totals = labels.groupBy(F.col("community").alias("target"))
+    totals = totals.agg(F.sum("degree").alias("total"), F.expr("count(*) = 1 AS alone"))
+    weighed = HotKeys(labels, "community").join(pulls, totals, "target")
+
+    gain = f"pull - degree / {two_m} * (total - IF(target = community, degree, 0))"
+    option = f"struct({gain} AS gain, target = community AS stays, hash(target) AS lot, target, alone) AS option"
+    options = graph.hubs.join(weighed, labels, "id").selectExpr("id", "degree", option)
+    choices = options.groupBy("id", "degree").agg(
+        F.expr("max(option) AS best"), F.expr("max(option) FILTER (WHERE option.stays) AS own")
     )
-    degrees = groups.join(labels.drop("community"), "id").groupBy("community").sum("degree").toDF("id", "degree")
-    return groups, Graph(between.label_ends(between.edges, degrees, "degree"))
-
-
-def _solve(graph: Graph, two_m: int, sweeps: int, attempts: int) -> DataFrame:
-    """Return ``(id, community)`` for a graph whose edges have a ``weight``, ``src_degree`` and ``dst_degree``."""
-    small, large = graph.split_by_size(TASK_EDGES)
-    grouped = small.repartition(shuffle_partitions(small), "component").groupBy("component")
-    schema = f"id {graph.id_type}, community {graph.id_type}"
-    solved = grouped.applyInArrow(lambda edges: kernels.louvain_communities(edges, two_m, attempts), schema)
-    if not large:
-        return solved
-    groups, coarse = _coarsen(large, two_m, sweeps)
-    if 0 < coarse.n_edges < large.n_edges:
-        merged = _solve(coarse, two_m, sweeps, attempts).toDF("community", "merged")
-        groups = skew_join(groups, merged, "community", "left").selectExpr("id", "coalesce(merged, community)")
-    return solved.union(groups)
-
-
-def louvain(graph: Graph, sweeps: int = 10, attempts: int = 4) -> DataFrame:
+    seen = Observation()
+    sums = (F.expr(f"sum(bigint({name}.gain * {_UNITS})) / {_UNITS * two_m} AS {name}") for name in ("own", "best"))
+    has_turn = f"pmod(hash(id, {number // 2}), 2) = {number % 2}"
+    moves = f"{has_turn} AND NOT (own.alone AND best.alone AND best.target > own.target)"
+    moved = choices.observe(seen, *sums).selectExpr("id", "degree", f"IF({moves}, best, own).target AS community")
+    return materialize(moved), seen.get["own"], 2 * (seen.get["best"] - seen.get["own"])
+
+
+def _move_vertices(graph: Graph, labels: DataFrame, two_m: int, min_gain: float) -> DataFrame:
+    """Sweep until the gain stops, and return the best labels seen; that is ``labels`` itself if none is better."""
+    best, best_modularity, last_gain = labels, -math.inf, 0
+    for number in count():
+        moved, modularity, within_reach = _sweep(graph, labels, two_m, number)
+        if modularity > best_modularity + min_gain:
+            last_gain = number
+        if modularity > best_modularity:
+            best, best_modularity = labels, modularity
+        if within_reach <= min_gain or number - last_gain >= PATIENCE:
+            return best
+        labels = moved
+
+
+def _solve(graph: Graph, degrees: DataFrame, two_m: int, min_gain: float) -> DataFrame:
+    """Return ``(id, degree, community)`` for the vertices ``(id, degree)`` of a graph whose edges have a ``weight``."""
+    apart = materialize(degrees.withColumn("community", F.col("id")))
+    labels = _move_vertices(graph, apart, two_m, min_gain) if graph.n_edges else apart
+    if labels is apart:
+        return labels
+    ends = ("src_community", "dst_community")
+    between = graph.label_ends(graph.edges, labels, "community").where("src_community <> dst_community")
+    between = between.groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+    totals = labels.groupBy("community").sum("degree").toDF("id", "degree")
+    merged = _solve(Graph(between.agg(F.sum("weight").alias("weight"))), totals, two_m, min_gain)
+    labels = skew_join(labels, merged.selectExpr("id AS community", "community AS merged"), "community")
+    return _move_vertices(graph, materialize(labels.selectExpr("id", "degree", "merged AS community")), two_m, min_gain)
+
+
+def louvain(graph: Graph, min_gain: float = 1e-4) -> DataFrame:
     """Return ``(id, community)``. Each community is connected and named by its least id; reruns agree.
 
-    Coarsening takes ``sweeps`` passes per level. A task keeps the best of ``attempts`` vertex orders.
+    Vertices stop moving when that would raise the modularity by no more than ``min_gain``.
     """
-    weighted = graph.label_ends(graph.edges.selectExpr("src", "dst", "1L AS weight"), graph.degrees, "degree")
-    return _solve(Graph(weighted), 2 * graph.n_edges, sweeps, attempts)
+    weighted = Graph(graph.edges.selectExpr("src", "dst", "1L AS weight"))
+    labels = _solve(weighted, graph.degrees, 2 * graph.n_edges, min_gain)
+    inner = graph.label_ends(graph.edges, labels, "community").where("src_community = dst_community")
+    return connected_components(inner, labels)

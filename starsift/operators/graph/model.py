@@ -19,6 +19,13 @@ class Graph:
         self.edges = materialize_once(edges)
         self.n_edges = known_row_count(self.edges)
 
+    @classmethod
+    def of_components(cls, component_edges: DataFrame) -> Graph:
+        """The graph of whole components whose edges are labelled already, so that none is searched for again."""
+        graph = cls(component_edges)
+        graph.component_edges = graph.edges
+        return graph
+
     @property
     def id_type(self) -> str:
         """The SQL type of the vertex ids."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starsift.operators.graph import kernels
 from starsift.operators.graph.model import Graph
 from starsift.operators.ranking import top_k_per_group
-from starsift.operators.skew import shuffle_partitions, skew_join
+from starsift.operators.skew import HotKeys, shuffle_partitions
 from starsift.workspace import known_row_count, materialize, scratch_path, scratch_scope
 
 # The largest component that a task holds in memory.
@@ -27,33 +27,34 @@ TASK_WORK = 20_000_000
 SLICE_ROOTS = 256
 # Roots times edges that the search by joins takes on at once; this bounds its scratch tables.
 JOIN_WORK = 50_000_000_000
+# An estimate begins with two samples of this many roots in each component.
+FIRST_ROOTS = 32
 
 
-def _root_slices(edges: DataFrame, max_roots: int | None = None) -> GroupedData:
+def _root_slices(edges: DataFrame, sample: slice | None = None) -> GroupedData:
     """Group the edges by component and slice, with a copy of the component for each slice of its roots."""
     partitions = shuffle_partitions(edges)
-    n_roots = "component_size" if max_roots is None else f"least(component_size, {max_roots})"
+    n_roots = "component_size" if sample is None else f"least(component_size, {sample.stop - sample.start})"
+    draws = [] if sample is None else [f"xxhash64({end}) AS {end}_draw" for end in ("src", "dst")]
     slice_roots = f"greatest({TASK_WORK} / component_size, {SLICE_ROOTS})"
     n_slices = f"int(least(ceil({n_roots} / {slice_roots}), {4 * partitions})) AS n_slices"
     return (
-        edges.selectExpr("component", "src", "dst", n_slices)
+        edges.selectExpr("component", "src", "dst", *draws, n_slices)
         .selectExpr("*", "explode(sequence(0, n_slices - 1)) AS slice")
         .repartition(partitions, "component", "slice")
         .groupBy("component", "slice")
     )
 
 
-def _root_batches(graph: Graph, max_roots: int | None = None) -> list[DataFrame]:
-    """Return batches of ``(root, weight)``, where the weight is the number of vertices a root stands for."""
-    vertices = materialize(graph.arcs.select("id", "component", "component_size").distinct())
-    if max_roots is None:
-        roots = vertices.withColumn("weight", F.lit(1.0))
-    else:
-        sample = top_k_per_group(vertices, ["component"], [F.xxhash64("id"), "id"], max_roots)
-        weights = vertices.groupBy("component").agg(F.expr(f"greatest(count(*) / {max_roots}, 1D) AS weight"))
-        roots = materialize(sample.join(weights, "component"))
-    n_batches = math.ceil(roots.agg(F.expr("sum(double(component_size))")).first()[0] / JOIN_WORK)
-    roots = roots.selectExpr("id AS root", "weight")
+def _root_batches(graph: Graph, sample: slice | None = None) -> list[DataFrame]:
+    """Return batches of ``(root)``. ``sample`` selects from each component's vertices in the order of their hashes."""
+    roots = graph.arcs.select("id", "component", "component_size").distinct()
+    if sample is not None:
+        drawn = top_k_per_group(roots, ["component"], [F.xxhash64("id"), "id"], sample.stop)
+        roots = drawn.where(F.col("rank") > sample.start)
+    roots = materialize(roots)
+    n_batches = math.ceil(roots.agg(F.expr("coalesce(sum(double(component_size)), 0)")).first()[0] / JOIN_WORK)
+    roots = roots.selectExpr("id AS root")
     return [roots.where(f"pmod(hash(root), {n_batches}) = {batch}") for batch in range(n_batches)]
 
 
@@ -72,7 +73,8 @@ def _levels(graph: Graph, roots: DataFrame) -> list[DataFrame]:
 def _betweenness_by_joins(graph: Graph, roots: DataFrame, far_half: bool) -> DataFrame:
     """Pass path shares back from the deepest level and return the roots' part of ``(src, dst, betweenness)``.
 
-    A share travels back to the level ``stop``: the root, or with ``far_half`` the middle of its path.
+    A share travels back to the level ``stop``: the root, or with ``far_half`` the middle of its path. Paths
+    of one edge are left out then.
     """
     arcs = graph.arcs.select("id", "neighbour")
     levels = _levels(graph, roots)
@@ -87,10 +89,10 @@ def _betweenness_by_joins(graph: Graph, roots: DataFrame, far_half: bool) -> Dat
         share = "reach * n_paths / child_paths AS share"
         flow = ("neighbour AS parent", "id AS child", f"{depth} AS depth", "stop", share)
         flows.append(materialize(hops.selectExpr("root", *flow)))
-    weighted = skew_join(reduce(DataFrame.union, flows), roots, "root")
-    by_edge = weighted.groupBy(F.least("parent", "child").alias("src"), F.greatest("parent", "child").alias("dst"))
+    counted = reduce(DataFrame.union, flows).where("depth > 1" if far_half else "true")
+    by_edge = counted.groupBy(F.least("parent", "child").alias("src"), F.greatest("parent", "child").alias("dst"))
     # A share is halved where the search from the path's other end counts it too.
-    return by_edge.agg(F.expr("sum(share * weight / IF(stop IN (0, depth), 2, 1)) AS betweenness"))
+    return by_edge.agg(F.expr("sum(share / IF(stop IN (0, depth), 2, 1)) AS betweenness"))
 
 
 def shortest_path_counts(graph: Graph) -> DataFrame:
@@ -104,25 +106,57 @@ def shortest_path_counts(graph: Graph) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def edge_betweenness(graph: Graph, max_roots: int | None = None) -> DataFrame:
-    """Return ``(src, dst, betweenness)``: an edge's share of the shortest paths, summed over all vertex pairs.
-
-    With ``max_roots`` the work is linear in the number of edges, and the result is an unbiased estimate
-    from a fixed sample of that many roots in each component. Only the far half of a path then counts, as
-    the edges near a sampled root would be overrated (Geisberger, Sanders and Schultes, 2008).
-    """
-    if max_roots is not None and max_roots < 1:
-        raise ValueError("max_roots must be at least 1")
+def _path_shares(graph: Graph, sample: slice | None) -> DataFrame:
+    """Return ``(src, dst, betweenness)`` over all roots, or the part of it that a sample of them finds."""
     spark = graph.edges.sparkSession
     small, large = graph.split_by_size(TASK_EDGES)
     schema = f"src {graph.id_type}, dst {graph.id_type}, betweenness double"
-    slices = _root_slices(small, max_roots)
-    parts = [slices.applyInArrow(lambda edges: kernels.betweenness_part(edges, max_roots), schema)]
+    parts = [_root_slices(small, sample).applyInArrow(lambda edges: kernels.betweenness_part(edges, sample), schema)]
     if large:
         # An edge that no sampled root's paths cross still needs its row.
         parts.append(large.edges.selectExpr("src", "dst", "0D AS betweenness"))
-        for roots in _root_batches(large, max_roots):
+        for roots in _root_batches(large, sample):
             lasting = scratch_path(spark, "betweenness")
             with scratch_scope(spark):
-                parts.append(materialize(_betweenness_by_joins(large, roots, max_roots is not None), lasting))
+                parts.append(materialize(_betweenness_by_joins(large, roots, sample is not None), lasting))
     return reduce(DataFrame.unionByName, parts).groupBy("src", "dst").agg(F.sum("betweenness").alias("betweenness"))
+
+
+def _estimate(graph: Graph, max_error: float) -> DataFrame:
+    """Double each component's sample of roots until its old and its new half agree, or no root is left.
+
+    On average, two independent estimates are at least as far from each other as their mean is from the truth.
+    """
+    giants = HotKeys(graph.component_edges, "component")
+    ends = graph.component_edges.selectExpr("component", "explode(array(src, dst)) AS id")
+    sizes = ends.groupBy("component").agg(F.count_distinct("id").alias("n_vertices"))
+    first = _path_shares(graph, slice(0, FIRST_ROOTS)).withColumnRenamed("betweenness", "old")
+    edges = giants.join(graph.component_edges, sizes, "component").join(first, ["src", "dst"])
+    settled, n_roots = [], FIRST_ROOTS
+    while True:
+        graph = Graph.of_components(edges)
+        new = _path_shares(graph, slice(n_roots, 2 * n_roots)).withColumnRenamed("betweenness", "new")
+        estimate = f"1 + (old + new) * greatest(n_vertices / {2 * n_roots}, 1) AS betweenness"
+        edges = materialize(graph.edges.join(new, ["src", "dst"]).selectExpr("*", estimate))
+        too_far = f"sum(abs(old - new) * n_vertices / {n_roots}) > {max_error}D * sum(betweenness) AS is_open"
+        unsettled = edges.where(f"n_vertices > {2 * n_roots}").groupBy("component").agg(F.expr(too_far))
+        unsettled = materialize(unsettled.where("is_open"))
+        edges = giants.join(edges, unsettled, "component", "left")
+        settled.append(edges.where("is_open IS NULL").select("src", "dst", "betweenness"))
+        if not known_row_count(unsettled):
+            return reduce(DataFrame.union, settled)
+        edges = edges.where("is_open").withColumn("old", F.expr("old + new")).drop("new", "betweenness", "is_open")
+        n_roots *= 2
+
+
+def edge_betweenness(graph: Graph, max_error: float | None = None) -> DataFrame:
+    """Return ``(src, dst, betweenness)``: an edge's share of the shortest paths, summed over all vertex pairs.
+
+    With ``max_error`` the result is an estimate whose absolute errors are expected to total at most that share
+    of all betweenness, from as few roots as that takes. The path between an edge's own ends is counted
+    exactly. Of longer paths only the far half counts, as the edges near a sampled root would be overrated
+    (Geisberger, Sanders and Schultes, 2008).
+    """
+    if max_error is not None and max_error < 0:
+        raise ValueError("max_error must not be negative")
+    return _path_shares(graph, None) if max_error is None else _estimate(graph, max_error)

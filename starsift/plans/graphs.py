@@ -58,8 +58,9 @@ def edge_betweenness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link's betweenness, estimated from 64 users of its component."""
-    return paths.edge_betweenness(_user_graph(spark, data_dir), max_roots=64).toDF("src", "dst", "approx_betweenness")
+    """Every link's betweenness, estimated from as many users as a total error of 30% takes."""
+    estimates = paths.edge_betweenness(_user_graph(spark, data_dir), max_error=0.3)
+    return estimates.toDF("src", "dst", "approx_betweenness")
 
 
 def top_edge_cut(spark: SparkSession, data_dir: str) -> DataFrame:

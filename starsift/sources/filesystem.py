@@ -24,6 +24,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move ``path`` into ``folder``, which is created if need be; fails if that name is taken there."""
+    files, source = resolve(spark, path)
+    _, target = resolve(spark, f"{folder}/{source.getName()}")
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(source, target):
+        raise OSError(f"cannot move {path} into {folder}")
+
+
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text to a new file; fails if the file exists."""
     files, location = resolve(spark, path)

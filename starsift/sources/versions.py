@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.sources.filesystem import create_text_file, glob
+from starsift.sources.filesystem import create_text_file, glob, move
 
 
 def claim(spark: SparkSession, path: str, **parameters: str | int) -> None:
@@ -30,6 +30,23 @@ def claim(spark: SparkSession, path: str, **parameters: str | int) -> None:
         raise ValueError(f"{path} holds a run with other parameters; see {claims[0]}")
 
 
+def replace_partitions(spark: SparkSession, path: str, writer: DataFrameWriter) -> None:
+    """Make what a partitioned ``writer`` writes the only ``column=value`` folders of ``path``.
+
+    The new folders are complete before any is swapped in, and the old ones are kept under ``_replaced``.
+    Folders that this function did not write are refused. A run that stops half way is mended by the next.
+    """
+    old = glob(spark, f"{path}/*=*")
+    if old and not glob(spark, f"{path}/_runs"):
+        raise ValueError(f"{path} holds partitions that another job wrote")
+    runs = Versions(spark, f"{path}/_runs")
+    staged = runs.save(run := runs.latest() + 1, writer)
+    for folder in old:
+        move(spark, folder, f"{path}/_replaced/by-run-{run}")
+    for folder in glob(spark, f"{staged}/*=*"):
+        move(spark, folder, path)
+
+
 class Versions:
     """The numbered versions under ``path``."""
 
@@ -67,7 +84,7 @@ class Versions:
         folders = [path for n, path in self.folders().items() if n >= start and (stop is None or n < stop)]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class KeyedTable:

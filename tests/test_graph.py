@@ -14,7 +14,7 @@ from starsift.operators.graph.louvain import louvain
 from starsift.operators.graph.model import Graph
 from starsift.operators.graph.paths import edge_betweenness, shortest_path_counts
 from starsift.plans import graphs, graphs_sql
-from tests.support import brute_force
+from tests.support import brute_force, limits
 from tests.support.faults import stopped_before
 from tests.support.results import assert_same_rows, rows_of, run_queries, run_sql
 
@@ -91,27 +91,56 @@ def test_betweenness(spark, any_search):
     assert_same_rows(edge_betweenness(graph_of(spark, SHAPES)), [(*edge, score) for edge, score in expected.items()])
 
 
-def test_sampled_betweenness_covers_every_edge_and_keeps_the_scale(spark, any_search):
+def from_first_roots(monkeypatch, graph, n_roots):
+    """The estimate from ``n_roots`` roots per component, by allowing it any error."""
+    monkeypatch.setattr("starsift.operators.graph.paths.FIRST_ROOTS", n_roots // 2)
+    return rows_of(edge_betweenness(graph, max_error=1000))
+
+
+def test_sampled_betweenness_counts_the_path_between_an_edges_own_ends(spark, monkeypatch, any_search):
     clique = edges_of(combinations("abcdef", 2))
-    estimates = rows_of(edge_betweenness(graph_of(spark, clique), max_roots=2))
-    assert sorted((src, dst) for src, dst, _ in estimates) == clique
-    assert sum(score for _, _, score in estimates) == pytest.approx(len(clique))
+    assert_same_rows(from_first_roots(monkeypatch, graph_of(spark, clique), 2), [(*edge, 1.0) for edge in clique])
 
 
-def test_a_sample_of_all_roots_gives_the_exact_betweenness(spark, any_search):
+def test_a_sample_grows_to_all_roots_if_no_error_is_allowed(spark, monkeypatch, any_search):
+    monkeypatch.setattr("starsift.operators.graph.paths.FIRST_ROOTS", 2)
     expected = [(*edge, float(score)) for edge, score in brute_force.betweenness(SHAPES).items()]
-    assert_same_rows(edge_betweenness(graph_of(spark, SHAPES), max_roots=6), expected)
+    assert_same_rows(edge_betweenness(graph_of(spark, SHAPES), max_error=0), expected)
+
+
+def test_tasks_and_joins_sample_the_same_roots(spark, monkeypatch):
+    graph = graph_of(spark, SHAPES)
+    in_tasks = from_first_roots(monkeypatch, graph, 2)
+    monkeypatch.setattr("starsift.operators.graph.paths.TASK_EDGES", 0)
+    assert_same_rows(from_first_roots(monkeypatch, graph, 2), in_tasks)
 
 
 @pytest.mark.parametrize("with_hub", [False, True])
-def test_sampled_betweenness_is_close(spark, with_hub):
+def test_sampled_betweenness_is_close(spark, monkeypatch, with_hub):
     edges = circles(10, 8, seed=3)
     edges += [("hub", vertex) for vertex in brute_force.neighbours(edges)] if with_hub else []
     exact = brute_force.betweenness(edges)
-    estimates = rows_of(edge_betweenness(graph_of(spark, edges), max_roots=30))
+    estimates = from_first_roots(monkeypatch, graph_of(spark, edges), 30)
     assert 0 < sum(abs(score - exact[src, dst]) for src, dst, score in estimates) < 0.15 * sum(exact.values())
 
 
+def test_estimates_keep_their_bound_on_cliques_and_on_dense_and_sparse_graphs(spark):
+    rng = random.Random(0)
+    shapes = {
+        "clique": combinations(range(150), 2),
+        "dense": (rng.sample(range(600), 2) for _ in range(20_000)),
+        "sparse": (rng.sample(range(2000), 2) for _ in range(5000)),
+    }
+    graph = graph_of(spark, edges_of((f"{name}-{a}", f"{name}-{b}") for name in shapes for a, b in shapes[name]))
+    exact = {(src, dst): score for src, dst, score in rows_of(edge_betweenness(graph))}
+    errors, totals = Counter(), Counter()
+    for src, dst, estimate in rows_of(edge_betweenness(graph, max_error=0.3)):
+        errors[src.partition("-")[0]] += abs(estimate - exact[src, dst])
+        totals[src.partition("-")[0]] += exact.pop((src, dst))
+    assert not exact and errors["clique"] == 0
+    assert all(0 < errors[name] <= 0.3 * totals[name] for name in ("dense", "sparse"))
+
+
 def assert_replays_edge_cutting(cutting, edges):
     log, cuts, best = brute_force.edge_cutting(edges)
     assert_same_rows(cutting.rounds.drop("exact_score"), log)
@@ -135,6 +164,8 @@ def test_long_cutting_goes_pass_by_pass_and_resumes(spark, monkeypatch, tmp_path
         girvan_newman(graph, str(progress))
     assert_replays_edge_cutting(girvan_newman(graph, str(progress)), edges)
     assert len(list(progress.glob("v00000000-*"))) == 1
+    # Only the pieces that the stopped run left behind are still there.
+    assert [pieces.parent.name[:9] for pieces in progress.glob("v*/kind=pieces")] == ["v00000000"]
 
 
 def test_the_uncut_graph_does_not_compete(spark):
@@ -184,10 +215,10 @@ def test_modularity_communities_are_connected_repeatable_and_good(spark, unmerge
     edges = [row[:2] for row in run_sql(sample_dir, graphs_sql.COVISIT_GRAPH_EDGES)[1]]
     labels = dict(rows_of(graphs.modularity_communities(spark, sample_dir)))
     assert_rivals_edge_cutting(spark, edges, labels)
-    assert dict(rows_of(louvain(graph_of(unmerged_spark, edges[::-1])))) == labels
+    with limits.tiny():
+        assert dict(rows_of(louvain(graph_of(unmerged_spark, edges[::-1])))) == labels
 
 
-def test_a_component_too_large_for_a_task_is_coarsened_first(spark, monkeypatch):
-    monkeypatch.setattr("starsift.operators.graph.louvain.TASK_EDGES", 100)
+def test_modularity_communities_of_a_chain_of_circles(spark):
     edges = SHAPES + circles(20, 8, seed=1)
     assert_rivals_edge_cutting(spark, edges, dict(rows_of(louvain(graph_of(spark, edges)))))
