@@ -32,10 +32,20 @@ def learn_text_stars(
 
 
 def learn_covisits(
-    spark: SparkSession, reviews: str, model: str, output: str, holdout_year: int, n_businesses: int = 10
+    spark: SparkSession,
+    reviews: str,
+    model: str,
+    output: str,
+    holdout_year: int,
+    n_businesses: int = 10,
+    n_partners: int = 20,
+    min_common: int = 2,
 ) -> DataFrame:
-    """Learn from who reviewed what, ignoring stars, and recommend new businesses to every active user."""
+    """Learn from who reviewed what, ignoring stars, and recommend new businesses to every active user.
+
+    The model has the ``n_partners`` nearest neighbours of each business that share ``min_common`` users with it.
+    """
     training, _ = split_by_year(read_reviews(spark, reviews), holdout_year)
     pairs = materialize(distinct_pairs(training))
-    saved = write_table(fit_covisit_model(pairs), model)
+    saved = write_table(fit_covisit_model(pairs, n_partners, min_common), model)
     return write_table(recommend_by_covisits(pairs, saved, n_businesses), output)

@@ -4,21 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.scores import clamp_stars
-from starsift.operators.ranking import running_totals
 from starsift.operators.recommend.ratings import join_both_sides
-from starsift.operators.skew import shuffle_partitions, skew_join
-from starsift.workspace import known_row_count, materialize, materialize_once
-
-# ALS keeps all ratings of an id in one block, so an id with more than this many is trained as several.
-SHARD_RATINGS = 100_000
-# ALS gets a block for about this many ratings. Its tasks keep a buffer for every two blocks, hence the bound.
-_BLOCK_RATINGS = 25_000
-_MAX_BLOCKS = 1_024
+from starsift.operators.skew import HotKeys
+from starsift.workspace import materialize, materialize_once
+
 # The prediction of a model that has seen no rating: the middle of the scale.
 NEUTRAL_STARS = 3.0
 
@@ -52,20 +47,29 @@ class FactorModel:
 
 
 def _biases(residuals: DataFrame, side: str, damping: float) -> DataFrame:
-    """Return each id's damped mean residual, and its run of ``<side>_shards`` numbers up to ``<side>_last``."""
-    shards = f"{side}_shards"
-    biases = residuals.groupBy(f"{side}_id").agg(
-        (F.sum("residual") / (F.count("*") + damping)).alias(f"{side}_bias"),
-        F.ceil(F.count("*") / SHARD_RATINGS).alias(shards),
-    )
-    return running_totals(biases, f"{side}_id", {f"{side}_last": shards})
+    """Return each id's damped mean residual."""
+    bias = F.sum("residual") / (F.count("*") + damping)
+    return materialize(residuals.groupBy(f"{side}_id").agg(bias.alias(f"{side}_bias")))
+
+
+def _best_taste(other: str, rank: int, regularization: float) -> Column:
+    """An aggregate: the ridge regression of one id's residuals on the ``other`` side's tastes.
+
+    Its normal equations are plain sums, so the ratings of a hot id are added up wherever they lie.
+    """
 
+    @F.arrow_udf("array<double>")
+    def solve(sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
+        sums, (rows, columns) = sums.flatten().to_numpy().reshape(len(n_ratings), -1), np.triu_indices(rank)
+        gram = np.zeros((len(sums), rank, rank))
+        gram[:, rows, columns] = gram[:, columns, rows] = sums[:, rank:]
+        gram += regularization * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
+        tastes = np.linalg.solve(gram, sums[:, :rank, None])
+        return pa.ListArray.from_arrays(rank * np.arange(len(sums) + 1), tastes.ravel())
 
-def _with_tastes(biases: DataFrame, factors: DataFrame, side: str, rank: int) -> DataFrame:
-    """Return each id's bias and the mean factors of its shards."""
-    shards = biases.withColumn("id", F.expr(f"explode(sequence({side}_last - {side}_shards + 1, {side}_last))"))
-    taste = F.array(*(F.avg(F.get("features", index)) for index in range(rank)))
-    return shards.join(factors, "id", "left").groupBy(f"{side}_id", f"{side}_bias").agg(taste.alias(f"{side}_taste"))
+    moments = [f"sum(residual * {other}[{i}])" for i in range(rank)]
+    products = [f"sum({other}[{i}] * {other}[{j}])" for i in range(rank) for j in range(i, rank)]
+    return solve(F.expr(f"array({', '.join(moments + products)})"), F.count("*"))
 
 
 def fit_factors(
@@ -76,29 +80,23 @@ def fit_factors(
     damping: float = 3.0,
     seed: int = 0,
 ) -> FactorModel:
-    """Fit damped biases to ``(user_id, business_id, stars)``, then ALS to what they leave unexplained."""
+    """Fit damped biases to ``(user_id, business_id, stars)``, then alternate least squares on what they leave."""
+    if min(rank, iterations) < 1 or regularization <= 0:
+        raise ValueError("rank, iterations and regularization must be positive")
     ratings = materialize_once(ratings)
+    hot = {side: HotKeys(ratings, f"{side}_id") for side in ("user", "business")}
     mean = ratings.agg(F.coalesce(F.avg("stars"), F.lit(NEUTRAL_STARS))).first()[0]
-    centred = F.col("stars") - mean
-    businesses = _biases(ratings.withColumn("residual", centred), "business", damping)
-    adjusted = skew_join(ratings, businesses, "business_id").withColumn("residual", centred - F.col("business_bias"))
-    users = _biases(adjusted, "user", damping)
-    residuals = materialize(
-        join_both_sides(ratings, users, businesses).select(
-            F.expr("int(user_last - pmod(hash(business_id), user_shards)) AS `user`"),
-            F.expr("int(business_last - pmod(hash(user_id), business_shards)) AS item"),
-            (centred - F.col("business_bias") - F.col("user_bias")).alias("rating"),
-        )
-    )
-    if n_ratings := known_row_count(residuals):
-        als = ALS(rank=rank, maxIter=iterations, regParam=regularization, seed=seed)
-        n_blocks = min(n_ratings // _BLOCK_RATINGS + 1, shuffle_partitions(ratings), _MAX_BLOCKS)
-        fitted = als.setNumBlocks(n_blocks).fit(residuals)
-        user_factors, business_factors = fitted.userFactors, fitted.itemFactors
-    else:
-        user_factors = business_factors = ratings.sparkSession.createDataFrame([], "id int, features array<float>")
-    return FactorModel(
-        mean,
-        _with_tastes(users, user_factors, "user", rank),
-        _with_tastes(businesses, business_factors, "business", rank),
-    )
+    residuals, biases = ratings.select("user_id", "business_id", (F.col("stars") - mean).alias("residual")), {}
+    for side in ("business", "user"):
+        biases[side] = _biases(residuals, side, damping)
+        explained = hot[side].join(residuals, biases[side], f"{side}_id")
+        residuals = explained.selectExpr("user_id", "business_id", f"residual - {side}_bias AS residual")
+    residuals = materialize(residuals)
+
+    draws = ", ".join(f"xxhash64(user_id, {seed}, {i}) / pow(2, 63) * sqrt(3 / {rank})" for i in range(rank))
+    tastes = {"user": biases["user"].selectExpr("user_id", f"array({draws}) AS user_taste")}
+    for side, other in [("business", "user"), ("user", "business")] * iterations:
+        rated = hot[other].join(residuals, tastes[other], f"{other}_id").groupBy(f"{side}_id")
+        taste = _best_taste(f"{other}_taste", rank, regularization)
+        tastes[side] = materialize(rated.agg(taste.alias(f"{side}_taste")))
+    return FactorModel(mean, *(biases[side].join(tastes[side], f"{side}_id") for side in ("user", "business")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, Normalizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,36 +11,41 @@ from pyspark.sql import functions as F
 from starsift.functions.scores import clamp_stars
 from starsift.functions.text import profile_tokens
 from starsift.operators.learning.factors import NEUTRAL_STARS
+from starsift.operators.skew import skew_join
 from starsift.workspace import known_row_count, materialize
 
+# A list of up to this many stopwords is broadcast.
+BROADCAST_STOPWORDS = 100_000
+
 
 def _documents(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Return ``(review_id, stars, terms)``, once for each review that has a text."""
     texts = reviews.where("text IS NOT NULL").select("review_id", "stars", "text").distinct()
     ignored = stopwords.select(F.explode(profile_tokens("word")).alias("term"), F.lit(True).alias("ignored"))
     terms = texts.select("review_id", "stars", F.explode_outer(profile_tokens("text")).alias("term"))
-    kept = F.expr("collect_set(IF(ignored, NULL, term)) AS terms")
-    return terms.join(ignored, "term", "left").groupBy("review_id", "stars").agg(kept)
+    ignored = materialize(ignored.distinct())
+    if known_row_count(ignored) <= BROADCAST_STOPWORDS:
+        marked = terms.join(F.broadcast(ignored), "term", "left")
+    else:
+        marked = skew_join(terms, ignored, "term", "left")
+    return marked.groupBy("review_id", "stars").agg(F.expr("collect_set(IF(ignored, NULL, term)) AS terms"))
 
 
 def fit_text_model(
     reviews: DataFrame,
     stopwords: DataFrame,
-    min_reviews: int = 5,
-    vocabulary_size: int = 2**18,
+    n_features: int = 2**18,
     penalty: float = 2.0,
-    iterations: int = 10,
+    iterations: int = 40,
 ) -> PipelineModel:
-    """Learn a weight for each of the commonest words that at least ``min_reviews`` reviews use.
+    """Learn a weight for every word, however rare; the words are hashed to ``n_features`` weights.
 
-    ``penalty`` weighs the squared weights against the total error. Without such words the model predicts the mean.
+    ``penalty`` weighs the squared weights against the total error. Without reviews the model is neutral.
     """
     documents = materialize(_documents(reviews.where("stars IS NOT NULL"), stopwords))
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_reviews, vocabSize=vocabulary_size)
-    words = counter.fit(documents)
-    if not words.transform(documents).schema["counts"].metadata["ml_attr"]["num_attrs"]:
-        mean = documents.agg(F.coalesce(F.avg("stars"), F.lit(NEUTRAL_STARS))).first()[0]
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {mean}D AS prediction FROM __THIS__")])
+    if not known_row_count(documents):
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {NEUTRAL_STARS}D AS prediction FROM __THIS__")])
+    words = HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features)
     regression = LinearRegression(labelCol="stars", standardization=False, solver="l-bfgs", maxIter=iterations)
     regression.setRegParam(penalty / known_row_count(documents))
     return Pipeline(stages=[words, Normalizer(inputCol="counts", outputCol="features"), regression]).fit(documents)

@@ -17,7 +17,7 @@ TINY = {
     "recommend.content.MERGE_PROFILES": 3,
     "recommend.profile_search.BLOCK_PROFILES": 16,
     "recommend.profile_search.BLOCK_VISITORS": 4,
-    "learning.factors.SHARD_RATINGS": 20,
+    "learning.text_stars.BROADCAST_STOPWORDS": 2,
 }
 
 

@@ -12,7 +12,7 @@ from starsift.operators.words import dominant_words
 from starsift.plans import learning, reviews, reviews_sql
 from starsift.plans.common_sql import HELD_OUT, TAGS, ratings
 from starsift.sources.dataset import Dataset
-from tests.support import brute_force, odd_tables
+from tests.support import brute_force, limits, odd_tables
 from tests.support.results import assert_same_rows, rows_of, run_queries, run_sql
 
 
@@ -107,3 +107,23 @@ def test_topics_recover_planted_themes(spark):
         (theme, topic, size): size for topic, (theme, size) in enumerate(themes.items(), 1)
     }
     assert all([term[:4] for term in row.topic_terms] == [row.business_id[:4]] * 4 for row in rows)
+
+
+def test_splitting_hot_ids_leaves_the_factors_unchanged(spark, odd_dir):
+    usual = rows_of(learning.factor_rating_predict(spark, odd_dir))
+    with limits.tiny():
+        assert_same_rows(learning.factor_rating_predict(spark, odd_dir), usual)
+
+
+def test_the_topics_of_whole_profiles_keep_planted_themes_apart(spark, tmp_path):
+    rng = random.Random(0)
+
+    def text(theme):
+        words = [f"{topic}{a}{b}" for topic in (theme, "usual") for a in "abcdefghij" for b in "abcdef"]
+        return " ".join(rng.sample(words, 70))
+
+    businesses = [(f"{theme}-{number}", theme) for theme in ("food", "cars", "hair", "pets") for number in range(50)]
+    tables = {"reviews": [(name, "u", name, 3.0, text(theme), None) for name, theme in businesses], "stopwords": []}
+    rows = learning.business_topic_clusters(spark, odd_tables.write(tables, tmp_path)).collect()
+    assert len(rows) == len(businesses)
+    assert all(row.topic_terms[0][:4] == row.business_id[:4] for row in rows)
