@@ -34,11 +34,11 @@ def _check(kind: str) -> None:
 
 
 def train_neighbourhood_model(
-    spark: SparkSession, reviews: str, model: str, kind: ModelKind, lsh_bands: int | None = None
+    spark: SparkSession, reviews: str, model: str, kind: ModelKind, lsh_bands: int | None = None, lsh_rows: int = 1
 ) -> DataFrame:
     """Save the pairs of businesses, or of users, whose ratings correlate positively.
 
-    The model is complete by default. With ``lsh_bands``, pairs of users are proposed by MinHash instead.
+    The model is complete by default. With ``lsh_bands`` of ``lsh_rows`` values, MinHash proposes the pairs of users.
     """
     _check(kind)
     ratings = rating_matrix(read_reviews(spark, reviews))
@@ -47,7 +47,7 @@ def train_neighbourhood_model(
     elif lsh_bands is None:
         pairs = fit_user_model(ratings)
     else:
-        pairs = fit_user_model_lsh(ratings, bands=lsh_bands)
+        pairs = fit_user_model_lsh(ratings, bands=lsh_bands, rows=lsh_rows)
     return write_similarities(pairs, model, kind)
 
 

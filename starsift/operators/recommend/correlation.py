@@ -55,11 +55,13 @@ def fit_user_model(ratings: DataFrame, threshold: Threshold = USER_THRESHOLD) ->
     return _positive(overlapping_pairs(_by_user(ratings), threshold, _SUMS))
 
 
-def fit_user_model_lsh(ratings: DataFrame, threshold: Threshold = USER_THRESHOLD, bands: int = 50) -> DataFrame:
+def fit_user_model_lsh(
+    ratings: DataFrame, threshold: Threshold = USER_THRESHOLD, bands: int = 50, rows: int = 1
+) -> DataFrame:
     """Like ``fit_user_model``, among the pairs that MinHash proposes; pairs with little overlap may be missed."""
     sets = _by_user(ratings)
     smaller_first = "IF(n1 <= n2, id1, id2) AS id", "IF(n1 <= n2, id2, id1) AS id2"
-    pairs = lsh_pairs(sets, threshold, bands).selectExpr(*smaller_first)
+    pairs = lsh_pairs(sets, threshold, bands, rows).selectExpr(*smaller_first)
     smaller = skew_join(sets, materialize(pairs), "id").withColumnsRenamed({"id": "id1", "value": "value1"})
     common = smaller.join(sets.toDF("id2", "member", "value2"), ["id2", "member"])
     sums = (F.expr(f"sum({amount}) AS {name}") for name, amount in _SUMS.items())

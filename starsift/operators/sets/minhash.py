@@ -107,7 +107,7 @@ def lsh_pairs(sets: DataFrame, threshold: Threshold, bands: int = 100, rows: int
 
     A pair of Jaccard ``J`` is found with a probability of about ``1 - (1 - J ** rows) ** bands`` or better.
     A popular member crowds a bucket with sets that share nothing else. Such a bucket is not expanded;
-    its sets go through the exact search instead, which finds every qualifying pair among them.
+    the exact search finds its qualifying pairs instead, so the result is the same wherever crowding begins.
     """
     sets = materialize_once(sets)
     signed = _band_buckets(sets, bands, rows, seed).where(threshold.met("n", "n", "n"))
@@ -131,20 +131,37 @@ def lsh_pairs(sets: DataFrame, threshold: Threshold, bands: int = 100, rows: int
         return found
     in_crowds = buckets.join(crowded, "bucket", "left_semi").select("id").distinct()
     crowd_sets = skew_join(project(sets, "id", "member"), in_crowds, "id")
-    return found.unionByName(overlapping_pairs(crowd_sets, threshold)).distinct()
+    exact = overlapping_pairs(crowd_sets, threshold)
+    for side in (1, 2):
+        exact = exact.join(signed.selectExpr(f"id AS id{side}", f"array_distinct(buckets) buckets{side}"), f"id{side}")
+    return found.union(exact.where("arrays_overlap(buckets1, buckets2)").select(found.columns)).distinct()
 
 
 def recall_by_hash_count(sets: DataFrame, threshold: Threshold, hash_counts: Sequence[int], seed: int = 0) -> DataFrame:
     """Return ``(n_hashes, n_true, n_candidates, n_found, recall)`` for bands of one row.
 
     Only the longest signature is computed: a pair is a candidate of every length beyond its first agreeing hash.
+    Equal sets behave alike, so one of them is searched and its pairs count for all.
     """
     sets = materialize_once(sets)
-    truth = overlapping_pairs(sets, threshold).selectExpr("id1", "id2", "true AS is_true")
-    pairs = band_candidates(sets, max(hash_counts), 1, seed).join(truth, ["id1", "id2"], "full")
+    digest = "struct(count(*) AS n, bit_xor(xxhash64(0, member)) AS low, bit_xor(xxhash64(1, member)) AS high) content"
+    classes = sets.groupBy("id").agg(F.expr(digest)).groupBy("content").agg(F.min("id").alias("id"), F.count("*"))
+    classes = materialize(classes.toDF("content", "id", "size"))
+    distinct = materialize(skew_join(sets, classes.select("id"), "id"))
+
+    truth = overlapping_pairs(distinct, threshold).selectExpr("id1", "id2", "true AS is_true")
+    pairs = band_candidates(distinct, max(hash_counts), 1, seed).join(truth, ["id1", "id2"], "full")
+    for side in (1, 2):
+        pairs = pairs.join(classes.selectExpr(f"id AS id{side}", f"size AS size{side}"), f"id{side}")
+    alike = classes.selectExpr(threshold.met("content.n", "content.n", "content.n"), "0", "size * (size - 1) DIV 2")
+    pairs = pairs.selectExpr("is_true", "first_band", "size1 * size2 AS n_pairs").union(alike)
+
+    def total(condition: str) -> str:
+        return f"coalesce(sum(n_pairs) FILTER (WHERE {condition}), 0)"
+
     settings = ", ".join(
-        f"struct({n} AS n_hashes, count(is_true) AS n_true, count_if(first_band < {n}) AS n_candidates, "
-        f"count_if(is_true AND first_band < {n}) AS n_found)"
+        f"struct({n} AS n_hashes, {total('is_true')} AS n_true, {total(f'first_band < {n}')} AS n_candidates, "
+        f"{total(f'is_true AND first_band < {n}')} AS n_found)"
         for n in hash_counts
     )
     counts = pairs.selectExpr(f"array({settings}) AS settings").select(F.inline("settings"))

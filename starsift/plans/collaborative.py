@@ -29,9 +29,9 @@ def item_cf_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_cf_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved user-based model over the pairs that 50 min-hashes propose."""
+    """The saved user-based model, as the training job writes it by default: with every qualifying pair."""
     data = Dataset(spark, data_dir)
-    return train_neighbourhood_model(spark, data.path("reviews"), data.output("model"), "user_based", lsh_bands=50)
+    return train_neighbourhood_model(spark, data.path("reviews"), data.output("model"), "user_based")
 
 
 def user_cf_train_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ def _users_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of businesses with a Jaccard similarity of 0.05 or more, found with 100 min-hashes."""
+    """Pairs of businesses with a Jaccard similarity of 0.05 or more, as the job writes them."""
     data = Dataset(spark, data_dir)
-    return find_similar_businesses(spark, data.path("reviews"), data.output("similar"), SIMILAR.min_jaccard)
+    return find_similar_businesses(spark, data.path("reviews"), data.output("similar"), SIMILAR.min_jaccard, exact=True)
 
 
 def similar_businesses_exact(spark: SparkSession, data_dir: str) -> DataFrame:

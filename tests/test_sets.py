@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starsift.jobs.similarity import find_similar_businesses
 from starsift.operators.sets import minhash, overlap
 from starsift.operators.sets.neighbours import cluster_sets, nearest_sets
 from starsift.operators.sets.overlap import Threshold, changed_pairs, overlapping_pairs
@@ -140,9 +141,9 @@ def test_bands_of_four_separate_similar_from_dissimilar_pairs(spark, sample_dir,
     assert all(sample_jaccard[pair] > 0 for pair in found)
 
 
-def test_a_hundred_hashes_miss_under_one_percent_and_invent_nothing(spark, sample_dir, sample_jaccard):
+def test_a_hundred_hashes_miss_under_one_percent_and_invent_nothing(spark, sample_dir, sample_jaccard, tmp_path):
     truth = {(*pair, sim) for pair, sim in sample_jaccard.items() if sim >= 0.05}
-    found = rows_of(similarity.similar_businesses(spark, sample_dir))
+    found = rows_of(find_similar_businesses(spark, f"{sample_dir}/reviews.parquet", str(tmp_path / "out")))
     assert set(found) <= truth and len(set(found)) == len(found) >= 0.99 * len(truth)
 
 
@@ -152,3 +153,17 @@ def test_recall_rises_with_the_number_of_hashes(spark, sample_dir, sample_jaccar
         assert row.n_true == sum(sim >= 0.05 for sim in sample_jaccard.values())
         assert least <= row.recall == row.n_found / row.n_true <= 1
         assert row.n_found <= row.n_candidates <= sum(sim > 0 for sim in sample_jaccard.values())
+
+
+def test_lsh_misses_the_same_pairs_wherever_buckets_begin_to_be_crowded(spark):
+    sets, threshold = skewed_sets(), Threshold(min_common=1, min_jaccard=0.1)
+    usual = rows_of(minhash.lsh_pairs(table_of(spark, sets), threshold, bands=3))
+    assert len(usual) < len(qualifying(sets, threshold))
+    with limits.tiny():
+        assert_same_rows(minhash.lsh_pairs(table_of(spark, sets), threshold, bands=3), usual)
+
+
+def test_copies_of_a_set_are_counted_without_being_paired(spark):
+    copies = spark.range(100_000).selectExpr("id", "explode(array('a', 'b', string(id % 2))) AS member")
+    n_pairs = 100_000 * 99_999 // 2
+    assert rows_of(minhash.recall_by_hash_count(copies, Threshold(1, 0.5), [50])) == [(50, *[n_pairs] * 3, 1.0)]
