@@ -9,19 +9,34 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object(line: Column | str, schema: str) -> Column:
-    """Parse a line into ``schema``, a struct or map of variants; null unless it is exactly one JSON object.
+def json_object(line: Column | str, schema: str, mode: str = "PERMISSIVE") -> Column:
+    """Parse a line into ``schema``, a struct or a map; null unless it is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores the rest. Inside an enclosing array, trailing
     text is a syntax error or a second element, unless it closes that array itself. An enclosing object
     rejects that remaining case.
     """
-    values = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{schema}>", STRICT_JSON)
+    values = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{schema}>", STRICT_JSON | {"mode": mode})
     only = F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 1, parsed[0]))[0]
     is_one_value = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
     return F.when(~F.contains(line, F.lit("]")) | is_one_value, only)
 
 
+def json_number_entries(line: Column) -> Column:
+    """The ``(key, value)`` entries of one JSON object, in order; a value that is not a number is null.
+
+    Variants would tell the types too, but one that cannot be built voids the whole object. So every
+    string gets a leading letter, after which only numbers look like numbers.
+    """
+    marked = F.regexp_replace(line, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+    return F.transform(
+        F.map_entries(json_object(marked, "map<string, string>")),
+        lambda entry: F.struct(
+            F.substr(entry["key"], F.lit(2)).alias("key"), entry["value"].try_cast("double").alias("value")
+        ),
+    )
+
+
 def json_string(value: Column) -> Column:
     """The text of a variant that is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

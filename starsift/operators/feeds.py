@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of
-from starsift.functions.json_values import json_number, json_object, json_string
+from starsift.functions.json_values import json_number, json_number_entries, json_object, json_string
 from starsift.functions.text import trimmed
 
 REVIEW_FIELDS = ("review_id", "user_id", "business_id", "stars", "text", "date")
@@ -74,8 +74,8 @@ def parse_user_averages(lines: DataFrame) -> DataFrame:
 
     A line that is not one complete object is skipped whole, and so is an entry that is not a number.
     """
-    entries = lines.select("line_id", F.posexplode(json_object(trimmed("line"), "map<string, variant>")))
-    numbers = entries.withColumn("value", _evaluated_once(json_number(F.col("value")))).where("value IS NOT NULL")
+    entries = lines.select("line_id", F.posexplode(json_number_entries(trimmed("line"))))
+    numbers = entries.select("line_id", "pos", "col.*").where("value IS NOT NULL")
     latest = F.max_by("value", F.struct("line_id", "pos"))
     return numbers.groupBy(F.col("key").alias("user_id")).agg(latest.alias("avg_stars"))
 

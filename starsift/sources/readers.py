@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.json_values import STRICT_JSON
+from starsift.functions.json_values import json_object
 from starsift.functions.text import trimmed
 from starsift.operators.ranking import numbered
 from starsift.sources import schemas
 
-JSON_OPTIONS = {"mode": "FAILFAST", **STRICT_JSON}
 # With a null marker of its own, an empty field is null while a quoted one stays an empty string.
 CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0"}
 # Files that were joined end to end repeat their header.
@@ -26,20 +25,22 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def fully_parsed(records: DataFrame) -> DataFrame:
-    """Keep later filters out of the JSON parser, which would skip the rest of a rejected line unchecked.
+def parse_records(lines: DataFrame, schema: str) -> DataFrame:
+    """Parse ``(line)`` into ``schema``. Blank lines are skipped; any other that is not one such object fails the job.
 
-    The condition always holds, but Spark moves no filter past one that it considers non-deterministic.
+    Spark's JSON source would accept ``{...}{...}`` and lose the second record. The fields come out of a
+    generator, so no later filter or projection can spare a line its check.
     """
-    return records.where("spark_partition_id() >= 0")
+    refusal = F.raise_error(F.concat(F.lit("[MALFORMED_RECORD] Not one JSON object: "), F.left("line", F.lit(200))))
+    record = F.coalesce(json_object(F.col("line"), f"struct<{schema}>", mode="FAILFAST"), refusal)
+    return lines.where(F.col("line").rlike(r"\S")).select(F.inline(F.array(record)))
 
 
 def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read JSON lines with a declared schema. Extra fields are ignored; a malformed line fails the job."""
-    reader = spark.read.schema(schema)
     if is_parquet(path):
-        return reader.parquet(path)
-    return fully_parsed(reader.options(**JSON_OPTIONS).json(path))
+        return spark.read.schema(schema).parquet(path)
+    return parse_records(read_lines(spark, path), schema)
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:

@@ -20,14 +20,20 @@ def _stream(spark: SparkSession, path: str, schema: str, pace: Pace, exchange_fo
     return reader.load(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
 
 
+def _stream_records(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
+    if readers.is_parquet(path):
+        return _stream(spark, path, schema, pace, "parquet")
+    return readers.parse_records(_stream(spark, path, "line string", pace, "text"), schema)
+
+
 def stream_reviews(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """Reviews from JSON lines."""
-    return readers.fully_parsed(_stream(spark, path, schemas.REVIEWS, pace, "json", **readers.JSON_OPTIONS))
+    return _stream_records(spark, path, schemas.REVIEWS, pace)
 
 
 def stream_pairs(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """Requests for predictions from JSON lines."""
-    return readers.fully_parsed(_stream(spark, path, schemas.PAIRS, pace, "json", **readers.JSON_OPTIONS))
+    return _stream_records(spark, path, schemas.PAIRS, pace)
 
 
 def stream_visits(spark: SparkSession, path: str, pace: Pace) -> DataFrame:

@@ -32,7 +32,10 @@ def test_json_lines_ignore_extra_fields_and_fill_missing_ones(spark, file_with):
     assert rows_of(readers.read_reviews(spark, path)) == [("r", None, None, 4.0, None, None)]
 
 
-@pytest.mark.parametrize("line", ['{"review_id": "cut", "text": "of', "not json", "{'review_id': 'r'}"])
+@pytest.mark.parametrize(
+    "line",
+    ['{"review_id": "cut", "text": "of', "not json", "{'review_id': 'r'}", "{}{}", "{} junk", "[{},{}]", "[]", "{}]"],
+)
 def test_a_malformed_json_line_fails_the_read(spark, file_with, line):
     reviews = readers.read_reviews(spark, file_with(f'{{"review_id": "r"}}\n{line}\n'))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
@@ -147,3 +150,9 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     assert_same_rows(table.read(), states[-1].items())
     for version, state in enumerate(states):
         assert_same_rows(table.read(before=version), state.items())
+
+
+def test_a_repeated_key_in_a_nested_value_voids_only_its_own_entry(spark):
+    line = r'{"e":1,"f":{"k":1,"k":2},"g":3e0,"h":"4","\"":5}'
+    averages = parse_user_averages(spark.createDataFrame([(1, line)], schemas.NUMBERED_LINES))
+    assert_same_rows(averages, [("e", 1.0), ("g", 3.0), ('"', 5.0)])
