@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import HotKeys
-from starsift.workspace import materialize, materialize_once, project
+from starsift.workspace import known_row_count, materialize, materialize_once, project
 
 Order = Sequence[Column | str]
 
@@ -88,14 +88,16 @@ def list_heads(readers: DataFrame, entries: DataFrame, key: str, order: Order) -
     """Join each reader to the first ``depth`` entries of the list ``key``, where ``depth`` is a column of its own.
 
     Ranks are grouped into tiers that double in length, and the tier is part of the join key. A reader
-    therefore meets fewer than ``2 * depth`` entries, however long the list is.
+    therefore meets fewer than ``2 * depth`` entries, however long the list is, and a tier is copied to
+    several tasks only if it has many readers itself.
     """
 
     def tier(rank: str) -> str:
         return f"length(bin({rank}))"
 
     readers = materialize_once(readers)
-    ranked = ranked_in_group(entries, key, order)
     wanted = readers.selectExpr("*", f"explode(sequence(1, {tier('depth')})) AS _tier")
-    joined = HotKeys(readers, key).join(wanted, ranked, key)
-    return joined.where(f"_tier = {tier('rank')} AND rank <= depth").drop("_tier", "rank", "depth")
+    wanted = wanted.withColumn("_tier", F.struct(key, "_tier"))
+    ranked = ranked_in_group(entries, key, order).withColumn("_tier", F.expr(f"struct({key}, {tier('rank')} AS _tier)"))
+    joined = HotKeys(wanted, "_tier", at_most=known_row_count(readers)).join(wanted, ranked.drop(key), "_tier")
+    return joined.where(f"{key} IS NOT NULL AND rank <= depth").drop("_tier", "rank", "depth")

@@ -61,3 +61,18 @@ def test_each_reader_gets_the_head_of_its_own_list(spark, any_limits):
     lengths = {"long": 40, "short": 1, "missing": 0}
     expected = [(name, depth, entry) for name, depth in wishes for entry in range(min(depth, lengths[name]))]
     assert_same_rows(list_heads(readers, entries, "list", ["entry"]), expected)
+
+
+def test_only_the_tiers_that_many_read_are_copied(spark, monkeypatch):
+    copied, repeat = [], HotKeys.repeat
+
+    def counting(*arguments):
+        copied.append(repeat(*arguments).count())
+        return repeat(*arguments)
+
+    monkeypatch.setattr("starsift.operators.skew.HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(HotKeys, "repeat", counting)
+    readers = spark.range(2000).selectExpr("id AS reader", "0 AS list", "3 AS depth")
+    entries = spark.range(1000).selectExpr("id AS entry", "0 AS list")
+    assert list_heads(readers, entries, "list", ["entry"]).count() == 2000 * 3
+    assert 1000 < sum(copied) <= 1000 + 3 * 32
