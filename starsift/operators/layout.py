@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starsift.workspace import materialize
@@ -52,17 +52,21 @@ def layout_as_read(reviews: DataFrame) -> Layout:
 def _placed_counts(reviews: DataFrame, n_partitions: int) -> DataFrame:
     """Return ``(business_id, n_reviews, partition_id)`` with the partition in which each business landed.
 
-    The key sends all reviews of a business to one partition, so they travel there as one counted row.
+    Every review goes to its partition, with its id alone, and is counted there. That is the only shuffle.
     """
-    counts = reviews.groupBy("business_id").agg(F.count("*").alias("n_reviews"))
-    return partition_by_business(counts, n_partitions).withColumn("partition_id", F.spark_partition_id())
+    keyed = reviews.select("business_id", F.pmod(edge_character_key("business_id"), n_partitions).alias("partition_id"))
+    placed = keyed.repartitionById(n_partitions, "partition_id")
+    counts = placed.groupBy("partition_id", "business_id").agg(F.count("*").alias("n_reviews"))
+    return counts.select("business_id", "n_reviews", "partition_id")
 
 
 def layout_by_business(reviews: DataFrame, n_partitions: int) -> Layout:
     """Spread reviews by business key; the counts also name their ``partition_id`` and its ``partition_rows``."""
-    placed = materialize(_placed_counts(reviews, n_partitions))
-    sizes = _partition_rows(placed, n_partitions)
-    return Layout(placed.withColumn("partition_rows", F.get(F.lit(sizes), "partition_id").cast("bigint")), sizes)
+    size, seen = "sum(n_reviews) OVER (PARTITION BY partition_id) AS partition_rows", Observation()
+    sized = _placed_counts(reviews, n_partitions).selectExpr("*", size)
+    placed = materialize(sized.observe(seen, F.expr("collect_set((partition_id, partition_rows)) AS sizes")))
+    sizes = dict(seen.get["sizes"])
+    return Layout(placed, [sizes.get(partition, 0) for partition in range(n_partitions)])
 
 
 def partition_profile(reviews: DataFrame, n_partitions: int) -> DataFrame:
