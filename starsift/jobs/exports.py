@@ -9,7 +9,7 @@ from starsift.operators.ranking import dense_index
 from starsift.operators.recommend.ratings import join_both_sides, mean_stars, rating_matrix
 from starsift.operators.reviews import visits_by_state, visits_in_state
 from starsift.sources.readers import read_businesses, read_reviews, read_visits
-from starsift.sources.versions import Versions
+from starsift.sources.versions import replace_partitions
 from starsift.sources.writers import CSV_OPTIONS, write_table, write_user_averages, write_visits
 from starsift.workspace import materialize
 
@@ -23,13 +23,12 @@ def export_state_visits(spark: SparkSession, reviews: str, businesses: str, outp
 def export_all_states(spark: SparkSession, reviews: str, businesses: str, output: str) -> DataFrame:
     """Export the visits of every state, one CSV folder per state, and return the manifest.
 
-    Each run publishes a complete new version under ``output`` that replaces the one before in a single
-    step, so readers never see a mix of two runs. ``current_export`` names the folder to read.
+    ``output`` holds the ``state=...`` folders of the last run only. Those of the run before, vanished states
+    included, are set aside under ``output/_replaced``, where readers do not look.
     """
     visits = visits_by_state(read_reviews(spark, reviews), read_businesses(spark, businesses).where("state <> ''"))
     visits = materialize(visits)
-    exports = Versions(spark, output)
-    exports.save(exports.latest() + 1, visits.write.format("csv").options(**CSV_OPTIONS).partitionBy("state"))
+    replace_partitions(spark, output, visits.write.format("csv").options(**CSV_OPTIONS).partitionBy("state"))
     return visits.groupBy("state").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("user_id").alias("n_users"),
@@ -37,12 +36,6 @@ def export_all_states(spark: SparkSession, reviews: str, businesses: str, output
     )
 
 
-def current_export(spark: SparkSession, output: str) -> str:
-    """Return the folder that holds the ``state=...`` folders of the last finished ``export_all_states``."""
-    exports = Versions(spark, output)
-    return exports.folders()[exports.latest()]
-
-
 def export_user_averages(spark: SparkSession, reviews: str, output: str) -> DataFrame:
     """Write each user's mean stars as the side file that user-based prediction reads."""
     averages = materialize(mean_stars(read_reviews(spark, reviews), "user_id"))

@@ -3,16 +3,15 @@
 import csv
 import json
 from ast import literal_eval
-from pathlib import Path
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
 
 from starsift import cli
-from starsift.jobs import exports, ingest
+from starsift.jobs import communities, ingest, itemsets
 from starsift.sources.readers import read_visits
-from starsift.sources.versions import Versions
+from starsift.sources.versions import Versions, replace_partitions
 from tests.support import brute_force, odd_tables
 from tests.support.faults import stopped_before
 from tests.support.results import STATEMENTS, assert_same_rows, read_parts, rows_of, run_sql
@@ -183,10 +182,48 @@ def test_an_upsert_can_be_stopped_and_repeated(spark, run, odd_dir, expected, tm
 
 def test_a_new_export_of_all_states_replaces_the_old(spark, run, files, expected, tmp_path):
     (tmp_path / "old").write_text('{"business_id": "b1", "state": "gone"}')
-    for businesses in (tmp_path / "old", files / "businesses"):
+    for businesses in (tmp_path / "old", files / "businesses", files / "businesses"):
         run("export-all-states", files / "reviews", businesses, tmp_path / "out")
-    folders = Path(urlparse(exports.current_export(spark, str(tmp_path / "out"))).path).glob("state=*")
+    folders = (tmp_path / "out").glob("state=*")
     states = {unquote(folder.name[6:]): rows_of(read_visits(spark, str(folder), multiline=True)) for folder in folders}
     manifest = {state: n_rows for state, n_rows, *_ in expected("all_states_visits_export")}
     assert {state: len(rows) for state, rows in states.items()} == manifest
     assert_same_rows(states["NV"], expected("state_visits_export"))
+    assert read_visits(spark, str(tmp_path / "out"), multiline=True).count() == sum(manifest.values())
+
+
+def test_an_export_leaves_the_partitions_of_others_alone(spark, tmp_path):
+    (tmp_path / "state=NV").mkdir()
+    with pytest.raises(ValueError, match="another job"):
+        replace_partitions(spark, str(tmp_path), spark.range(1).write)
+
+
+def test_ingested_visits_are_stored_or_quarantined(spark, tmp_path):
+    (tmp_path / "lines").write_text("user_id,business_id\n1,2\n1;2\n\n07,2\n")
+    ingest.ingest_visits(spark, *(str(tmp_path / name) for name in ("lines", "visits", "quarantine")))
+    assert_same_rows(pq.read_table(tmp_path / "visits"), [("1", "2"), ("07", "2")])
+    assert_same_rows(pq.read_table(tmp_path / "quarantine"), [(3, "1;2", "bad"), (4, "", "bad")])
+
+
+def test_the_upserted_catalogue_is_stored(spark, odd_dir, expected, tmp_path):
+    table, sources = str(tmp_path / "table"), (f"{odd_dir}/{name}.parquet" for name in ("businesses", "business_feed"))
+    ingest.upsert_businesses(spark, *sources, table, str(tmp_path / "quarantine"))
+    records = [row[:4] for row in expected("business_catalog_upsert")]
+    assert_same_rows(ingest.catalog_table(spark, table).read(), records)
+
+
+def test_itemsets_of_one_state_are_written_with_its_export(spark, tmp_path):
+    visits = [(user, business) for user in "xyz" for business in "abc"] + [("light", "a")]
+    (tmp_path / "reviews").write_text("\n".join(json.dumps({"user_id": u, "business_id": b}) for u, b in visits))
+    states = {"a": "NV", "b": "NV", "c": "AZ"}
+    (tmp_path / "businesses").write_text("\n".join(json.dumps({"business_id": b, "state": states[b]}) for b in states))
+    paths = [str(tmp_path / name) for name in ("reviews", "businesses", "export", "out")]
+    itemsets.report_state_itemsets(spark, "NV", 1, 3, *paths)
+    assert_same_rows(read_visits(spark, paths[2]), [visit for visit in visits if visit[1] != "c"])
+    assert read_parts(tmp_path / "out").split()[-3:] == ["('a'),('b')", "('a',", "'b')"]
+
+
+def test_label_communities_are_written_one_per_line(spark, tmp_path):
+    (tmp_path / "visits").write_text("user_id,business_id\n" + "".join(f"{u},{u < 'd'}\n" for u in "abcdefg"))
+    communities.report_label_communities(spark, 1, str(tmp_path / "visits"), str(tmp_path / "out"))
+    assert read_parts(tmp_path / "out") == "'a', 'b', 'c'\n'd', 'e', 'f', 'g'\n"
