@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import month_of
 from starsift.operators.ranking import top_k
 from starsift.operators.recommend.ratings import PAIR, latest_ratings
-from starsift.operators.reviews import category_totals, with_average_stars
+from starsift.operators.reviews import category_totals
 from starsift.operators.words import remove_stopwords, word_occurrences
 from starsift.sources.readers import read_businesses, read_stopwords
 from starsift.sources.versions import KeyedTable, Versions
@@ -47,13 +47,15 @@ def follow_category_ratings(
 ) -> DataFrame:
     """Keep every category's average stars current. Each batch is reduced per business before it is joined."""
     catalog = read_businesses(spark, businesses)
-    totals = KeyedTable(spark, f"{output}/table", "category string, n_reviews bigint, total_stars double", ["category"])
+    schema = "category string, n_reviews bigint, total_stars double, avg_stars double"
+    totals = KeyedTable(spark, f"{output}/table", schema, ["category"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        add_to_totals(totals, category_totals(batch, catalog).drop("n_businesses"), batch_id)
+        increments = category_totals(batch, catalog).drop("n_businesses")
+        add_to_totals(totals, increments, batch_id, avg_stars=F.try_divide("total_stars", "n_reviews"))
 
     run(stream_reviews(spark, reviews, pace).select("business_id", "stars"), output, add, pace)
-    return with_average_stars(totals.read())
+    return totals.read().drop("total_stars")
 
 
 def follow_top_words(

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.sources.versions import KeyedTable, Versions
@@ -87,9 +87,9 @@ def append_new(log: Versions, rows: DataFrame, keys: Sequence[str], batch_id: in
     return log.write(batch_id, rows)
 
 
-def add_to_totals(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:
-    """Add one batch's ``increments`` to the stored totals of their non-null keys."""
+def add_to_totals(table: KeyedTable, increments: DataFrame, batch_id: int, **derived: Column) -> None:
+    """Add one batch's ``increments`` to the stored totals of their non-null keys, and update ``derived`` columns."""
     increments = materialize(increments)
-    earlier = table.read(before=batch_id).join(increments, table.keys, "left_semi")
+    earlier = table.read(before=batch_id).join(increments, table.keys, "left_semi").drop(*derived)
     totals = (F.sum(column).alias(column) for column in increments.columns if column not in table.keys)
-    table.merge(earlier.unionByName(increments).groupBy(*table.keys).agg(*totals), batch_id)
+    table.merge(earlier.unionByName(increments).groupBy(*table.keys).agg(*totals).withColumns(derived), batch_id)

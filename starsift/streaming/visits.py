@@ -52,7 +52,8 @@ def follow_set_support(
 ) -> DataFrame:
     """Keep the support of the watched sets of businesses current.
 
-    A user adds to a set's support in the one batch that brings the last of its businesses.
+    A user adds to a set's support in the one batch that brings the last of its businesses. The first batch
+    stores every set, with or without support.
     """
     given = read_candidate_sets(spark, candidate_sets)
     watched = materialize(given.select("set_id", as_itemset("business_ids").alias("itemset")))
@@ -63,7 +64,8 @@ def follow_set_support(
         members = containing_baskets(watched, grown).withColumn("item", F.explode("itemset"))
         completed = members.join(new.toDF("basket", "item"), ["basket", "item"], "left_semi")
         gains = completed.groupBy("itemset").agg(F.count_distinct("basket").alias("support"))
-        add_to_totals(supports, skew_join(watched, gains, "itemset").drop("itemset"), batch_id)
+        gains = skew_join(watched, gains, "itemset", "inner" if batch_id else "left").fillna({"support": 0})
+        add_to_totals(supports, gains.drop("itemset"), batch_id)
 
     _follow_new_visits(spark, visits, output, count, pace)
     return watched.select("set_id").join(supports.read(), "set_id", "left").fillna({"support": 0})

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.jobs.collaborative import train_neighbourhood_model
-from starsift.sources.versions import Versions
+from starsift.sources.versions import KeyedTable, Versions
 from starsift.streaming import feeds, reviews, scoring, visits
 from starsift.streaming.runner import Pace
 from tests.support import odd_tables
@@ -113,3 +113,17 @@ def test_csv_visits_are_followed_file_by_file(spark, tmp_path):
     (arrivals / "second").write_text("user_id,business_id\n7,2\nuser_id,business_id\n8,1\n8,1\n")
     edges = visits.follow_user_graph(spark, 2, str(arrivals), str(tmp_path / "output"), Pace(1))
     assert rows_of(edges) == [("07", "7")]
+
+
+def test_two_records_on_one_line_fail_a_stream(spark, tmp_path):
+    (tmp_path / "reviews").write_text('{"business_id": "a"}{"business_id": "b"}\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        reviews.follow_busy_businesses(spark, str(tmp_path / "reviews"), str(tmp_path / "output"))
+
+
+def test_the_stored_support_table_has_every_watched_set(spark, tmp_path):
+    (tmp_path / "visits").write_text("user_id,business_id\nu,a\n")
+    (tmp_path / "sets").write_text('{"set_id": 1, "business_ids": ["a"]}\n{"set_id": 2, "business_ids": ["b"]}\n')
+    visits.follow_set_support(spark, *(str(tmp_path / name) for name in ("visits", "sets", "output")))
+    stored = KeyedTable(spark, str(tmp_path / "output" / "table"), "set_id bigint, support bigint", ["set_id"])
+    assert_same_rows(stored.read(), [(1, 1), (2, 0)])
