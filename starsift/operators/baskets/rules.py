@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.operators.baskets.containment import containing_baskets
 from starsift.operators.baskets.itemsets import frequent_itemsets
 from starsift.operators.ranking import top_k_per_group
-from starsift.operators.skew import HotKeys
+from starsift.operators.skew import HotKeys, skew_join
 from starsift.workspace import known_row_count, materialize, materialize_once
 
 
@@ -53,7 +53,7 @@ def recommend_by_rules(baskets: DataFrame, rules: DataFrame, k: int) -> DataFram
     """Return ``(basket, rank, item, confidence)`` for the ``k`` best new items that a basket's rules point to."""
     baskets = materialize_once(baskets)
     rules = materialize(rules.selectExpr("antecedent AS itemset", "consequent AS item", "confidence"))
-    fired = containing_baskets(rules, baskets).join(rules, "itemset")
+    fired = skew_join(materialize(containing_baskets(rules, baskets)), rules, "itemset")
     best = fired.groupBy("basket", "item").agg(F.max("confidence").alias("confidence"))
     new = best.join(baskets, ["basket", "item"], "left_anti")
     ranked = top_k_per_group(new, ["basket"], [F.desc("confidence"), "item"], k)

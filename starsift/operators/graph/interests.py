@@ -21,7 +21,7 @@ def top_categories_by_community(partition: DataFrame, visits: DataFrame, busines
     """Return ``(community, rank, category, n_visits)`` for the ``k`` most visited tags of each community."""
     by_business = _member_visits(partition, visits).groupBy("community", "business_id").count()
     tags = businesses.select("business_id", F.explode(distinct_tags("categories")).alias("category"))
-    tagged = by_business.join(tags, "business_id")
+    tagged = skew_join(materialize(by_business), tags, "business_id")
     counts = tagged.groupBy("community", "category").agg(F.sum("count").alias("n_visits"))
     best = top_k_per_group(counts, ["community"], [F.desc("n_visits"), "category"], k)
     return best.select("community", "rank", "category", "n_visits")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starsift.functions.categories import distinct_tags
 from starsift.functions.text import profile_tokens, simple_tokens
 from starsift.operators.ranking import top_k, top_k_per_group
-from starsift.operators.skew import use_all_cores
+from starsift.operators.skew import skew_join, use_all_cores
+from starsift.workspace import materialize
 
 # Sketches of the input partitions are merged in this many groups before the final merge.
 _SKETCH_GROUPS = 256
@@ -62,7 +63,8 @@ def top_words_by_category(reviews: DataFrame, businesses: DataFrame, stopwords:
         word_occurrences(reviews, "business_id").groupBy("business_id", "word").count(), stopwords
     )
     tags = businesses.select("business_id", F.explode(distinct_tags("categories")).alias("category"))
-    by_category = by_business.join(tags, "business_id").groupBy("category", "word").agg(F.sum("count").alias("n"))
+    tagged = skew_join(materialize(by_business), tags, "business_id")
+    by_category = tagged.groupBy("category", "word").agg(F.sum("count").alias("n"))
     return top_k_per_group(by_category, ["category"], [F.desc("n"), "word"], k).select("category", "rank", "word", "n")
 
 
