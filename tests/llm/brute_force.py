@@ -1,10 +1,11 @@
 """Slow and plain versions of the operators."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from xxhash import xxh64_intdigest
 
+from starsift.llm.license_templates import PHRASES
 from tests.llm.corpus import in_corpus_order
 
 
@@ -95,20 +96,34 @@ def deduplicated_lines(rows, max_edits, chars_per_edit, min_chars):
     return [results[row[:2]] for row in rows]
 
 
-def window_hits(text, items, size=10):
+def item_windows(items):
+    """The ids of the items that have each window of ten words, or of all their words if they have fewer."""
+    windows = defaultdict(set)
+    for item_id, text in items:
+        words = plain_words(text)
+        for at in range(max(len(words) - 9, bool(words))):
+            windows[tuple(words[at : at + 10])].add(item_id)
+    return windows
+
+
+def window_hits(text, windows):
     """The word count, the hit words and the ids of the items that have a window in the text."""
     words, hit, ids = plain_words(text), set(), set()
-    for item_id, item in items:
-        item = plain_words(item)
-        n = min(size, len(item))
-        windows = {tuple(item[at : at + n]) for at in range(len(item) - n + 1)} if item else ()
-        for at in range(len(words) - n + 1):
-            if tuple(words[at : at + n]) in windows:
-                hit.update(range(at, at + n))
-                ids.add(item_id)
+    for size in set(map(len, windows)):
+        for at in range(len(words) - size + 1):
+            if owners := windows.get(tuple(words[at : at + size])):
+                hit.update(range(at, at + size))
+                ids |= owners
     return len(words), len(hit), sorted(ids - {None})
 
 
+def phrase_places(text):
+    words = plain_words(text)
+    wordings = [(phrase.label, plain_words(phrase.text)) for phrase in PHRASES]
+    spans = ((at, at + len(wording), label, wording) for at in range(len(words)) for label, wording in wordings)
+    return [(start, end, label) for start, end, label, wording in spans if words[start:end] == wording]
+
+
 def best_containment(text, item, width):
     """The greatest share of an item's shingles that one item-sized window of the text has."""
     words, item = plain_words(text), plain_words(item)

@@ -19,7 +19,7 @@ def test_windows_of_odd_items_in_odd_documents(session, odd_rows):
     items += [(9, "x y z x y z x y z x"), (2, " ".join(words))]
     rows = odd_rows + [(100, " ".join(words[:9])), (101, "-\n".join(words[3:13]).title()), (102, "y z x y z x y z x y")]
     found = find_contamination(frame(session, rows), benchmark(session, items))
-    hits = [(row[0], *brute_force.window_hits(row[1], items)) for row in rows]
+    hits = [(row[0], *brute_force.window_hits(row[1], brute_force.item_windows(items))) for row in rows]
     expected = [(*hit, hit[2] > 0) for hit in hits]
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
 

@@ -3,19 +3,12 @@
 import pytest
 
 from starsift.llm.license_scan import find_licenses
-from starsift.llm.license_templates import NOTICES, PHRASES, Template
-from tests.llm.brute_force import plain_words
+from starsift.llm.license_templates import NOTICES, Template
+from tests.llm.brute_force import phrase_places, plain_words
 from tests.llm.corpus import frame, prose
 from tests.support.results import assert_same_rows
 
 
-def phrase_places(text):
-    words = plain_words(text)
-    wordings = [(phrase.label, plain_words(phrase.text)) for phrase in PHRASES]
-    spans = ((at, at + len(wording), label, wording) for at in range(len(words)) for label, wording in wordings)
-    return [(start, end, label) for start, end, label, wording in spans if words[start:end] == wording]
-
-
 def notices_by_document(result):
     return {row.doc_id: [match for match in row.matches if not match.is_phrase] for row in result.collect()}
 
