@@ -1,10 +1,7 @@
-"""What a task needs to join lines by edit distance: their keys, a cheap bound, and the distance itself."""
+"""Edit distance within a small limit, and a cheap bound on it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
 import numpy as np
 
 from starsift.llm.arrays import MULTIPLIER, common_prefix_length, offsets_of
@@ -13,49 +10,14 @@ from starsift.llm.arrays import MULTIPLIER, common_prefix_length, offsets_of
 SKETCH_BITS_PER_EDIT = 4
 
 
-class Probe(NamedTuple):
-    """A substring to look up among the segments with one ``slot``; ``is_segment`` if it is one itself."""
-
-    start: int
-    end: int
-    slot: int
-    is_segment: bool
-
-
-class EditBudget(NamedTuple):
-    """Two lines match within one edit per ``chars_per_edit`` characters of the shorter, and ``max_edits`` at most.
-
-    A line of fewer than ``min_chars`` characters matches nothing, as such lines recur by chance.
-    """
-
-    max_edits: int = 2
-    chars_per_edit: int = 20
-    min_chars: int = 20
-
-    def allowed(self, length: int) -> int:
-        """The edits allowed between a line of this length and one that is no shorter."""
-        return min(self.max_edits, length // self.chars_per_edit)
-
-    def probes(self, length: int) -> Iterator[Probe]:
-        """The substrings by which a line finds every match that is no longer (Pass-Join; Li et al., 2011).
-
-        Of one more segment than there are edits, some segment is untouched, with no more edits before it
-        than it has segments before it, and likewise after it. That bounds how far it can have moved.
-        """
-        for shorter in range(max(length - self.max_edits, self.min_chars), length + 1):
-            edits, surplus = self.allowed(shorter), length - shorter
-            for before in range(edits + 1 if surplus <= edits else 0):
-                start, end = shorter * before // (edits + 1), shorter * (before + 1) // (edits + 1)
-                after, slot = edits - before, shorter * (self.max_edits + 1) + before
-                for shift in range(max(-before, surplus - after), min(before, surplus + after) + 1):
-                    yield Probe(start + shift, end + shift, slot, surplus == shift == 0)
-
-
 def sketches(lines: list[str]) -> np.ndarray:
-    """For each line, which of 64 classes of character pairs it has an odd number of."""
+    """Which of 64 classes of character pairs each line has an odd number of; a row for each of three classings."""
     chars = np.frombuffer("\n".join(["", *lines, ""]).encode("utf-32-le"), np.uint32)
-    classes = (chars[:-1] * MULTIPLIER + chars[1:]) * MULTIPLIER >> np.uint64(58)
-    return np.bitwise_xor.reduceat(np.uint64(1) << classes, offsets_of([len(line) + 1 for line in lines])[:-1])
+    pairs, starts, rows = chars[:-1] * MULTIPLIER + chars[1:], offsets_of([len(line) + 1 for line in lines])[:-1], []
+    for _ in range(3):
+        pairs *= MULTIPLIER
+        rows.append(np.bitwise_xor.reduceat(np.uint64(1) << (pairs >> np.uint64(58)), starts))
+    return np.array(rows)
 
 
 def banded_distance(a: str, b: str, limit: int) -> int:

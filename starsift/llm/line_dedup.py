@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starsift.llm.batches import map_groups, rows_of_shared_keys
+from starsift.llm.batches import map_batches, map_groups, rows_of_shared_keys
 from starsift.llm.documents import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, rows_without_lines, without_lines
-from starsift.llm.edit_distance import SKETCH_BITS_PER_EDIT, EditBudget, banded_distance, sketches
+from starsift.llm.segment_join import SAMPLE_LINES, EarliestMatches, EditBudget
 from starsift.llm.tables import store
+from starsift.operators.ranking import top_k_per_group
 from starsift.operators.skew import HotKeys, skew_join
 from starsift.workspace import is_empty
 
-# Distinct lines that share a segment are cut into blocks of about this many characters. A task compares two blocks.
+# A task holds two blocks of about this many characters of one bucket's distinct lines.
 BLOCK_CHARS = 2_000_000
 
 _PLACE = f"struct<{KEY_SCHEMA}, line_no int, doc_id long>"
@@ -80,22 +81,51 @@ def _removals(texts: DataFrame, budget: EditBudget) -> DataFrame:
 
 def _earliest_matches(distinct: DataFrame, keys: DataFrame, budget: EditBudget) -> DataFrame:
     """For each distinct line, by its ``first`` place, the earliest different line before it that it matches."""
-    buckets = keys.groupBy("key").agg(F.expr("count(*) > 1 AND bool_or(is_segment) AS is_hit")).where("is_hit")
-    entries = store(skew_join(keys.drop("n"), buckets.select("key"), "key").join(distinct, "line_hash"))
+    entries = _in_hit_buckets(keys).join(distinct, "line_hash").select("key", "is_segment", "first", "line")
+    schema = f"first {_PLACE}, source {_PLACE}, edits int"
+    matches = map_groups(_bounded_buckets(entries, budget), "key", partial(_search_buckets, budget=budget), schema)
+    return matches.groupBy("first").agg(F.min(F.struct("source", "edits")).alias("near"))
+
+
+def _in_hit_buckets(entries: DataFrame) -> DataFrame:
+    """Keep the buckets in which a segment meets a substring of another line."""
+    buckets = entries.groupBy("key").agg(F.expr("count(*) > 1 AND bool_or(is_segment) AS is_hit")).where("is_hit")
+    return skew_join(entries, buckets.select("key"), "key")
+
 
+def _bounded_buckets(entries: DataFrame, budget: EditBudget) -> DataFrame:
+    """Replace the buckets that are too large for a task by smaller ones in which all the same matches meet.
+
+    A bucket is partitioned by finer segments where that pays. Otherwise every two blocks of it make a bucket.
+    """
+    entries = store(entries)
     sizes = entries.groupBy("key").agg(F.expr(f"least(ceil(sum(length(line)) / {BLOCK_CHARS}), count(*)) AS n_blocks"))
     crowded = store(sizes.where("n_blocks > 2"))
-    if not is_empty(crowded):
-        entries = skew_join(entries, crowded, "key", "left").fillna({"n_blocks": 1})
-        blocks = "pmod(line_hash, n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other"
-        entries = entries.selectExpr("*", *blocks)
-        tile = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-        entries = entries.where("own != other OR n_blocks = 1").withColumn("key", tile)
-
-    tiles = entries.select("key", "first", "is_segment", "line")
-    verify = partial(_verify_buckets, budget=budget)
-    matches = map_groups(tiles, "key", verify, f"first {_PLACE}, source {_PLACE}, edits int", order=["first"])
-    return matches.groupBy("first").agg(F.min(F.struct("source", "edits")).alias("near"))
+    if is_empty(crowded):
+        return entries
+
+    hot = HotKeys(entries, "key")
+    indexed = hot.join(entries.where("is_segment"), crowded, "key")
+    samples = top_k_per_group(indexed, ["key", "n_blocks"], [F.xxhash64("key", "line")], SAMPLE_LINES)
+    samples = samples.groupBy("key", "n_blocks").agg(F.collect_list("line").alias("sample"))
+    probes = "probes map<int, array<struct<start: int, end: int, slot: int, is_segment: boolean>>>"
+    plans = store(map_batches(samples, partial(_plan_cuts, budget=budget), f"key long, n_blocks long, {probes}"))
+    planned = hot.join(entries, plans, "key", "left")
+
+    blocks = "pmod(xxhash64(line), n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other"
+    tiled = planned.where("probes IS NULL").fillna({"n_blocks": 1}).selectExpr("*", *blocks)
+    tile = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    tiled = tiled.where("own != other OR n_blocks = 1").withColumn("key", tile).select(entries.columns)
+
+    finer = planned.select("*", F.explode(F.col("probes")[F.length("line")]).alias("probe"))
+    finer_key = F.expr("xxhash64(key, probe.slot, substring(line, probe.start + 1, probe.end - probe.start)) AS key")
+    finer = finer.groupBy(finer_key, "first", "line").agg(F.expr("bool_or(is_segment AND probe.is_segment) is_segment"))
+    return tiled.unionByName(_bounded_buckets(_in_hit_buckets(store(finer)), budget))
+
+
+def _plan_cuts(batch: pa.RecordBatch, budget: EditBudget) -> Iterator[dict]:
+    probes = [budget.finer_probes(sample) or None for sample in batch["sample"].to_pylist()]
+    yield {"key": batch["key"], "n_blocks": batch["n_blocks"], "probes": probes}
 
 
 def _segment_keys(batch: pa.RecordBatch, budget: EditBudget) -> dict:
@@ -104,26 +134,25 @@ def _segment_keys(batch: pa.RecordBatch, budget: EditBudget) -> dict:
     copies, line_hashes = Counter(lines), dict(zip(lines, batch["line_hash"].to_pylist()))
     probes = {length: list(budget.probes(length)) for length in set(map(len, copies))}
     keys = (xxh3_64_intdigest(line[a:b].encode(), slot) for line in copies for a, b, slot, _ in probes[len(line)])
+    is_segment = {length: bytes(probe.is_segment for probe in probes[length]) for length in probes}
     n_probes = [len(probes[len(line)]) for line in copies]
     return {
         "key": np.fromiter(keys, np.uint64).view(np.int64),
         "n": np.repeat(list(copies.values()), n_probes),
         "line_hash": np.repeat(list(line_hashes.values()), n_probes),
-        "is_segment": np.array([probe.is_segment for line in copies for probe in probes[len(line)]]),
+        "is_segment": np.frombuffer(b"".join(is_segment[len(line)] for line in copies), bool),
     }
 
 
-def _verify_buckets(batch: pa.RecordBatch, budget: EditBudget) -> Iterator[dict]:
-    """Try each line against those before it in its bucket, in corpus order, and stop at the first match."""
-    lines, keys = batch["line"].to_pylist(), batch["key"].to_numpy()
-    sketch, is_segment = sketches(lines), batch["is_segment"].to_numpy(zero_copy_only=False)
-    matches = []
-    for row, start in enumerate(np.searchsorted(keys, keys).tolist()):
-        plausible = np.bitwise_count(sketch[start:row] ^ sketch[row]) <= SKETCH_BITS_PER_EDIT * budget.max_edits
-        for other in start + np.flatnonzero(plausible & (is_segment[start:row] | is_segment[row])):
-            allowed = budget.allowed(min(len(lines[row]), len(lines[other])))
-            if (edits := banded_distance(lines[row], lines[other], allowed)) <= allowed:
-                matches.append((row, other, edits))
-                break
-    rows, others, edits = np.array(matches, np.int64).reshape(-1, 3).T
-    yield {"first": batch["first"].take(rows), "source": batch["first"].take(others), "edits": edits}
+def _search_buckets(batch: pa.RecordBatch, budget: EditBudget) -> Iterator[dict]:
+    batch = batch.sort_by("first")
+    lines, keys = batch["line"].dictionary_encode(), batch["key"].to_numpy()
+    numbers, is_segment = lines.indices.to_numpy(), batch["is_segment"].to_numpy(zero_copy_only=False)
+    matches, by_key = EarliestMatches(lines.dictionary.to_pylist(), budget), np.argsort(keys, kind="stable")
+    for rows in np.split(by_key, np.flatnonzero(np.diff(keys[by_key])) + 1):
+        matches.search(numbers[rows], is_segment[rows])
+
+    places = batch["first"].take(np.flatnonzero(np.diff(numbers, prepend=-1)))
+    matched = np.flatnonzero(matches.edits)
+    sources = places.take(matches.sources[matched])
+    yield {"first": places.take(matched), "source": sources, "edits": matches.edits[matched]}

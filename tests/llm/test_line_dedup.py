@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm.edit_distance import SKETCH_BITS_PER_EDIT, EditBudget, banded_distance, sketches
+from starsift.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, sketches
 from starsift.llm.line_dedup import dedup_lines, remove_duplicate_lines
+from starsift.llm.segment_join import SAMPLE_LINES, EarliestMatches, EditBudget
 from tests.llm import brute_force
 from tests.llm.corpus import FOOTER, frame
 from tests.support.results import assert_same_rows
@@ -30,8 +33,8 @@ def test_distance_and_filters_agree_with_trying_every_edit(line, seed, n_edits,
     if distance <= budget.allowed(len(shorter)):
         segments = {(p.slot, shorter[p.start : p.end]) for p in budget.probes(len(shorter)) if p.is_segment}
         assert segments & {(p.slot, longer[p.start : p.end]) for p in budget.probes(len(longer))}
-        a, b = sketches([shorter, longer]).tolist()
-        assert (a ^ b).bit_count() <= SKETCH_BITS_PER_EDIT * distance
+        a, b = sketches([shorter, longer]).T
+        assert np.bitwise_count(a ^ b).max() <= SKETCH_BITS_PER_EDIT * distance
 
 
 def test_odd_documents_and_a_crowd_of_variants(session, odd_rows):
@@ -41,6 +44,26 @@ def test_odd_documents_and_a_crowd_of_variants(session, odd_rows):
     assert_same_rows(dedup_lines(frame(session, rows)), brute_force.deduplicated_lines(rows, *EditBudget()))
 
 
+@pytest.mark.parametrize("block_chars", [3000, 10**6])
+def test_lines_of_one_template_are_partitioned_where_they_vary(spark, monkeypatch, block_chars):
+    monkeypatch.setattr("starsift.llm.line_dedup.BLOCK_CHARS", block_chars)
+    draw = random.Random(3)
+    rows = [(n, f"{FOOTER} of {draw.randrange(10 ** draw.choice([5, 6, 6, 6, 7]))}") for n in range(400)]
+    assert_same_rows(dedup_lines(frame(spark, rows)), brute_force.deduplicated_lines(rows, *EditBudget()))
+
+
+def test_a_template_with_a_counter_costs_few_comparisons_per_line(monkeypatch):
+    compared = []
+    monkeypatch.setattr(
+        "starsift.llm.segment_join.banded_distance", lambda *pair: compared.append(pair) or banded_distance(*pair)
+    )
+    lines = [f"{FOOTER} of {n}" for n in range(10_000, 30_000)]
+    matches = EarliestMatches(lines, EditBudget())
+    matches.search(np.arange(len(lines)), np.ones(len(lines), bool))
+    assert lines[matches.sources[-1]].endswith("10999") and matches.edits[1:].all()
+    assert len(compared) < SAMPLE_LINES * len(lines)
+
+
 def test_rows_keep_their_columns_and_short_lines(spark):
     line = "A line that is long enough for two edits, surely."
     rows = [(1, f"Hi\n{line}\n{line}!"), (2, f"{line[2:]}\nHi\n{line[:-3]}"), (3, line), (4, None)]
