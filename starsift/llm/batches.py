@@ -85,8 +85,10 @@ def rows_of_shared_keys(df: DataFrame, keys_of: Callable[[pa.RecordBatch], dict]
             recurs = known | (np.bincount(codes, rows["n"]) > 1)
             scatters = known[codes] | pd.Index(codes).duplicated()
             spoken_for = keys[recurs]
-            yield rows | {"recurs": recurs[codes], "salt": np.where(scatters, np.arange(len(codes)) + 1, 0)}
+            salt = np.where(scatters, np.arange(len(codes)) + 1, 0)
+            yield rows | {"key": rows["key"] ^ salt, "salt": pa.array(salt, mask=~recurs[codes])}
 
-    rows = map_partitions(df, settle, f"{schema}, recurs boolean, salt int")
-    meeting = Window.partitionBy(F.col("key").bitwiseXOR(F.col("salt")))
-    return rows.withColumn("met", F.count("*").over(meeting) > 1).where("recurs OR met").drop("recurs", "salt", "met")
+    # Only the rows of settled keys have a salt, which is 0 for the one that speaks.
+    rows = map_partitions(df, settle, f"{schema}, salt int")
+    rows = rows.withColumn("met", F.count("*").over(Window.partitionBy("key")) > 1).where("met OR salt IS NOT NULL")
+    return rows.withColumn("key", F.expr("key ^ coalesce(salt, 0)")).drop("salt", "met")
