@@ -30,6 +30,7 @@ MAX_SAMPLE = 262_144
 SAMPLED_PER_SHARD = 32
 
 _SHINGLES_AT_ONCE = 65_535
+_LINKS_AT_ONCE = 1_000_000
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -95,12 +96,23 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, spanning:
 
 def _search_shards(batch: pa.RecordBatch, max_distance: int, spanning: bool) -> Iterator[dict]:
     shards, starts = np.unique(batch["shard"], return_index=True)
-    for shard, points in zip(shards, np.split(batch["fingerprint"].to_numpy().view(np.uint64), starts[1:])):
-        for src, dst in vantage_trees.close_pairs(points, vantage_trees.HALVES[shard % 2], max_distance):
-            links = pa.record_batch({"src": src.view(np.int64), "dst": dst.view(np.int64)})
-            if spanning:
-                (links,) = contract_to_stars([links], max_edges=sys.maxsize)
-            yield columns_at(links, ["src", "dst"])
+    found = (
+        pa.record_batch({"src": src.view(np.int64), "dst": dst.view(np.int64)})
+        for shard, points in zip(shards, np.split(batch["fingerprint"].to_numpy().view(np.uint64), starts[1:]))
+        for src, dst in vantage_trees.close_pairs(points, vantage_trees.HALVES[shard % 2], max_distance)
+    )
+    return (columns_at(links, ["src", "dst"]) for links in (_spanning(found) if spanning else found))
+
+
+def _spanning(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract links to stars as they come, so that a dense cluster needs little memory and leaves few rows."""
+    pending, n_new = [], 0
+    for links in found:
+        pending.append(links)
+        n_new += len(links)
+        if n_new >= _LINKS_AT_ONCE:
+            pending, n_new = list(contract_to_stars([pa.concat_batches(pending)], sys.maxsize)), 0
+    return contract_to_stars(pending and [pa.concat_batches(pending)], sys.maxsize)
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
