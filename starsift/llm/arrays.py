@@ -44,6 +44,11 @@ def lists_by_row(values: pa.Array, rows: np.ndarray, n_rows: int) -> pa.ListArra
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)), values)
 
 
+def lists_of(rows: Sequence[np.ndarray]) -> pa.ListArray:
+    """A list for each of one or more arrays."""
+    return pa.ListArray.from_arrays(offsets_of(list(map(len, rows))), np.concatenate(rows))
+
+
 def translated(texts: pa.Array, table: bytes) -> pa.Array:
     """Replace ASCII characters by a table of ``bytes.maketrans``."""
     data, offsets = end_to_end(texts)

@@ -10,18 +10,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from starsift.llm import arrays
-from starsift.llm.batches import columns_at, map_batches, map_partitions, rows_of_shared_keys, slices
+from starsift.llm.batches import columns_at, map_partitions, rows_of_shared_keys
 from starsift.llm.documents import KEY, KEY_SCHEMA, keyed_texts
+from starsift.llm.packing import packed, unpacked
 from starsift.llm.tables import store
 from starsift.llm.vocabulary import Vocabulary, broadcast_vocabulary
 from starsift.operators.skew import skew_join
@@ -48,9 +49,6 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, chunk_b
         raise ValueError("chunk_bytes must be at least 8")
     vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
     texts = keyed_texts(docs)
-    # Spark's own shuffle compression saves a third of such text, this more than half.
-    packed = map_batches(texts, _compress_texts, f"doc_id long, {KEY_SCHEMA}, packed binary")
-
     cut = partial(_cut_chunks, chunk_bytes=chunk_bytes)
     chunks = rows_of_shared_keys(texts, cut, f"key long, n int, digest binary, {KEY_SCHEMA}, start int, end int")
     chunks = store(chunks.drop("key", "n").distinct())
@@ -58,13 +56,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, chunk_b
     firsts = chunks.groupBy("digest").agg(F.min(F.struct(*KEY, "start", "end")).alias("first"))
     wanted = firsts.select("digest", "first.*").groupBy(KEY)
     wanted = wanted.agg(F.collect_list(F.struct("digest", "start", "end")).alias("chunks"))
-    owners = packed.dropDuplicates(KEY).join(wanted, KEY)
+    owners = packed(texts).dropDuplicates(KEY).join(wanted, KEY)
     encoded = store(map_partitions(owners, partial(_encode_chunks, shipped=vocabulary), "digest binary, ids binary"))
 
     reused = skew_join(chunks, encoded, "digest").repartition(*KEY).groupBy(KEY)
     reused = store(reused.agg(F.collect_list(F.struct("start", "end", "ids")).alias("chunks")))
     schema = "doc_id long, token_ids array<int>, n_shared_bytes long"
-    return map_partitions(packed.join(reused, KEY, "left"), partial(_assemble, shipped=vocabulary), schema)
+    return map_partitions(packed(texts).join(reused, KEY, "left"), partial(_assemble, shipped=vocabulary), schema)
 
 
 def decoded(spark: SparkSession, token_ids: Column, tokenizer_path: str | None = None) -> Column:
@@ -94,14 +92,8 @@ def as_uint32_bytes(token_ids: Column) -> Column:
     return pack(token_ids)
 
 
-def _compress_texts(batch: pa.RecordBatch) -> Iterator[dict]:
-    texts = batch["text"].cast(pa.large_binary()).to_pylist()
-    yield columns_at(batch, ["doc_id", *KEY]) | {"packed": list(map(zstandard.ZstdCompressor(1).compress, texts))}
-
-
 def _texts_and_chunks(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[dict]]]:
-    texts = map(zstandard.ZstdDecompressor().decompress, batch["packed"].to_pylist())
-    return zip(texts, (chunks or [] for chunks in batch["chunks"].to_pylist()))
+    return zip(batch["text"].to_pylist(), (chunks or [] for chunks in batch["chunks"].to_pylist()))
 
 
 def _cut_chunks(batch: pa.RecordBatch, chunk_bytes: int) -> dict:
@@ -132,7 +124,7 @@ def _cut_chunks(batch: pa.RecordBatch, chunk_bytes: int) -> dict:
 
 def _encode_chunks(batches: Iterator[pa.RecordBatch], shipped: Broadcast) -> Iterator[dict]:
     vocabulary = Vocabulary(shipped)
-    for batch in batches:
+    for batch in chain.from_iterable(map(unpacked, batches)):
         encoded = {
             chunk["digest"]: vocabulary.encode(text[chunk["start"] : chunk["end"]].decode()).tobytes()
             for text, chunks in _texts_and_chunks(batch)
@@ -143,12 +135,9 @@ def _encode_chunks(batches: Iterator[pa.RecordBatch], shipped: Broadcast) -> Ite
 
 def _assemble(batches: Iterator[pa.RecordBatch], shipped: Broadcast) -> Iterator[dict]:
     vocabulary = Vocabulary(shipped)
-    for batch in batches:
-        sizes = [zstandard.frame_content_size(frame) for frame in batch["packed"].to_pylist()]
-        for part in slices(batch, sizes):
-            ids, n_shared = zip(*(_stitch(text, chunks, vocabulary) for text, chunks in _texts_and_chunks(part)))
-            token_ids = pa.ListArray.from_arrays(arrays.offsets_of(list(map(len, ids))), np.concatenate(ids))
-            yield {"doc_id": part["doc_id"], "token_ids": token_ids, "n_shared_bytes": n_shared}
+    for batch in chain.from_iterable(map(unpacked, batches)):
+        ids, n_shared = zip(*(_stitch(text, chunks, vocabulary) for text, chunks in _texts_and_chunks(batch)))
+        yield {"doc_id": batch["doc_id"], "token_ids": arrays.lists_of(ids), "n_shared_bytes": n_shared}
 
 
 def _stitch(text: bytes, chunks: list[dict], vocabulary: Vocabulary) -> tuple[np.ndarray, int]:

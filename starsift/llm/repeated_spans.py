@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from starsift.llm import arrays
 from starsift.llm.batches import columns_at, map_batches, map_groups, rows_of_shared_keys
 from starsift.llm.documents import KEY, KEY_SCHEMA, SPANS, keyed_texts
+from starsift.llm.packing import packed, unpacked
 from starsift.llm.suffix_sort import deep_shallow_sort
 from starsift.llm.tables import store
 from starsift.operators.skew import skew_join
@@ -61,8 +63,9 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 100) -> DataFrame:
 def _repeated_spans(texts: DataFrame, min_length: int) -> DataFrame:
     """Return overlapping spans that together cover the repeated windows."""
     sort = partial(_sort_stretches, min_length=min_length)
-    anchored = texts.dropDuplicates(KEY).join(_repeated_anchors(texts, min_length), KEY)
-    stretches = map_batches(anchored, partial(_cut_stretches, min_length=min_length), _STRETCHES)
+    cut = partial(_cut_stretches, min_length=min_length)
+    anchored = packed(texts).dropDuplicates(KEY).join(_repeated_anchors(texts, min_length), KEY)
+    stretches = map_batches(anchored, lambda batch: chain.from_iterable(map(cut, unpacked(batch))), _STRETCHES)
     found = store(map_groups(stretches, "share", sort, _SORTED))
 
     # Each share of a frequent anchor has named its own first copy of every window. Those now meet by content.
@@ -90,7 +93,7 @@ def _repeated_anchors(texts: DataFrame, min_length: int) -> DataFrame:
         anchors = anchors.withColumn("n_shares", F.lit(1))
     else:
         anchors = skew_join(anchors, frequent, "key", "left").fillna({"n_shares": 1})
-    return store(anchors.repartition(*KEY).groupBy(KEY).agg(F.expr("collect_list((key, n_shares)) AS anchors")))
+    return store(anchors.groupBy(KEY).agg(F.expr("collect_set((key, n_shares)) AS anchors")))
 
 
 class _Stretches(NamedTuple):
