@@ -14,7 +14,8 @@ TRAINED_ROLE = "assistant"
 
 _ANY_MARKER = "|".join(map(re.escape, MARKERS))
 # Tokenizers spell their own special tokens like <|endoftext|>.
-_NEEDS_ESCAPE = re.compile(rf"\\|(?={_ANY_MARKER}|<\|).")
+_CONTROL_STRINGS = (*MARKERS, "<|", "\\")
+_NEEDS_ESCAPE = re.compile("|".join(f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in _CONTROL_STRINGS))
 _ROLE_OF = {opening: role for role, (opening, _) in ROLE_MARKERS.items()}
 
 

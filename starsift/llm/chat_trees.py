@@ -25,8 +25,8 @@ from starsift.llm.vocabulary import Vocabulary, broadcast_vocabulary
 from starsift.operators.skew import skew_join
 from starsift.workspace import is_empty
 
-# The conversations below a node go to one task unless they have more bytes than this.
-GROUP_BYTES = 4_000_000
+# The conversations below a node go to one task unless they have more bytes than this, a few sequences' worth.
+GROUP_BYTES = 256_000
 # A sequence lists at most this many conversations. Further copies begin another.
 SEQUENCE_CONVERSATIONS = 4096
 
@@ -124,7 +124,7 @@ class _Sequence:
 
     def row(self) -> dict:
         ids, positions, loss = map(np.concatenate, zip(*self._pieces))
-        tokens = {"token_ids": ids.astype(np.int32), "position_ids": positions.astype(np.int32), "loss_mask": loss}
+        tokens = {"token_ids": ids, "position_ids": positions, "loss_mask": loss}
         return tokens | {"nodes": self.nodes, "conversations": self.conversations}
 
 
@@ -137,8 +137,11 @@ def _attended(node: dict) -> list[dict]:
 
 
 def _as_columns(rows: Iterator[dict]) -> Iterator[dict]:
+    def column(values: list) -> list | pa.Array:
+        return arrays.lists_of(values) if isinstance(values[0], np.ndarray) else values
+
     for some in batched(rows, _ROWS_AT_ONCE):
-        yield {name: [row[name] for row in some] for name in some[0]}
+        yield {name: column([row[name] for row in some]) for name in some[0]}
 
 
 def _lay_out(batches: Iterator[pa.RecordBatch], shipped: Broadcast, max_tokens: int) -> Iterator[dict]:
@@ -172,7 +175,7 @@ def _read_back(batches: Iterator[pa.RecordBatch], shipped: Broadcast) -> Iterato
         ids, loss, nodes = token_ids.values.to_numpy(), loss_mask.values.to_numpy(zero_copy_only=False), nodes.as_py()
         for member in members.as_py():
             seen = np.concatenate([np.arange(s["start"], s["end"]) for s in _attended(nodes[member["last_node"]])])
-            formatted, trained = vocabulary.decode(pa.array([ids[seen], ids[seen[loss[seen]]]]))
+            formatted, trained = vocabulary.decode(arrays.lists_of([ids[seen], ids[seen[loss[seen]]]]))
             yield {
                 "conv_id": member["conv_id"],
                 "formatted": formatted,
