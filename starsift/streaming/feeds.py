@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from starsift.operators.feeds import REVIEW_FIELDS, daily_feed_quality, parse_review_lines
 from starsift.sources import schemas
 from starsift.sources.versions import Versions
-from starsift.streaming.runner import CATCH_UP, Pace, append_new, keep_current, run
+from starsift.streaming.runner import CATCH_UP, Pace, first_arrivals, keep_current, run
 from starsift.streaming.sources import stream_feed
 
 
 def follow_review_feed(spark: SparkSession, feed: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append each version of a review once to ``output/reviews``, and invalid lines to ``output/quarantine``.
 
-    A resent line is recognised, however late it comes, by a digest that is stored with every version.
+    A resent line is recognised, however late it comes, by a digest in the stream's state, so no batch reads
+    what earlier ones wrote.
     """
     reviews, quarantine = Versions(spark, f"{output}/reviews"), Versions(spark, f"{output}/quarantine")
 
     def append(parsed: DataFrame, batch_id: int) -> None:
         quarantine.write(batch_id, parsed.where("status <> 'ok'").select("received_at", "line", "status"))
-        records = parsed.where("status = 'ok'").select(*REVIEW_FIELDS).distinct()
-        digested = records.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*REVIEW_FIELDS)), 256)))
-        append_new(reviews, digested, ["digest"], batch_id)
+        reviews.write(batch_id, parsed.where("status = 'ok'").select(*REVIEW_FIELDS))
 
-    run(parse_review_lines(stream_feed(spark, feed, pace)), output, append, pace)
+    lines = parse_review_lines(stream_feed(spark, feed, pace))
+    valid = lines.where("status = 'ok'").withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*REVIEW_FIELDS)), 256)))
+    run(first_arrivals(valid, "digest").drop("digest").union(lines.where("status <> 'ok'")), output, append, pace)
     return reviews.read_all(schemas.REVIEWS)
 
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +12,14 @@ from starsift.operators.reviews import category_totals
 from starsift.operators.words import remove_stopwords, word_occurrences
 from starsift.sources.readers import read_businesses, read_stopwords
 from starsift.sources.versions import KeyedTable, Versions
-from starsift.streaming.runner import CATCH_UP, Pace, add_to_totals, keep_current, run
+from starsift.streaming.runner import CATCH_UP, Pace, add_to_totals, first_arrivals, keep_current, run
 from starsift.streaming.sources import stream_reviews
 
 
 def follow_monthly_reviews(spark: SparkSession, reviews: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each month's number of reviews and average stars current; a review that comes again counts once."""
-
-    # Streaming deduplication has no step before its shuffle, so a flood of one review is thinned out here.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
     rows = stream_reviews(spark, reviews, pace).select("review_id", month_of("date").alias("month"), "stars")
-    by_month = rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["review_id"]).groupBy("month")
+    by_month = first_arrivals(rows, "review_id").groupBy("month")
     monthly = by_month.agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("avg_stars"))
     return keep_current(monthly, output, ["month"], pace)
 
