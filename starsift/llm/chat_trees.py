@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -168,19 +168,24 @@ def _lay_out(batches: Iterator[pa.RecordBatch], shipped: Broadcast, max_tokens:
     return _as_columns(sequences())
 
 
+def _conversation_tokens(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
+    """Yield each conversation's id, its tokens, and those of them that are under the loss mask."""
+    tokens = (batch[name].to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
+    for ids, loss, nodes, members in zip(*tokens, batch["nodes"].to_pylist(), batch["conversations"].to_pylist()):
+        for member in members:
+            seen = [slice(span["start"], span["end"]) for span in _attended(nodes[member["last_node"]])]
+            own_ids, own_loss = (np.concatenate([values[span] for span in seen]) for values in (ids, loss))
+            yield member["conv_id"], own_ids, own_ids[own_loss]
+
+
 def _read_back(batches: Iterator[pa.RecordBatch], shipped: Broadcast) -> Iterator[dict]:
     vocabulary = Vocabulary(shipped)
-
-    def conversations(token_ids, loss_mask, nodes, members) -> Iterator[dict]:
-        ids, loss, nodes = token_ids.values.to_numpy(), loss_mask.values.to_numpy(zero_copy_only=False), nodes.as_py()
-        for member in members.as_py():
-            seen = np.concatenate([np.arange(s["start"], s["end"]) for s in _attended(nodes[member["last_node"]])])
-            formatted, trained = vocabulary.decode(arrays.lists_of([ids[seen], ids[seen[loss[seen]]]]))
-            yield {
-                "conv_id": member["conv_id"],
-                "formatted": formatted,
-                "turns": chat_template.parse_turns(formatted),
-                "loss_text": chat_template.unescape(trained),
-            }
-
-    return _as_columns(row for batch in batches for sequence in zip(*batch.columns) for row in conversations(*sequence))
+    for some in batched(chain.from_iterable(map(_conversation_tokens, batches)), _ROWS_AT_ONCE):
+        conv_ids, *tokens = zip(*some)
+        formatted, trained = (vocabulary.decode(arrays.lists_of(lists)) for lists in tokens)
+        yield {
+            "conv_id": conv_ids,
+            "formatted": formatted,
+            "turns": list(map(chat_template.parse_turns, formatted)),
+            "loss_text": list(map(chat_template.unescape, trained)),
+        }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -72,15 +73,21 @@ class Vocabulary:
     """Encoding and decoding inside a task, with the results of the ``tokenizers`` library."""
 
     def __init__(self, broadcast: Broadcast) -> None:
-        ranks, special, self._ranked, self._definition = broadcast.value
-        self._fast = tiktoken.Encoding("bpe", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self._general = None
-        by_id = {number: piece for piece, number in ranks.items()}
-        by_id |= {number: token.encode() for token, number in special.items()}
+        self._ranks, self._special, self._ranked, self._definition = broadcast.value
+        by_id = {number: piece for piece, number in self._ranks.items()}
+        by_id |= {number: token.encode() for token, number in self._special.items()}
         self._pieces = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.large_binary())
         self.byte_lengths = np.diff(arrays.end_to_end(self._pieces)[1])
         self.id_type = np.min_scalar_type(max(by_id))
 
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=_WORD_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special)
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text, in which special tokens are recognised."""
         return np.array(self._ids(text), self.id_type)
@@ -92,7 +99,6 @@ class Vocabulary:
                 return self._fast.encode(text, allowed_special="all", disallowed_special=())
             except ValueError:
                 pass
-        self._general = self._general or Tokenizer.from_str(self._definition)
         return self._general.encode(text, add_special_tokens=False).ids
 
     def decode(self, ids: pa.ListArray) -> list[str]:
