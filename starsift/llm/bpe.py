@@ -8,7 +8,7 @@ those on both sides. The result is exactly that of encoding each text whole.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
 
@@ -27,6 +27,7 @@ from starsift.llm.tables import store
 from starsift.llm.vocabulary import Vocabulary, broadcast_vocabulary
 from starsift.operators.skew import skew_join
 
+_FURTHER_COLUMNS = {"decoded": "string", "uint32_bytes": "binary"}
 _HASHED_BYTES = 16
 _BLOCK_BYTES = 65_536
 _FIRST_REACH = 16
@@ -36,11 +37,14 @@ _WORD_BREAK = re.compile(
 )
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, chunk_bytes: int = 512) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str | None = None, chunk_bytes: int = 512, also: Sequence[str] = ()
+) -> DataFrame:
     """Return ``(doc_id, token_ids, n_shared_bytes)`` for each row; the last counts the bytes in shared chunks.
 
     The ids are those of the ``tokenizers`` library without added special tokens, truncation or padding.
-    ``chunk_bytes`` is about the mean size of a chunk and changes no id.
+    ``chunk_bytes`` is about the mean size of a chunk and changes no id. ``also`` names further columns,
+    ``decoded`` or ``uint32_bytes``. They equal the functions below, but need no second Python worker per task.
 
     A null or empty text has no tokens. Null and repeated ids and repeated rows are encoded like any other.
     Other columns are ignored, an empty table gives no rows, and texts of any length are encoded whole.
@@ -62,7 +66,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, chunk_b
     reused = skew_join(chunks, encoded, "digest").repartition(*KEY).groupBy(KEY)
     reused = store(reused.agg(F.collect_list(F.struct("start", "end", "ids")).alias("chunks")))
     schema = "doc_id long, token_ids array<int>, n_shared_bytes long"
-    return map_partitions(packed(texts).join(reused, KEY, "left"), partial(_assemble, shipped=vocabulary), schema)
+    schema += "".join(f", {name} {_FURTHER_COLUMNS[name]}" for name in also)
+    assemble = partial(_assemble, shipped=vocabulary, also=also)
+    return map_partitions(packed(texts).join(reused, KEY, "left"), assemble, schema)
 
 
 def decoded(spark: SparkSession, token_ids: Column, tokenizer_path: str | None = None) -> Column:
@@ -85,13 +91,16 @@ def as_uint32_bytes(token_ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            offsets = 4 * arrays.offsets_of(ids.value_lengths().fill_null(0))
-            yield arrays.from_end_to_end(ids.flatten().to_numpy().astype("<u4"), offsets).cast(pa.binary())
+        return map(_uint32_bytes, batches)
 
     return pack(token_ids)
 
 
+def _uint32_bytes(ids: pa.ListArray) -> pa.Array:
+    offsets = 4 * arrays.offsets_of(ids.value_lengths().fill_null(0))
+    return arrays.from_end_to_end(ids.flatten().to_numpy().astype("<u4"), offsets).cast(pa.binary())
+
+
 def _texts_and_chunks(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[dict]]]:
     return zip(batch["text"].to_pylist(), (chunks or [] for chunks in batch["chunks"].to_pylist()))
 
@@ -133,11 +142,14 @@ def _encode_chunks(batches: Iterator[pa.RecordBatch], shipped: Broadcast) -> Ite
         yield {"digest": list(encoded), "ids": list(encoded.values())}
 
 
-def _assemble(batches: Iterator[pa.RecordBatch], shipped: Broadcast) -> Iterator[dict]:
+def _assemble(batches: Iterator[pa.RecordBatch], shipped: Broadcast, also: Sequence[str]) -> Iterator[dict]:
     vocabulary = Vocabulary(shipped)
+    derive = {"decoded": vocabulary.decode, "uint32_bytes": _uint32_bytes}
     for batch in chain.from_iterable(map(unpacked, batches)):
         ids, n_shared = zip(*(_stitch(text, chunks, vocabulary) for text, chunks in _texts_and_chunks(batch)))
-        yield {"doc_id": batch["doc_id"], "token_ids": arrays.lists_of(ids), "n_shared_bytes": n_shared}
+        ids = arrays.lists_of(ids)
+        further = {name: derive[name](ids) for name in also}
+        yield {"doc_id": batch["doc_id"], "token_ids": ids, "n_shared_bytes": n_shared} | further
 
 
 def _stitch(text: bytes, chunks: list[dict], vocabulary: Vocabulary) -> tuple[np.ndarray, int]:

@@ -105,12 +105,12 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again."""
-    tokens = bpe.encode_documents(read_table(spark, data_dir, "documents"))
-    return tokens.select(
+    tokens = bpe.encode_documents(read_table(spark, data_dir, "documents"), also=["uint32_bytes", "decoded"])
+    return tokens.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.as_uint32_bytes(F.col("token_ids")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(spark, F.col("token_ids")), 256).alias("decoded_sha256"),
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(uint32_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
         "n_shared_bytes",
     )
 
