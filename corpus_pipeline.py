@@ -7,7 +7,6 @@ the last return the columns of the documents. This module belongs to ``starsift.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.llm import bpe
 from starsift.llm.decontamination import decontaminate
@@ -39,11 +38,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, a null text as no tokens, and add a digest of the text that its tokens decode to."""
-    return bpe.encode_documents(docs).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.decoded(spark, F.col("token_ids")), 256).alias("decoded_sha256"),
+    return bpe.encode_documents(docs, also=["decoded"]).selectExpr(
+        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 
