@@ -2,6 +2,10 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables. All but
 the last return the columns of the documents. This module belongs to ``starsift.llm``.
+
+In every stage a null text counts as empty and texts of any length are read whole. Ties go to the least
+``doc_id``, with null last. Repeated rows are treated alike until near deduplication keeps one of them.
+Further columns pass through under any name, nulls included, and no documents give no rows.
 """
 
 from __future__ import annotations
