@@ -24,7 +24,7 @@ _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None, markers: Sequence[str] = ()) -> Broadcast:
-    """Broadcast what ``Vocabulary`` needs, which is a few times the size of the file. Only the driver reads it.
+    """Broadcast what ``Vocabulary`` needs, which is a few times the size of the file. Executors need no file.
 
     ``path`` defaults to ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``. ``markers`` become further special
     tokens, with the next free ids. Raises ``ValueError`` for a tokenizer of another kind.
