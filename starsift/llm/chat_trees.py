@@ -23,7 +23,6 @@ from starsift.llm.documents import SPANS, text_or_empty
 from starsift.llm.tables import store
 from starsift.llm.vocabulary import Vocabulary, broadcast_vocabulary
 from starsift.operators.skew import skew_join
-from starsift.workspace import is_empty
 
 # The conversations below a node go to one task unless they have more bytes than this, a few sequences' worth.
 GROUP_BYTES = 256_000
@@ -49,22 +48,18 @@ def format_conversations(turns: DataFrame, tokenizer_path: str | None = None, ma
     is longer by itself gets a sequence of its own: nothing is cut.
 
     A null text or role is empty, and rows with a null id are one conversation. Turns are ordered by number,
-    null first, then by role and text, and a repeated row is a repeated turn. Other columns are ignored,
-    and an empty table gives no rows.
+    null first, then by role and text, and a repeated row is a repeated turn. Different texts with one number
+    and role are all kept, but may be shared less. Other columns are ignored, and an empty table gives no rows.
     """
     said = [text_or_empty("role").alias("role"), text_or_empty().alias("text")]
-    turns = turns.select(F.col("conv_id").cast("long"), "turn", *said)
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    turns = turns.withColumn("depth", F.row_number().over(in_order))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    turns = turns.withColumn("node", F.bit_xor(F.xxhash64("depth", "role", "text")).over(so_far))
-    conversations = turns.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("depth", "node", "role", "text"))).alias("path"),
-        F.sum(F.octet_length("role") + F.octet_length("text") + _TURN_BYTES).alias("n_bytes"),
-    )
-
-    # Sorting by path is a depth-first walk of the tree.
-    walk = _with_groups(store(conversations)).repartition("group").sortWithinPartitions("group", "path", "conv_id")
+    # Inside a struct, a null id joins like any other.
+    turns = turns.select(F.expr("struct(bigint(conv_id) AS conv_id) AS conversation"), "turn", *said)
+    groups = _groups(turns)
+
+    # Only conversations that have a turn to share are shuffled again. Sorting by path walks their tree depth-first.
+    alone = _paths(turns.join(groups, "conversation", "left_anti").withColumn("group", F.xxhash64("conversation")))
+    related = _paths(turns.join(groups, "conversation")).repartition("group")
+    walk = alone.union(related.sortWithinPartitions("group", "path", "conv_id"))
     vocabulary = broadcast_vocabulary(turns.sparkSession, tokenizer_path, chat_template.MARKERS)
     return map_partitions(walk, partial(_lay_out, shipped=vocabulary, max_tokens=max_tokens), SEQUENCES)
 
@@ -80,19 +75,43 @@ def read_conversations(sequences: DataFrame, tokenizer_path: str | None = None)
     return map_partitions(needed, partial(_read_back, shipped=vocabulary), schema)
 
 
-def _with_groups(conversations: DataFrame) -> DataFrame:
-    """Group by first turn. Below a node that is too heavy, deal out its subtrees, and the copies that end there."""
-    nodes = conversations.selectExpr("conv_id", "n_bytes", "posexplode(path.node) AS (level, node)")
-    weights = nodes.groupBy("node").agg(F.expr(f"least(ceil(sum(n_bytes) / {GROUP_BYTES}), count(*)) AS n_shares"))
-    heavy = store(weights.where("n_shares > 1"))
-    if is_empty(heavy):
-        return conversations.selectExpr("conv_id", "path", "path[0].node AS group")
-    forks = skew_join(nodes, heavy, "node").groupBy(F.col("conv_id").alias("forked_id"))
-    forks = forks.agg(F.max(F.struct("level", "node", "n_shares")).alias("fork"))
-    share = "pmod(coalesce(get(path, fork.level + 1).node, xxhash64(conv_id)), fork.n_shares)"
-    placed = conversations.join(forks, F.expr("conv_id <=> forked_id"), "left")
-    group = f"if(fork IS NULL, path[0].node, xxhash64(fork.node, {share})) AS group"
-    return placed.selectExpr("conv_id", "path", group)
+def _paths(turns: DataFrame) -> DataFrame:
+    """Return ``(conv_id, group, path)`` with the roles and texts of each conversation in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    path = F.transform(in_order, lambda turn: turn.dropFields("turn")).alias("path")
+    return turns.groupBy("conversation", "group").agg(path).select("conversation.conv_id", "group", "path")
+
+
+def _outlines(turns: DataFrame) -> DataFrame:
+    """Return ``(conversation, n_bytes, nodes)``, where a node is a hash of the turns up to its own."""
+    n_bytes = F.octet_length("role") + F.octet_length("text") + _TURN_BYTES
+    hashed = turns.select("conversation", "turn", "role", F.xxhash64("text").alias("said"), n_bytes.alias("n_bytes"))
+    in_order = Window.partitionBy("conversation").orderBy("turn", "role", "said")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        hashed.withColumn("depth", F.row_number().over(in_order))
+        .withColumn("node", F.bit_xor(F.xxhash64("depth", "role", "said")).over(so_far))
+        .groupBy("conversation")
+        .agg(F.sum("n_bytes").alias("n_bytes"), F.expr("sort_array(collect_list((depth, node))).node AS nodes"))
+    )
+
+
+def _groups(turns: DataFrame) -> DataFrame:
+    """Return ``(conversation, group)`` for the conversations that begin like another, without shuffling any text.
+
+    They are grouped by first turn. Below a node that is too heavy, its subtrees and the copies that end there
+    are dealt out.
+    """
+    nodes = store(_outlines(turns)).selectExpr("*", "posexplode(nodes) AS (level, node)")
+    nodes = nodes.selectExpr("conversation", "n_bytes", "level", "node", "get(nodes, level + 1) AS child")
+    weights = nodes.groupBy("node").agg(
+        F.expr(f"least(ceil(sum(n_bytes) / {GROUP_BYTES}), count(*)) AS n_shares"),
+        F.expr("count_if(level = 0) > 1 AS is_shared_root"),
+    )
+    forks = weights.where("is_shared_root OR n_shares > 1").select("node", "n_shares")
+    group = "xxhash64(node, pmod(coalesce(child, xxhash64(conversation)), n_shares))"
+    placed = skew_join(nodes, forks, "node").groupBy("conversation")
+    return store(placed.agg(F.expr(f"max_by({group}, level) AS group")))
 
 
 class _Sequence:

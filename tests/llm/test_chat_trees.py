@@ -78,5 +78,11 @@ def test_odd_conversations_are_read_back_whole_from_sequences_that_fit(session):
     assert_same_rows(read_conversations(sequences), expected)
 
 
+def test_a_conversation_without_an_id_shares_its_turns_too(unmerged_spark):
+    turns = turns_table(unmerged_spark, rows_for({None: FORKED[1], 3: FORKED[3], 6: FORKED[6]}))
+    members = format_conversations(turns).select("conversations.conv_id").collect()
+    assert sorted(row.conv_id for row in members) == [[3, None], [6]]
+
+
 def test_no_turns_give_no_rows(spark):
     assert read_conversations(format_conversations(turns_table(spark, []))).collect() == []
