@@ -59,13 +59,18 @@ class Versions:
         finished = (marker.removesuffix("/_SUCCESS") for marker in glob(self.spark, f"{self.path}/v*-*/_SUCCESS"))
         return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in finished}
 
+    def folder(self, version: int) -> str | None:
+        """Return the folder of one version, or None if it is not finished, without looking into the others."""
+        markers = glob(self.spark, f"{self.path}/v{version:08d}-*/_SUCCESS")
+        return markers[-1].removesuffix("/_SUCCESS") if markers else None
+
     def latest(self) -> int:
         """Return the greatest finished version, or -1 if there is none."""
         return max(self.folders(), default=-1)
 
     def save(self, version: int, writer: DataFrameWriter) -> str:
         """Run ``writer`` unless ``version`` is finished already, and return the version's folder."""
-        folder = self.folders().get(version)
+        folder = self.folder(version)
         if folder is None:
             folder = f"{self.path}/v{version:08d}-{uuid4().hex[:8]}"
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
@@ -75,9 +80,12 @@ class Versions:
         """Save ``df`` as Parquet unless ``version`` is finished already, and return the version's rows."""
         return self.spark.read.schema(df.schema).parquet(self.save(version, df.write.format("parquet")))
 
-    def read(self, version: int) -> DataFrame:
-        """Return the rows of one Parquet version."""
-        return self.spark.read.parquet(self.folders()[version])
+    def read(self, version: int, schema: StructType | str | None = None) -> DataFrame:
+        """Return the rows of one Parquet version; raises ``KeyError`` if it is not finished."""
+        folder = self.folder(version)
+        if folder is None:
+            raise KeyError(version)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(folder)
 
     def read_all(self, schema: StructType | str, start: int = 0, stop: int | None = None) -> DataFrame:
         """Return the rows of the Parquet versions from ``start`` up to, but without, ``stop``."""
