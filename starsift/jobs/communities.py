@@ -61,8 +61,8 @@ def report_cut_communities(
 ) -> DataFrame:
     """Report the uncut graph's betweenness and the communities of the best split by edge cutting."""
     graph = covisit_graph(read_visits(spark, visits), min_common)
-    _report_betweenness(graph, betweenness_output)
-    return _report_communities(girvan_newman(graph).best_partition(), community_output)
+    scores = _report_betweenness(graph, betweenness_output)
+    return _report_communities(girvan_newman(graph, scores=scores).best_partition(), community_output)
 
 
 def store_cutting_log(spark: SparkSession, min_common: int, visits: str, output: str) -> DataFrame:

@@ -16,6 +16,10 @@ The work goes in passes, each of which stores one table with two kinds of rows:
 * The other rows are the *pieces* that are left. A piece is a connected ``component`` of what remains, with
   the history of its last cut and all original edges between its vertices; ``alive`` marks those not yet cut.
   The next pass supersedes them, so a run keeps only its latest pieces and its progress stays linear in the edges.
+
+Nearly all the cost is in the scores. A task finds them itself only while that is quicker than a pass, and
+hands its piece back once it falls into several large ones. Any other piece ``is_heavy``: the cluster shares
+out its roots, and it is cut once per pass.
 """
 
 from __future__ import annotations
@@ -39,8 +43,12 @@ from starsift.workspace import materialize, scratch_path, scratch_scope
 
 # Scores within this relative distance of the highest are tied with it.
 TIE_TOLERANCE = 1e-9
-# The largest piece that is cut in one task. For a larger one, the whole cluster makes one cut per pass.
-TASK_EDGES = 20_000
+# The largest piece that a task holds. A larger one is cut and parted by joins.
+TASK_EDGES = 200_000
+# A piece is heavy if the scores for one cut take more than this many roots times edges.
+CUT_WORK = 40_000_000
+# A piece with this many edges is worth a task of its own.
+SPREAD_EDGES = 500
 # After this many roots times edges, a task hands back what is left of its piece to be stored and spread anew.
 PASS_WORK = 2_000_000_000
 
@@ -69,19 +77,27 @@ class Cutting:
 def _pass_schema(graph: Graph) -> StructType:
     ids = ", ".join(f"{column} {graph.id_type}" for column in ("src", "dst", "component"))
     counts = ", ".join(f"{column} bigint" for column in ("component_size", "src_degree", "dst_degree", *_CHANGES))
-    return StructType.fromDDL(f"history array<double>, {ids}, alive boolean, {counts}")
+    return StructType.fromDDL(f"history array<double>, {ids}, alive boolean, is_heavy boolean, {counts}")
 
 
 def _cut_in_tasks(pieces: DataFrame, schema: StructType) -> DataFrame:
-    settings = to_arrow_schema(schema), TIE_TOLERANCE, PASS_WORK
-    grouped = pieces.select(*_PIECE_COLUMNS).repartition(shuffle_partitions(pieces), "component").groupBy("component")
-    return grouped.applyInArrow(lambda edges: kernels.cut_piece(edges, *settings), schema)
+    settings = to_arrow_schema(schema), TIE_TOLERANCE, kernels.CutLimits(CUT_WORK, PASS_WORK, SPREAD_EDGES)
+    placed = pieces.select(*_PIECE_COLUMNS, "betweenness").repartition(shuffle_partitions(pieces), "component")
+    return placed.groupBy("component").applyInArrow(lambda edges: kernels.cut_piece(edges, *settings), schema)
+
+
+def _with_scores(pieces: DataFrame) -> DataFrame:
+    """Add ``betweenness``, which is filled for the remaining edges of the pieces that no task would score alone."""
+    heavy = pieces.where(f"alive AND (is_heavy OR component_size > {TASK_EDGES})")
+    if heavy.isEmpty():
+        return pieces.withColumn("betweenness", F.lit(None).cast("double"))
+    scores = edge_betweenness(Graph.of_components(heavy.select("src", "dst", "component", "component_size")))
+    return pieces.join(scores, ["src", "dst"], "left")
 
 
-def _cut_once(graph: Graph, pieces: DataFrame) -> DataFrame:
-    """Make one cut in each of ``pieces``; return the events and the pieces that remain."""
-    scores = edge_betweenness(Graph(pieces.where("alive").select("src", "dst")))
-    scored = materialize(pieces.join(scores, ["src", "dst"], "left"))
+def _cut_by_joins(graph: Graph, pieces: DataFrame) -> DataFrame:
+    """Make one cut in each of the scored ``pieces``; return the events and the pieces that remain."""
+    scored = materialize(pieces.select(*_PIECE_COLUMNS, "betweenness"))
     tops = scored.groupBy("component").agg(F.max("betweenness").alias("top"))
     top, near = F.col("top"), 1 - TIE_TOLERANCE
     marked = skew_join(scored, tops, "component").withColumns(
@@ -119,27 +135,29 @@ def _cut_once(graph: Graph, pieces: DataFrame) -> DataFrame:
     return edge_events.unionByName(split_events, allowMissingColumns=True).unionByName(sized, allowMissingColumns=True)
 
 
-def _cut_everything(graph: Graph, progress: str) -> DataFrame:
+def _cut_everything(graph: Graph, progress: str, uncut_scores: DataFrame | None) -> DataFrame:
     """Run passes until no piece is left, going on from the last stored one, and return all events."""
     spark = graph.edges.sparkSession
     schema, passes = _pass_schema(graph), Versions(spark, progress)
 
-    def run_pass(number: int, pieces: DataFrame) -> str:
+    def run_pass(number: int, pieces: DataFrame, scores: DataFrame | None = None) -> str:
         """Store a pass, and return the folder of its pieces."""
         with scratch_scope(spark):
-            outcome = _cut_in_tasks(pieces.where(f"component_size <= {TASK_EDGES}"), schema)
-            large = pieces.where(f"component_size > {TASK_EDGES}").select(*_PIECE_COLUMNS)
-            if graph.n_edges > TASK_EDGES and not large.isEmpty():
-                outcome = outcome.unionByName(_cut_once(graph, large))
+            scored = _with_scores(pieces) if scores is None else pieces.join(scores, ["src", "dst"])
+            outcome = _cut_in_tasks(scored.where(f"component_size <= {TASK_EDGES}"), schema)
+            is_large = f"component_size > {TASK_EDGES}"
+            if graph.n_edges > TASK_EDGES and not pieces.where(is_large).isEmpty():
+                outcome = outcome.unionByName(_cut_by_joins(graph, scored.where(is_large)), allowMissingColumns=True)
             outcome = outcome.selectExpr("*", "IF(component IS NULL, 'events', 'pieces') AS kind")
             return passes.save(number, outcome.write.format("parquet").partitionBy("kind")) + "/kind=pieces"
 
     own_pieces = None
     if passes.latest() < 0:
-        uncut = graph.label_ends(graph.component_edges, graph.degrees, "degree")
-        own_pieces = run_pass(0, uncut.selectExpr("*", "true AS alive", "CAST(array() AS array<double>) AS history"))
+        start = "true AS alive", "false AS is_heavy", "CAST(array() AS array<double>) AS history"
+        uncut = graph.label_ends(graph.component_edges, graph.degrees, "degree").selectExpr("*", *start)
+        own_pieces = run_pass(0, uncut, uncut_scores)
     last = passes.latest()
-    while not (left := passes.read_all(schema, start=last).where("component IS NOT NULL")).isEmpty():
+    while not (left := passes.read(last, schema).where("component IS NOT NULL")).isEmpty():
         last += 1
         superseded, own_pieces = own_pieces, run_pass(last, left)
         if superseded:
@@ -192,13 +210,14 @@ def _rounds(graph: Graph, steps: DataFrame) -> DataFrame:
     )
 
 
-def girvan_newman(graph: Graph, progress: str | None = None) -> Cutting:
+def girvan_newman(graph: Graph, progress: str | None = None, scores: DataFrame | None = None) -> Cutting:
     """Cut until no edge remains. Each round removes every edge that is tied for the highest betweenness.
 
     Progress is kept in the folder ``progress``, which belongs to this graph; a stopped run resumes from it.
-    Modularity always refers to the uncut graph.
+    ``scores`` may pass the graph's exact ``edge_betweenness``, if that is known already. Modularity always
+    refers to the uncut graph.
     """
-    events = _cut_everything(graph, progress or scratch_path(graph.edges.sparkSession, "cutting"))
+    events = _cut_everything(graph, progress or scratch_path(graph.edges.sparkSession, "cutting"), scores)
     by_history = events.groupBy("history").agg(F.count("src").alias("n_cut"), *_totals())
     steps = materialize(_with_turns(by_history, graph.n_edges))
     rounds = materialize(_rounds(graph, steps))

@@ -165,30 +165,53 @@ def betweenness_part(edges: pa.Table, sample: slice | None) -> pa.Table:
     return pa.table({"src": edges["src"], "dst": edges["dst"], "betweenness": score})
 
 
-def cut_piece(edges: pa.Table, schema: pa.Schema, tolerance: float, max_work: int) -> pa.Table:
-    """Cut one piece, and the pieces it falls into, until none is left or ``max_work`` roots times edges are spent.
+class CutLimits(NamedTuple):
+    """When a task stops cutting; see the constants of the same names in ``girvan_newman``."""
 
-    Returns the events and the edges of the unfinished pieces, as ``girvan_newman`` defines them.
+    cut_work: int
+    pass_work: int
+    spread_edges: int
+
+
+def cut_piece(edges: pa.Table, schema: pa.Schema, tolerance: float, limits: CutLimits) -> pa.Table:
+    """Cut one piece, and the pieces it falls into, for as long as one task is the best place to do so.
+
+    The first cut goes by the column ``betweenness`` if that is filled. Returns the events and the edges of the
+    unfinished pieces, as ``girvan_newman`` defines them.
     """
     edges = _in_order(edges)
     ids, src, dst = _indexed(edges)
     degree = _per_vertex(edges, "degree", len(ids), src, dst)
     alive = edges["alive"].to_numpy().copy()
+    given = edges["betweenness"].drop_null().to_numpy()
     ends = edges.select(["src", "dst", "src_degree", "dst_degree"]).to_pylist()
-    rows, work = [], 0
+    rows, spent = [], 0
+
+    def hand_back(inner: np.ndarray, history: list[float]) -> None:
+        piece = {"component": ids[src[inner[0]]].as_py(), "component_size": len(inner), "history": history}
+        piece["is_heavy"] = len(np.union1d(src[inner], dst[inner])) * alive[inner].sum() > limits.cut_work
+        rows.extend({**ends[edge], **piece, "alive": alive[edge]} for edge in inner)
+
     pieces = [(np.arange(len(src)), edges["history"][0].as_py())]
-    while pieces and work < max_work:
+    while pieces and spent < limits.pass_work and sum(len(inner) >= limits.spread_edges for inner, _ in pieces) < 2:
         inner, history = pieces.pop()
         vertices, (first, second) = np.unique([src[inner], dst[inner]], return_inverse=True)
-        work += len(vertices) * len(inner)
-
         live = alive[inner]
-        score = _path_shares(len(vertices), first[live], second[live], np.arange(len(vertices))) / 2
+        work = len(vertices) * live.sum()
+        if len(given):
+            score, given = given, ()
+        elif work <= limits.cut_work:
+            score = _path_shares(len(vertices), first[live], second[live], np.arange(len(vertices))) / 2
+            spent += work
+        else:
+            hand_back(inner, history)
+            continue
+
         top = float(score.max())
         history = [earlier for earlier in history if earlier * (1 - tolerance) <= top] + [top]
         cut = inner[live][score >= top * (1 - tolerance)]
         alive[cut] = False
-        rows += [{**ends[edge], "history": history} for edge in cut]
+        rows.extend({**ends[edge], "history": history} for edge in cut)
 
         part = _least_connected(len(vertices), first[alive[inner]], second[alive[inner]])
         together = part[first] == part[second]
@@ -200,7 +223,6 @@ def cut_piece(edges: pa.Table, schema: pa.Schema, tolerance: float, max_work: in
         )
         kept, home = inner[together], part[first[together]]
         pieces += [(kept[home == piece], history) for piece in np.unique(home)]
-    for inner, history in pieces:
-        piece = {"component": ids[src[inner[0]]].as_py(), "component_size": len(inner), "history": history}
-        rows += [{**ends[edge], **piece, "alive": alive[edge]} for edge in inner]
+    for piece in pieces:
+        hand_back(*piece)
     return pa.Table.from_pylist(rows, schema)

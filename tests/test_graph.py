@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations, count, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,7 @@ from starsift.operators.graph.louvain import louvain
 from starsift.operators.graph.model import Graph
 from starsift.operators.graph.paths import edge_betweenness, shortest_path_counts
 from starsift.plans import graphs, graphs_sql
+from starsift.sources.versions import Versions
 from tests.support import brute_force, limits
 from tests.support.faults import stopped_before
 from tests.support.results import assert_same_rows, rows_of, run_queries, run_sql
@@ -155,7 +157,9 @@ def test_components_cut_in_parallel_give_the_order_of_the_whole_graph(unmerged_s
     assert_replays_edge_cutting(girvan_newman(graph_of(unmerged_spark, edges)), edges)
 
 
-@pytest.mark.parametrize(("limit", "value"), [("TASK_EDGES", 6), ("PASS_WORK", 50)])
+@pytest.mark.parametrize(
+    ("limit", "value"), [("TASK_EDGES", 6), ("CUT_WORK", 30), ("PASS_WORK", 50), ("SPREAD_EDGES", 3)]
+)
 def test_long_cutting_goes_pass_by_pass_and_resumes(spark, monkeypatch, tmp_path, limit, value):
     monkeypatch.setattr(f"starsift.operators.graph.girvan_newman.{limit}", value)
     edges = SHAPES + edges_of("AB AC BC AD BD CD EF EG FG DE AF GH".split())
@@ -168,6 +172,23 @@ def test_long_cutting_goes_pass_by_pass_and_resumes(spark, monkeypatch, tmp_path
     assert [pieces.parent.name[:9] for pieces in progress.glob("v*/kind=pieces")] == ["v00000000"]
 
 
+def test_a_connected_graph_is_spread_over_tasks_once_it_falls_apart(spark, tmp_path):
+    edges = circles(50, 20, seed=2)
+    graph, progress = graph_of(spark, edges), str(tmp_path / "progress")
+    assert len(edges) > 5000 and graph.components.select("community").distinct().count() == 1
+    girvan_newman(graph, progress)
+    passes = Versions(spark, progress)
+    last_events = Path(passes.folder(passes.latest()).removeprefix("file:"), "kind=events")
+    assert len(list(last_events.glob("part-*"))) > 1
+
+
+def test_known_scores_decide_the_first_cut(spark):
+    graph = graph_of(spark, edges_of("ab bc cd".split()))
+    # Not the true scores, so that their use shows.
+    scores = graph.edges.selectExpr("src", "dst", "IF(src = 'a', 9D, 1D) AS betweenness")
+    assert_same_rows(girvan_newman(graph, scores=scores).cuts, [("a", "b", 1), ("b", "c", 2), ("c", "d", 2)])
+
+
 def test_the_uncut_graph_does_not_compete(spark):
     cutting = girvan_newman(graph_of(spark, edges_of("ab bc cd ad".split())))
     assert rows_of(cutting.rounds.drop("exact_score")) == [(1, 2.0, 4, 0, 4, -0.25)]
