@@ -1,0 +1,87 @@
+"""All rows that a stream has seen, laid out so that a small batch need not read them all."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starsift.operators.skew import skew_join
+from starsift.sources.versions import Versions
+from starsift.workspace import materialize
+
+# This many runs of one tier are merged into a run of the next.
+FAN_IN = 8
+# Up to this many keys become a filter of the scan, which then skips the pages without them. More are joined.
+PUSHED_KEYS = 1_000
+
+
+class History:
+    """Distinct rows without nulls, added batch by batch and looked up by the column ``key``.
+
+    Each batch is a sorted *run* of tier 0, a version under ``path``. Runs are merged tier by tier, so the
+    folders of a read and the copies of a row grow with the logarithm of the batches. A run that has been
+    merged is not read again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.key = key
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Return all rows, or those of the batches before ``before``."""
+        n_runs = self._tier(0).latest() + 1 if before is None else before
+        folders, tier = [], 0
+        while n_runs:
+            folders += self._folders(tier, range(n_runs - n_runs % FAN_IN, n_runs))
+            n_runs, tier = n_runs // FAN_IN, tier + 1
+        return self._rows(folders)
+
+    def lookup(self, rows: DataFrame, before: int) -> DataFrame:
+        """Return what the batches before ``before`` hold for the keys of ``rows``."""
+        keys = rows.select(self.key).distinct()
+        listed = keys.limit(PUSHED_KEYS + 1).toArrow()[self.key].to_pylist()
+        stored = self.read(before)
+        if len(listed) <= PUSHED_KEYS:
+            return stored.where(F.col(self.key).isin(listed))
+        return skew_join(stored, keys, self.key).select(*stored.columns)
+
+    def add(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store those of the distinct ``rows`` that are new. Return them, and the earlier rows of the batch's keys.
+
+        A batch that is added again changes nothing, except that it finishes the merges that a stop cut short.
+        """
+        earlier = self._rows([])
+        if batch_id > 0:
+            rows = materialize(rows)
+            earlier = materialize(self.lookup(rows, batch_id))
+            rows = rows.join(earlier, rows.columns, "left_anti")
+        new = self._tier(0).write(batch_id, rows.sortWithinPartitions(self.key))
+        n_runs, tier = batch_id + 1, 0
+        while n_runs % FAN_IN == 0:
+            merged = self._rows(self._folders(tier, range(n_runs - FAN_IN, n_runs)))
+            n_runs, tier = n_runs // FAN_IN, tier + 1
+            # Sorting by all columns lets a hot key span several tasks.
+            self._tier(tier).write(n_runs - 1, merged.orderBy(self.key, *merged.drop(self.key).columns))
+        return new, earlier
+
+    def _tier(self, tier: int) -> Versions:
+        return Versions(self.spark, f"{self.path}/_tier{tier}" if tier else self.path)
+
+    def _folders(self, tier: int, runs: range) -> list[str]:
+        """The folders of some runs. Where a merge is still to come, the runs below stand in for it."""
+        folders = []
+        for run in runs:
+            if folder := self._tier(tier).folder(run):
+                folders.append(folder)
+            elif tier:
+                folders += self._folders(tier - 1, range(run * FAN_IN, (run + 1) * FAN_IN))
+            else:
+                raise FileNotFoundError(f"batch {run} is missing from {self.path}")
+        return folders
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)

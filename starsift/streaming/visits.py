@@ -2,49 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.baskets.containment import as_itemset, containing_baskets
-from starsift.operators.recommend.ratings import PAIR, distinct_pairs
+from starsift.operators.recommend.ratings import distinct_pairs
 from starsift.operators.sets.overlap import changed_pairs
 from starsift.operators.skew import skew_join
 from starsift.sources import schemas
 from starsift.sources.readers import read_candidate_sets
-from starsift.sources.versions import KeyedTable, Versions
-from starsift.streaming.runner import CATCH_UP, Pace, add_to_totals, append_new, run
+from starsift.sources.versions import KeyedTable
+from starsift.streaming.history import History
+from starsift.streaming.runner import CATCH_UP, Pace, add_to_totals, run
 from starsift.streaming.sources import stream_visits
 from starsift.workspace import materialize
 
 
-def _follow_new_visits(
-    spark: SparkSession, visits: str, output: str, on_batch: Callable[[DataFrame, DataFrame, int], None], pace: Pace
-) -> None:
-    """Log the distinct visits in ``output/visits`` and pass each batch's new ones, and all so far, to ``on_batch``."""
-    log = Versions(spark, f"{output}/visits")
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        new = append_new(log, distinct_pairs(batch), PAIR, batch_id)
-        on_batch(new, log.read_all(schemas.PAIRS, stop=batch_id + 1), batch_id)
-
-    run(stream_visits(spark, visits, pace), output, record, pace)
+def _visit_history(spark: SparkSession, output: str) -> History:
+    return History(spark, f"{output}/visits", schemas.PAIRS, "user_id")
 
 
 def follow_user_graph(
     spark: SparkSession, min_common: int, visits: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append a link to ``output/edges``, once, when two users reach ``min_common`` shared businesses."""
-    edges = Versions(spark, f"{output}/edges")
+    history, edges = _visit_history(spark, output), History(spark, f"{output}/edges", "src string, dst string", "src")
 
-    def link(new: DataFrame, so_far: DataFrame, batch_id: int) -> None:
-        pairs = changed_pairs(so_far.toDF("id", "member"), new.selectExpr("user_id AS id").distinct(), min_common)
-        links = pairs.selectExpr("least(id1, id2) AS src", "greatest(id1, id2) AS dst")
-        append_new(edges, links, links.columns, batch_id)
+    def link(batch: DataFrame, batch_id: int) -> None:
+        new, _ = history.add(distinct_pairs(batch), batch_id)
+        so_far = history.read(before=batch_id + 1).toDF("id", "member")
+        pairs = changed_pairs(so_far, new.selectExpr("user_id AS id").distinct(), min_common)
+        edges.add(pairs.selectExpr("least(id1, id2) AS src", "greatest(id1, id2) AS dst"), batch_id)
 
-    _follow_new_visits(spark, visits, output, link, pace)
-    return edges.read_all("src string, dst string")
+    run(stream_visits(spark, visits, pace), output, link, pace)
+    return edges.read()
 
 
 def follow_set_support(
@@ -58,14 +49,16 @@ def follow_set_support(
     given = read_candidate_sets(spark, candidate_sets)
     watched = materialize(given.select("set_id", as_itemset("business_ids").alias("itemset")))
     supports = KeyedTable(spark, f"{output}/table", "set_id bigint, support bigint", ["set_id"])
+    history = _visit_history(spark, output)
 
-    def count(new: DataFrame, so_far: DataFrame, batch_id: int) -> None:
-        grown = skew_join(so_far, new.select("user_id").distinct(), "user_id").toDF("basket", "item")
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new, earlier = history.add(distinct_pairs(batch), batch_id)
+        grown = new.union(earlier).toDF("basket", "item")
         members = containing_baskets(watched, grown).withColumn("item", F.explode("itemset"))
         completed = members.join(new.toDF("basket", "item"), ["basket", "item"], "left_semi")
         gains = completed.groupBy("itemset").agg(F.count_distinct("basket").alias("support"))
         gains = skew_join(watched, gains, "itemset", "inner" if batch_id else "left").fillna({"support": 0})
         add_to_totals(supports, gains.drop("itemset"), batch_id)
 
-    _follow_new_visits(spark, visits, output, count, pace)
+    run(stream_visits(spark, visits, pace), output, count, pace)
     return watched.select("set_id").join(supports.read(), "set_id", "left").fillna({"support": 0})

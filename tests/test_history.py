@@ -1,0 +1,62 @@
+"""A stream's history keeps each row once, and reads few folders however many batches it has."""
+
+import pytest
+
+from starsift.streaming import history
+from starsift.streaming.history import History
+from tests.support.faults import stopped_before
+from tests.support.results import assert_same_rows
+
+SCHEMA = "owner string, item bigint"
+
+
+def rows_between(start, stop):
+    return [(f"o'{item % 4}", item) for item in range(start, stop)]
+
+
+def batch(spark, number):
+    """Three rows, the first of which the batch before had too."""
+    items = spark.range(2 * number, 2 * number + 3, numPartitions=1)
+    return items.selectExpr("""concat("o'", id % 4) AS owner""", "id AS item")
+
+
+def folders_of(df):
+    return {file.rpartition("/")[0] for file in df.inputFiles()}
+
+
+@pytest.fixture
+def log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "FAN_IN", 2)
+    return History(spark, str(tmp_path), SCHEMA, "owner")
+
+
+def test_merged_runs_replace_their_batches(spark, log):
+    assert log.read().collect() == []
+    for number in range(5):
+        new, earlier = log.add(batch(spark, number), number)
+    assert_same_rows(new, rows_between(9, 11))
+    assert_same_rows(earlier, [row for row in rows_between(0, 9) if row[0] != "o'3"])
+    assert_same_rows(log.read(), rows_between(0, 11))
+    assert_same_rows(log.read(before=3), rows_between(0, 7))
+    assert [len(folders_of(log.read(before))) for before in range(1, 6)] == [1, 1, 2, 1, 2]
+
+
+def test_a_stop_before_a_merge_loses_nothing(spark, log):
+    log.add(batch(spark, 0), 0)
+    with stopped_before("_tier1", version=0):
+        log.add(batch(spark, 1), 1)
+    assert_same_rows(log.read(), rows_between(0, 5))
+    assert_same_rows(log.add(batch(spark, 1), 1)[0], rows_between(3, 5))
+    assert_same_rows(log.read(), rows_between(0, 5))
+    assert len(folders_of(log.read())) == 1
+
+
+def test_few_keys_reach_the_scan_and_many_find_the_same_rows(spark, log, monkeypatch, capsys):
+    log.add(batch(spark, 0), 0)
+    expected = [("o'0", 0), ("o'2", 2)]
+    filtered = log.lookup(batch(spark, 1), before=1)
+    filtered.explain("formatted")
+    assert "PushedFilters: [In(owner" in capsys.readouterr().out
+    assert_same_rows(filtered, expected)
+    monkeypatch.setattr(history, "PUSHED_KEYS", 1)
+    assert_same_rows(log.lookup(batch(spark, 1), before=1), expected)

@@ -60,7 +60,9 @@ def final_states(spark, odd_dir, tmp_path_factory, request):
         deliver(folder, table, [2])
         return stream(spark, **arguments).toArrow()
 
-    with ThreadPoolExecutor(5) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        # The replayed batch then merges the history, and the next one reads the merged run.
+        patch.setattr("starsift.streaming.history.FAN_IN", 2)
         return {name: pool.submit(follow, name, tmp_path_factory.mktemp(name)) for name in selected_queries(request)}
 
 
