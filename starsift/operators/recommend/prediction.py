@@ -13,7 +13,7 @@ from starsift.operators.ranking import top_k_per_group
 from starsift.operators.recommend.ratings import PAIR, join_both_sides, mean_stars, rated
 from starsift.operators.sets.overlap import both_ways
 from starsift.operators.skew import HotKeys, two_sided_join
-from starsift.workspace import known_row_count, materialize, materialize_once
+from starsift.workspace import known_row_count, materialize, materialize_measuring, materialize_once
 
 # A user-based prediction, or its deviation from the user's mean, this close to 0 counts as no prediction.
 _NEGLIGIBLE = 1e-12
@@ -34,17 +34,19 @@ def _neighbours(
     def hot_requests(rows: DataFrame, key: str) -> HotKeys:
         return HotKeys(rows, key, at_most=known_row_count(requests))
 
-    sized = requests
-    for key, lists, length in ((fixed, history, "n_history"), (modelled, partners, "n_partners")):
-        sized = hot_requests(requests, key).join(sized, lists.groupBy(key).agg(F.count("*").alias(length)), key)
-    sized = materialize(sized)
+    history_sizes = history.groupBy(fixed).agg(F.count("*").alias("n_history"))
+    history_sizes, longest = materialize_measuring(history_sizes, "max(n_history)")
+    partner_sizes = partners.groupBy(modelled).agg(F.count("*").alias("n_partners"))
+    sized = hot_requests(requests, fixed).join(requests, history_sizes, fixed)
+    sized = materialize(hot_requests(requests, modelled).join(sized, partner_sizes, modelled))
 
     def walk(condition: str, lists: DataFrame, key: str, long_lists: HotKeys) -> DataFrame:
         walkers = sized.where(condition).select(*PAIR)
         return two_sided_join(walkers, lists, key, hot_requests(walkers, key), long_lists)
 
     well_connected = HotKeys(partners, modelled, at_most=known_row_count(model))
-    via_history = walk("n_history <= n_partners", history, fixed, HotKeys(entries, fixed))
+    long_histories = HotKeys.from_counts(history_sizes, fixed, "n_history", at_most=longest)
+    via_history = walk("n_history <= n_partners", history, fixed, long_histories)
     via_partners = walk("n_history > n_partners", partners, modelled, well_connected)
     found = via_history.join(partners, [modelled, "neighbour_id"]).unionByName(
         via_partners.join(history, [fixed, "neighbour_id"])

@@ -48,10 +48,11 @@ class HotKeys:
         self._keep_hottest(keys.groupBy("_hot_key").count(), probed)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, column: str, n_rows: str) -> HotKeys:
+    def from_counts(cls, counts: DataFrame, column: str, n_rows: str, at_most: int | None = None) -> HotKeys:
         """Take the hot keys from a table that already has the rows of each key, instead of scanning the rows."""
         hot = cls(counts, column, at_most=0)
-        hot._keep_hottest(counts.selectExpr(f"{column} AS _hot_key", f"{n_rows} AS count"), HOT_KEY_ROWS)
+        if at_most is None or at_most > HOT_KEY_ROWS:
+            hot._keep_hottest(counts.selectExpr(f"{column} AS _hot_key", f"{n_rows} AS count"), HOT_KEY_ROWS)
         return hot
 
     def _keep_hottest(self, counts: DataFrame, limit: int) -> None:
