@@ -25,8 +25,8 @@ def _tokens(text: Column | str, deleted: str, token: str) -> Column:
 
 
 def simple_tokens(text: Column | str) -> Column:
-    """Words for counting: lower case, ``DELETED_MARKS`` removed, split at white space."""
-    return _tokens(text, f"[{re.escape(DELETED_MARKS)}]", r"\P{IsWhite_Space}+")
+    """Words for counting: lower case, ``DELETED_MARKS`` removed, split at white space and U+001C to U+001F."""
+    return _tokens(text, f"[{re.escape(DELETED_MARKS)}]", r"[^\p{IsWhite_Space}\x1C-\x1F]+")
 
 
 def profile_tokens(text: Column | str) -> Column:

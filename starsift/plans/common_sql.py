@@ -8,7 +8,7 @@ def trimmed(text: str) -> str:
     return f"regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
 
 
-SIMPLE_TOKENS = rf"regexp_extract_all(regexp_replace(lower(text), '[(\[,.!?:;\])]', '', 'g'), '[^{_SPACE}]+')"
+SIMPLE_TOKENS = rf"regexp_extract_all(regexp_replace(lower(text), '[(\[,.!?:;\])]', '', 'g'), '[^{_SPACE}\x1c-\x1f]+')"
 PROFILE_TOKENS = r"regexp_extract_all(regexp_replace(lower(text), '\p{Nd}', '', 'g'), '[\p{L}\p{N}_]+')"
 STOPWORDS = f"(SELECT {trimmed('word')} FROM stopwords)"
 

@@ -26,6 +26,7 @@ def test_simple_tokens_delete_marks_and_split_at_unicode_white_space(check):
         "Good.Great (food)! don't a1b x_y Été": ["goodgreat", "food", "don't", "a1b", "x_y", "été"],
         " a b　c\r\nd​e ": ["a", "b", "c", "d​e"],
         "ΟΔΟΣ İ": ["οδος", "i̇"],
+        "a\x1cb\x1dc\x1ed\x1fe\x1bf": ["a", "b", "c", "d", "e\x1bf"],
         "([,.!?:;]) ": [],
         None: [],
     }
