@@ -1,4 +1,4 @@
-"""Frequent itemset jobs."""
+"""Jobs that mine frequent itemsets and sequences."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.exports import export_state_visits
 from starsift.operators.baskets.itemsets import apriori, large_baskets, level_summary, to_baskets
+from starsift.operators.baskets.sequences import first_review_days, frequent_sequences
 from starsift.operators.baskets.two_pass import two_pass_itemsets
 from starsift.operators.feeds import parse_visit_lines
-from starsift.sources.readers import read_lines, read_visits
+from starsift.sources.readers import read_lines, read_reviews, read_visits
 from starsift.sources.reports import write_itemset_report
 from starsift.sources.versions import claim
+from starsift.sources.writers import write_table
 
 # The basket and item columns for each kind of basket.
 _BASKET_COLUMNS = {"user": ("user_id", "business_id"), "business": ("business_id", "user_id")}
@@ -69,3 +71,10 @@ def store_itemset_levels(spark: SparkSession, support: int, visits: str, output:
     claim(spark, output, support=support, visits=visits)
     baskets = to_baskets(read_visits(spark, visits), "user_id", "business_id")
     return level_summary(apriori(baskets, support, output)).withColumnRenamed("n_items", "n_businesses")
+
+
+def store_business_sequences(
+    spark: SparkSession, support: int, reviews: str, output: str, max_size: int | None = None
+) -> DataFrame:
+    """Store every list of businesses that at least ``support`` users first reviewed one after another."""
+    return write_table(frequent_sequences(first_review_days(read_reviews(spark, reviews)), support, max_size), output)

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.categories import distinct_tags
-from starsift.jobs.itemsets import report_itemsets, report_state_itemsets, store_itemset_levels
+from starsift.jobs.itemsets import (
+    report_itemsets,
+    report_state_itemsets,
+    store_business_sequences,
+    store_itemset_levels,
+)
 from starsift.operators.baskets import containment, itemsets, rules, two_pass
 from starsift.sources.dataset import Dataset
 from starsift.sources.readers import read_candidate_sets
@@ -106,3 +111,9 @@ def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = materialize(Dataset(spark, data_dir).businesses.select(F.col("business_id").alias("basket"), tags))
     n_tagged = baskets.select("basket").distinct().count()
     return itemsets.frequent_itemsets(baskets, max(3, math.ceil(n_tagged / 200)))
+
+
+def frequent_business_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists of businesses that at least four users first reviewed in the same order."""
+    data = Dataset(spark, data_dir)
+    return store_business_sequences(spark, 4, data.path("reviews"), data.output("sequences"))

@@ -90,3 +90,16 @@ best AS (
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY confidence DESC, business_id)::INT AS rank,
        business_id, confidence
 FROM best QUALIFY rank <= 3"""
+
+FREQUENT_BUSINESS_SEQUENCES = """WITH RECURSIVE dated AS (
+    SELECT user_id, business_id, try_cast(regexp_extract(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) AS day
+    FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND date NOT LIKE '0000%'),
+discoveries AS (SELECT user_id, business_id, min(day) AS day FROM dated WHERE day IS NOT NULL GROUP BY ALL),
+followed(user_id, business_ids, last_day) AS (
+    SELECT user_id, [business_id], day FROM discoveries
+    UNION ALL
+    SELECT user_id, list_append(business_ids, business_id), day
+    FROM followed JOIN discoveries USING (user_id) WHERE day > last_day
+    QUALIFY count(*) OVER (PARTITION BY business_ids, business_id) >= 4)
+SELECT business_ids, len(business_ids)::INT AS size, count(*) AS support
+FROM followed WHERE len(business_ids) > 1 GROUP BY ALL"""
