@@ -9,7 +9,10 @@ from starsift.operators.graph.covisits import covisit_edges, covisit_graph
 from starsift.operators.graph.girvan_newman import girvan_newman
 from starsift.operators.graph.louvain import louvain
 from starsift.operators.graph.model import Graph
+from starsift.operators.graph.pagerank import pagerank
 from starsift.operators.graph.paths import edge_betweenness
+from starsift.operators.graph.suggestions import suggest_links
+from starsift.operators.graph.triangles import triangle_communities
 from starsift.sources.readers import read_visits
 from starsift.sources.reports import write_betweenness_report, write_community_report
 from starsift.sources.versions import Versions, claim
@@ -29,6 +32,10 @@ def _report_betweenness(graph: Graph, output: str, max_error: float | None = Non
     return scores
 
 
+def _store_by_user(vertices: DataFrame, output: str) -> DataFrame:
+    return write_table(vertices.withColumnRenamed("id", "user_id"), output)
+
+
 def store_user_graph(spark: SparkSession, min_common: int, visits: str, output: str) -> DataFrame:
     """Store the user graph as the tables edges and vertices."""
     edges = write_table(covisit_edges(read_visits(spark, visits), min_common), f"{output}/edges")
@@ -77,3 +84,22 @@ def store_cutting_log(spark: SparkSession, min_common: int, visits: str, output:
     cutting = girvan_newman(Graph(edges.read_all("src string, dst string")), f"{output}/progress")
     Versions(spark, f"{output}/cuts").write(0, cutting.cuts)
     return Versions(spark, f"{output}/rounds").write(0, cutting.rounds.drop("exact_score"))
+
+
+def store_user_circles(spark: SparkSession, min_common: int, visits: str, output: str) -> DataFrame:
+    """Store the circles that chains of triangles form; a user can be in several."""
+    return _store_by_user(triangle_communities(covisit_graph(read_visits(spark, visits), min_common)), output)
+
+
+def store_user_influence(
+    spark: SparkSession, min_common: int, visits: str, output: str, damping: float = 0.85, max_error: float = 1e-4
+) -> DataFrame:
+    """Store each linked user's degree and PageRank, the latter within the relative ``max_error``."""
+    return _store_by_user(pagerank(covisit_graph(read_visits(spark, visits), min_common), damping, max_error), output)
+
+
+def suggest_user_links(
+    spark: SparkSession, min_common: int, visits: str, output: str, n_suggestions: int = 5
+) -> DataFrame:
+    """Store for each linked user the people they are not linked to, but share the most telling neighbours with."""
+    return _store_by_user(suggest_links(covisit_graph(read_visits(spark, visits), min_common), n_suggestions), output)

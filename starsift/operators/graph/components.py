@@ -15,7 +15,7 @@ from starsift.workspace import materialize
 CONTRACT_EDGES = 2_000_000
 
 
-def _small_stars(placed: DataFrame) -> DataFrame:
+def small_stars(placed: DataFrame) -> DataFrame:
     """Contract whatever is connected within a task to a star around its least vertex.
 
     Where a task has all of a vertex's edges to lesser vertices, this includes the small-star operation.
@@ -43,9 +43,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     ``vertices`` may list further ids; those without an edge are components of their own. The number
     of passes grows with the logarithm of a component's size, not with its diameter.
     """
-    stars = _small_stars(edges.select("src", "dst").hint("rebalance", "dst"))
+    stars = small_stars(edges.select("src", "dst").hint("rebalance", "dst"))
     while not _are_disjoint_stars(stars):
-        stars = _small_stars(HotKeys(stars, "dst").partition(_large_stars(stars), "dst"))
+        stars = small_stars(HotKeys(stars, "dst").partition(_large_stars(stars), "dst"))
     labels = stars.selectExpr("explode(array(src, dst)) AS id", "src AS community")
     if vertices is not None:
         labels = labels.union(vertices.selectExpr("id", "id AS community"))

@@ -133,3 +133,21 @@ def community_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame
         "girvan_newman": girvan_newman(graph).best_partition(),
     }
     return communities.compare_partitions(graph, partitions)
+
+
+def overlapping_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The circles that chains of triangles form, with a row for each of a user's circles."""
+    data = Dataset(spark, data_dir)
+    return jobs.store_user_circles(spark, MIN_COMMON, data.path("visits"), data.output("circles"))
+
+
+def user_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each linked user's PageRank, to one part in ten thousand."""
+    data = Dataset(spark, data_dir)
+    return jobs.store_user_influence(spark, MIN_COMMON, data.path("visits"), data.output("influence"))
+
+
+def user_link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each linked user, five people they are not yet linked to, by the neighbours they share."""
+    data = Dataset(spark, data_dir)
+    return jobs.suggest_user_links(spark, MIN_COMMON, data.path("visits"), data.output("suggestions"))

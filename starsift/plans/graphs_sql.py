@@ -115,3 +115,30 @@ favourites AS (
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY n_members DESC, business_id)::INT AS rank,
        business_id, n_members
 FROM members JOIN favourites USING (community) ANTI JOIN visited USING (user_id, business_id) QUALIFY rank <= 3"""
+
+USER_LINK_SUGGESTIONS = f"""WITH {_GRAPH},
+candidates AS (
+    SELECT a.neighbour AS user_id, b.neighbour AS suggested_id, count(*) AS n_common, sum(1 / ln(degree)) AS score
+    FROM arcs a JOIN arcs b USING (user_id) JOIN degrees USING (user_id)
+    WHERE a.neighbour <> b.neighbour GROUP BY 1, 2)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, suggested_id)::INT AS rank,
+       suggested_id, n_common, score
+FROM candidates ANTI JOIN (SELECT user_id, neighbour AS suggested_id FROM arcs) USING (user_id, suggested_id)
+QUALIFY rank <= 5"""
+
+OVERLAPPING_COMMUNITIES = f"""WITH RECURSIVE {_GRAPH},
+links AS (SELECT user_id AS src, neighbour AS dst FROM arcs WHERE src < dst),
+triangles AS (
+    SELECT [[a.src, a.dst], [b.src, b.dst], [c.src, c.dst]] AS sides
+    FROM links a JOIN links b ON b.src = a.dst JOIN links c ON c.src = a.src AND c.dst = b.dst),
+touching AS (SELECT DISTINCT link, other FROM triangles, unnest(sides) one(link), unnest(sides) two(other)),
+chains(link, name) USING KEY (link) AS (
+    SELECT link, min(other) FROM touching GROUP BY 1
+    UNION ALL
+    SELECT other, min(chains.name)
+    FROM chains JOIN touching USING (link) JOIN recurring.chains known ON known.link = other
+    WHERE chains.name < known.name GROUP BY 1),
+members AS (SELECT DISTINCT name, unnest(link) AS user_id FROM chains)
+SELECT name[1] AS community_src, name[2] AS community_dst, user_id,
+       count(*) OVER (PARTITION BY name) AS size, count(*) OVER (PARTITION BY user_id) AS n_communities
+FROM members"""

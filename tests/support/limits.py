@@ -14,6 +14,7 @@ TINY = {
     "graph.components.CONTRACT_EDGES": 5,
     "graph.paths.TASK_WORK": 40,
     "graph.paths.SLICE_ROOTS": 1,
+    "graph.suggestions.HUB_DEGREE": 3,
     "recommend.content.MERGE_PROFILES": 3,
     "recommend.profile_search.BLOCK_PROFILES": 16,
     "recommend.profile_search.BLOCK_VISITORS": 4,
