@@ -33,6 +33,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     itemsets.report_itemsets,
     itemsets.report_state_itemsets,
     itemsets.store_itemset_levels,
+    itemsets.store_business_sequences,
     similarity.find_similar_businesses,
     content.train_content_model,
     content.predict_content_matches,
@@ -46,6 +47,9 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     communities.report_betweenness,
     communities.report_cut_communities,
     communities.store_cutting_log,
+    communities.store_user_circles,
+    communities.store_user_influence,
+    communities.suggest_user_links,
     learning.learn_factors,
     learning.learn_text_stars,
     learning.learn_covisits,
