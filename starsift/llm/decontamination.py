@@ -22,7 +22,7 @@ from starsift.llm import arrays
 from starsift.llm.batches import columns_at, map_batches
 from starsift.llm.documents import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, let, plain_words, text_or_empty
 from starsift.llm.tables import store
-from starsift.operators.skew import skew_join
+from starsift.operators.skew import HotKeys, skew_join
 
 # The scan tests shingles against a broadcast bitmap of at most this many bits, 16 MB. A benchmark that crowds
 # it lets more excerpts through to the join, and changes no result.
@@ -47,7 +47,8 @@ class Overlap:
     shingle_words: int = 5
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_containment <= 1 or self.shingle_words < 1 or self.window_words == 0:
+        has_window = self.window_words is None or self.window_words > 0
+        if not 0 < self.min_containment <= 1 or self.shingle_words < 1 or not has_window:
             raise ValueError("min_containment must be in (0, 1], and windows and shingles need a word")
 
 
@@ -94,7 +95,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
     places = places.withColumn("excerpt", F.unhex(F.sha2(F.concat_ws(" ", "width", "words"), 256)))
     excerpts = store(places.select("excerpt", "width", "words").distinct().select("excerpt", _shingles()))
 
-    matches = _verify(_candidates(excerpts, passages), excerpts, passages, overlap)
+    matches = _verify(store(_candidates(excerpts, passages)), excerpts, passages, overlap)
     per_excerpt = matches.select("*", F.explode_outer("item_ids").alias("item_id")).groupBy("excerpt")
     per_excerpt = per_excerpt.agg(
         F.collect_set(F.struct("start", "end")).alias("spans"),
@@ -140,12 +141,13 @@ def _candidates(excerpts: DataFrame, passages: DataFrame) -> DataFrame:
     more in both sets. That leaves a passage only its rarest few to be joined on, its prefix.
     """
     found = excerpts.select(F.explode("shingles").alias("shingle"))
-    frequencies = found.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    frequencies = store(found.groupBy("shingle").agg(F.count("*").alias("frequency")))
 
     def in_rarity_order(sets: DataFrame, name: str, *more: str) -> DataFrame:
         members = sets.selectExpr(name, *more, "size(shingles) AS size", "posexplode(shingles) AS (at, shingle)")
         commonest_first = Window.partitionBy(name).orderBy(F.desc_nulls_last("frequency"), "shingle")
-        return members.join(frequencies, "shingle", "left").withColumn("left", F.dense_rank().over(commonest_first))
+        rated = skew_join(members, frequencies, "shingle", "left")
+        return rated.withColumn("left", F.dense_rank().over(commonest_first))
 
     prefixes = in_rarity_order(passages, "passage", "needed").where("left >= needed")
     prefixes = prefixes.selectExpr("shingle", "passage", "needed", "size AS reach")
@@ -159,7 +161,7 @@ def _candidates(excerpts: DataFrame, passages: DataFrame) -> DataFrame:
 def _verify(candidates: DataFrame, excerpts: DataFrame, passages: DataFrame, overlap: Overlap) -> DataFrame:
     """Count the shared shingles of each passage-sized window. A match spans from the first of them to the last."""
     passages = passages.selectExpr("passage", "shingles AS wanted", "needed", "width", "item_ids")
-    windows = candidates.join(excerpts, "excerpt").join(passages, "passage")
+    windows = HotKeys(candidates, "passage").join(candidates.join(excerpts, "excerpt"), passages, "passage")
     windows = windows.selectExpr("*", "explode(sequence(earliest, latest)) AS start")
     windows = windows.selectExpr("*", "slice(shingles, start + 1, size(wanted)) AS window")
     windows = windows.selectExpr("*", "size(array_intersect(wanted, window)) AS n_shared")

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from starsift.llm.decontamination import Overlap, decontaminate, find_contamination
 from tests.llm import brute_force
 from tests.llm.corpus import frame, prose
@@ -58,3 +60,9 @@ def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
     found = find_contamination(frame(spark, [(1, "a b")]), benchmark(spark, []))
     assert_same_rows(found, [(1, 2, [], 0, [], 0.0, False)])
+
+
+@pytest.mark.parametrize("window_words", [0, -1])
+def test_a_window_needs_a_word(window_words):
+    with pytest.raises(ValueError, match="need a word"):
+        Overlap(window_words=window_words)
