@@ -23,6 +23,8 @@ from starsift.workspace import materialize, materialize_measuring, materialize_o
 
 # An itemset in at most this many baskets has all its extensions mined in one task.
 TASK_BASKETS = 2_000
+# That is, unless its tails, each taken to be as long as the longest, have more than this many items.
+TASK_ITEMS = 2_000_000
 
 
 def to_baskets(df: DataFrame, basket: str, item: str) -> DataFrame:
@@ -85,6 +87,18 @@ def _next_projections(projections: DataFrame, level: DataFrame) -> DataFrame:
     return _extensions(projections).where("size(tail) > 0").join(level.drop("size"), "itemset")
 
 
+def _split_by_weight(projections: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Store projections, and return those of the itemsets that fit a task, and the others if there are any."""
+    is_common, is_long = f"support > {TASK_BASKETS}", f"support * size(tail) > {TASK_ITEMS}"
+    projections, n_heavy = materialize_measuring(projections, f"count_if({is_common} OR {is_long})")
+    if not n_heavy:
+        return projections, None
+    rare = projections.where(f"NOT {is_common}")
+    with_long_tails = rare.where(is_long).select("itemset").distinct()
+    heavy = projections.where(is_common).unionByName(rare.join(with_long_tails, "itemset"))
+    return rare.join(with_long_tails, "itemset", "left_anti"), heavy
+
+
 def _mine_in_tasks(projections: DataFrame, min_support: int, max_size: float) -> DataFrame:
     by_prefix = projections.repartition(shuffle_partitions(projections), "itemset").groupBy("itemset")
     mine = partial(kernels.mine_tails, min_support=min_support, max_size=max_size)
@@ -95,21 +109,20 @@ def _mine_in_tasks(projections: DataFrame, min_support: int, max_size: float) ->
 def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int | None = None) -> DataFrame:
     """Return ``(itemset, size, support)`` for every set of items that at least ``min_support`` baskets contain.
 
-    Itemsets grow one item per pass, by counting and joining. One that is in few enough baskets leaves
-    the loop, and a task finds all its extensions at once.
+    Itemsets grow one item per pass, by counting and joining. One whose tails are few and short enough
+    leaves the loop, and a task finds all its extensions at once.
     """
     limit = math.inf if max_size is None else max_size
     baskets = materialize_once(baskets)
     found = [frequent_items(baskets, min_support)]
     projections, size = _item_projections(baskets, min_support), 1
     while size < limit:
-        projections, top_support = materialize_measuring(projections, "max(support)")
-        found.append(_mine_in_tasks(projections.where(f"support <= {TASK_BASKETS}"), min_support, limit))
-        if top_support <= TASK_BASKETS:
+        light, heavy = _split_by_weight(projections)
+        found.append(_mine_in_tasks(light, min_support, limit))
+        if heavy is None:
             break
-        common = projections.where(f"support > {TASK_BASKETS}")
-        found.append(materialize(_frequent(_extensions(common), min_support)))
-        projections, size = _next_projections(common, found[-1]), size + 1
+        found.append(materialize(_frequent(_extensions(heavy), min_support)))
+        projections, size = _next_projections(heavy, found[-1]), size + 1
     return reduce(DataFrame.union, found)
 
 

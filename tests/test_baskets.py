@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from starsift.operators.baskets import itemsets
 from starsift.operators.baskets.itemsets import apriori, frequent_itemsets, large_baskets
 from starsift.operators.baskets.rules import association_rules, closed_itemsets
 from starsift.operators.baskets.two_pass import two_pass_itemsets
@@ -29,6 +30,20 @@ def test_prefix_mining(spark, any_limits):
     assert_same_rows(frequent_itemsets(table_of(spark, BASKETS), SUPPORT), expected_itemsets())
 
 
+def test_few_baskets_with_long_tails_do_not_go_to_one_task(spark, monkeypatch):
+    mine_in_tasks, loads = itemsets._mine_in_tasks, []
+
+    def weigh_and_mine(projections, *settings):
+        sizes = projections.selectExpr("itemset", "size(tail) AS n").groupBy("itemset").sum("n")
+        loads.extend(n for _, n in rows_of(sizes))
+        return mine_in_tasks(projections, *settings)
+
+    monkeypatch.setattr(itemsets, "TASK_ITEMS", 40)
+    monkeypatch.setattr(itemsets, "_mine_in_tasks", weigh_and_mine)
+    assert_same_rows(frequent_itemsets(table_of(spark, BASKETS), SUPPORT), expected_itemsets())
+    assert max(loads) <= 40
+
+
 @pytest.mark.parametrize("max_size", [1, 3])
 def test_mining_up_to_a_size(spark, any_limits, max_size):
     expected = [row for row in expected_itemsets() if row[1] <= max_size]
