@@ -2,8 +2,8 @@
 
 Every word k-gram of a document that a template also has votes for a *diagonal*: its place in the document
 less its place in the template. An intact notice puts all votes on one diagonal, and each inserted or
-dropped word moves the rest to the next. Neighbouring diagonals are merged, and the words that they span
-are compared with the template.
+dropped word moves the rest to the next. Diagonals are merged into bands, up to the width that the least
+score allows for the template, and the words that a band spans are compared with the template.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from starsift.llm.license_templates import TEMPLATES, Template
 from starsift.llm.tables import store
 
 GRAM_WORDS = 3
-# Diagonals are merged across this many inserted or dropped words, and across a quarter of a template at most.
-MAX_DRIFT = 8
 # Templates of up to this many words in all are broadcast. More are joined by a shuffle.
 BROADCAST_WORDS = 1_000_000
 
@@ -31,7 +29,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     A match has ``start`` and ``end`` (words of ``plain_words`` from 0, end exclusive), ``label``, ``is_phrase``
     and a ``score``: one less the word edits per word between span and template. Every place of a phrase is a
     match. A notice needs ``min_score``, and of overlapping notices only the one that explains the most words
-    stays; a tie goes to the earlier template.
+    stays; a tie goes to the earlier template. A span reaches from vote to vote, and a diagonal counts from two
+    votes on, such as four unedited words in a row give; a template of up to three words needs one.
 
     A null or empty text has no words. Null ids are scanned like any other, and repeated rows get equal results.
     Other columns are ignored, an empty table gives no rows, and texts of any length are scanned whole.
@@ -39,7 +38,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     known = store(_template_table(docs.sparkSession, templates, min_score))
     scanned = store(_scan(docs, known))
     votes = scanned.where("template IS NOT NULL").drop("doc_id", "n_words").distinct().repartition(*KEY)
-    matches = _best_of_overlapping(_verify(_merge_diagonals(votes), known))
+    matches = _best_of_overlapping(_best_of_nested(_verify(_merge_diagonals(votes), known)))
     found = matches.groupBy(KEY).agg(F.expr("sort_array(collect_list((start, end, label, is_phrase, score))) matches"))
     rows = scanned.where("template IS NULL").join(store(found), KEY, "left")
     return rows.selectExpr("doc_id", "n_words", "coalesce(matches, array()) AS matches")
@@ -50,10 +49,12 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], min_scor
     schema = "array<struct<template: int, label: string, text: string, is_phrase: boolean>>"
     table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), schema)))
     table = table.withColumn("wording", plain_words(F.col("text"))).where("size(wording) > 0").drop("text")
+    # Insertions lengthen the span, so a notice can bear more of them than of any other edit.
+    most_inserted = f"ceil(size(wording) / {max(min_score, 1e-9)}D) - size(wording)"
     return table.selectExpr(
         "*",
         f"least(size(wording), {GRAM_WORDS}) AS width",
-        f"if(is_phrase, 0, least(size(wording) DIV 4, {MAX_DRIFT})) AS drift",
+        f"if(is_phrase, 0, greatest({most_inserted}, 0)) AS drift",
         f"if(is_phrase, 1D, {min_score}D) AS min_score",
     )
 
@@ -94,13 +95,20 @@ def _scan(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """Gather the votes of neighbouring diagonals, sorted by place. A lone vote for a longer template is chance."""
+    """Gather the votes, sorted by place, of every band from a ``low`` diagonal to a ``high`` one within the drift.
+
+    A lone vote for a longer template is chance.
+    """
     diagonals = votes.groupBy(*KEY, "template", "drift", "least_votes", F.expr("place - offset AS diagonal"))
     diagonals = diagonals.agg(F.expr("collect_list((place, onward)) AS votes")).where("size(votes) >= least_votes")
-    in_order = Window.partitionBy(*KEY, "template").orderBy("diagonal")
-    diagonals = diagonals.withColumn("is_apart", F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift"))
-    bands = diagonals.withColumn("band", F.count_if("is_apart").over(in_order)).groupBy(*KEY, "template", "band")
-    return bands.agg(F.expr("sort_array(flatten(collect_list(votes))) AS votes"))
+    # A band lies within the cell of its lowest diagonal and the next, which bounds what one row gathers.
+    cell = "floor(diagonal / (drift + 1))"
+    cells = diagonals.withColumn("cell", F.expr(f"explode(array({cell} - 1, {cell}))"))
+    cells = cells.groupBy(*KEY, "template", "drift", "cell").agg(F.expr("collect_list((diagonal, votes)) AS near"))
+    bands = cells.selectExpr("*", f"explode(filter(near.diagonal, diagonal -> {cell} = cell)) AS low")
+    bands = bands.selectExpr("*", "explode(filter(near.diagonal, d -> d >= low AND d <= low + drift)) AS high")
+    within = "filter(near, one -> one.diagonal >= low AND one.diagonal <= high)"
+    return bands.selectExpr(*KEY, "template", "low", "high", f"sort_array(flatten({within}.votes)) AS votes")
 
 
 def _verify(bands: DataFrame, known: DataFrame) -> DataFrame:
@@ -119,13 +127,22 @@ def _verify(bands: DataFrame, known: DataFrame) -> DataFrame:
     spans = spans.selectExpr("*", f"levenshtein({spelled('span')}, {spelled('wording')}) AS edits")
     spans = spans.selectExpr("*", "1D - edits / greatest(size(span), size(wording)) AS score")
     measures = "start + size(span) AS end", "size(wording) - 2 * edits AS explained", "score"
-    return spans.where("score >= min_score").selectExpr(*KEY, "template", "label", "is_phrase", "start", *measures)
+    return spans.selectExpr(*KEY, "template", "label", "is_phrase", "min_score", "low", "high", "start", *measures)
+
+
+def _best_of_nested(bands: DataFrame) -> DataFrame:
+    """Keep the bands that reach their least score and beat all within them, so stray votes do not stretch a match."""
+    merit = F.expr("if(score >= min_score, struct(explained, score, low - high AS narrowness), NULL)")
+    upwards = Window.partitionBy(*KEY, "template", "low").orderBy("high")
+    downwards = Window.partitionBy(*KEY, "template", "high").orderBy(F.desc("low"))
+    bands = bands.repartition(*KEY).withColumn("merit", merit).withColumn("best", F.max("merit").over(upwards))
+    return bands.withColumn("best", F.max("best").over(downwards)).where("merit = best")
 
 
 def _best_of_overlapping(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*KEY, "is_phrase").orderBy("start", "template", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    matches = matches.repartition(*KEY).withColumn("is_apart", F.col("start") >= reach)
+    matches = matches.withColumn("is_apart", F.col("start") >= reach)
     matches = matches.withColumn("cluster", F.count_if("is_apart").over(in_order))
     best_first = Window.partitionBy(*KEY, "is_phrase", "cluster").orderBy(F.desc("explained"), "template", "start")
     return matches.withColumn("rank", F.row_number().over(best_first)).where("is_phrase OR rank = 1")

@@ -51,6 +51,24 @@ def test_edits_move_votes_to_neighbouring_diagonals_and_lower_the_score(spark):
     }
 
 
+@pytest.mark.parametrize(("min_score", "most"), [(0.75, 22), (0.6, 44)])
+def test_an_insertion_may_be_as_long_as_the_least_score_allows(spark, min_score, most):
+    grant = next(plain_words(notice.text) for notice in NOTICES if notice.label == "mit")
+    rows = [(n, " ".join(grant[:33] + ["filler"] * n + grant[33:])) for n in (8, 9, most, most + 1)]
+    found = notices_by_document(find_licenses(frame(spark, rows), min_score=min_score))
+    expected = {n: [(0, 67 + n, "mit", False, pytest.approx(67 / (67 + n)))] for n in (8, 9, most)}
+    assert found == expected | {most + 1: []}
+
+
+def test_stray_votes_neither_stretch_a_notice_nor_join_two(spark):
+    words = [f"w{n}" for n in range(40)]
+    echoes = (["filler"] * 6 + words[36:]) * 4
+    texts = {1: words + echoes, 2: words + echoes + (words[:4] + ["filler"] * 6) * 4 + words}
+    docs = frame(spark, [(n, " ".join(text)) for n, text in texts.items()])
+    found = notices_by_document(find_licenses(docs, [Template("own", " ".join(words))]))
+    assert found == {1: [(0, 40, "own", False, 1.0)], 2: [(0, 40, "own", False, 1.0), (120, 160, "own", False, 1.0)]}
+
+
 def test_no_documents_or_no_templates(spark):
     assert find_licenses(frame(spark, [])).collect() == []
     assert_same_rows(find_licenses(frame(spark, [(1, "MIT License")]), []), [(1, 2, [])])
