@@ -33,7 +33,8 @@ class QualityRules:
 
     A document fails the base rules with fewer than ``min_words`` words, or with over ``max_repeat_percent``
     of them in three-word windows that it has twice. A line is boilerplate if more than ``max_line_documents``
-    documents of a host have it, and also more than ``max_line_share`` of them. A document is depleted if
+    documents of a host have it, and also more than ``max_line_share`` of them. In more than
+    ``line_documents_ceiling`` of them it is boilerplate however large the host is. A document is depleted if
     more than ``max_boilerplate_percent`` of its words are in such lines.
     """
 
@@ -43,6 +44,7 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     max_boilerplate_percent: int = 50
+    line_documents_ceiling: int = 100
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -94,9 +96,11 @@ def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
     lines = measured.select(*KEY, "host", "content", F.inline("lines"))
     lines = lines.withColumn("host_line", F.xxhash64("host", "line_hash"))
     spread = lines.groupBy("host_line", "host").agg(F.count_distinct("content").alias("n_documents"))
-    recurring = store(spread.where(F.col("n_documents") > rules.max_line_documents))
+    above_ceiling = F.col("n_documents") > rules.line_documents_ceiling
+    above_share = F.expr(f"n_documents > {rules.max_line_share} * host_documents")
+    recurring = store(spread.where((F.col("n_documents") > rules.max_line_documents) | above_ceiling))
     hosts = measured.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
-    frequent = skew_join(recurring, hosts, "host").where(f"n_documents > {rules.max_line_share} * host_documents")
+    frequent = skew_join(recurring, hosts, "host").where(above_share | above_ceiling)
     places = lines.select(*KEY, "host_line", "line_no", "line_words")
     return skew_join(places, store(frequent.select("host_line")), "host_line")
 

@@ -38,5 +38,14 @@ def test_boilerplate_goes_and_takes_depleted_documents_with_it(spark):
     assert_same_rows(kept.select("doc_id", "text", "n_chars"), [(n, text, len(text)) for n, text in expected.items()])
 
 
+def test_a_banner_goes_although_it_is_in_a_small_share_of_a_large_host(spark):
+    above = [(n, f"{prose('banner', 40)}\n{prose(n, 20)}", "large") for n in range(101)]
+    at_ceiling = [(n, f"{prose('quote', 40)}\n{prose(n, 20)}", "large") for n in range(200, 300)]
+    others = [(n, f"note {n}", "large") for n in range(1_000, 12_000)]
+    judged = judge_quality(frame(spark, above + at_ceiling + others)).where("doc_id < 1000")
+    expected = [(row[0], [0], False) for row in above] + [(row[0], [], True) for row in at_ceiling]
+    assert_same_rows(judged.select("doc_id", "boilerplate_lines", "kept"), expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert judge_quality(frame(spark, [])).collect() == []
