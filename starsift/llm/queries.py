@@ -14,11 +14,14 @@ from starsift.llm.chat_trees import format_conversations, read_conversations
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.license_scan import find_licenses
 from starsift.llm.line_dedup import dedup_lines
+from starsift.llm.manifest import build_manifest, verify_documents
 from starsift.llm.quality import MEASURES, judge_quality
+from starsift.llm.quality_classifier import classify_quality
 from starsift.llm.repeated_spans import remove_repeated_spans
 from starsift.llm.secret_scan import find_secrets
 from starsift.llm.simhash import near_duplicate_groups
 from starsift.llm.tables import read_table
+from starsift.llm.token_alignment import align_documents
 from starsift.workspace import scratch_path
 
 
@@ -139,3 +142,28 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         f"array_join(transform(removed, r -> {link}), ',') AS removed_lines",
         "text",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from those labelled good. The labels of a fifth of the ids are held out."""
+    held_out = "(crc32(string(doc_id)) % 5 = 0) IS TRUE"
+    trusted = read_table(spark, data_dir, "labels").where(f"quality = 1 AND NOT {held_out}")
+    scores = classify_quality(read_table(spark, data_dir, "documents"), trusted)
+    return scores.selectExpr("doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.3D) AS predicted")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two default tokenizers align in each document, and how usual its links are in the corpus."""
+    return align_documents(read_table(spark, data_dir, "documents")).selectExpr(
+        *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
+        "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256",
+    )
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs``, and report for each document whether it is unchanged in a ``copy`` of them."""
+    return verify_documents(copy, build_manifest(docs)).selectExpr(
+        *("doc_id", "leaf", "subroot", "root"),
+        "sha2(array_join(transform(proof, step -> step.before || step.after), ''), 256) AS proof_sha256",
+        *("folded_root", "verified"),
+    )

@@ -90,15 +90,20 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text, in which special tokens are recognised."""
-        return np.array(self._ids(text), self.id_type)
+        return np.array(self._ids(text, recognised="all"), self.id_type)
 
-    def _ids(self, text: str) -> list[int]:
+    def encode_plain(self, text: str) -> list[int]:
+        """The token ids of a text, in which the strings of special tokens are text like any other."""
+        return self._ids(text, recognised=set())
+
+    def _ids(self, text: str, recognised: str | set) -> list[int]:
         # tiktoken is eight times as fast, but its pattern engine gives up on runs of a million spaces.
         if self._ranked:
             try:
-                return self._fast.encode(text, allowed_special="all", disallowed_special=())
+                return self._fast.encode(text, allowed_special=recognised, disallowed_special=())
             except ValueError:
                 pass
+        self._general.encode_special_tokens = not recognised
         return self._general.encode(text, add_special_tokens=False).ids
 
     def decode(self, ids: pa.ListArray) -> list[str]:

@@ -1,11 +1,19 @@
 """Slow and plain versions of the operators."""
 
+import hashlib
+import os
 import re
 from collections import Counter, defaultdict
+from itertools import accumulate, product
+from pathlib import Path
 
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from starsift.llm.license_templates import PHRASES
+from starsift.llm.token_groups import DEFAULT_PIECE_FILE
+from starsift.llm.vocabulary import DEFAULT_FILE
 from tests.llm.corpus import in_corpus_order
 
 
@@ -139,3 +147,75 @@ def pattern_findings(text):
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 16]
     return sorted(found, key=lambda finding: finding[1])
+
+
+def token_groups(texts):
+    """For each text its groups as ``(A ids, B ids)``, from both libraries run on the whole text."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    first = Tokenizer.from_file(str(folder / DEFAULT_FILE))
+    second = SentencePieceProcessor(model_file=str(folder / DEFAULT_PIECE_FILE))
+    first.encode_special_tokens = True
+
+    def spelled(piece):
+        is_byte = re.fullmatch("<0x..>", piece)
+        return bytes([int(piece[3:5], 16)]) if is_byte else piece.replace("\u2581", " ").encode()
+
+    for text in texts:
+        a, b = first.encode(f" {text}", add_special_tokens=False), second.encode(text or "")
+        pieces, groups = [spelled(second.id_to_piece(number)) for number in b], [([], [])]
+        if text and b"".join(pieces) == f" {text}".encode():
+            # A byte-level token has one character for each of its bytes.
+            ends = [dict(zip(accumulate(map(len, parts)), ids)) for parts, ids in ((a.tokens, a.ids), (pieces, b))]
+            for offset in sorted(ends[0] | ends[1]):
+                for side, by_end in zip(groups[-1], ends):
+                    side += [by_end[offset]] if offset in by_end else []
+                groups += [([], [])] if offset in ends[0] and offset in ends[1] else []
+        yield groups[:-1]
+
+
+def alignments(rows):
+    """``(doc_id, n_a, n_b, n_groups, n_links, groups, n_best, count_sum)`` per row, and the count of each pair."""
+    by_row = list(token_groups(row[1] for row in rows))
+    links = [Counter(pair for a, b in groups for pair in product(a, b)) for groups in by_row]
+    counts, highest, results = Counter(pair for own in links for pair in own), Counter(), []
+    for (a, _), count in counts.items():
+        highest[a] = max(highest[a], count)
+    for row, groups, own in zip(rows, by_row, links):
+        sizes = (sum(len(group[side]) for group in groups) for side in (0, 1))
+        written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        n_best = sum(n for pair, n in own.items() if counts[pair] == highest[pair[0]])
+        count_sum = sum(n * counts[pair] for pair, n in own.items())
+        results.append((row[0], *sizes, len(groups), own.total(), written, n_best, count_sum))
+    return results, counts
+
+
+def sha256(data):
+    return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
+
+
+def leaf_digest(*fields):
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields))
+
+
+def merkle_tree(digests, fan_out):
+    """The root over some digests, and for each of them its steps as ``{before, after}``."""
+    places, proofs = list(range(len(digests))), [[] for _ in digests]
+    while len(digests) > 1:
+        runs = [digests[start : start + fan_out] for start in range(0, len(digests), fan_out)]
+        for proof, (run, own) in zip(proofs, (divmod(place, fan_out) for place in places)):
+            proof.append({"before": "".join(runs[run][:own]), "after": "".join(runs[run][own + 1 :])})
+        digests, places = [sha256("".join(run)) for run in runs], [place // fan_out for place in places]
+    return digests[0], proofs
+
+
+def merkle_proofs(leaves, fan_out=16):
+    """The root over ``(source, doc_id, leaf)`` rows, and ``(doc_id, rank, leaf, subroot, proof)`` for each."""
+    sources, results = defaultdict(list), []
+    for source, doc_id, leaf in sorted(leaves, key=lambda row: [(value is not None, value) for value in row]):
+        sources[source].append((doc_id, leaf))
+    trees = [merkle_tree([leaf for _, leaf in members], fan_out) for members in sources.values()]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    for members, (subroot, proofs), onward in zip(sources.values(), trees, upper):
+        for (doc_id, leaf), proof in zip(members, proofs):
+            results.append((doc_id, len(results), leaf, subroot, proof + onward))
+    return root, results

@@ -13,11 +13,18 @@ TINY = {
     "decontamination.MAX_BITMAP_BITS": 256,
     "license_scan.BROADCAST_WORDS": 0,
     "line_dedup.BLOCK_CHARS": 300,
+    "manifest.WIDEST_LEVEL": 2,
     "repeated_spans.SHARE_STRETCHES": 3,
     "repeated_spans.BLOCK_WINDOWS": 997,
     "simhash.SAMPLE_STEP": 2,
     "simhash.SAMPLED_PER_SHARD": 16,
+    "token_alignment.BROADCAST_PAIRS": -1,
+    "token_alignment.SHARD_PAIRS": 300,
+    "token_alignment.SLICE_ROWS": 400,
+    "token_alignment.TALLY_PAIRS": 200,
+    "token_groups.MEMO_BYTES": 100_000,
     "vantage_trees.LEAF_SIZE": 12,
+    "vector_sums.FAN_IN": 2,
     "warc.FILE_RECORDS": 4,
     "warc.READ_BLOCK_BYTES": 100_000,
     "warc_format.MAX_REQUEST_BYTES": 600,

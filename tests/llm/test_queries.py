@@ -7,6 +7,7 @@ from base64 import b32encode
 from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from pathlib import Path
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from starsift.llm.tables import read_table
 from starsift.llm.vocabulary import DEFAULT_FILE
 from starsift.workspace import scratch_scope
 from tests.llm import brute_force
+from tests.llm.brute_force import sha256
 from tests.support.results import assert_same_rows, rows_of
 
 
@@ -36,6 +38,8 @@ QUERIES = [
     queries.token_digests,
     queries.benchmark_overlap,
     queries.duplicate_lines,
+    queries.quality_scores,
+    queries.tokenizer_alignment,
 ]
 
 
@@ -62,10 +66,6 @@ def docs(table):
     return table("documents", "doc_id", "text")
 
 
-def sha256(data):
-    return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
-
-
 def test_chat_round_trip(leading_columns, table):
     expected = []
     for conv_id, rows in groupby(sorted(table("conversations", "conv_id", "turn", "role", "text")), lambda row: row[0]):
@@ -147,3 +147,29 @@ def test_duplicate_lines(leading_columns, docs):
     removals = brute_force.deduplicated_lines(docs, *EditBudget())
     found = [(*row[:3], row[5]) for row in leading_columns(queries.duplicate_lines, 6)]
     assert_same_rows(found, [(doc_id, n_lines, len(removed), text) for doc_id, n_lines, removed, text in removals])
+
+
+def test_quality_scores(leading_columns, docs, table):
+    scored = {doc_id: rest for doc_id, *rest in leading_columns(queries.quality_scores, 4)}
+    assert len(scored) == len(docs)
+    for doc_id, (held_out, score, predicted) in scored.items():
+        assert held_out == (crc32(str(doc_id).encode()) % 5 == 0) and 0 <= score <= 1 and predicted == (score >= 0.3)
+    labels = table("labels", "doc_id", "quality")
+    for label in (0, 1):
+        guesses = [scored[doc_id][2] for doc_id, quality in labels if quality == label and scored[doc_id][0]]
+        assert guesses.count(label) >= 0.85 * len(guesses)
+
+
+def test_quality_scores_use_neither_held_out_nor_negative_labels(spark, leading_columns, sample_dir, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(Path(sample_dir, "documents.parquet"))
+    changed = "IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, nullif(quality, 0)) AS quality"
+    read_table(spark, sample_dir, "labels").selectExpr("doc_id", changed).write.parquet(f"{tmp_path}/labels.parquet")
+    scores = {doc_id: score for doc_id, _, score in leading_columns(queries.quality_scores, 3)}
+    again = queries.quality_scores(spark, str(tmp_path)).select("doc_id", "score")
+    assert dict(rows_of(again)) == pytest.approx(scores, abs=1e-6)
+
+
+def test_tokenizer_alignment(leading_columns, docs):
+    aligned, _ = brute_force.alignments(docs)
+    expected = [(*counts, n_best, total, groups and sha256(groups)) for *counts, groups, n_best, total in aligned]
+    assert_same_rows(leading_columns(queries.tokenizer_alignment, 8), expected)
