@@ -15,19 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.llm import bpe
 from starsift.llm.decontamination import decontaminate
 from starsift.llm.line_dedup import remove_duplicate_lines
-from starsift.llm.quality import apply_quality_rules
+from starsift.llm.quality import QualityRules, apply_quality_rules
 from starsift.llm.simhash import drop_near_duplicates
 from starsift.llm.tables import read_table, store
+from starsift.workspace import outlive_scope, release, scratch_scope
+
+RULES = QualityRules()
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip each source's boilerplate, and drop short, repetitive and depleted documents, null texts among them."""
-    return apply_quality_rules(docs)
+    return apply_quality_rules(docs, RULES)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one within two edits. Every row stays, even if no text is left."""
-    return remove_duplicate_lines(docs)
+    """Remove lines that repeat an earlier one within two edits, and drop the documents that this depletes.
+
+    The limits are those of the quality rules. A document that loses no line stays, even if it is null or empty.
+    """
+    return remove_duplicate_lines(docs, min_words=RULES.min_words, max_lost_percent=RULES.max_boilerplate_percent)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +63,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again.
+
+    Once a result is stored, the stage's scratch tables and the result before it are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            result = outlive_scope(store(stage(spark, docs, sf_dir)))
+        release(docs)
+        docs = result
     return docs

@@ -37,6 +37,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     similarity.find_similar_businesses,
     content.train_content_model,
     content.predict_content_matches,
+    content.find_similar_profiles,
+    content.recommend_from_profiles,
     collaborative.train_neighbourhood_model,
     collaborative.predict_stars,
     collaborative.store_item_model,
@@ -50,9 +52,13 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     communities.store_user_circles,
     communities.store_user_influence,
     communities.suggest_user_links,
+    communities.store_graph_blocks,
+    communities.store_community_evolution,
     learning.learn_factors,
     learning.learn_text_stars,
     learning.learn_covisits,
+    learning.learn_adjusted_stars,
+    learning.learn_categories,
     feeds.follow_review_feed,
     feeds.follow_feed_quality,
     reviews.follow_monthly_reviews,

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.operators.graph.blocks import describe_blocks
 from starsift.operators.graph.communities import label_propagation, member_lists, with_positions
 from starsift.operators.graph.covisits import covisit_edges, covisit_graph
+from starsift.operators.graph.evolution import community_evolution
 from starsift.operators.graph.girvan_newman import girvan_newman
 from starsift.operators.graph.louvain import louvain
 from starsift.operators.graph.model import Graph
@@ -13,7 +15,7 @@ from starsift.operators.graph.pagerank import pagerank
 from starsift.operators.graph.paths import edge_betweenness
 from starsift.operators.graph.suggestions import suggest_links
 from starsift.operators.graph.triangles import triangle_communities
-from starsift.sources.readers import read_visits
+from starsift.sources.readers import read_reviews, read_visits
 from starsift.sources.reports import write_betweenness_report, write_community_report
 from starsift.sources.versions import Versions, claim
 from starsift.sources.writers import write_table
@@ -103,3 +105,15 @@ def suggest_user_links(
 ) -> DataFrame:
     """Store for each linked user the people they are not linked to, but share the most telling neighbours with."""
     return _store_by_user(suggest_links(covisit_graph(read_visits(spark, visits), min_common), n_suggestions), output)
+
+
+def store_graph_blocks(spark: SparkSession, min_common: int, visits: str, output: str) -> DataFrame:
+    """Store each link's block, and whether losing the link or one of its users would split the graph."""
+    return write_table(describe_blocks(covisit_graph(read_visits(spark, visits), min_common)), output)
+
+
+def store_community_evolution(
+    spark: SparkSession, min_common: int, reviews: str, output: str, iterations: int = 5
+) -> DataFrame:
+    """Store the reviewer communities of every year, each with the community of the year before that it comes from."""
+    return write_table(community_evolution(read_reviews(spark, reviews), min_common, iterations), output)

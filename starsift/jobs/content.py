@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.recommend.content import build_profiles, matching_pairs
+from starsift.operators.recommend.neighbour_descent import Descent
+from starsift.operators.recommend.profile_search import recommend_by_content, similar_profiles
 from starsift.sources.models import read_content_model, write_content_model
 from starsift.sources.readers import read_pairs, read_reviews, read_stopwords
-from starsift.sources.writers import write_json_lines
+from starsift.sources.writers import write_json_lines, write_table
 
 
 def train_content_model(
@@ -24,3 +26,31 @@ def predict_content_matches(
 ) -> DataFrame:
     """Score user and business pairs against a saved content model and write those that match."""
     return write_json_lines(matching_pairs(read_pairs(spark, pairs), read_content_model(spark, model), min_sim), output)
+
+
+def find_similar_profiles(
+    spark: SparkSession, model: str, output: str, n_neighbours: int = 5, n_trees: int = 8, exact: bool = False
+) -> DataFrame:
+    """Store for each business of a saved content model those that are described in the most similar words.
+
+    More trees miss fewer of the best. An exact search misses none, but compares all pairs.
+    """
+    descent = None if exact else Descent(n_trees)
+    return write_table(similar_profiles(read_content_model(spark, model), n_neighbours, descent), output)
+
+
+def recommend_from_profiles(
+    spark: SparkSession,
+    model: str,
+    reviews: str,
+    output: str,
+    n_businesses: int = 5,
+    n_trees: int = 8,
+    exact: bool = False,
+) -> DataFrame:
+    """Store for each user of a saved content model the best matching businesses that they have not reviewed.
+
+    More trees miss fewer of the best. An exact search misses none, but compares all pairs.
+    """
+    saved, descent = read_content_model(spark, model), None if exact else Descent(n_trees)
+    return write_table(recommend_by_content(saved, read_reviews(spark, reviews), n_businesses, descent), output)

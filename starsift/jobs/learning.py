@@ -1,15 +1,18 @@
-"""Jobs that learn a model from all reviews but those of one year, save it, and apply the saved model."""
+"""Jobs that learn from the reviews. Those with a held-out year save their model and apply the saved one to it."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.operators.learning.categories import propose_categories
 from starsift.operators.learning.factors import FactorModel, fit_factors
 from starsift.operators.learning.text_stars import fit_text_model, predict_from_text
-from starsift.operators.recommend.ratings import PAIR, distinct_pairs, latest_ratings, split_by_year
+from starsift.operators.recommend.content import business_profiles
+from starsift.operators.recommend.offsets import adjusted_stars
+from starsift.operators.recommend.ratings import PAIR, distinct_pairs, latest_ratings, rating_matrix, split_by_year
 from starsift.operators.recommend.top_lists import fit_covisit_model, recommend_by_covisits
-from starsift.sources.readers import read_reviews, read_stopwords
+from starsift.sources.readers import read_businesses, read_reviews, read_stopwords
 from starsift.sources.writers import write_table
 from starsift.workspace import materialize
 
@@ -49,3 +52,19 @@ def learn_covisits(
     pairs = materialize(distinct_pairs(training))
     saved = write_table(fit_covisit_model(pairs, n_partners, min_common), model)
     return write_table(recommend_by_covisits(pairs, saved, n_businesses), output)
+
+
+def learn_adjusted_stars(spark: SparkSession, reviews: str, output: str, shrinkage: float = 5.0) -> DataFrame:
+    """Separate each business's quality from how harsh its raters are, and store comparable stars for both sides.
+
+    ``shrinkage`` pulls every offset towards zero like so many ratings of the overall mean.
+    """
+    return write_table(adjusted_stars(rating_matrix(read_reviews(spark, reviews)), shrinkage), output)
+
+
+def learn_categories(
+    spark: SparkSession, reviews: str, businesses: str, stopwords: str, output: str, n_categories: int = 3
+) -> DataFrame:
+    """Learn categories from review words, and propose some for every reviewed business without looking at its own."""
+    profiles = business_profiles(read_reviews(spark, reviews), read_stopwords(spark, stopwords))
+    return write_table(propose_categories(profiles, read_businesses(spark, businesses), n_categories), output)

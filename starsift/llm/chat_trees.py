@@ -2,12 +2,14 @@
 
 A *sequence* is one tree laid out depth-first, with a node for each turn. A token's position id is its
 position in its own conversation, and it attends to the earlier tokens of its node and to the intervals of
-the node's ancestors. A model therefore sees each conversation exactly as if it stood alone.
+the node's ancestors. A model therefore sees each conversation exactly as if it stood alone. Conversations with
+the same turns are one *path*, which is laid out once with their number, however many they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain
 
@@ -24,111 +26,138 @@ from starsift.llm.tables import store
 from starsift.llm.vocabulary import Vocabulary, broadcast_vocabulary
 from starsift.operators.skew import skew_join
 
-# The conversations below a node go to one task unless they have more bytes than this, a few sequences' worth.
-GROUP_BYTES = 256_000
-# A sequence lists at most this many conversations. Further copies begin another.
-SEQUENCE_CONVERSATIONS = 4096
-
 SEQUENCES = f"""
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    nodes array<struct<start: int, end: int, parent: int, n_conversations: int, ancestors: {SPANS}>>,
-    conversations array<struct<conv_id: long, last_node: int>>"""
+    nodes array<struct<start: int, end: int, parent: int, n_conversations: long, ancestors: {SPANS}>>,
+    paths array<struct<path_id: binary, last_node: int, n_conversations: long>>"""
 
 _ROWS_AT_ONCE = 64
-# What a turn weighs besides its role and text.
-_TURN_BYTES = 32
 
 
-def format_conversations(turns: DataFrame, tokenizer_path: str | None = None, max_tokens: int = 32_768) -> DataFrame:
-    """Turn rows of ``(conv_id, turn, role, text)`` into ``SEQUENCES`` for training.
+@dataclass(frozen=True)
+class ChatTrees:
+    """The ``SEQUENCES`` to train on, and ``members``: the ``path_id`` of each ``conv_id``."""
+
+    sequences: DataFrame
+    members: DataFrame
+
+    def by_conversation(self, by_path: DataFrame) -> DataFrame:
+        """Turn a row per ``path_id`` into a row per ``conv_id``."""
+        return skew_join(self.members, by_path, "path_id").drop("path_id")
+
+
+def format_conversations(turns: DataFrame, tokenizer_path: str | None = None, max_tokens: int = 32_768) -> ChatTrees:
+    """Turn rows of ``(conv_id, turn, role, text)`` into sequences for training.
 
     The template's markers are tokens of their own, after the vocabulary's. The loss mask covers the text of
-    assistant turns, and a node's ``n_conversations`` is the weight that makes up for sharing it. A tree of more
-    than ``max_tokens`` goes on in further sequences, each with the ancestors it needs, and a conversation that
-    is longer by itself gets a sequence of its own: nothing is cut.
+    assistant turns, and a node's ``n_conversations`` is the weight that makes up for sharing it. Only a tree of
+    more than ``max_tokens`` goes on in further sequences, each with the ancestors it needs, and a conversation
+    that is longer by itself gets a sequence of its own: nothing is cut.
 
     A null text or role is empty, and rows with a null id are one conversation. Turns are ordered by number,
     null first, then by role and text, and a repeated row is a repeated turn. Different texts with one number
     and role are all kept, but may be shared less. Other columns are ignored, and an empty table gives no rows.
     """
+    vocabulary = broadcast_vocabulary(turns.sparkSession, tokenizer_path, chat_template.MARKERS)
     said = [text_or_empty("role").alias("role"), text_or_empty().alias("text")]
     # Inside a struct, a null id joins like any other.
     turns = turns.select(F.expr("struct(bigint(conv_id) AS conv_id) AS conversation"), "turn", *said)
-    groups = _groups(turns)
+    outlines = store(_outlines(turns, longest_token=Vocabulary(vocabulary).byte_lengths.max()))
+    chosen = _one_of_each_path(outlines, max_tokens)
 
-    # Only conversations that have a turn to share are shuffled again. Sorting by path walks their tree depth-first.
-    alone = _paths(turns.join(groups, "conversation", "left_anti").withColumn("group", F.xxhash64("conversation")))
-    related = _paths(turns.join(groups, "conversation")).repartition("group")
-    walk = alone.union(related.sortWithinPartitions("group", "path", "conv_id"))
-    vocabulary = broadcast_vocabulary(turns.sparkSession, tokenizer_path, chat_template.MARKERS)
-    return map_partitions(walk, partial(_lay_out, shipped=vocabulary, max_tokens=max_tokens), SEQUENCES)
+    # Only paths that have a turn to share are shuffled again. Sorting them walks their tree depth-first.
+    alone = _paths(turns, chosen.where("group IS NULL")).withColumn("group", F.xxhash64("path_id"))
+    related = _paths(turns, chosen.where("group IS NOT NULL")).repartition("group")
+    walk = alone.union(related.sortWithinPartitions("group", "path", "path_id"))
+    sequences = map_partitions(walk, partial(_lay_out, shipped=vocabulary, max_tokens=max_tokens), SEQUENCES)
+    return ChatTrees(sequences, outlines.select("conversation.conv_id", "path_id"))
 
 
-def read_conversations(sequences: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Decode what each conversation's last token attends to, as ``(conv_id, formatted, turns, loss_text)``.
+def read_paths(sequences: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Decode what each path's last token attends to, as ``(path_id, formatted, turns, loss_text)``.
 
-    ``turns`` lists roles and texts, and ``loss_text`` is all text under the loss mask, unescaped.
+    ``turns`` lists roles and texts, and ``loss_text`` is all text under the loss mask, unescaped. Null roles and
+    texts come back empty, and repeated or very long turns whole and in their order. A repeated sequence gives
+    its rows again. Other columns are ignored, and an empty table gives no rows.
     """
     vocabulary = broadcast_vocabulary(sequences.sparkSession, tokenizer_path, chat_template.MARKERS)
-    schema = "conv_id long, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
-    needed = sequences.select("token_ids", "loss_mask", "nodes", "conversations")
+    schema = "path_id binary, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
+    needed = sequences.select("token_ids", "loss_mask", "nodes", "paths")
     return map_partitions(needed, partial(_read_back, shipped=vocabulary), schema)
 
 
-def _paths(turns: DataFrame) -> DataFrame:
-    """Return ``(conv_id, group, path)`` with the roles and texts of each conversation in order."""
+def read_conversations(trees: ChatTrees, tokenizer_path: str | None = None) -> DataFrame:
+    """Like ``read_paths``, odd rows included, but with a row for each ``conv_id``; a null id has one too."""
+    return trees.by_conversation(read_paths(trees.sequences, tokenizer_path))
+
+
+def _paths(turns: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Replace each chosen conversation by its ``path``: its roles and texts in order."""
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     path = F.transform(in_order, lambda turn: turn.dropFields("turn")).alias("path")
-    return turns.groupBy("conversation", "group").agg(path).select("conversation.conv_id", "group", "path")
+    return turns.join(chosen, "conversation").groupBy(chosen.columns).agg(path).drop("conversation")
 
 
-def _outlines(turns: DataFrame) -> DataFrame:
-    """Return ``(conversation, n_bytes, nodes)``, where a node is a hash of the turns up to its own."""
-    n_bytes = F.octet_length("role") + F.octet_length("text") + _TURN_BYTES
-    hashed = turns.select("conversation", "turn", "role", F.xxhash64("text").alias("said"), n_bytes.alias("n_bytes"))
+def _outlines(turns: DataFrame, longest_token: int) -> DataFrame:
+    """Return ``(conversation, path_id, nodes, weight)``, where a node is a hash of the turns up to its own.
+
+    The last turn has at least ``weight`` tokens: two markers, and one for each word that a space ends.
+    """
+    least_tokens = f"2 + greatest(regexp_count(text, '[!-~] '), octet_length(text) DIV {longest_token}) AS weight"
+    hashed = turns.selectExpr("conversation", "turn", "role", "unhex(left(sha2(text, 256), 32)) AS said", least_tokens)
     in_order = Window.partitionBy("conversation").orderBy("turn", "role", "said")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Turns that tie are ordered by digest here and by text in a path, so a tie is part of the path's id.
+    steps = "to_json(sort_array(collect_list((depth, role, said, is_tied))))"
     return (
         hashed.withColumn("depth", F.row_number().over(in_order))
+        .withColumn("is_tied", F.struct("turn", "role") == F.lag(F.struct("turn", "role")).over(in_order))
         .withColumn("node", F.bit_xor(F.xxhash64("depth", "role", "said")).over(so_far))
         .groupBy("conversation")
-        .agg(F.sum("n_bytes").alias("n_bytes"), F.expr("sort_array(collect_list((depth, node))).node AS nodes"))
+        .agg(
+            F.expr(f"unhex(left(sha2({steps}, 256), 32)) AS path_id"),
+            F.expr("sort_array(collect_list((depth, node))).node AS nodes"),
+            F.max_by("weight", "depth").alias("weight"),
+        )
     )
 
 
-def _groups(turns: DataFrame) -> DataFrame:
-    """Return ``(conversation, group)`` for the conversations that begin like another, without shuffling any text.
+def _one_of_each_path(outlines: DataFrame, max_tokens: int) -> DataFrame:
+    """Return ``(conversation, path_id, n_conversations, group)``, with a group for paths that begin like another.
 
-    They are grouped by first turn. Below a node that is too heavy, its subtrees and the copies that end there
-    are dealt out.
+    They are grouped by first turn. Where their last turns alone prove that the tree below a node has more than
+    ``max_tokens``, its subtrees are dealt into several groups.
     """
-    nodes = store(_outlines(turns)).selectExpr("*", "posexplode(nodes) AS (level, node)")
-    nodes = nodes.selectExpr("conversation", "n_bytes", "level", "node", "get(nodes, level + 1) AS child")
+    first = F.min(F.struct("conversation", "nodes", "weight")).alias("first")
+    paths = outlines.groupBy("path_id").agg(first, F.count("*").alias("n_conversations"))
+    paths = store(paths.select("path_id", "n_conversations", "first.*"))
+    nodes = paths.selectExpr("*", "posexplode(nodes) AS (level, node)")
+    nodes = nodes.selectExpr("conversation", "weight", "level", "node", "get(nodes, level + 1) AS child")
     weights = nodes.groupBy("node").agg(
-        F.expr(f"least(ceil(sum(n_bytes) / {GROUP_BYTES}), count(*)) AS n_shares"),
+        F.expr(f"least(ceil(sum(weight) / {max_tokens}), count(*)) AS n_shares"),
         F.expr("count_if(level = 0) > 1 AS is_shared_root"),
     )
     forks = weights.where("is_shared_root OR n_shares > 1").select("node", "n_shares")
-    group = "xxhash64(node, pmod(coalesce(child, xxhash64(conversation)), n_shares))"
-    placed = skew_join(nodes, forks, "node").groupBy("conversation")
-    return store(placed.agg(F.expr(f"max_by({group}, level) AS group")))
+    group = "max_by(xxhash64(node, pmod(zeroifnull(child), n_shares)), level) AS group"
+    groups = skew_join(nodes, forks, "node").groupBy("conversation").agg(F.expr(group))
+    return store(paths.drop("nodes", "weight").join(groups, "conversation", "left"))
 
 
 class _Sequence:
-    """A tree that grows along its rightmost path, as conversations arrive in depth-first order."""
+    """A tree that grows along its rightmost path, as paths arrive in depth-first order."""
 
     def __init__(self) -> None:
-        self.nodes, self.conversations, self.n_tokens = [], [], 0
+        self.nodes, self.paths, self.n_tokens = [], [], 0
         self._path, self._pieces = [], []
 
-    def add(self, conv_id: int | None, turns: list[tuple[np.ndarray, bool]], n_shared: int) -> None:
-        """Add a conversation, as token ids and whether they are trained on; ``n_shared`` turns are the last one's."""
+    def add(self, path_id: bytes, n_conversations: int, turns: list[tuple[np.ndarray, bool]], n_shared: int) -> None:
+        """Add a path, as token ids and whether they are trained on; ``n_shared`` turns are the last one's."""
         del self._path[n_shared:]
         for ids, is_trained in turns[len(self._path) :]:
             self._add_node(ids, is_trained)
         for node in self._path:
-            self.nodes[node]["n_conversations"] += 1
-        self.conversations.append({"conv_id": conv_id, "last_node": self._path[-1]})
+            self.nodes[node]["n_conversations"] += n_conversations
+        self.paths.append({"path_id": path_id, "last_node": self._path[-1], "n_conversations": n_conversations})
 
     def _add_node(self, ids: np.ndarray, is_trained: bool) -> None:
         parent = self._path[-1] if self._path else None
@@ -144,7 +173,7 @@ class _Sequence:
     def row(self) -> dict:
         ids, positions, loss = map(np.concatenate, zip(*self._pieces))
         tokens = {"token_ids": ids, "position_ids": positions, "loss_mask": loss}
-        return tokens | {"nodes": self.nodes, "conversations": self.conversations}
+        return tokens | {"nodes": self.nodes, "paths": self.paths}
 
 
 def _attended(node: dict) -> list[dict]:
@@ -177,33 +206,33 @@ def _lay_out(batches: Iterator[pa.RecordBatch], shipped: Broadcast, max_tokens:
             turns[n_shared:], last = map(encode, row["path"][n_shared:]), row
             n_new = sum(len(ids) for ids, _ in turns[n_shared:])
             overflows = n_new > 0 and sequence.n_tokens + n_new > max_tokens
-            if sequence.nodes and (n_shared == 0 or overflows or len(sequence.conversations) >= SEQUENCE_CONVERSATIONS):
+            if sequence.nodes and (n_shared == 0 or overflows):
                 yield sequence.row()
                 sequence = _Sequence()
-            sequence.add(row["conv_id"], turns, n_shared)
+            sequence.add(row["path_id"], row["n_conversations"], turns, n_shared)
         if sequence.nodes:
             yield sequence.row()
 
     return _as_columns(sequences())
 
 
-def _conversation_tokens(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
-    """Yield each conversation's id, its tokens, and those of them that are under the loss mask."""
+def _path_tokens(batch: pa.RecordBatch) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """Yield each path's id, its tokens, and those of them that are under the loss mask."""
     tokens = (batch[name].to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
-    for ids, loss, nodes, members in zip(*tokens, batch["nodes"].to_pylist(), batch["conversations"].to_pylist()):
+    for ids, loss, nodes, members in zip(*tokens, batch["nodes"].to_pylist(), batch["paths"].to_pylist()):
         for member in members:
             seen = [slice(span["start"], span["end"]) for span in _attended(nodes[member["last_node"]])]
             own_ids, own_loss = (np.concatenate([values[span] for span in seen]) for values in (ids, loss))
-            yield member["conv_id"], own_ids, own_ids[own_loss]
+            yield member["path_id"], own_ids, own_ids[own_loss]
 
 
 def _read_back(batches: Iterator[pa.RecordBatch], shipped: Broadcast) -> Iterator[dict]:
     vocabulary = Vocabulary(shipped)
-    for some in batched(chain.from_iterable(map(_conversation_tokens, batches)), _ROWS_AT_ONCE):
-        conv_ids, *tokens = zip(*some)
+    for some in batched(chain.from_iterable(map(_path_tokens, batches)), _ROWS_AT_ONCE):
+        path_ids, *tokens = zip(*some)
         formatted, trained = (vocabulary.decode(arrays.lists_of(lists)) for lists in tokens)
         yield {
-            "conv_id": conv_ids,
+            "path_id": path_ids,
             "formatted": formatted,
             "turns": list(map(chat_template.parse_turns, formatted)),
             "loss_text": list(map(chat_template.unescape, trained)),

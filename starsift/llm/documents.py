@@ -50,16 +50,20 @@ def without_lines(text: Column, line_numbers: Column) -> Column:
     return F.when(F.size(line_numbers) > 0, let(F.split(text, "\n"), keep)).otherwise(text)
 
 
-def rows_without_lines(rows: DataFrame, line_numbers: str) -> DataFrame:
-    """Unpack ``keyed_rows`` with lines dropped. A changed text gets a new ``n_chars``, if there is such a column."""
+def rows_without_lines(rows: DataFrame, line_numbers: str, stays: str = "true") -> DataFrame:
+    """Unpack ``keyed_rows`` with lines dropped. A changed text gets a new ``n_chars``, if there is such a column.
+
+    A changed row is kept only if it meets the condition ``stays`` on its new ``text`` and the old ``document.text``.
+    """
     fields = rows.schema["document"].dataType
-    shortened = without_lines(F.col("document.text"), F.col(line_numbers))
+    # A generator keeps the condition from being pushed down, where it would compute the text again.
+    shortened = F.explode(F.array(without_lines(F.col("document.text"), F.col(line_numbers))))
     rows = rows.select("document", shortened.alias("text"), (F.size(line_numbers) > 0).alias("changed"))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in fields.names:
         n_chars = F.when(F.col("changed"), F.length("text").cast(fields["n_chars"].dataType))
         document = document.withField("n_chars", n_chars.otherwise(F.col("document.n_chars")))
-    return rows.select(document.alias("document")).select("document.*")
+    return rows.where(f"IF(changed, {stays}, true)").select(document.alias("document")).select("document.*")
 
 
 def plain_words(text: Column) -> Column:

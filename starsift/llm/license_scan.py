@@ -3,7 +3,10 @@
 Every word k-gram of a document that a template also has votes for a *diagonal*: its place in the document
 less its place in the template. An intact notice puts all votes on one diagonal, and each inserted or
 dropped word moves the rest to the next. Diagonals are merged into bands, up to the width that the least
-score allows for the template, and the words that a band spans are compared with the template.
+score allows for the template, and the document's words along a band are compared with the template.
+
+An edit spoils at most k of a notice's k-grams, so a notice that reaches the least score has a known least
+number of votes in its band (Ukkonen, 1992). Each template takes the largest k for which that is one or more.
 """
 
 from __future__ import annotations
@@ -11,34 +14,39 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.documents import KEY, keyed_texts, plain_words
+from starsift.llm.documents import KEY, keyed_texts, let, plain_words
 from starsift.llm.license_templates import TEMPLATES, Template
 from starsift.llm.tables import store
+from starsift.operators.bloom import probably_in
 
 GRAM_WORDS = 3
 # Templates of up to this many words in all are broadcast. More are joined by a shuffle.
 BROADCAST_WORDS = 1_000_000
+# Keeps a score that equals its limit from falling short by rounding.
+_SLIGHTLY = 1e-9
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = 0.75) -> DataFrame:
     """Return ``(doc_id, n_words, matches)`` for each row.
 
     A match has ``start`` and ``end`` (words of ``plain_words`` from 0, end exclusive), ``label``, ``is_phrase``
-    and a ``score``: one less the word edits per word between span and template. Every place of a phrase is a
-    match. A notice needs ``min_score``, and of overlapping notices only the one that explains the most words
-    stays; a tie goes to the earlier template. A span reaches from vote to vote, and a diagonal counts from two
-    votes on, such as four unedited words in a row give; a template of up to three words needs one.
+    and a ``score``: one less the word edits between span and template, per word of the longer. Every place of a
+    phrase is a match. A notice is its span of best score, the shortest on a tie, and needs ``min_score``. Of
+    overlapping notices and names only the one that explains the most words stays; a tie goes to the earlier template.
 
     A null or empty text has no words. Null ids are scanned like any other, and repeated rows get equal results.
     Other columns are ignored, an empty table gives no rows, and texts of any length are scanned whole.
     """
-    known = store(_template_table(docs.sparkSession, templates, min_score))
-    scanned = store(_scan(docs, known))
+    if not 0 < min_score <= 1:
+        raise ValueError("min_score must be above 0 and at most 1")
+    texts, known = keyed_texts(docs), store(_template_table(docs.sparkSession, templates, min_score))
+    scanned = store(_scan(texts, known))
     votes = scanned.where("template IS NOT NULL").drop("doc_id", "n_words").distinct().repartition(*KEY)
-    matches = _best_of_overlapping(_best_of_nested(_verify(_merge_diagonals(votes), known)))
+    bands = _with_words(_merge_diagonals(votes), texts)
+    matches = _best_of_overlapping(_best_of_nested(_verify(bands, known)))
     found = matches.groupBy(KEY).agg(F.expr("sort_array(collect_list((start, end, label, is_phrase, score))) matches"))
     rows = scanned.where("template IS NULL").join(store(found), KEY, "left")
     return rows.selectExpr("doc_id", "n_words", "coalesce(matches, array()) AS matches")
@@ -46,93 +54,124 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], min_score: float) -> DataFrame:
     listed = json.dumps([{"template": number, **template._asdict()} for number, template in enumerate(templates)])
-    schema = "array<struct<template: int, label: string, text: string, is_phrase: boolean>>"
+    schema = "array<struct<template: int, label: string, text: string, is_phrase: boolean, is_name: boolean>>"
     table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), schema)))
     table = table.withColumn("wording", plain_words(F.col("text"))).where("size(wording) > 0").drop("text")
+    table = table.selectExpr("*", "size(wording) AS extent", f"if(is_phrase OR is_name, 1D, {min_score}D) AS min_score")
     # Insertions lengthen the span, so a notice can bear more of them than of any other edit.
-    most_inserted = f"ceil(size(wording) / {max(min_score, 1e-9)}D) - size(wording)"
-    return table.selectExpr(
-        "*",
-        f"least(size(wording), {GRAM_WORDS}) AS width",
-        f"if(is_phrase, 0, greatest({most_inserted}, 0)) AS drift",
-        f"if(is_phrase, 1D, {min_score}D) AS min_score",
-    )
+    table = table.selectExpr("*", f"int(extent / min_score + {_SLIGHTLY}) - extent AS drift")
 
+    def least_votes(width: str) -> str:
+        unspoilt = f"n - {width} + 1 - {width} * int(n * (1 - min_score) + {_SLIGHTLY})"
+        return f"array_min(transform(sequence(extent, extent + drift), n -> {unspoilt}))"
 
-def _scan(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Return the votes, and one row without a template for each input row.
+    width = f"coalesce(array_max(filter(sequence(1, {GRAM_WORDS}), k -> {least_votes('k')} > 0)), 1) AS width"
+    return table.selectExpr("*", width).selectExpr("*", f"{least_votes('width')} AS least_votes")
 
-    A vote carries the words from its place on, so that spans are verified without a second pass over the corpus.
-    """
-    widths, n_template_words = known.agg(F.collect_set("width"), F.expr("coalesce(sum(size(wording)), 0)")).first()
+
+def _scan(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Return the votes, and one row without a template for each input row."""
+    widths, n_template_words = known.agg(F.collect_set("width"), F.expr("coalesce(sum(extent), 0)")).first()
 
     def gram(words: str, place: str, width: int | str) -> str:
         parts = (f"if({shift} < {width}, get({words}, {place} + {shift}), NULL)" for shift in range(GRAM_WORDS))
         return f"xxhash64({width}, {', '.join(parts)})"
 
-    grams = known.selectExpr("*", "explode(sequence(0, size(wording) - width)) AS offset").selectExpr(
-        f"{gram('wording', 'offset', 'width')} AS gram",
-        "template",
-        "offset",
-        "drift",
-        "least(size(wording) - width + 1, 2) AS least_votes",
+    grams = known.selectExpr("*", "explode(sequence(0, extent - width)) AS offset").selectExpr(
+        f"{gram('wording', 'offset', 'width')} AS gram", "template", "offset", "extent", "drift", "least_votes"
     )
     if n_template_words <= BROADCAST_WORDS:
         grams = F.broadcast(grams)
 
     rolling = [gram("words", "place", width) for width in sorted(widths) or [GRAM_WORDS]]
     with_row_marker = f"if(place > 0, array({', '.join(rolling)}), array(NULL, {', '.join(rolling)}))"
-    texts = keyed_texts(docs).select("doc_id", *KEY, plain_words(F.col("text")).alias("words"))
+    texts = texts.select("doc_id", *KEY, plain_words(F.col("text")).alias("words"))
     places = texts.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS place").selectExpr(
-        "doc_id",
-        *KEY,
-        "bigint(size(words)) AS n_words",
-        "place",
-        f"slice(words, place + 1, {2 * GRAM_WORDS}) AS onward",
-        f"explode({with_row_marker}) AS gram",
+        "doc_id", *KEY, "bigint(size(words)) AS n_words", "place", f"explode({with_row_marker}) AS gram"
     )
     return places.join(grams, "gram", "left").where("gram IS NULL OR template IS NOT NULL").drop("gram")
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """Gather the votes, sorted by place, of every band from a ``low`` diagonal to a ``high`` one within the drift.
+    """Return every band from a ``low`` diagonal to a ``high`` one within the drift, if it has enough votes in all.
 
-    A lone vote for a longer template is chance.
+    Its first and its last vote suggest a ``start`` and an ``end``. A notice along it lies in the ``reach`` words
+    from ``origin`` on.
     """
-    diagonals = votes.groupBy(*KEY, "template", "drift", "least_votes", F.expr("place - offset AS diagonal"))
-    diagonals = diagonals.agg(F.expr("collect_list((place, onward)) AS votes")).where("size(votes) >= least_votes")
+    of_template = (*KEY, "template", "extent", "drift", "least_votes")
+    diagonals = votes.groupBy(*of_template, F.expr("place - offset AS diagonal"))
+    diagonals = diagonals.agg(F.count("*").alias("n"), F.min("offset").alias("first"), F.max("offset").alias("last"))
     # A band lies within the cell of its lowest diagonal and the next, which bounds what one row gathers.
     cell = "floor(diagonal / (drift + 1))"
     cells = diagonals.withColumn("cell", F.expr(f"explode(array({cell} - 1, {cell}))"))
-    cells = cells.groupBy(*KEY, "template", "drift", "cell").agg(F.expr("collect_list((diagonal, votes)) AS near"))
+    cells = cells.groupBy(*of_template, "cell").agg(F.expr("collect_list((diagonal, n, first, last)) AS near"))
     bands = cells.selectExpr("*", f"explode(filter(near.diagonal, diagonal -> {cell} = cell)) AS low")
     bands = bands.selectExpr("*", "explode(filter(near.diagonal, d -> d >= low AND d <= low + drift)) AS high")
-    within = "filter(near, one -> one.diagonal >= low AND one.diagonal <= high)"
-    return bands.selectExpr(*KEY, "template", "low", "high", f"sort_array(flatten({within}.votes)) AS votes")
+    bands = bands.withColumn("near", F.expr("filter(near, one -> one.diagonal >= low AND one.diagonal <= high)"))
+    return bands.where("reduce(near.n, 0L, (total, n) -> total + n) >= least_votes").selectExpr(
+        *(*KEY, "template", "low", "high"),
+        "array_min(transform(near, one -> (one.first AS offset, one.diagonal AS at))).at AS start",
+        "array_max(transform(near, one -> (one.last AS offset, one.diagonal AS at))).at + extent AS end",
+        "greatest(high - drift, 0) AS origin",
+        "low + drift + extent - greatest(high - drift, 0) AS reach",
+    )
+
+
+def _with_words(bands: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``words`` in the reach of each band. Only the texts that have a band are shuffled."""
+    wanted = store(bands.groupBy(KEY).agg(F.collect_list(F.struct(bands.drop(*KEY).columns)).alias("bands")))
+    owners = probably_in(texts.select(*KEY, "text"), wanted, "doc_hash").dropDuplicates(KEY).join(wanted, KEY)
+
+    def cut_out(words: Column) -> Column:
+        return F.transform("bands", lambda band: band.withField("words", F.slice(words, band.origin + 1, band.reach)))
+
+    return owners.select(*KEY, F.inline(let(plain_words(F.col("text")), cut_out)))
 
 
 def _verify(bands: DataFrame, known: DataFrame) -> DataFrame:
-    """Score each band by edit distance, with a character standing for each word.
+    """Find each band's span of best score, by edit distance with a character standing for each word.
 
-    Words that no vote carries, in the middle of a long foreign stretch, count as differing.
+    All good spans of a band run through its votes, so what a start and an end change in the distance adds up.
+    Each is therefore tried on its own, and only their best combination is measured.
     """
-    stride = "coalesce(get(votes, at + 1).place - vote.place, width)"
-    span = f"flatten(transform(votes, (vote, at) -> slice(vote.onward || array_repeat('', {stride}), 1, {stride})))"
-    spans = bands.join(known, "template").selectExpr("*", "votes[0].place AS start", f"{span} AS span")
 
     def spelled(words: str) -> str:
         codes = f"transform({words}, word -> lpad(hex(65536 + array_position(wording, word)), 8, '0'))"
         return f"decode(unhex(array_join({codes}, '')), 'UTF-32')"
 
-    spans = spans.selectExpr("*", f"levenshtein({spelled('span')}, {spelled('wording')}) AS edits")
-    spans = spans.selectExpr("*", "1D - edits / greatest(size(span), size(wording)) AS score")
-    measures = "start + size(span) AS end", "size(wording) - 2 * edits AS explained", "score"
-    return spans.selectExpr(*KEY, "template", "label", "is_phrase", "min_score", "low", "high", "start", *measures)
+    def edits(start: str, end: str) -> str:
+        return f"levenshtein(substring(seen, {start} - origin + 1, {end} - {start}), wanted)"
+
+    def span(start: str, end: str, n_edits: str) -> str:
+        score = f"1D - ({n_edits}) / greatest({end} - {start}, extent) AS score"
+        return f"struct({score}, {start} - {end} AS shortness, {start} AS start, {end} AS end, {n_edits} AS edits)"
+
+    def around(place: str, least: str, most: str) -> str:
+        return f"sequence(greatest({place} - slack, {least}), least({place} + slack, {most}))"
+
+    spans = bands.join(known, "template").selectExpr("*", f"{spelled('words')} seen", f"{spelled('wording')} wanted")
+    spans = spans.withColumn("limit", F.expr("origin + size(words)"))
+    spans = spans.withColumn("start", F.expr("least(greatest(start, origin), limit - 1)"))
+    spans = spans.withColumn("end", F.expr("greatest(least(end, limit), start + 1)"))
+    spans = spans.withColumn("suggested", F.expr(edits("start", "end")))
+    # A better span has at most suggested / min_score edits, and ends no further than that from a vote's diagonal.
+    spans = spans.withColumn("slack", F.expr("if(suggested = 0, 0, int(ceil(suggested / min_score)) + high - low)"))
+    spans = spans.selectExpr(
+        "*",
+        f"transform({around('start', 'origin', 'end - 1')}, at -> (at AS at, {edits('at', 'end')} AS n)) AS starts",
+        f"transform({around('end', 'start + 1', 'limit')}, at -> (at AS at, {edits('start', 'at')} AS n)) AS ends",
+    )
+    combined = f"transform(filter(ends, b -> b.at > a.at), b -> {span('a.at', 'b.at', 'a.n + b.n - suggested')})"
+    spans = spans.withColumn("tried", F.expr(f"array_max(transform(starts, a -> array_max({combined})))"))
+    measured = span("tried.start", "tried.end", edits("tried.start", "tried.end"))
+    best = f"inline(array(greatest({measured}, {span('start', 'end', 'suggested')})))"
+    spans = spans.selectExpr(*KEY, "template", "label", "is_phrase", "min_score", "extent", "low", "high", best)
+    return spans.withColumn("explained", F.expr("extent - 2 * edits"))
 
 
 def _best_of_nested(bands: DataFrame) -> DataFrame:
     """Keep the bands that reach their least score and beat all within them, so stray votes do not stretch a match."""
-    merit = F.expr("if(score >= min_score, struct(explained, score, low - high AS narrowness), NULL)")
+    merit = F.expr(f"if(score + {_SLIGHTLY} >= min_score, struct(explained, score, low - high AS narrowness), NULL)")
     upwards = Window.partitionBy(*KEY, "template", "low").orderBy("high")
     downwards = Window.partitionBy(*KEY, "template", "high").orderBy(F.desc("low"))
     bands = bands.repartition(*KEY).withColumn("merit", merit).withColumn("best", F.max("merit").over(upwards))

@@ -6,11 +6,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """Words that declare a license. A phrase must stand word for word; a notice may have been edited."""
+    """Words that declare a license.
+
+    A notice may have been edited. A phrase or a name must stand word for word, since one edit makes it that of
+    another license. A phrase counts wherever it stands, and a name only outside a notice.
+    """
 
     label: str
     text: str
     is_phrase: bool = False
+    is_name: bool = False
 
 
 PHRASES = (
@@ -20,6 +25,17 @@ PHRASES = (
     Template("mit", "MIT License", is_phrase=True),
 )
 
+NAMES = (
+    Template("lgpl", "GNU Lesser General Public License", is_name=True),
+    Template("agpl", "GNU Affero General Public License", is_name=True),
+    Template("mpl", "Mozilla Public License", is_name=True),
+    Template("cc-by-sa", "CC BY-SA", is_name=True),
+    Template("cc-by-nc", "CC BY-NC", is_name=True),
+    Template("cc-by-nd", "CC BY-ND", is_name=True),
+    Template("cc0", "CC0 1.0 Universal", is_name=True),
+    Template("all-rights-reserved", "All rights reserved", is_name=True),
+)
+
 _GNU_GRANT = """is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License
     as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
     version."""
@@ -47,26 +63,18 @@ _COMMONS_NOTICE = "is licensed under a Creative Commons {} 4.0 International Lic
 NOTICES = (
     Template("gpl", _GNU_GRANT.format("General")),
     Template("lgpl", _GNU_GRANT.format("Lesser General")),
-    Template("lgpl", "GNU Lesser General Public License"),
     Template("agpl", _GNU_GRANT.format("Affero General")),
-    Template("agpl", "GNU Affero General Public License"),
     Template("apache", _APACHE_NOTICE),
     Template("mit", _MIT_GRANT),
     Template("bsd-2-clause", _BSD_CONDITIONS),
     Template("bsd-3-clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}"),
     Template("isc", _ISC_GRANT),
     Template("mpl", _MOZILLA_NOTICE),
-    Template("mpl", "Mozilla Public License"),
     Template("unlicense", _UNLICENSE_GRANT),
     Template("cc-by", _COMMONS_NOTICE.format("Attribution")),
     Template("cc-by-sa", _COMMONS_NOTICE.format("Attribution-ShareAlike")),
-    Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-nc", _COMMONS_NOTICE.format("Attribution-NonCommercial")),
-    Template("cc-by-nc", "CC BY-NC"),
     Template("cc-by-nd", _COMMONS_NOTICE.format("Attribution-NoDerivatives")),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc0", "CC0 1.0 Universal"),
-    Template("all-rights-reserved", "All rights reserved"),
 )
 
-TEMPLATES = PHRASES + NOTICES
+TEMPLATES = PHRASES + NAMES + NOTICES

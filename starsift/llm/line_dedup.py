@@ -14,8 +14,10 @@ from xxhash import xxh3_64_intdigest
 
 from starsift.llm.batches import map_batches, map_groups, rows_of_shared_keys
 from starsift.llm.documents import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, rows_without_lines, without_lines
+from starsift.llm.packing import packed, restored
 from starsift.llm.segment_join import SAMPLE_LINES, EarliestMatches, EditBudget
 from starsift.llm.tables import store
+from starsift.operators.bloom import probably_in
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.skew import HotKeys, skew_join
 from starsift.workspace import is_empty
@@ -31,14 +33,15 @@ def dedup_lines(docs: DataFrame, budget: EditBudget = EditBudget()) -> DataFrame
 
     Returns ``(doc_id, n_lines, removed, text)`` for each row. ``removed`` lists ``line_no`` (from 0) with
     ``source_doc_id``, ``source_line_no`` and ``edits`` of the earliest line that it matches. Lines are split
-    at line feeds, compared as they stand, and judged on the input. No match is missed.
+    at line feeds, compared as they stand, and judged on the input. No match is missed. Only lines that are
+    empty or all ASCII white space are left alone, as they are layout.
 
     A null text is empty and has one line, and a text that loses all lines stays as an empty one. Repeated
     rows get equal results and do not count against each other. Null ids come last, and texts of one id in
     a fixed order. Other columns are ignored, an empty table gives no rows, and lines may have any length.
     """
     texts = keyed_texts(docs)
-    return texts.join(_removals(texts, budget), KEY, "left").select(
+    return restored(packed(texts).join(_removals(texts, budget), KEY, "left")).select(
         "doc_id",
         F.expr(r"bigint(octet_length(text) - octet_length(replace(text, '\n')) + 1) AS n_lines"),
         F.coalesce("removed", F.array()).alias("removed"),
@@ -46,18 +49,27 @@ def dedup_lines(docs: DataFrame, budget: EditBudget = EditBudget()) -> DataFrame
     )
 
 
-def remove_duplicate_lines(docs: DataFrame, budget: EditBudget = EditBudget()) -> DataFrame:
-    """Return all rows with all their columns, and without the lines that ``dedup_lines`` removes."""
+def remove_duplicate_lines(
+    docs: DataFrame, budget: EditBudget = EditBudget(), min_words: int = 0, max_lost_percent: int = 100
+) -> DataFrame:
+    """Return the rows with all their columns, and without the lines that ``dedup_lines`` removes.
+
+    A row that loses lines is dropped whole if fewer than ``min_words`` words are left, or if it lost more than
+    ``max_lost_percent`` of its bytes: such a remnant is what an edited copy does not share with its original.
+    By default every row stays.
+    """
     removals = _removals(keyed_texts(docs), budget).select(*KEY, F.col("removed.line_no").alias("removed"))
-    return rows_without_lines(keyed_rows(docs).join(removals, KEY, "left"), "removed")
+    has_words = rf"text RLIKE r'^(?:\s*+\S++){{{min_words}}}+'"
+    stays = f"100L * octet_length(text) >= {100 - max_lost_percent}L * octet_length(document.text) AND {has_words}"
+    return rows_without_lines(keyed_rows(docs).join(removals, KEY, "left"), "removed", stays)
 
 
 def _removals(texts: DataFrame, budget: EditBudget) -> DataFrame:
-    """List the lines to remove per document. Only lines that share a key with another are looked at twice."""
+    """List the lines to remove per document. Only lines that share a key with another are shuffled."""
     lines = texts.select("doc_id", *KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = F.struct(*KEY, "line_no", "doc_id").alias("place")
     lines = lines.select(F.xxhash64("line").alias("line_hash"), "line", place)
-    lines = lines.where(F.length(F.left("line", F.lit(budget.min_chars))) == budget.min_chars)
+    lines = lines.where(F.col("line").rlike(r"\S"))
 
     keys_of = partial(_segment_keys, budget=budget)
     schema = "key long, n int, line_hash long, is_segment boolean"
@@ -66,7 +78,7 @@ def _removals(texts: DataFrame, budget: EditBudget) -> DataFrame:
 
     copies = store(keys.groupBy("line_hash").agg(F.max("n").alias("n")))
     hot_lines = HotKeys.from_counts(copies, "line_hash", "n")
-    suspects = store(hot_lines.join(lines, copies.drop("n"), "line_hash"))
+    suspects = store(hot_lines.join(probably_in(lines, copies, "line_hash"), copies.drop("n"), "line_hash"))
     distinct = store(suspects.groupBy("line_hash", "line").agg(F.min("place").alias("first")))
 
     near = _earliest_matches(distinct, keys, budget)

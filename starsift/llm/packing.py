@@ -22,6 +22,16 @@ def packed(texts: DataFrame) -> DataFrame:
     return map_batches(texts, compress, f"{others.toDDL()}, packed binary")
 
 
+def restored(rows: DataFrame) -> DataFrame:
+    """The inverse of ``packed``."""
+    others = rows.drop("packed").schema
+
+    def decompress(batch: pa.RecordBatch) -> Iterator[dict]:
+        return (columns_at(part, [*others.names, "text"]) for part in unpacked(batch))
+
+    return map_batches(rows, decompress, f"{others.toNullable().toDDL()}, text string")
+
+
 def unpacked(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Add the bytes of ``text`` again, in slices of the batch that stay bounded however well they compressed."""
     for part in slices(batch, [zstandard.frame_content_size(frame) for frame in batch["packed"].to_pylist()]):

@@ -35,7 +35,7 @@ class QualityRules:
     of them in three-word windows that it has twice. A line is boilerplate if more than ``max_line_documents``
     documents of a host have it, and also more than ``max_line_share`` of them. In more than
     ``line_documents_ceiling`` of them it is boilerplate however large the host is. A document is depleted if
-    more than ``max_boilerplate_percent`` of its words are in such lines.
+    more than ``max_boilerplate_percent`` of its words are in such lines, or fewer than ``min_words`` in the others.
     """
 
     host: str = "source"
@@ -88,6 +88,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words AS base_failed",
     )
     depleted = 100 * F.col("n_boilerplate_words") > rules.max_boilerplate_percent * F.col("n_words")
+    depleted |= F.col("n_words") - F.col("n_boilerplate_words") < rules.min_words
     return judged.withColumn("kept", ~F.col("base_failed") & ~depleted)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import bpe, warc
 from starsift.llm.character_models import labelled_samples, train_character_models
-from starsift.llm.chat_trees import format_conversations, read_conversations
+from starsift.llm.chat_trees import format_conversations, read_paths
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.license_scan import find_licenses
 from starsift.llm.line_dedup import dedup_lines
@@ -27,14 +27,16 @@ from starsift.workspace import scratch_path
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, and report each as it is read back from the tokens."""
-    return read_conversations(format_conversations(turns)).selectExpr(
-        "conv_id",
+    trees = format_conversations(turns)
+    reports = read_paths(trees.sequences).selectExpr(
+        "path_id",
         "bigint(size(turns)) AS n_turns",
         r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
         "bigint(length(loss_text)) AS loss_chars",
         "sha2(loss_text, 256) AS loss_sha256",
         "bigint(length(formatted)) AS formatted_chars",
     )
+    return trees.by_conversation(reports)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

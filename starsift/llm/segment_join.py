@@ -49,12 +49,11 @@ def probes_at(cuts: Sequence[int], surplus: int, first_slot: int = 0) -> Iterato
 class EditBudget(NamedTuple):
     """Two lines match within one edit per ``chars_per_edit`` characters of the shorter, and ``max_edits`` at most.
 
-    A line of fewer than ``min_chars`` characters matches nothing, as such lines recur by chance.
+    So a line of fewer than ``chars_per_edit`` characters matches only its exact copies.
     """
 
     max_edits: int = 2
     chars_per_edit: int = 20
-    min_chars: int = 20
 
     def allowed(self, length: int) -> int:
         """The edits allowed between a line of this length and one that is no shorter."""
@@ -62,7 +61,7 @@ class EditBudget(NamedTuple):
 
     def probes(self, length: int) -> Iterator[Probe]:
         """The substrings by which a line finds every match that is no longer, if lines are cut evenly."""
-        for shorter in range(max(length - self.max_edits, self.min_chars), length + 1):
+        for shorter in range(max(length - self.max_edits, 0), length + 1):
             n_segments = self.allowed(shorter) + 1
             cuts = [shorter * n // n_segments for n in range(n_segments + 1)]
             yield from probes_at(cuts, length - shorter, first_slot=shorter * (self.max_edits + 1))

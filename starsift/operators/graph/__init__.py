@@ -5,7 +5,8 @@ A partition of the vertices is a table of ``(id, community)``.
 
 from pyspark import cloudpickle
 
-from starsift.operators.graph import kernels
+from starsift.operators.graph import cutting_kernels, kernels, refinement_kernels
 
 # Ship the kernels with each task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(kernels)
+for _module in (kernels, cutting_kernels, refinement_kernels):
+    cloudpickle.register_pickle_by_value(_module)

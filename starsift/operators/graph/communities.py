@@ -25,11 +25,10 @@ def label_propagation(graph: Graph, iterations: int = 5) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    arcs = graph.arcs.select("id", "neighbour")
     # At first every label has one vote.
-    labels = arcs.groupBy("id").agg(F.min("neighbour").alias("community"))
+    labels = graph.arcs.groupBy("id").agg(F.min("neighbour").alias("community"))
     for iteration in range(2, iterations + 1):
-        votes = graph.hubs.join(arcs, labels.toDF("neighbour", "vote"), "neighbour")
+        votes = graph.by_neighbour.to(labels.toDF("neighbour", "vote"))
         tally = graph.hubs.colocate(votes, "id").groupBy("id", "vote").count()
         labels = tally.groupBy("id").agg(F.expr("min(struct(-count, vote)).vote AS community"))
         if iteration % _ITERATIONS_PER_PLAN == 0:

@@ -17,9 +17,11 @@ The work goes in passes, each of which stores one table with two kinds of rows:
   the history of its last cut and all original edges between its vertices; ``alive`` marks those not yet cut.
   The next pass supersedes them, so a run keeps only its latest pieces and its progress stays linear in the edges.
 
-Nearly all the cost is in the scores. A task finds them itself only while that is quicker than a pass, and
-hands its piece back once it falls into several large ones. Any other piece ``is_heavy``: the cluster shares
-out its roots, and it is cut once per pass.
+Nearly all the cost is in the scores, so a piece keeps them from cut to cut and from pass to pass. A cut changes
+them only within its block, and only for the roots whose paths used the edge (``kernels.Scoring``). A task makes
+such an update itself while that is quicker than a pass. Otherwise it hands the piece back with the cut edge
+``pending``, and the cluster shares out the roots in ``n_slices``. A task also hands back its piece once that has
+fallen into parts that other cores could work on.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.operators.graph import kernels
+from starsift.operators.graph import cutting_kernels
 from starsift.operators.graph.components import connected_components
 from starsift.operators.graph.model import Graph
 from starsift.operators.graph.paths import edge_betweenness
@@ -45,14 +47,17 @@ from starsift.workspace import materialize, scratch_path, scratch_scope
 TIE_TOLERANCE = 1e-9
 # The largest piece that a task holds. A larger one is cut and parted by joins.
 TASK_EDGES = 200_000
-# A piece is heavy if the scores for one cut take more than this many roots times edges.
+# Scores that take more than this many roots times edges are shared out, in slices of SLICE_WORK.
 CUT_WORK = 40_000_000
-# A piece with this many edges is worth a task of its own.
+SLICE_WORK = 5_000_000
+# A piece with this many edges is worth a task of its own. So is a core's share of the graph, from a quarter of it.
 SPREAD_EDGES = 500
 # After this many roots times edges, a task hands back what is left of its piece to be stored and spread anew.
 PASS_WORK = 2_000_000_000
 
 _PIECE_COLUMNS = ("component", "src", "dst", "src_degree", "dst_degree", "alive", "history")
+_SCORE_COLUMNS = ("betweenness", "pending", "turnover")
+_UNSCORED = ("double(NULL) AS betweenness", "false AS pending", "0D AS turnover", "0L AS n_slices")
 _CHANGES = ("new_communities", "parted_edges", "degree_squares")
 
 
@@ -76,23 +81,43 @@ class Cutting:
 
 def _pass_schema(graph: Graph) -> StructType:
     ids = ", ".join(f"{column} {graph.id_type}" for column in ("src", "dst", "component"))
-    counts = ", ".join(f"{column} bigint" for column in ("component_size", "src_degree", "dst_degree", *_CHANGES))
-    return StructType.fromDDL(f"history array<double>, {ids}, alive boolean, is_heavy boolean, {counts}")
+    counts = ("component_size", "n_slices", "src_degree", "dst_degree", *_CHANGES)
+    state = "history array<double>, alive boolean, betweenness double, pending boolean, turnover double"
+    return StructType.fromDDL(f"{ids}, {state}, {', '.join(f'{column} bigint' for column in counts)}")
 
 
-def _cut_in_tasks(pieces: DataFrame, schema: StructType) -> DataFrame:
-    settings = to_arrow_schema(schema), TIE_TOLERANCE, kernels.CutLimits(CUT_WORK, PASS_WORK, SPREAD_EDGES)
-    placed = pieces.select(*_PIECE_COLUMNS, "betweenness").repartition(shuffle_partitions(pieces), "component")
-    return placed.groupBy("component").applyInArrow(lambda edges: kernels.cut_piece(edges, *settings), schema)
+def _cut_in_tasks(graph: Graph, pieces: DataFrame) -> DataFrame:
+    schema, per_core = _pass_schema(graph), graph.n_edges // pieces.sparkSession.sparkContext.defaultParallelism
+    spread_edges = min(SPREAD_EDGES, max(per_core, SPREAD_EDGES // 4))
+    limits = cutting_kernels.CutLimits(CUT_WORK, PASS_WORK, spread_edges, SLICE_WORK)
+    settings = to_arrow_schema(schema), TIE_TOLERANCE, limits
+    placed = pieces.select(*_PIECE_COLUMNS, *_SCORE_COLUMNS).repartition(shuffle_partitions(pieces), "component")
+    return placed.groupBy("component").applyInArrow(lambda edges: cutting_kernels.cut_piece(edges, *settings), schema)
 
 
-def _with_scores(pieces: DataFrame) -> DataFrame:
-    """Add ``betweenness``, which is filled for the remaining edges of the pieces that no task would score alone."""
-    heavy = pieces.where(f"alive AND (is_heavy OR component_size > {TASK_EDGES})")
+def _rescored(graph: Graph, pieces: DataFrame) -> DataFrame:
+    """Bring those scores up to date that a task handed back as too much work, with a task for each slice of it."""
+    heavy, partitions = pieces.where("n_slices > 0"), shuffle_partitions(pieces)
     if heavy.isEmpty():
-        return pieces.withColumn("betweenness", F.lit(None).cast("double"))
-    scores = edge_betweenness(Graph.of_components(heavy.select("src", "dst", "component", "component_size")))
-    return pieces.join(scores, ["src", "dst"], "left")
+        return pieces
+    slices = heavy.selectExpr(*_PIECE_COLUMNS, *_SCORE_COLUMNS, f"int(least(n_slices, {partitions})) AS n_slices")
+    slices = slices.selectExpr("*", "explode(sequence(0, n_slices - 1)) AS slice")
+    # Slices of one piece go to consecutive tasks, where hashing would give some tasks several and others none.
+    slices = slices.withColumn("task", F.expr(f"int(pmod(bigint(hash(component)) + slice, {partitions}))"))
+    changes = slices.repartitionById(partitions, "task").groupBy("task", "component").applyInArrow(
+        cutting_kernels.rescoring_part, f"src {graph.id_type}, dst {graph.id_type}, change double"
+    )
+    changed = pieces.join(changes.groupBy("src", "dst").agg(F.sum("change").alias("change")), ["src", "dst"], "left")
+    score = "IF(n_slices > 0, zeroifnull(betweenness) + zeroifnull(change), betweenness)"
+    return changed.withColumns({"betweenness": F.expr(score), "pending": F.expr("pending AND n_slices = 0")})
+
+
+def _with_scores(pieces: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """Fill in the ``betweenness`` of the remaining edges, which is computed unless it is given."""
+    if scores is None:
+        remaining = pieces.where("alive").select("src", "dst", "component", "component_size")
+        scores = edge_betweenness(Graph.of_components(remaining))
+    return pieces.drop("betweenness").join(scores, ["src", "dst"], "left")
 
 
 def _cut_by_joins(graph: Graph, pieces: DataFrame) -> DataFrame:
@@ -131,7 +156,7 @@ def _cut_by_joins(graph: Graph, pieces: DataFrame) -> DataFrame:
     inner = marked.where("src_community = dst_community")
     remaining = inner.withColumns({"component": inner.src_community, "alive": F.expr("alive AND NOT cut")})
     sizes = remaining.groupBy("component").agg(F.count("*").alias("component_size"))
-    sized = skew_join(remaining.select(*_PIECE_COLUMNS), sizes, "component")
+    sized = skew_join(remaining.select(*_PIECE_COLUMNS), sizes, "component").selectExpr("*", *_UNSCORED)
     return edge_events.unionByName(split_events, allowMissingColumns=True).unionByName(sized, allowMissingColumns=True)
 
 
@@ -143,17 +168,17 @@ def _cut_everything(graph: Graph, progress: str, uncut_scores: DataFrame | None)
     def run_pass(number: int, pieces: DataFrame, scores: DataFrame | None = None) -> str:
         """Store a pass, and return the folder of its pieces."""
         with scratch_scope(spark):
-            scored = _with_scores(pieces) if scores is None else pieces.join(scores, ["src", "dst"])
-            outcome = _cut_in_tasks(scored.where(f"component_size <= {TASK_EDGES}"), schema)
-            is_large = f"component_size > {TASK_EDGES}"
-            if graph.n_edges > TASK_EDGES and not pieces.where(is_large).isEmpty():
-                outcome = outcome.unionByName(_cut_by_joins(graph, scored.where(is_large)), allowMissingColumns=True)
+            small, large = (pieces.where(f"component_size {relation} {TASK_EDGES}") for relation in ("<=", ">"))
+            outcome = _cut_in_tasks(graph, _rescored(graph, small) if scores is None else _with_scores(small, scores))
+            if graph.n_edges > TASK_EDGES and not large.isEmpty():
+                cut = _cut_by_joins(graph, _with_scores(large, scores))
+                outcome = outcome.unionByName(cut, allowMissingColumns=True)
             outcome = outcome.selectExpr("*", "IF(component IS NULL, 'events', 'pieces') AS kind")
             return passes.save(number, outcome.write.format("parquet").partitionBy("kind")) + "/kind=pieces"
 
     own_pieces = None
     if passes.latest() < 0:
-        start = "true AS alive", "false AS is_heavy", "CAST(array() AS array<double>) AS history"
+        start = "true AS alive", "CAST(array() AS array<double>) AS history", *_UNSCORED
         uncut = graph.label_ends(graph.component_edges, graph.degrees, "degree").selectExpr("*", *start)
         own_pieces = run_pass(0, uncut, uncut_scores)
     last = passes.latest()

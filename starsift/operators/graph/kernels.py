@@ -13,26 +13,26 @@ import pyarrow.compute as pc
 _BATCH_CELLS = 1_000_000
 
 
-def _indexed(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def indexed(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Return the sorted vertex ids, and both ends of the edges as positions among them."""
     ids = pc.unique(pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)).sort()
     src, dst = (pc.index_in(edges[end], ids).to_numpy().astype(np.int64) for end in ("src", "dst"))
     return ids, src, dst
 
 
-def _in_order(edges: pa.Table) -> pa.Table:
+def in_order(edges: pa.Table) -> pa.Table:
     """Undo the arrival order of a shuffle, so that reruns give the same result to the last bit."""
     return edges.sort_by([("src", "ascending"), ("dst", "ascending")])
 
 
-def _per_vertex(edges: pa.Table, name: str, n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def per_vertex(edges: pa.Table, name: str, n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """Gather the whole numbers that the edges carry as ``src_<name>`` and ``dst_<name>``."""
     values = np.zeros(n, np.int64)
     values[src], values[dst] = edges[f"src_{name}"].to_numpy(), edges[f"dst_{name}"].to_numpy()
     return values
 
 
-def _least_connected(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def least_connected(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """Return for each vertex the least vertex that it is connected to."""
     least = np.arange(n)
     while (least[src] != least[dst]).any():
@@ -49,8 +49,8 @@ def contract_to_stars(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iter
     """
 
     def stars(edges: pa.Table) -> pa.RecordBatch:
-        ids, src, dst = _indexed(edges)
-        least = _least_connected(len(ids), src, dst)
+        ids, src, dst = indexed(edges)
+        least = least_connected(len(ids), src, dst)
         leaves = np.flatnonzero(least != np.arange(len(ids)))
         return pa.record_batch({"src": ids.take(least[leaves]), "dst": ids.take(leaves)})
 
@@ -104,22 +104,142 @@ def _searches(n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray) -> It
         yield _Search(batch, dist, n_paths, hops)
 
 
-def _path_shares(n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray) -> np.ndarray:
-    """Return each edge's total share of the shortest paths that start at ``roots`` (Brandes, 2001)."""
-    total = np.zeros(len(src))
-    for search in _searches(n, src, dst, roots):
-        reach = np.ones(len(search.dist))
-        for parent, child, edge in reversed(search.hops):
-            share = reach[child] * search.n_paths[parent] / search.n_paths[child]
-            np.add.at(reach, parent, share)
-            np.add.at(total, edge, share)
-    return total
+class _Flows(NamedTuple):
+    """Searches within some ``edges``, whose ends are ``src`` and ``dst`` in a numbering of their own.
+
+    Each of the ``roots`` sends ``sent[root] * received[vertex]`` to each vertex, evenly over the shortest paths.
+    """
+
+    edges: np.ndarray
+    src: np.ndarray
+    dst: np.ndarray
+    roots: np.ndarray
+    sent: np.ndarray
+    received: np.ndarray
+
+    def carried(self, roots: np.ndarray) -> np.ndarray:
+        """What each edge carries for some of the roots (Brandes, 2001)."""
+        total = np.zeros(len(self.edges))
+        for search in _searches(len(self.sent), self.src, self.dst, roots):
+            reach = np.outer(self.sent[search.roots], self.received).ravel()
+            for parent, child, edge in reversed(search.hops):
+                share = reach[child] * search.n_paths[parent] / search.n_paths[child]
+                np.add.at(reach, parent, share)
+                np.add.at(total, edge, share)
+        return total
+
+    def without(self, edge: int) -> _Flows:
+        kept = self.edges != edge
+        return self._replace(edges=self.edges[kept], src=self.src[kept], dst=self.dst[kept])
+
+
+def block_cut_tree(weights: np.ndarray, src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each edge's block in a connected graph, and two rows with the weights of its ends in that block.
+
+    In a block, a vertex weighs as much as all vertices whose paths enter the block there. One depth-first
+    search finds both (Hopcroft and Tarjan, 1973).
+    """
+    n, tails = len(weights), np.concatenate([src, dst])
+    heads = np.concatenate([dst, src])[np.argsort(tails, kind="stable")].tolist()
+    bounds = np.cumulative_sum(np.bincount(tails, minlength=n), include_initial=True).tolist()
+    order, parent, enter = [0], [0] * n, [0] + [-1] * (n - 1)
+    path = [(0, iter(heads[: bounds[1]]))]
+    while path:
+        for other in path[-1][1]:
+            if enter[other] < 0:
+                enter[other], parent[other] = len(order), path[-1][0]
+                order.append(other)
+                path.append((other, iter(heads[bounds[other] : bounds[other + 1]])))
+                break
+        else:
+            path.pop()
+
+    entered = np.array(enter)
+    low, below, own = np.minimum.reduceat(entered[heads], bounds[:-1]).tolist(), weights.tolist(), weights.tolist()
+    for vertex in order[:0:-1]:
+        above = parent[vertex]
+        low[above], below[above] = min(low[above], low[vertex]), below[above] + below[vertex]
+        own[above] += below[vertex] if low[vertex] >= enter[above] else 0
+    # A block is named by its first vertex below the one that it hangs on.
+    home = list(range(n))
+    for vertex in order[1:]:
+        home[vertex] = vertex if low[vertex] >= enter[parent[vertex]] else home[parent[vertex]]
+    home, own, below, ends = np.array(home), np.array(own), np.array(below), np.array([src, dst])
+    block = home[np.where(entered[src] > entered[dst], src, dst)]
+    return block, np.where(home[ends] == block, own[ends], below[0] - below[block])
+
+
+def _block_flows(edges: np.ndarray, src: np.ndarray, dst: np.ndarray, end_weights: np.ndarray) -> _Flows:
+    """The flows between all vertices of one block. Each pair is met from both ends, and so sends half."""
+    vertices, ends = np.unique([src[edges], dst[edges]], return_inverse=True)
+    weights = np.empty(len(vertices))
+    weights[ends] = end_weights[:, edges]
+    return _Flows(edges, *ends, np.arange(len(vertices)), weights / 2, weights)
+
+
+class Scoring(NamedTuple):
+    """How to find the betweenness of a connected graph's edges, or a change of it: a ``known`` part and ``flows``."""
+
+    known: np.ndarray
+    flows: list[_Flows]
+
+    @classmethod
+    def from_all_roots(cls, n: int, src: np.ndarray, dst: np.ndarray) -> Scoring:
+        """Search the whole graph from every vertex."""
+        flows = _Flows(np.arange(len(src)), src, dst, np.arange(n), np.full(n, 0.5), np.ones(n))
+        return cls(np.zeros(len(src)), [flows])
+
+    @classmethod
+    def by_blocks(cls, weights: np.ndarray, src: np.ndarray, dst: np.ndarray) -> Scoring:
+        """Search each block on its own (Puzis et al., 2012). Bridges, and so trees, need no search at all."""
+        block, end_weights = block_cut_tree(weights, src, dst)
+        is_bridge = np.bincount(block)[block] == 1
+        others = np.flatnonzero(~is_bridge)[np.argsort(block[~is_bridge], kind="stable")]
+        blocks = np.split(others, np.flatnonzero(np.diff(block[others])) + 1) if len(others) else []
+        return cls(is_bridge * end_weights.prod(axis=0), [_block_flows(one, src, dst, end_weights) for one in blocks])
+
+    @classmethod
+    def of_removal(cls, n: int, src: np.ndarray, dst: np.ndarray, edge: int) -> Scoring:
+        """The change in the other edges when ``edge`` goes.
+
+        Without a bridge, each side loses the paths to the other, which all ran through its own end of it. Any
+        other edge matters only in its block, and there only to pairs with a vertex nearer to each of its ends.
+        Those are searched with and without it, from whichever side has fewer.
+        """
+        block, end_weights = block_cut_tree(np.ones(n), src, dst)
+        edges, unchanged = np.flatnonzero(block == block[edge]), np.zeros(len(src))
+        if len(edges) == 1:
+            ends, lost = np.array([src[edge], dst[edge]]), np.zeros(n)
+            lost[ends] = -end_weights[::-1, edge]
+            return cls(unchanged, [_Flows(np.arange(len(src)), src, dst, ends, lost, np.ones(n)).without(edge)])
+        flows = _block_flows(edges, src, dst, end_weights)
+        ends = np.concatenate([flows.src[edges == edge], flows.dst[edges == edge]])
+        searches = _searches(len(flows.roots), flows.src, flows.dst, ends)
+        to_src, to_dst = np.concatenate([search.dist for search in searches]).reshape(2, -1)
+        few, many = sorted([to_src < to_dst, to_dst < to_src], key=np.count_nonzero)
+        flows = flows._replace(roots=np.flatnonzero(few), sent=flows.received, received=flows.received * many)
+        return cls(unchanged, [flows._replace(sent=-flows.sent), flows.without(edge)])
+
+    @property
+    def work(self) -> int:
+        """Roots times edges, over all searches."""
+        return sum(len(flows.roots) * len(flows.edges) for flows in self.flows)
+
+    def share(self, number: int = 0, n_slices: int = 1) -> np.ndarray:
+        """Do one of so many equal slices of the work. The shares of all slices add up to the result."""
+        total, done, work = self.known * (number == 0), 0, max(self.work, 1)
+        for flows in self.flows:
+            slices = (done + len(flows.edges) * np.arange(len(flows.roots))) * n_slices // work
+            if len(flows.edges) and len(roots := flows.roots[slices == number]):
+                total[flows.edges] += flows.carried(roots)
+            done += len(flows.edges) * len(flows.roots)
+        return total
 
 
 def _far_half_shares(n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray) -> np.ndarray:
-    """Like ``_path_shares``, but a path counts twice in its far half, once on its middle edge and not before.
+    """Return each edge's share of the shortest paths that start at ``roots``.
 
-    Paths of one edge are left out.
+    A path counts twice in its far half, once on its middle edge and not before. Paths of one edge are left out.
     """
     total = np.zeros(len(src))
     for search in _searches(n, src, dst, roots):
@@ -135,14 +255,20 @@ def _far_half_shares(n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray
     return total
 
 
+def slice_of(edges: pa.Table) -> tuple[int, int]:
+    """Which slice of the work on its edges a task was given, and of how many."""
+    return edges["slice"][0].as_py(), edges["n_slices"][0].as_py()
+
+
 def _own_slice(roots: np.ndarray, edges: pa.Table) -> np.ndarray:
-    return roots[edges["slice"][0].as_py() :: edges["n_slices"][0].as_py()]
+    number, n_slices = slice_of(edges)
+    return roots[number::n_slices]
 
 
 def path_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield ``(root, id, dist, n_paths)`` for one slice of the roots of one component."""
     edges = pa.Table.from_batches(batches)
-    ids, src, dst = _indexed(edges)
+    ids, src, dst = indexed(edges)
     n = len(ids)
     for search in _searches(n, src, dst, _own_slice(np.arange(n), edges)):
         root, vertex = ids.take(search.roots.repeat(n)), ids.take(np.tile(np.arange(n), len(search.roots)))
@@ -152,77 +278,15 @@ def path_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def betweenness_part(edges: pa.Table, sample: slice | None) -> pa.Table:
     """Return what one slice of the roots of one component adds to ``(src, dst, betweenness)``.
 
-    ``sample`` selects from the vertices in the order of their draws; only far halves of paths count then.
+    The edges carry the ``weight`` of their ends, or with a ``sample`` their ``draw``. That selects from the
+    vertices in the order of their draws, and only far halves of paths count then.
     """
-    edges = _in_order(edges)
-    ids, src, dst = _indexed(edges)
+    edges = in_order(edges)
+    ids, src, dst = indexed(edges)
     if sample is None:
-        shares, roots = _path_shares, np.arange(len(ids))
+        weights = per_vertex(edges, "weight", len(ids), src, dst).astype(float)
+        score = Scoring.by_blocks(weights, src, dst).share(*slice_of(edges))
     else:
-        draws = _per_vertex(edges, "draw", len(ids), src, dst)
-        shares, roots = _far_half_shares, np.argsort(draws, kind="stable")[sample]
-    score = shares(len(ids), src, dst, _own_slice(roots, edges)) / 2
+        roots = np.argsort(per_vertex(edges, "draw", len(ids), src, dst), kind="stable")[sample]
+        score = _far_half_shares(len(ids), src, dst, _own_slice(roots, edges)) / 2
     return pa.table({"src": edges["src"], "dst": edges["dst"], "betweenness": score})
-
-
-class CutLimits(NamedTuple):
-    """When a task stops cutting; see the constants of the same names in ``girvan_newman``."""
-
-    cut_work: int
-    pass_work: int
-    spread_edges: int
-
-
-def cut_piece(edges: pa.Table, schema: pa.Schema, tolerance: float, limits: CutLimits) -> pa.Table:
-    """Cut one piece, and the pieces it falls into, for as long as one task is the best place to do so.
-
-    The first cut goes by the column ``betweenness`` if that is filled. Returns the events and the edges of the
-    unfinished pieces, as ``girvan_newman`` defines them.
-    """
-    edges = _in_order(edges)
-    ids, src, dst = _indexed(edges)
-    degree = _per_vertex(edges, "degree", len(ids), src, dst)
-    alive = edges["alive"].to_numpy().copy()
-    given = edges["betweenness"].drop_null().to_numpy()
-    ends = edges.select(["src", "dst", "src_degree", "dst_degree"]).to_pylist()
-    rows, spent = [], 0
-
-    def hand_back(inner: np.ndarray, history: list[float]) -> None:
-        piece = {"component": ids[src[inner[0]]].as_py(), "component_size": len(inner), "history": history}
-        piece["is_heavy"] = len(np.union1d(src[inner], dst[inner])) * alive[inner].sum() > limits.cut_work
-        rows.extend({**ends[edge], **piece, "alive": alive[edge]} for edge in inner)
-
-    pieces = [(np.arange(len(src)), edges["history"][0].as_py())]
-    while pieces and spent < limits.pass_work and sum(len(inner) >= limits.spread_edges for inner, _ in pieces) < 2:
-        inner, history = pieces.pop()
-        vertices, (first, second) = np.unique([src[inner], dst[inner]], return_inverse=True)
-        live = alive[inner]
-        work = len(vertices) * live.sum()
-        if len(given):
-            score, given = given, ()
-        elif work <= limits.cut_work:
-            score = _path_shares(len(vertices), first[live], second[live], np.arange(len(vertices))) / 2
-            spent += work
-        else:
-            hand_back(inner, history)
-            continue
-
-        top = float(score.max())
-        history = [earlier for earlier in history if earlier * (1 - tolerance) <= top] + [top]
-        cut = inner[live][score >= top * (1 - tolerance)]
-        alive[cut] = False
-        rows.extend({**ends[edge], "history": history} for edge in cut)
-
-        part = _least_connected(len(vertices), first[alive[inner]], second[alive[inner]])
-        together = part[first] == part[second]
-        totals = np.bincount(part, degree[vertices]).astype(np.int64)
-        rows[-1].update(
-            new_communities=np.count_nonzero(totals) - 1,
-            parted_edges=np.count_nonzero(~together),
-            degree_squares=totals @ totals - totals.sum() ** 2,
-        )
-        kept, home = inner[together], part[first[together]]
-        pieces += [(kept[home == piece], history) for piece in np.unique(home)]
-    for piece in pieces:
-        hand_back(*piece)
-    return pa.Table.from_pylist(rows, schema)

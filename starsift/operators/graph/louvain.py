@@ -1,8 +1,9 @@
 """Communities by modularity optimisation (Blondel et al., 2008), for graphs too large to cut edge by edge.
 
 Vertices move to the neighbouring community that gains most, by joins and many at a time. Each community
-then becomes a vertex of a smaller graph, which is solved in the same way, and its answer is refined by
-moving single vertices again. Graphs of every size take this one path.
+then becomes a vertex of a smaller graph, which is solved in the same way. On the way back, each level moves
+single vertices again and is then searched region by region (``refinement``), so a community that is too large
+for a region at one level is reconsidered at a coarser one. Graphs of every size take this one path.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.graph.components import connected_components
 from starsift.operators.graph.model import Graph
+from starsift.operators.graph.refinement import refine
 from starsift.operators.skew import HotKeys, skew_join
 from starsift.workspace import materialize
 
@@ -33,7 +35,7 @@ def _sweep(graph: Graph, labels: DataFrame, two_m: int, number: int) -> tuple[Da
     Of two vertices that are alone, only the greater may join the other (Lu et al., 2015).
     """
     targets = labels.selectExpr("id AS neighbour", "community AS target")
-    offers = graph.hubs.join(graph.arcs, targets, "neighbour").select("id", "target", "weight")
+    offers = graph.by_neighbour.to(targets).select("id", "target", "weight")
     pulls = offers.union(labels.selectExpr("id", "community", "0L")).groupBy("id", "target")
     pulls = pulls.agg(F.sum("weight").alias("pull"))
     totals = labels.groupBy(F.col("community").alias("target"))
@@ -74,13 +76,11 @@ def _solve(graph: Graph, degrees: DataFrame, two_m: int, min_gain: float) -> Dat
     labels = _move_vertices(graph, apart, two_m, min_gain) if graph.n_edges else apart
     if labels is apart:
         return labels
-    ends = ("src_community", "dst_community")
-    between = graph.label_ends(graph.edges, labels, "community").where("src_community <> dst_community")
-    between = between.groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
     totals = labels.groupBy("community").sum("degree").toDF("id", "degree")
-    merged = _solve(Graph(between.agg(F.sum("weight").alias("weight"))), totals, two_m, min_gain)
+    merged = _solve(graph.contracted(labels), totals, two_m, min_gain)
     labels = skew_join(labels, merged.selectExpr("id AS community", "community AS merged"), "community")
-    return _move_vertices(graph, materialize(labels.selectExpr("id", "degree", "merged AS community")), two_m, min_gain)
+    labels = materialize(labels.selectExpr("id", "degree", "merged AS community"))
+    return refine(graph, _move_vertices(graph, labels, two_m, min_gain), two_m, min_gain)
 
 
 def louvain(graph: Graph, min_gain: float = 1e-4) -> DataFrame:

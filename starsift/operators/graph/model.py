@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.graph.components import connected_components
+from starsift.operators.repeated_join import RepeatedJoin
 from starsift.operators.skew import HotKeys
 from starsift.workspace import known_row_count, materialize, materialize_once
 
@@ -52,6 +53,11 @@ class Graph:
         """The vertices whose edges must be split over tasks in a join."""
         return HotKeys(self.arcs, "id", at_most=self.n_edges)
 
+    @cached_property
+    def by_neighbour(self) -> RepeatedJoin:
+        """The ``arcs`` for joins on ``neighbour`` in every step of an iteration, without shuffling them again."""
+        return RepeatedJoin(self.arcs, "neighbour", self.hubs, 2 * self.n_edges)
+
     @cached_property
     def components(self) -> DataFrame:
         """``(id, community)``, the least id of each vertex's connected component."""
@@ -75,3 +81,10 @@ class Graph:
         for end in ("src", "dst"):
             edges = self.hubs.join(edges, labels.selectExpr(f"id AS {end}", f"{column} AS {end}_{column}"), end, how)
         return edges
+
+    def contracted(self, partition: DataFrame, aggregate: str = "sum(weight) AS weight") -> Graph:
+        """The graph between the communities of a partition, with a SQL ``aggregate`` of the edges behind each edge."""
+        ends = ("src_community", "dst_community")
+        between = self.label_ends(self.edges, partition, "community").where("src_community <> dst_community")
+        between = between.groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+        return Graph(between.agg(F.expr(aggregate)))

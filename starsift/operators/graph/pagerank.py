@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.graph.model import Graph
+from starsift.operators.repeated_join import RepeatedJoin
 from starsift.workspace import materialize, materialize_measuring
 
 # The ranks are stored, and their error is measured, after this many steps.
@@ -32,11 +33,12 @@ def pagerank(graph: Graph, damping: float = 0.85, max_error: float = 1e-4) -> Da
     degrees, allowed = materialize(graph.degrees), max_error * (1 - damping)
     # A loop at each vertex carries its own state along, so that a step reads the step before it only once.
     arcs = graph.arcs.select("id", "neighbour").union(degrees.select("id", "id"))
+    sending = RepeatedJoin(arcs, "id", graph.hubs, 2 * graph.n_edges)
     ranks = degrees.selectExpr("id", "degree", "1D AS rank", "1D AS previous")
     weights = islice(_chebyshev_weights(damping), _sufficient_steps(damping, allowed, graph.n_edges))
     for plan in batched(weights, _STEPS_PER_PLAN):
         for weight in plan:
-            ranks = _step(graph.hubs.join(arcs, ranks, "id"), damping, weight)
+            ranks = _step(sending.to(ranks), damping, weight)
         ranks, residual = materialize_measuring(ranks, "max(residual)")
         if residual <= allowed:
             break

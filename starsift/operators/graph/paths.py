@@ -3,6 +3,9 @@
 Searches from different roots are independent. A component whose edges fit in a task is sent to as many
 tasks as its work calls for, each with a slice of the roots. Any larger component is searched by joins,
 one level at a time.
+
+Exact betweenness is found block by block, with whatever hangs on a block folded into the weights of its vertices.
+No search starts in a tree or crosses a cut vertex, and the small blocks of a large component go to tasks.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.operators.graph import kernels
+from starsift.operators.graph.blocks import block_edges
 from starsift.operators.graph.model import Graph
 from starsift.operators.ranking import top_k_per_group
-from starsift.operators.skew import HotKeys, shuffle_partitions
-from starsift.workspace import known_row_count, materialize, scratch_path, scratch_scope
+from starsift.operators.skew import HotKeys, shuffle_partitions, skew_join
+from starsift.workspace import known_row_count, materialize, outlive_scope, scratch_scope
 
 # The largest component that a task holds in memory.
 TASK_EDGES = 2_000_000
@@ -31,15 +35,14 @@ JOIN_WORK = 50_000_000_000
 FIRST_ROOTS = 32
 
 
-def _root_slices(edges: DataFrame, sample: slice | None = None) -> GroupedData:
-    """Group the edges by component and slice, with a copy of the component for each slice of its roots."""
+def _root_slices(edges: DataFrame, *columns: str, sample: slice | None = None) -> GroupedData:
+    """Group the edges and their ``columns`` by component and slice, with a copy for each slice of the roots."""
     partitions = shuffle_partitions(edges)
     n_roots = "component_size" if sample is None else f"least(component_size, {sample.stop - sample.start})"
-    draws = [] if sample is None else [f"xxhash64({end}) AS {end}_draw" for end in ("src", "dst")]
     slice_roots = f"greatest({TASK_WORK} / component_size, {SLICE_ROOTS})"
     n_slices = f"int(least(ceil({n_roots} / {slice_roots}), {4 * partitions})) AS n_slices"
     return (
-        edges.selectExpr("component", "src", "dst", *draws, n_slices)
+        edges.selectExpr("component", "src", "dst", *columns, n_slices)
         .selectExpr("*", "explode(sequence(0, n_slices - 1)) AS slice")
         .repartition(partitions, "component", "slice")
         .groupBy("component", "slice")
@@ -74,13 +77,14 @@ def _betweenness_by_joins(graph: Graph, roots: DataFrame, far_half: bool) -> Dat
     """Pass path shares back from the deepest level and return the roots' part of ``(src, dst, betweenness)``.
 
     A share travels back to the level ``stop``: the root, or with ``far_half`` the middle of its path. Paths
-    of one edge are left out then.
+    of one edge are left out then; otherwise the ids are structs with a ``weight``.
     """
     arcs = graph.arcs.select("id", "neighbour")
     levels = _levels(graph, roots)
     flows = [levels[-1].selectExpr("root", "id AS parent", "id AS child", "0 AS depth", "0D AS stop", "0D AS share")]
     for depth in range(len(levels) - 2, 0, -1):
-        ending = levels[depth].selectExpr("root", "id", f"{(depth + 1) / 2 if far_half else 0}D AS stop", "1D AS share")
+        stop, share = ((depth + 1) / 2, "1D") if far_half else (0, "double(root.weight) * id.weight")
+        ending = levels[depth].selectExpr("root", "id", f"{stop}D AS stop", f"{share} AS share")
         passing = flows[-1].where(f"stop <= {depth}").select("root", "parent", "stop", "share")
         reach = ending.union(passing).groupBy("root", "id", "stop").agg(F.sum("share").alias("reach"))
         children = reach.join(levels[depth].toDF("root", "id", "child_paths"), ["root", "id"])
@@ -106,20 +110,52 @@ def shortest_path_counts(graph: Graph) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _path_shares(graph: Graph, sample: slice | None) -> DataFrame:
-    """Return ``(src, dst, betweenness)`` over all roots, or the part of it that a sample of them finds."""
-    spark = graph.edges.sparkSession
-    small, large = graph.split_by_size(TASK_EDGES)
+def _shares_in_tasks(graph: Graph, edges: DataFrame, per_end: str, sample: slice | None = None) -> DataFrame:
+    """Search components that fit in a task. ``per_end`` is the SQL of what the kernel needs to know of an ``{end}``."""
+    slices = _root_slices(edges, *(per_end.format(end=end) for end in ("src", "dst")), sample=sample)
     schema = f"src {graph.id_type}, dst {graph.id_type}, betweenness double"
-    parts = [_root_slices(small, sample).applyInArrow(lambda edges: kernels.betweenness_part(edges, sample), schema)]
+    return slices.applyInArrow(lambda some: kernels.betweenness_part(some, sample), schema)
+
+
+def _shares_by_joins(large: Graph, sample: slice | None = None) -> list[DataFrame]:
+    parts = []
+    for roots in _root_batches(large, sample):
+        with scratch_scope(large.edges.sparkSession):
+            parts.append(outlive_scope(materialize(_betweenness_by_joins(large, roots, sample is not None))))
+    return parts
+
+
+def _total(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts).groupBy("src", "dst").agg(F.sum("betweenness").alias("betweenness"))
+
+
+def _exact(graph: Graph) -> DataFrame:
+    """A task finds the blocks of a small component itself. Those of a large one are found by joins."""
+    small, large = graph.split_by_size(TASK_EDGES)
+    parts = [_shares_in_tasks(graph, small, "1L AS {end}_weight")]
+    if large:
+        edges = block_edges(large)
+        sizes = edges.groupBy("block").agg(F.count("*").alias("component_size"))
+        edges = materialize(skew_join(edges, sizes, "block").withColumnRenamed("block", "component"))
+        bridges = edges.where("component_size = 1")
+        parts.append(bridges.selectExpr("src", "dst", "double(src_weight) * dst_weight AS betweenness"))
+        parts.append(_shares_in_tasks(graph, edges.where(f"component_size BETWEEN 2 AND {TASK_EDGES}"), "{end}_weight"))
+        # A cut vertex becomes a vertex of its own in each block.
+        ends = (f"struct(component, {end} AS id, {end}_weight AS weight) AS {end}" for end in ("src", "dst"))
+        cores = edges.where(f"component_size > {max(TASK_EDGES, 1)}").selectExpr(*ends, "component", "component_size")
+        for shares in _shares_by_joins(Graph(cores)):
+            parts.append(shares.selectExpr("src.id AS src", "dst.id AS dst", "betweenness"))
+    return _total(parts)
+
+
+def _path_shares(graph: Graph, sample: slice) -> DataFrame:
+    """Return the part of ``(src, dst, betweenness)`` that a sample of each component's roots finds."""
+    small, large = graph.split_by_size(TASK_EDGES)
+    parts = [_shares_in_tasks(graph, small, "xxhash64({end}) AS {end}_draw", sample)]
     if large:
         # An edge that no sampled root's paths cross still needs its row.
-        parts.append(large.edges.selectExpr("src", "dst", "0D AS betweenness"))
-        for roots in _root_batches(large, sample):
-            lasting = scratch_path(spark, "betweenness")
-            with scratch_scope(spark):
-                parts.append(materialize(_betweenness_by_joins(large, roots, sample is not None), lasting))
-    return reduce(DataFrame.unionByName, parts).groupBy("src", "dst").agg(F.sum("betweenness").alias("betweenness"))
+        parts += [large.edges.selectExpr("src", "dst", "0D AS betweenness"), *_shares_by_joins(large, sample)]
+    return _total(parts)
 
 
 def _estimate(graph: Graph, max_error: float) -> DataFrame:
@@ -159,4 +195,4 @@ def edge_betweenness(graph: Graph, max_error: float | None = None) -> DataFrame:
     """
     if max_error is not None and max_error < 0:
         raise ValueError("max_error must not be negative")
-    return _path_shares(graph, None) if max_error is None else _estimate(graph, max_error)
+    return _exact(graph) if max_error is None else _estimate(graph, max_error)

@@ -1,5 +1,8 @@
 """Link suggestions by the Adamic-Adar score: each shared neighbour counts one over the logarithm of its degree.
 
+Twins get the same suggestions and are suggested alike, so the walks are made in the quotient graph, where a
+shared neighbour counts for its whole class.
+
 Walking two steps from every vertex is quadratic in a hub's degree. But vertices that are linked to the
 same hubs, a *following*, reach the same candidates through them with the same scores. So that walk is made
 once per following, and a vertex takes only as much of the result as can enter its top list.
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.scores import nanos
 from starsift.operators.graph.model import Graph
+from starsift.operators.graph.twins import quotient, twin_classes
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.skew import shuffle_partitions, skew_join
 from starsift.workspace import materialize, materialize_measuring
@@ -19,16 +23,32 @@ from starsift.workspace import materialize, materialize_measuring
 # A vertex with more links than this is a hub. The limit places the work and changes no result.
 HUB_DEGREE = 256
 
+_AMOUNTS = ("n_common", "score")
+
 
 def suggest_links(graph: Graph, k: int) -> DataFrame:
     """Return ``(id, rank, suggested_id, n_common, score)`` for the ``k`` best vertices that each is not linked to.
 
     The result is exact. Scores are ranked to nine decimals, and ties go to the least id.
     """
+    classes = twin_classes(graph)
+    best = materialize(_best_classes(quotient(graph, classes), classes, k))
+    # The best vertices are among the first members of the best classes.
+    firsts = classes.where(f"place <= {k}").selectExpr("leader AS suggested_id", "id AS member")
+    offers = skew_join(best, firsts, "suggested_id").selectExpr("id AS leader", "member AS suggested_id", *_AMOUNTS)
+    lists = top_k_per_group(offers, ["leader"], _best_first(), k)
+    suggested = skew_join(classes, lists, "leader")
+    return suggested.selectExpr("id", "rank", "suggested_id", "n_common", "double(score) AS score")
+
+
+def _best_classes(graph: Graph, classes: DataFrame, k: int) -> DataFrame:
+    """Return ``(id, suggested_id, n_common, score)`` for the ``k`` best classes of each, in the quotient graph."""
     is_shared = f"degree <= {HUB_DEGREE} AND via_degree > {HUB_DEGREE}"
-    edges = graph.label_ends(graph.edges.select("src", "dst"), graph.degrees, "degree")
-    both_ways = "stack(2, src, src_degree, dst, dst_degree, dst, dst_degree, src, src_degree)"
-    arcs = edges.selectExpr(f"{both_ways} AS (id, degree, via, via_degree)")
+    about = graph.degrees.join(classes.selectExpr("id", "struct(degree, n_twins) AS class"), "id")
+    edges = graph.label_ends(graph.edges, about.selectExpr("id", "struct(degree, class) AS about"), "about")
+    arc = "{0}, {0}_about.degree, {1}, {1}_about.degree, {1}_about.class"
+    both_ways = f"stack(2, {arc.format('src', 'dst')}, {arc.format('dst', 'src')})"
+    arcs = edges.selectExpr(f"{both_ways} AS (id, degree, via, via_degree, via_class)")
     arcs, n_shared = materialize_measuring(arcs, f"count_if({is_shared})")
 
     candidates = _walk_on(graph, arcs, arcs.where(f"NOT ({is_shared})"), "id")
@@ -36,8 +56,7 @@ def suggest_links(graph: Graph, k: int) -> DataFrame:
         candidates = _with_hubs(graph, arcs, arcs.where(is_shared), candidates, k)
     linked = arcs.selectExpr("id", "via AS suggested_id")
     unlinked = candidates.where("id != suggested_id").join(linked, linked.columns, "left_anti")
-    best = top_k_per_group(unlinked, ["id"], _best_first(), k)
-    return best.selectExpr("id", "rank", "suggested_id", "n_common", "double(score) AS score")
+    return top_k_per_group(unlinked, ["id"], _best_first(), k).drop("rank")
 
 
 def _best_first() -> list[Column]:
@@ -45,14 +64,14 @@ def _best_first() -> list[Column]:
 
 
 def _totals(walks: DataFrame, *by: str) -> DataFrame:
-    return walks.groupBy(*by, "suggested_id").agg(*(F.sum(name).alias(name) for name in ("n_common", "score")))
+    return walks.groupBy(*by, "suggested_id").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
 
 
 def _walk_on(graph: Graph, arcs: DataFrame, first_steps: DataFrame, start: str) -> DataFrame:
     """Follow rows of ``(start, via)`` one step further, and return ``(start, suggested_id, n_common, score)``."""
     # Decimals add up to the same score in any order, and so in both directions of a pair.
-    weight = "CAST(1 / ln(via_degree) AS decimal(18, 17)) AS score"
-    onward = arcs.where("via_degree > 1").selectExpr("via", "id AS suggested_id", "1L AS n_common", weight)
+    weight = "CAST(1 / ln(via_class.degree) AS decimal(18, 17)) * CAST(via_class.n_twins AS decimal(9, 0)) AS score"
+    onward = arcs.where("via_degree > 1").selectExpr("via", "id AS suggested_id", "via_class.n_twins n_common", weight)
     first_steps = first_steps.select(start, "via").repartition(shuffle_partitions(arcs), "via")
     return _totals(graph.hubs.join(onward, first_steps, "via"), start)
 
@@ -77,5 +96,5 @@ def _with_hubs(graph: Graph, arcs: DataFrame, to_hubs: DataFrame, candidates: Da
         "id",
         "suggested_id",
         "n_common + zeroifnull(n_hubs) AS n_common",
-        "CAST(score AS decimal(28, 17)) + zeroifnull(hub_score) AS score",
+        "CAST(score AS decimal(28, 17)) + CAST(zeroifnull(hub_score) AS decimal(28, 17)) AS score",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.graph.components import connected_components, small_stars
 from starsift.operators.graph.model import Graph
+from starsift.operators.graph.twins import quotient, twin_classes
 from starsift.operators.ranking import numbered
 from starsift.operators.sets.tiles import bucket_matches
 from starsift.operators.skew import HotKeys, skew_join
@@ -20,7 +21,12 @@ def triangle_communities(graph: Graph) -> DataFrame:
 
     A community is named by its least edge. ``size`` counts its members and ``n_communities`` those of the
     member. Triangles that share only a vertex stay apart, and a vertex in no triangle has no row.
+
+    Two twins make a triangle with each of their neighbours, so all edges at a class of twins are in one
+    community. The search keeps a triangle's worth of each class, and the others follow their leader.
     """
+    classes = twin_classes(graph)
+    graph = quotient(graph, classes, n_kept=3)
     with_degrees = graph.label_ends(graph.edges.select("src", "dst"), graph.degrees, "degree")
     edges = numbered(with_degrees, ["src", "dst"], "edge")
     sides = _triangles(edges).selectExpr("sides[0] AS src", "explode(slice(sides, 2, 2)) AS dst")
@@ -28,7 +34,9 @@ def triangle_communities(graph: Graph) -> DataFrame:
     chains = connected_components(small_stars(sides)).toDF("edge", "community")
 
     ends = chains.join(edges, "edge").selectExpr("community", "explode(array(src, dst)) AS id")
-    members = materialize(ends.distinct())
+    stand_ins = classes.selectExpr("IF(place > 3, leader, id) AS id", "id AS member")
+    ends = materialize(ends.distinct())
+    members = materialize(skew_join(ends, stand_ins, "id").selectExpr("community", "member AS id"))
     names = edges.selectExpr("edge AS community", "src AS community_src", "dst AS community_dst")
     sizes = members.groupBy("community").agg(F.count("*").alias("size")).join(names, "community")
     memberships = members.groupBy("id").agg(F.count("*").alias("n_communities"))

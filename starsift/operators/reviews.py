@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from starsift.functions.categories import distinct_tags, listed_tags
 from starsift.functions.dates import in_year, year_of
+from starsift.operators.bloom import probably_in
 from starsift.operators.ranking import top_k, top_k_per_group
 from starsift.operators.skew import skew_join
 from starsift.operators.words import top_words
-from starsift.workspace import materialize
+from starsift.workspace import materialize, materialize_measuring
+
+# The ids of a state's businesses are broadcast up to this many bytes.
+BROADCAST_ID_BYTES = 16 << 20
 
 
 def review_summary(reviews: DataFrame, stopwords: DataFrame, year: int, n_users: int, n_words: int) -> DataFrame:
@@ -106,8 +110,18 @@ def visits_by_state(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 
 
 def visits_in_state(reviews: DataFrame, businesses: DataFrame, state: str) -> DataFrame:
-    """Return ``(user_id, business_id)`` for every review of a business in exactly ``state``."""
-    return visits_by_state(reviews, businesses.where(F.col("state") == state)).drop("state")
+    """Return ``(user_id, business_id)`` for every review of a business in exactly ``state``.
+
+    The reviews are read once. If the state has too many businesses to broadcast, a Bloom filter of them keeps
+    the reviews of other states out of the shuffle.
+    """
+    in_state = businesses.where(F.col("state") == state).select("business_id")
+    in_state, n_bytes = materialize_measuring(in_state, "sum(octet_length(business_id) + 16)")
+    visits = reviews.select("user_id", "business_id")
+    if n_bytes <= BROADCAST_ID_BYTES:
+        return visits.join(F.broadcast(in_state), "business_id").select(visits.columns)
+    likely = materialize(probably_in(visits, in_state, "business_id"))
+    return skew_join(likely, in_state, "business_id").select(visits.columns)
 
 
 def top_users_by_state(reviews: DataFrame, businesses: DataFrame, k: int) -> DataFrame:

@@ -151,3 +151,15 @@ def user_link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each linked user, five people they are not yet linked to, by the neighbours they share."""
     data = Dataset(spark, data_dir)
     return jobs.suggest_user_links(spark, MIN_COMMON, data.path("visits"), data.output("suggestions"))
+
+
+def user_graph_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link with its block, and whether losing it or one of its users would split the graph."""
+    data = Dataset(spark, data_dir)
+    return jobs.store_graph_blocks(spark, MIN_COMMON, data.path("visits"), data.output("blocks"))
+
+
+def community_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The communities of the reviews up to each year, and how they form, grow, merge and split."""
+    data = Dataset(spark, data_dir)
+    return jobs.store_community_evolution(spark, MIN_COMMON, data.path("reviews"), data.output("evolution"))

@@ -74,14 +74,14 @@ def keep_current(aggregate: DataFrame, output: str, keys: Sequence[str], pace: P
     return table.read()
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` over the stream's whole life, in Spark's keyed state.
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+    """Keep one row per value of the ``key`` columns over the stream's whole life, in Spark's keyed state.
 
     Streaming deduplication has no step before its shuffle. So that a flood of one key does not reach one
     task, it is first thinned out to a row per input partition.
     """
-    thinned = stream.withColumn("_origin", F.spark_partition_id()).dropDuplicates([key, "_origin"])
-    return thinned.drop("_origin").dropDuplicates([key])
+    thinned = stream.withColumn("_origin", F.spark_partition_id()).dropDuplicates([*key, "_origin"])
+    return thinned.drop("_origin").dropDuplicates(list(key))
 
 
 def add_to_totals(table: KeyedTable, increments: DataFrame, batch_id: int, **derived: Column) -> None:

@@ -1,4 +1,8 @@
-"""Results that grow with the stream of visits. Each batch works only on the users that it has news of."""
+"""Results that grow with the stream of visits.
+
+Spark's keyed state lets each visit through once. A batch then looks up the earlier visits that it needs in tables
+of ``n_buckets`` partitions. The more partitions, the less a small batch reads, and the more files it writes.
+"""
 
 from __future__ import annotations
 
@@ -6,59 +10,106 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.baskets.containment import as_itemset, containing_baskets
-from starsift.operators.recommend.ratings import distinct_pairs
+from starsift.operators.ranking import top_k_per_group
+from starsift.operators.recommend.ratings import PAIR
 from starsift.operators.sets.overlap import changed_pairs
 from starsift.operators.skew import skew_join
 from starsift.sources import schemas
 from starsift.sources.readers import read_candidate_sets
-from starsift.sources.versions import KeyedTable
-from starsift.streaming.history import History
-from starsift.streaming.runner import CATCH_UP, Pace, add_to_totals, run
+from starsift.sources.versions import KeyedTable, Versions, claim
+from starsift.streaming.buckets import BucketTable
+from starsift.streaming.runner import CATCH_UP, Pace, add_to_totals, first_arrivals, run
 from starsift.streaming.sources import stream_visits
-from starsift.workspace import materialize
+from starsift.workspace import is_empty, materialize
+
+# A business with more visitors than this is crowded. The limit steers what is read and changes no result.
+CROWD_VISITORS = 1_000
+
+
+def _new_visits(spark: SparkSession, visits: str, pace: Pace) -> DataFrame:
+    return first_arrivals(stream_visits(spark, visits, pace).select(*PAIR).dropna(), *PAIR)
+
 
+class _PastVisits:
+    """The earlier visits by user and by business, and how many each batch brought to each business."""
 
-def _visit_history(spark: SparkSession, output: str) -> History:
-    return History(spark, f"{output}/visits", schemas.PAIRS, "user_id")
+    def __init__(self, spark: SparkSession, output: str, n_buckets: int) -> None:
+        self._by_user = BucketTable(spark, f"{output}/by_user", schemas.PAIRS, "user_id", n_buckets)
+        self._by_business = BucketTable(spark, f"{output}/by_business", schemas.PAIRS, "business_id", n_buckets)
+        self._counts = BucketTable(spark, f"{output}/counts", "business_id string, n bigint", "business_id", n_buckets)
+
+    def append(self, new: DataFrame, batch_id: int) -> None:
+        self._by_user.append(new, batch_id)
+        self._by_business.append(new, batch_id)
+        self._counts.append(new.groupBy("business_id").agg(F.count("*").alias("n")), batch_id)
+
+    def around(self, new: DataFrame, batch_id: int, min_common: int) -> DataFrame:
+        """Return the earlier visits that decide the links of the users in ``new``.
+
+        Whoever shares ``min_common`` businesses with a user shares one besides any ``min_common - 1`` of them. So
+        each user holds back that many crowded businesses, and the visitors of the others are the only possible
+        partners. What was held back is looked up by partner, and a crowd is never read.
+        """
+        own = self._by_user.lookup(new, batch_id).select(*PAIR)
+        if not batch_id:
+            return own
+        baskets = materialize(own.union(new))
+        sizes = self._counts.lookup(baskets, batch_id).groupBy("business_id").agg(F.sum("n").alias("n"))
+        crowded = skew_join(baskets, sizes.where(f"n > {CROWD_VISITORS}"), "business_id")
+        held = top_k_per_group(crowded, ["user_id"], [F.desc("n"), "business_id"], min_common - 1)
+        searched = materialize(baskets.join(held, list(PAIR), "left_anti").select("business_id").distinct())
+        partners = self._by_business.lookup(searched, batch_id).select(*PAIR)
+        unsearched = materialize(baskets.select("business_id").subtract(searched))
+        if is_empty(unsearched):
+            return own.union(partners).distinct()
+        in_crowds = skew_join(self._by_user.lookup(partners, batch_id), unsearched, "business_id")
+        return own.union(partners).union(in_crowds.select(*PAIR)).distinct()
 
 
 def follow_user_graph(
-    spark: SparkSession, min_common: int, visits: str, output: str, pace: Pace = CATCH_UP
+    spark: SparkSession, min_common: int, visits: str, output: str, pace: Pace = CATCH_UP, n_buckets: int = 32
 ) -> DataFrame:
-    """Append a link to ``output/edges``, once, when two users reach ``min_common`` shared businesses."""
-    history, edges = _visit_history(spark, output), History(spark, f"{output}/edges", "src string, dst string", "src")
+    """Append a link to ``output/edges``, once, when two users reach ``min_common`` shared businesses.
+
+    A link is new if the two shared fewer before the batch, so the stored links are never read.
+    """
+    claim(spark, output, min_common=min_common, n_buckets=n_buckets)
+    past, edges = _PastVisits(spark, output, n_buckets), Versions(spark, f"{output}/edges")
 
-    def link(batch: DataFrame, batch_id: int) -> None:
-        new, _ = history.add(distinct_pairs(batch), batch_id)
-        so_far = history.read(before=batch_id + 1).toDF("id", "member")
-        pairs = changed_pairs(so_far, new.selectExpr("user_id AS id").distinct(), min_common)
-        edges.add(pairs.selectExpr("least(id1, id2) AS src", "greatest(id1, id2) AS dst"), batch_id)
+    def link(new: DataFrame, batch_id: int) -> None:
+        past.append(new, batch_id)
+        sets = past.around(new, batch_id, min_common).selectExpr("*", "1").union(new.selectExpr("*", "0"))
+        sets, changed = materialize(sets.toDF("id", "member", "value")), new.selectExpr("user_id AS id").distinct()
+        pairs = changed_pairs(sets, changed, min_common, {"n_before": "value1 * value2"})
+        links = pairs.where(f"n_before < {min_common}")
+        edges.write(batch_id, links.selectExpr("least(id1, id2) AS src", "greatest(id1, id2) AS dst"))
 
-    run(stream_visits(spark, visits, pace), output, link, pace)
-    return edges.read()
+    run(_new_visits(spark, visits, pace), output, link, pace)
+    return edges.read_all("src string, dst string")
 
 
 def follow_set_support(
-    spark: SparkSession, visits: str, candidate_sets: str, output: str, pace: Pace = CATCH_UP
+    spark: SparkSession, visits: str, candidate_sets: str, output: str, pace: Pace = CATCH_UP, n_buckets: int = 32
 ) -> DataFrame:
     """Keep the support of the watched sets of businesses current.
 
     A user adds to a set's support in the one batch that brings the last of its businesses. The first batch
     stores every set, with or without support.
     """
+    claim(spark, output, n_buckets=n_buckets)
     given = read_candidate_sets(spark, candidate_sets)
     watched = materialize(given.select("set_id", as_itemset("business_ids").alias("itemset")))
     supports = KeyedTable(spark, f"{output}/table", "set_id bigint, support bigint", ["set_id"])
-    history = _visit_history(spark, output)
+    past = BucketTable(spark, f"{output}/by_user", schemas.PAIRS, "user_id", n_buckets)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        new, earlier = history.add(distinct_pairs(batch), batch_id)
-        grown = new.union(earlier).toDF("basket", "item")
+    def count(new: DataFrame, batch_id: int) -> None:
+        past.append(new, batch_id)
+        grown = new.union(past.lookup(new, batch_id).select(*PAIR)).toDF("basket", "item")
         members = containing_baskets(watched, grown).withColumn("item", F.explode("itemset"))
         completed = members.join(new.toDF("basket", "item"), ["basket", "item"], "left_semi")
         gains = completed.groupBy("itemset").agg(F.count_distinct("basket").alias("support"))
         gains = skew_join(watched, gains, "itemset", "inner" if batch_id else "left").fillna({"support": 0})
         add_to_totals(supports, gains.drop("itemset"), batch_id)
 
-    run(stream_visits(spark, visits, pace), output, count, pace)
+    run(_new_visits(spark, visits, pace), output, count, pace)
     return watched.select("set_id").join(supports.read(), "set_id", "left").fillna({"support": 0})

@@ -7,7 +7,7 @@ executor, and the planner sees its real size when it chooses a join strategy.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starsift.sources.filesystem import resolve
 
-_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -37,9 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return a new, unused path in the shared folder."""
     path = f"{shared_folder(spark)}/starsift-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
-    folders = _scope_folders.get()
-    if folders is not None:
-        folders.append(path)
+    if scopes := _scopes.get():
+        scopes[-1].append(path)
     return path
 
 
@@ -47,25 +47,43 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so write lasting results before that."""
     folders: list[str] = []
-    token = _scope_folders.set(folders)
+    token = _scopes.set((*_scopes.get(), folders))
     try:
         yield
     finally:
-        _scope_folders.reset(token)
+        _scopes.reset(token)
         for folder in folders:
             files, location = resolve(spark, folder)
             files.delete(location, True)
 
 
+def outlive_scope(table: DataFrame) -> DataFrame:
+    """Hand a table that ``materialize`` made in the current ``scratch_scope`` to the scope around it, if any."""
+    *outer, current = _scopes.get()
+    current.remove(_scratch_folders[table])
+    if outer:
+        outer[-1].append(_scratch_folders[table])
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove the files of a scratch table that will not be read again. Any other table is left alone."""
+    if folder := _scratch_folders.pop(table, None):
+        files, location = resolve(table.sparkSession, folder)
+        files.delete(location, True)
+
+
 def materialize(df: DataFrame, path: str | None = None, session: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into a table and return it; by default at a new scratch path and in the same session."""
     spark = session or df.sparkSession
-    path = path or scratch_path(spark, "table")
+    folder = path or scratch_path(spark, "table")
     written = Observation()
     # Without dictionaries the files are quicker to write, and their size is a fair guide to what can be broadcast.
-    df.observe(written, F.expr("count(*) AS n_rows")).write.option("parquet.enable.dictionary", "false").parquet(path)
-    table = spark.read.schema(df.schema).parquet(path)
+    df.observe(written, F.expr("count(*) AS n_rows")).write.option("parquet.enable.dictionary", "false").parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
     _row_counts[table] = written.get["n_rows"]
+    if not path:
+        _scratch_folders[table] = folder
     return table
 
 
@@ -75,6 +93,17 @@ def materialize_measuring(df: DataFrame, aggregate: str) -> tuple[DataFrame, int
     return materialize(df.observe(seen, F.expr(f"coalesce({aggregate}, 0) AS value"))), seen.get["value"]
 
 
+def materialize_bucketed(df: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Compute ``df`` into a scratch table of sorted buckets, which a join on ``keys`` reads without a shuffle."""
+    spark, name = df.sparkSession, f"starsift_{uuid4().hex}"
+    writer = df.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    # Only the catalog can declare buckets. A resolved table keeps them, so its entry can go at once.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def materialize_once(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but a scratch table is returned as it is."""
     return df if df in _row_counts else materialize(df)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate, product
 from pathlib import Path
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -86,12 +87,12 @@ def edit_distance(a, b, limit):
     return 1 + min(edit_distance(x, y, limit - 1) for x, y in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
 
 
-def deduplicated_lines(rows, max_edits, chars_per_edit, min_chars):
+def deduplicated_lines(rows, max_edits, chars_per_edit):
     earlier, results = {}, {}
     for doc_id, text in in_corpus_order(rows):
         lines, removed = (text or "").split("\n"), {}
         for number, line in enumerate(lines):
-            if len(line) < min_chars:
+            if not spaced_words(line):
                 continue
             for other, source in earlier.items():
                 allowed = min(max_edits, min(len(line), len(other)) // chars_per_edit)
@@ -132,6 +133,19 @@ def phrase_places(text):
     return [(start, end, label) for start, end, label, wording in spans if words[start:end] == wording]
 
 
+def best_notice_score(words, template):
+    """The best score of any span of the words, from the edit distances of all spans to the template."""
+    best, steps = 0, np.arange(len(template) + 1)
+    # One row for each start so far, with the distances to each beginning of the template.
+    rows = np.empty((0, len(steps)), int)
+    for word in words:
+        rows = np.vstack([rows, steps])
+        replaced = np.column_stack([rows[:, 0] + 1, rows[:, :-1] + [word != other for other in template]])
+        rows = np.minimum.accumulate(np.minimum(rows + 1, replaced) - steps, axis=1) + steps
+        best = max(best, (1 - rows[:, -1] / np.maximum(rows[:, 0], len(template))).max())
+    return float(best)
+
+
 def best_containment(text, item, width):
     """The greatest share of an item's shingles that one item-sized window of the text has."""
     words, item = plain_words(text), plain_words(item)

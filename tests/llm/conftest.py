@@ -8,8 +8,6 @@ from tests.support import limits
 TINY = {
     "batches.BATCH_BYTES": 8192,
     "batches.GROUPED_ROWS": 64,
-    "chat_trees.GROUP_BYTES": 400,
-    "chat_trees.SEQUENCE_CONVERSATIONS": 3,
     "decontamination.MAX_BITMAP_BITS": 256,
     "license_scan.BROADCAST_WORDS": 0,
     "line_dedup.BLOCK_CHARS": 300,

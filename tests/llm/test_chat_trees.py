@@ -45,13 +45,15 @@ def test_no_role_or_text_can_forge_a_turn(turns):
 
 def test_shared_turns_are_emitted_once_and_each_conversation_sees_only_its_own(spark):
     vocabulary = Vocabulary(broadcast_vocabulary(spark, markers=chat_template.MARKERS))
-    sequences = format_conversations(turns_table(spark, rows_for(FORKED))).collect()
+    trees = format_conversations(turns_table(spark, rows_for(FORKED)))
+    sequences, turns_of = trees.sequences.collect(), {path: FORKED[n] for n, path in trees.members.collect()}
     weights = sorted([node.n_conversations for node in sequence.nodes] for sequence in sequences)
     assert [sorted(tree, reverse=True) for tree in weights] == [[1, 1], [5, 4, 2, 1, 1, 1, 1, 1]]
     for sequence in sequences:
         assert [node.start for node in sequence.nodes] == [0] + [node.end for node in sequence.nodes[:-1]]
-        for conv_id, last in sequence.conversations:
-            node, turns = sequence.nodes[last], FORKED[conv_id]
+        for path_id, last, n_conversations in sequence.paths:
+            node, turns = sequence.nodes[last], turns_of[path_id]
+            assert n_conversations == list(FORKED.values()).count(turns)
             seen = [at for span in [*node.ancestors, node] for at in range(span.start, span.end)]
             assert [sequence.token_ids[at] for at in seen] == vocabulary.encode(rendered(turns)).tolist()
             assert [sequence.position_ids[at] for at in seen] == list(range(len(seen)))
@@ -69,19 +71,37 @@ def test_odd_conversations_are_read_back_whole_from_sequences_that_fit(session):
     turns = turns_table(session, rows_for(conversations) + odd + odd[-1:])
     conversations[51] = [("user", ""), ("", "a"), ("", "b"), ("assistant", "c"), ("assistant", "c")]
 
-    sequences = format_conversations(turns, max_tokens=90)
-    assert sequences.where("size(token_ids) > 90").select("conversations.conv_id").collect() == [([50],)]
+    trees = format_conversations(turns, max_tokens=90)
+    too_long = trees.sequences.where("size(token_ids) > 90").selectExpr("explode(paths.path_id) AS path_id")
+    assert trees.by_conversation(too_long).collect() == [(50,)]
     expected = [
         (n, rendered(said), [{"role": r, "text": t} for r, t in said], "".join(t for r, t in said if r == "assistant"))
         for n, said in conversations.items()
     ]
-    assert_same_rows(read_conversations(sequences), expected)
+    assert_same_rows(read_conversations(trees), expected)
 
 
 def test_a_conversation_without_an_id_shares_its_turns_too(unmerged_spark):
     turns = turns_table(unmerged_spark, rows_for({None: FORKED[1], 3: FORKED[3], 6: FORKED[6]}))
-    members = format_conversations(turns).select("conversations.conv_id").collect()
-    assert sorted(row.conv_id for row in members) == [[3, None], [6]]
+    trees = format_conversations(turns)
+    ids = {path_id: conv_id for conv_id, path_id in trees.members.collect()}
+    assert sorted([ids[path.path_id] for path in row.paths] for row in trees.sequences.collect()) == [[3, None], [6]]
+
+
+def test_copies_add_weight_but_no_tokens(session):
+    once = turns_table(session, rows_for({0: [SYSTEM, ("user", prose(0, 200)), ("assistant", prose(1, 200))]}))
+    sequences = []
+    for n_copies in (100, 10_000):
+        trees = format_conversations(once.withColumn("conv_id", F.explode(F.sequence(F.lit(1), F.lit(n_copies)))))
+        sequences += trees.sequences.collect()
+        assert {node.n_conversations for node in sequences[-1].nodes} == {trees.members.count()} == {n_copies}
+    assert len(sequences) == 2 and sequences[0].token_ids == sequences[1].token_ids
+
+
+def test_a_tree_that_fits_is_one_sequence_however_many_conversations_share_it(spark):
+    prompt = ("system", prose("prompt", 400))
+    turns = turns_table(spark, rows_for({n: [prompt, ("user", str(n))] for n in range(5_000)}))
+    assert format_conversations(turns).sequences.selectExpr("size(nodes)").collect() == [(5_001,)]
 
 
 def test_no_turns_give_no_rows(spark):

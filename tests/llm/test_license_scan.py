@@ -1,10 +1,12 @@
 """License scans. The edits to the notices are made up for the tests."""
 
+import random
+
 import pytest
 
 from starsift.llm.license_scan import find_licenses
-from starsift.llm.license_templates import NOTICES, Template
-from tests.llm.brute_force import phrase_places, plain_words
+from starsift.llm.license_templates import NAMES, NOTICES, Template
+from tests.llm.brute_force import best_notice_score, phrase_places, plain_words
 from tests.llm.corpus import frame, prose
 from tests.support.results import assert_same_rows
 
@@ -23,9 +25,10 @@ def test_every_place_of_a_phrase_is_found(session, odd_rows):
 
 
 def test_each_notice_is_told_from_its_relatives(spark):
-    rows = [(n, f"{prose(n, 7)} {notice.text} {prose(-n, 7)}") for n, notice in enumerate(NOTICES)]
+    rows = [(n, f"{prose(n, 7)} {notice.text} {prose(-n, 7)}") for n, notice in enumerate(NAMES + NOTICES)]
     found = notices_by_document(find_licenses(frame(spark, rows)))
-    assert found == {n: [(7, 7 + len(plain_words(t.text)), t.label, False, 1.0)] for n, t in enumerate(NOTICES)}
+    expected = [[(7, 7 + len(plain_words(t.text)), t.label, False, 1.0)] for t in NAMES + NOTICES]
+    assert found == dict(enumerate(expected))
 
 
 def test_edits_move_votes_to_neighbouring_diagonals_and_lower_the_score(spark):
@@ -69,6 +72,30 @@ def test_stray_votes_neither_stretch_a_notice_nor_join_two(spark):
     assert found == {1: [(0, 40, "own", False, 1.0)], 2: [(0, 40, "own", False, 1.0), (120, 160, "own", False, 1.0)]}
 
 
+@pytest.mark.parametrize(("label", "min_score"), [("mit", 0.75), ("cc-by", 0.75), ("bsd-2-clause", 0.75), ("isc", 0.6)])
+def test_edited_notices_get_the_score_of_their_best_span(spark, label, min_score):
+    notice, draw = next(notice for notice in NOTICES if notice.label == label), random.Random(label)
+    wording = plain_words(notice.text)
+    texts = [[word for at, word in enumerate(wording, 1) for word in [word, "x"][: 1 + (at % 3 == 0)]]]
+    for _ in range(150):
+        words = list(wording)
+        for _ in range(draw.randint(1, round(1.7 * (1 - min_score) * len(wording)))):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randrange(2)] = draw.choice([[], ["x"], ["x"], [draw.choice(wording)]])
+        texts.append(draw.choices(["x", *wording[:3]], k=draw.randrange(6)) + words + ["y"] * draw.randrange(6))
+    docs = frame(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    found = notices_by_document(find_licenses(docs, [notice], min_score))
+    scores = [best_notice_score(words, wording) for words in texts]
+    expected = {n: pytest.approx(score) for n, score in enumerate(scores) if score >= min_score - 1e-9}
+    assert {n: match.score for n, matches in found.items() for match in matches} == expected
+    assert 0 in expected and 75 < len(expected) < 150
+
+
+def test_a_name_with_an_edit_is_not_taken_for_its_relative(spark):
+    (found,) = find_licenses(frame(spark, [(1, "the GNU General Public License, some rights reserved")])).collect()
+    assert [match.label for match in found.matches] == ["gpl"]
+
+
 def test_no_documents_or_no_templates(spark):
     assert find_licenses(frame(spark, [])).collect() == []
     assert_same_rows(find_licenses(frame(spark, [(1, "MIT License")]), []), [(1, 2, [])])

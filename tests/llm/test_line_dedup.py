@@ -29,7 +29,7 @@ def test_distance_and_filters_agree_with_trying_every_edit(line, seed, n_edits,
     distance = brute_force.edit_distance(shorter, longer, limit)
     assert banded_distance(shorter, longer, limit) == banded_distance(longer, shorter, limit) == distance
 
-    budget = EditBudget(max_edits=limit, chars_per_edit=2, min_chars=0)
+    budget = EditBudget(max_edits=limit, chars_per_edit=2)
     if distance <= budget.allowed(len(shorter)):
         segments = {(p.slot, shorter[p.start : p.end]) for p in budget.probes(len(shorter)) if p.is_segment}
         assert segments & {(p.slot, longer[p.start : p.end]) for p in budget.probes(len(longer))}
@@ -64,15 +64,21 @@ def test_a_template_with_a_counter_costs_few_comparisons_per_line(monkeypatch):
     assert len(compared) < SAMPLE_LINES * len(lines)
 
 
-def test_rows_keep_their_columns_and_short_lines(spark):
+def test_rows_keep_their_columns_and_blank_lines_and_short_lines_match_only_their_copies(spark):
     line = "A line that is long enough for two edits, surely."
-    rows = [(1, f"Hi\n{line}\n{line}!"), (2, f"{line[2:]}\nHi\n{line[:-3]}"), (3, line), (4, None)]
+    rows = [(1, f"Hi\n\n \n{line}\n{line}!"), (2, f"{line[2:]}\nHi\nHo\n\n \n{line[:-3]}"), (3, line), (4, None)]
     docs = frame(spark, rows)
     kept = remove_duplicate_lines(docs)
-    expected = [(1, f"Hi\n{line}", 52), (2, f"Hi\n{line[:-3]}", 49), (3, "", 0), (4, None, None)]
+    expected = [(1, f"Hi\n\n \n{line}", 55), (2, f"Ho\n\n \n{line[:-3]}", 52), (3, "", 0), (4, None, None)]
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text", "n_chars"), expected)
 
 
+def test_only_rows_that_lose_lines_can_be_too_depleted_to_stay(spark):
+    rows = [(1, "abcd"), (2, "abcd\nx y z"), (3, "abcd\nabcd\nu v w"), (4, "abcd\n two words "), (5, "e"), (6, None)]
+    kept = remove_duplicate_lines(frame(spark, rows), min_words=3, max_lost_percent=50)
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "abcd"), (2, "x y z"), (5, "e"), (6, None)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(frame(spark, [])).collect() == []

@@ -1,11 +1,14 @@
 """The corpus pipeline from documents to tokens."""
 
 import hashlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
 from starsift.llm.tables import store
+from starsift.workspace import shared_folder
 from tests.llm.corpus import CLASHING, FOOTER, frame, prose
 from tests.support.results import assert_same_rows
 
@@ -18,14 +21,19 @@ def write_tables(spark, folder, rows):
     return str(folder)
 
 
-def test_the_decisions_of_every_stage_reach_the_tokens(spark, tmp_path):
-    clean = {n: prose(n, 60) for n in range(1, 9)} | {20: prose("near", 3000)}
+def test_the_decisions_of_every_stage_reach_the_tokens_and_nothing_else_stays_on_disk(spark, tmp_path):
+    lines = [prose(f"line{n}", 60) for n in range(5)]
+    clean = {n: prose(n, 60) for n in range(1, 9)} | {20: prose("near", 3000), 40: "\n".join(lines)}
     rows = [(n, f"{text}\n{FOOTER}") for n, text in clean.items()]
-    rows += [(10, "too short"), (11, f"{clean[1]}!\n{prose(11, 30)}"), (21, clean[20] + " with more")]
-    rows += [(30, f"{prose(30, 50)} {ITEM}")]
-    tokens = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows))
-    expected = [(n, hashlib.sha256(text.encode()).hexdigest()) for n, text in (clean | {11: prose(11, 30)}).items()]
+    rows += [(10, "too short"), (11, f"{clean[1]}!\n{prose(11, 90)}"), (21, clean[20] + " with more")]
+    rows += [(12, f"{clean[2]}\n{prose(12, 30)}"), (13, f"{prose(13, 45)}\n{FOOTER}"), (30, f"{prose(30, 50)} {ITEM}")]
+    rows += [(41, clean[40].replace(lines[2], f"{lines[2]} reworded"))]
+    folder, shared = write_tables(spark, tmp_path, rows), Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("*/*"))
+    tokens = corpus_pipeline.run(spark, folder)
+    expected = [(n, hashlib.sha256(text.encode()).hexdigest()) for n, text in (clean | {11: prose(11, 90)}).items()]
     assert_same_rows(tokens.select("doc_id", "decoded_sha256"), expected)
+    assert len(set(shared.glob("*/*")) - before) == 1
 
 
 @pytest.mark.parametrize(

@@ -29,11 +29,12 @@ def test_lines_are_counted_per_host_by_distinct_texts_after_normalising(spark):
 
 
 def test_boilerplate_goes_and_takes_depleted_documents_with_it(spark):
-    banner = prose("banner", 40)
-    rows = [(n, f"{prose(n, 20)}\n{banner}\n{prose(-n, n)}") for n in range(17, 24)]
+    banner = prose("banner", 60)
+    rows = [(n, f"{prose(n, 40)}\n{banner}\n{prose(-n, n)}") for n in range(17, 24)]
+    rows += [(n, f"{prose(n, n)}\n{FOOTER}") for n in range(45, 51)]
     docs = frame(spark, [*rows, (1, prose(1, 49)), (2, prose(2, 50)), (3, None)])
     kept = apply_quality_rules(docs)
-    expected = {2: prose(2, 50)} | {n: f"{prose(n, 20)}\n{prose(-n, n)}" for n in range(20, 24)}
+    expected = {2: prose(2, 50), 50: prose(50, 50)} | {n: f"{prose(n, 40)}\n{prose(-n, n)}" for n in range(20, 24)}
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text", "n_chars"), [(n, text, len(text)) for n, text in expected.items()])
 

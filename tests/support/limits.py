@@ -6,6 +6,9 @@ import pytest
 
 TINY = {
     "skew.HOT_KEY_ROWS": 5,
+    "bloom.MAX_WORDS": 8,
+    "repeated_join.BUCKETED_ROWS": 1,
+    "reviews.BROADCAST_ID_BYTES": 0,
     "sets.tiles.BLOCK_ROWS": 8,
     "sets.overlap.RARE_MEMBER_SETS": 2,
     "sets.overlap.MAX_HELD_MEMBERS": 5,
@@ -16,8 +19,8 @@ TINY = {
     "graph.paths.SLICE_ROOTS": 1,
     "graph.suggestions.HUB_DEGREE": 3,
     "recommend.content.MERGE_PROFILES": 3,
-    "recommend.profile_search.BLOCK_PROFILES": 16,
-    "recommend.profile_search.BLOCK_VISITORS": 4,
+    "recommend.profile_tiles.BLOCK_PROFILES": 16,
+    "recommend.profile_tiles.BLOCK_VISITORS": 4,
     "learning.text_stars.BROADCAST_STOPWORDS": 2,
 }
 

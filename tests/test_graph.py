@@ -12,37 +12,15 @@ from starsift.operators.graph.communities import label_propagation
 from starsift.operators.graph.components import connected_components
 from starsift.operators.graph.girvan_newman import girvan_newman
 from starsift.operators.graph.louvain import louvain
-from starsift.operators.graph.model import Graph
 from starsift.operators.graph.paths import edge_betweenness, shortest_path_counts
 from starsift.plans import graphs, graphs_sql
 from starsift.sources.versions import Versions
 from tests.support import brute_force, limits
 from tests.support.faults import stopped_before
+from tests.support.graphs import SHAPES, circles, edges_of, graph_of, grid, path, tree
 from tests.support.results import assert_same_rows, rows_of, run_queries, run_sql
 
 
-def edges_of(pairs):
-    return sorted({tuple(sorted(pair)) for pair in pairs})
-
-
-def graph_of(spark, edges):
-    return Graph(spark.createDataFrame(edges, ["src", "dst"]))
-
-
-def circles(n_circles, size, seed, prefix="v"):
-    """Dense circles in a chain, with a few stray links."""
-    rng = random.Random(seed)
-    names = [f"{prefix}{number:03}" for number in rng.sample(range(1000), n_circles * size)]
-    groups = [names[start : start + size] for start in range(0, len(names), size)]
-    pairs = [pair for members in groups for pair in combinations(members, 2) if rng.random() < 0.6]
-    pairs += [(rng.choice(a), rng.choice(b)) for a, b in pairwise(groups)]
-    return edges_of(pairs + [rng.sample(names, 2) for _ in range(n_circles // 2)])
-
-
-# Two triangles with a bridge, a grid of two squares, a square, and a single edge.
-SHAPES = edges_of("ab ac bc cd de df ef  gh hi jk kl gj hk il  mn no op mp  qr".split())
-
-
 @pytest.fixture(params=["in tasks", "in root slices", "by joins"])
 def any_search(request, monkeypatch):
     if request.param == "in root slices":
@@ -54,11 +32,11 @@ def any_search(request, monkeypatch):
 
 
 def test_components_of_a_long_path_and_a_hub_across_partitions(unmerged_spark, any_limits):
-    path = random.Random(0).sample(range(400), 400)
-    edges = edges_of([*pairwise(path), *((600, leaf) for leaf in range(500, 560))])
+    chain = random.Random(0).sample(range(400), 400)
+    edges = edges_of([*pairwise(chain), *((600, leaf) for leaf in range(500, 560))])
     vertices = unmerged_spark.createDataFrame([(7,), (999,), (999,)], "id bigint")
     found = connected_components(unmerged_spark.createDataFrame(edges, ["src", "dst"]), vertices)
-    assert_same_rows(found, [(v, 0) for v in path] + [(v, 500) for v in [*range(500, 560), 600]] + [(999, 999)])
+    assert_same_rows(found, [(v, 0) for v in chain] + [(v, 500) for v in [*range(500, 560), 600]] + [(999, 999)])
 
 
 @pytest.mark.parametrize(
@@ -76,9 +54,9 @@ def test_components_converge(spark, monkeypatch, setting):
 
     monkeypatch.setattr(components, "_are_disjoint_stars", is_done_in_time)
     monkeypatch.setattr(components, "CONTRACT_EDGES", 5)
-    path = random.Random(1).sample(range(100), 100)
-    found = connected_components(session.createDataFrame(edges_of(pairwise(path)), ["src", "dst"]))
-    assert_same_rows(found, [(vertex, 0) for vertex in path])
+    chain = random.Random(1).sample(range(100), 100)
+    found = connected_components(session.createDataFrame(edges_of(pairwise(chain)), ["src", "dst"]))
+    assert_same_rows(found, [(vertex, 0) for vertex in chain])
 
 
 def test_shortest_path_counts(spark, any_search):
@@ -172,16 +150,24 @@ def test_long_cutting_goes_pass_by_pass_and_resumes(spark, monkeypatch, tmp_path
     assert [pieces.parent.name[:9] for pieces in progress.glob("v*/kind=pieces")] == ["v00000000"]
 
 
-def test_a_connected_graph_is_spread_over_tasks_once_it_falls_apart(spark, tmp_path):
-    edges = circles(50, 20, seed=2)
+@pytest.mark.parametrize("edges", [circles(50, 20, seed=2), circles(36, 12, seed=2)], ids=len)
+def test_a_connected_graph_is_spread_over_tasks_once_it_falls_apart(spark, tmp_path, edges):
     graph, progress = graph_of(spark, edges), str(tmp_path / "progress")
-    assert len(edges) > 5000 and graph.components.select("community").distinct().count() == 1
+    assert graph.components.select("community").distinct().count() == 1
     girvan_newman(graph, progress)
     passes = Versions(spark, progress)
     last_events = Path(passes.folder(passes.latest()).removeprefix("file:"), "kind=events")
     assert len(list(last_events.glob("part-*"))) > 1
 
 
+def test_updates_that_are_shared_out_give_the_same_rounds(spark, monkeypatch):
+    lowered = {"girvan_newman.CUT_WORK": 60, "girvan_newman.SLICE_WORK": 20, "cutting_kernels.FRESH_WORK": 0}
+    for limit, value in lowered.items():
+        monkeypatch.setattr(f"starsift.operators.graph.{limit}", value)
+    edges = tree(14, 3, n_extra=8) + tree(13, 4, n_extra=7, prefix="w")
+    assert_replays_edge_cutting(girvan_newman(graph_of(spark, edges)), edges)
+
+
 def test_known_scores_decide_the_first_cut(spark):
     graph = graph_of(spark, edges_of("ab bc cd".split()))
     # Not the true scores, so that their use shows.
@@ -243,3 +229,8 @@ def test_modularity_communities_are_connected_repeatable_and_good(spark, unmerge
 def test_modularity_communities_of_a_chain_of_circles(spark):
     edges = SHAPES + circles(20, 8, seed=1)
     assert_rivals_edge_cutting(spark, edges, dict(rows_of(louvain(graph_of(spark, edges)))))
+
+
+@pytest.mark.parametrize("edges", [path(6), grid(6, 6), tree(40, 5)], ids=["path", "grid", "tree"])
+def test_modularity_communities_leave_the_optima_of_single_moves(spark, edges):
+    assert_rivals_edge_cutting(spark, edges, dict(rows_of(louvain(graph_of(spark, edges)))))

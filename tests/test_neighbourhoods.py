@@ -12,15 +12,19 @@ from starsift.operators.graph.model import Graph
 from starsift.operators.graph.pagerank import pagerank
 from starsift.operators.graph.suggestions import suggest_links
 from starsift.operators.graph.triangles import triangle_communities
+from starsift.operators.graph.twins import quotient, twin_classes
 from tests.support.results import assert_same_rows, rows_of
 
 
 def _edges():
-    """Sparse links, three hubs whose neighbours overlap, a star and a lone edge."""
+    """Sparse links, three hubs whose neighbours overlap, a star, a lone edge, and twins of some vertices."""
     rng, names = random.Random(0), [f"v{number:02}" for number in range(40)]
     pairs = [rng.sample(names, 2) for _ in range(35)] + [("A", "é"), ("", "Z")]
     pairs += [(hub, name) for hub in ("A", "w", "é") for name in rng.sample(names, 16)]
     pairs += [("star", f"leaf{number}") for number in range(20)]
+    twins = {name: [name, *(f"{n}{name}" for n in range(at % 6 + 1))] for at, name in enumerate([*names[:12], "w"])}
+    pairs = [(a, b) for src, dst in pairs for a in twins.get(src, [src]) for b in twins.get(dst, [dst])]
+    pairs += [pair for members in [*twins.values(), "KLMNO"] for pair in combinations(members, 2)]
     return sorted({tuple(sorted(pair)) for pair in pairs})
 
 
@@ -91,3 +95,15 @@ def test_a_square_has_no_triangle_community(spark):
 def test_triangles_do_not_pair_the_followers_of_hubs(spark):
     found = triangle_communities(two_hubs(spark, 50_000)).groupBy("community_src", "community_dst", "size").count()
     assert_same_rows(found, [(-2, -1, 50_002, 50_002)])
+
+
+def test_a_clique_of_two_thousand_is_searched_as_a_handful_of_classes(spark):
+    clique = spark.range(1999).selectExpr("id AS src", "explode(sequence(id + 1, 1999)) AS dst")
+    graph = Graph(clique.union(spark.sql("VALUES (-1L, 7L), (-1, 8), (-2, 9)")))
+    assert quotient(graph, twin_classes(graph), n_kept=3).n_edges == 15 + 3
+
+    circles = triangle_communities(graph).groupBy("community_src", "community_dst", "size").count()
+    assert_same_rows(circles, [(-1, 7, 2001, 2001)])
+    suggested = suggest_links(graph, k=2).groupBy("rank", "suggested_id", "n_common").count()
+    for_outsiders = [(rank, rank - 1, n_common, 1) for rank in (1, 2) for n_common in (1, 2)]
+    assert_same_rows(suggested, [(1, -1, 2, 1998), (2, -2, 1, 1997), (1, -2, 1, 2), *for_outsiders])

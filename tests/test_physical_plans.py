@@ -1,12 +1,18 @@
 """The plans that Spark makes keep the properties that matter on large data."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
+from starsift.operators.bloom import probably_in
+from starsift.operators.graph.communities import label_propagation
+from starsift.operators.graph.pagerank import pagerank
 from starsift.operators.reviews import visits_in_state
 from starsift.sources.dataset import Dataset
+from tests.support.graphs import graph_of, tree
 from tests.support.results import QUERIES
 
 
@@ -19,9 +25,9 @@ def plans_of(spark, odd_dir, monkeypatch, capsys):
         writer._df.explain("formatted")
         write(writer, path)
 
-    def run(name):
+    def run(query):
         monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-        QUERIES[name](spark, odd_dir).explain("formatted")
+        query(spark, odd_dir).explain("formatted")
         return capsys.readouterr().out
 
     return run
@@ -31,7 +37,7 @@ def plans_of(spark, odd_dir, monkeypatch, capsys):
     "name", ["top_categories_report", "indexed_rating_matrix", "similar_business_neighbours", "hybrid_rating_predict"]
 )
 def test_rating_queries_stay_in_the_jvm_use_keyed_joins_and_skip_the_texts(plans_of, name):
-    plans = plans_of(name)
+    plans = plans_of(QUERIES[name])
     assert "reviews.parquet" in plans
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plans)
     assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC) NULLS", plans), "a window without partitions"
@@ -39,10 +45,40 @@ def test_rating_queries_stay_in_the_jvm_use_keyed_joins_and_skip_the_texts(plans
 
 
 def test_top_lists_are_cut_before_their_shuffle(plans_of):
-    assert re.search(r"row_number\(\), 10, Partial", plans_of("top_reviewers_per_state"))
+    assert re.search(r"row_number\(\), 10, Partial", plans_of(QUERIES["top_reviewers_per_state"]))
 
 
-def test_the_state_filter_reaches_the_scan(spark, odd_dir, capsys):
-    data = Dataset(spark, odd_dir)
-    visits_in_state(data.reviews, data.businesses, "NV").explain("formatted")
-    assert re.search(r"PushedFilters: .*EqualTo\(state,NV\)", capsys.readouterr().out)
+def test_the_state_filter_reaches_the_scan_and_the_reviews_are_read_once(plans_of, any_limits, monkeypatch):
+    def query(spark, folder):
+        data = Dataset(spark, folder)
+        return visits_in_state(data.reviews, data.businesses, "NV")
+
+    sampled, sample = [], DataFrame.sample
+    monkeypatch.setattr(DataFrame, "sample", lambda df, *a, **k: sampled.extend(df.inputFiles()) or sample(df, *a, **k))
+    plans = plans_of(query)
+    assert re.search(r"PushedFilters: .*EqualTo\(state,NV\)", plans)
+    assert plans.count("reviews.parquet") == 1 and not any("reviews.parquet" in file for file in sampled)
+
+
+def test_a_bloom_filter_keeps_all_rows_with_a_partner_and_few_others(unmerged_spark):
+    rows = unmerged_spark.range(200_000).selectExpr("string(id) AS key", "id % 20 = 0 AS is_wanted")
+    likely = probably_in(rows, rows.where("is_wanted").select("key"), "key")
+    passed = dict(likely.groupBy("is_wanted").count().collect())
+    assert passed[True] == 10_000 and passed[False] < 0.015 * 190_000
+
+
+@pytest.mark.parametrize("algorithm", [label_propagation, partial(pagerank, max_error=0.5)], ids=["labels", "pagerank"])
+def test_iterations_join_the_edges_where_they_lie(unmerged_spark, any_limits, monkeypatch, algorithm):
+    monkeypatch.setattr("starsift.operators.repeated_join.BUCKETED_ROWS", 1)
+    graph, trees, write = graph_of(unmerged_spark, tree(40, 0, n_extra=40)), [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        trees.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    algorithm(graph)
+    # The edges are the left side of each join, so whatever is printed between the two is done to them.
+    steps = re.findall(r"SortMergeJoin((?:(?!SortMergeJoin).)*?)Bucketed: true", "".join(trees), re.DOTALL)
+    assert len(steps) >= 4 and not any("Exchange" in step for step in steps)
+    assert not unmerged_spark.catalog.listTables()

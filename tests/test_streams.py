@@ -61,8 +61,8 @@ def final_states(spark, odd_dir, tmp_path_factory, request):
         return stream(spark, **arguments).toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
-        # The replayed batch then merges the history, and the next one reads the merged run.
-        patch.setattr("starsift.streaming.history.FAN_IN", 2)
+        # Users then hold back some of their businesses, and search by the others.
+        patch.setattr(visits, "CROWD_VISITORS", 4)
         return {name: pool.submit(follow, name, tmp_path_factory.mktemp(name)) for name in selected_queries(request)}
 
 

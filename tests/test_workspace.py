@@ -6,7 +6,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from starsift.workspace import known_row_count, materialize, materialize_once, scratch_scope, shared_folder
+from starsift.workspace import (
+    known_row_count,
+    materialize,
+    materialize_once,
+    outlive_scope,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def local(uri):
@@ -29,6 +37,16 @@ def test_a_scope_removes_only_the_folders_it_made(spark, tmp_path):
     assert earlier.count() == given.count() == 1
 
 
+def test_a_table_can_outlive_its_scope_and_only_scratch_tables_are_released(spark, tmp_path):
+    with scratch_scope(spark):
+        kept = outlive_scope(materialize(spark.range(1)))
+    given, files = materialize(spark.range(1), str(tmp_path / "given")), kept.inputFiles()
+    assert kept.count() == 1
+    for table in (kept, given, spark.read.parquet(str(tmp_path / "given"))):
+        release(table)
+    assert given.count() == 1 and not any(local(file).exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
