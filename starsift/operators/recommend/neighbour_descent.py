@@ -134,7 +134,7 @@ def _descend(
 
     def best_of(matches: DataFrame) -> tuple[DataFrame, int]:
         distinct = matches.repartition("id").groupBy("id", "match_id", "sim").agg(F.min("round").alias("round"))
-        total = f"sum(bigint(sim * 1e6)) FILTER (WHERE rank <= {k})"
+        total = f"sum(IF(rank <= {k}, bigint(sim * 1e6), 0))"
         return materialize_measuring(best_per_profile(distinct, search.depth), total)
 
     known = top_k_per_group(search.excluded, ["id"], [F.xxhash64("id", "match_id")], search.depth)

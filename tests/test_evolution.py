@@ -4,10 +4,9 @@ import re
 from collections import Counter
 from itertools import combinations
 
-import pytest
-
 from starsift.operators.graph.evolution import community_evolution
 from starsift.plans import graphs
+from starsift.sources.dataset import Dataset
 from tests.support import brute_force, limits
 from tests.support.results import assert_same_rows, run_sql
 
@@ -37,13 +36,19 @@ def plain_evolution(reviews, min_common):
     return rows
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_evolution_equals_a_run_for_every_year(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    expected = plain_evolution(run_sql(folder, "SELECT user_id, business_id, date FROM reviews")[1], 7)
-    with limits.tiny(tables == "odd_dir"):
-        assert_same_rows(graphs.community_evolution(spark, folder), expected)
+def expected_in(folder, min_common):
+    expected = plain_evolution(run_sql(folder, "SELECT user_id, business_id, date FROM reviews")[1], min_common)
     assert any(row[5] is not None for row in expected)
+    return expected
+
+
+def test_evolution_equals_a_run_for_every_year(spark, sample_dir):
+    assert_same_rows(graphs.community_evolution(spark, sample_dir), expected_in(sample_dir, 7))
+
+
+def test_evolution_of_dirty_reviews_with_every_key_hot(spark, odd_dir):
+    with limits.tiny(True):
+        assert_same_rows(community_evolution(Dataset(spark, odd_dir).reviews, 3), expected_in(odd_dir, 3))
 
 
 def test_two_circles_merge_and_a_year_without_news_still_counts(spark):
