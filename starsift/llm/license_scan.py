@@ -21,6 +21,7 @@ from starsift.llm.documents import KEY, keyed_texts, let, plain_words
 from starsift.llm.license_templates import TEMPLATES, Template
 from starsift.llm.tables import store
 from starsift.operators.bloom import probably_in
+from starsift.operators.ranking import top_k_per_group
 
 GRAM_WORDS = 3
 # Templates of up to this many words in all are broadcast. More are joined by a shuffle.
@@ -46,7 +47,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     scanned = store(_scan(texts, known))
     votes = scanned.where("template IS NOT NULL").drop("doc_id", "n_words").distinct().repartition(*KEY)
     bands = _with_words(_merge_diagonals(votes), texts)
-    matches = _best_of_overlapping(_best_of_nested(_verify(bands, known)))
+    matches = _best_of_overlapping(_verify(bands, known))
     found = matches.groupBy(KEY).agg(F.expr("sort_array(collect_list((start, end, label, is_phrase, score))) matches"))
     rows = scanned.where("template IS NULL").join(store(found), KEY, "left")
     return rows.selectExpr("doc_id", "n_words", "coalesce(matches, array()) AS matches")
@@ -93,10 +94,10 @@ def _scan(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """Return every band from a ``low`` diagonal to a ``high`` one within the drift, if it has enough votes in all.
+    """Return the widest bands, from a ``low`` diagonal to a ``high`` one within the drift, that have enough votes.
 
-    Its first and its last vote suggest a ``start`` and an ``end``. A notice along it lies in the ``reach`` words
-    from ``origin`` on.
+    The first and the last vote of a band suggest a ``start`` and an ``end``. A notice along it lies in the ``reach``
+    words from ``origin`` on.
     """
     of_template = (*KEY, "template", "extent", "drift", "least_votes")
     diagonals = votes.groupBy(*of_template, F.expr("place - offset AS diagonal"))
@@ -106,14 +107,15 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
     cells = diagonals.withColumn("cell", F.expr(f"explode(array({cell} - 1, {cell}))"))
     cells = cells.groupBy(*of_template, "cell").agg(F.expr("collect_list((diagonal, n, first, last)) AS near"))
     bands = cells.selectExpr("*", f"explode(filter(near.diagonal, diagonal -> {cell} = cell)) AS low")
-    bands = bands.selectExpr("*", "explode(filter(near.diagonal, d -> d >= low AND d <= low + drift)) AS high")
-    bands = bands.withColumn("near", F.expr("filter(near, one -> one.diagonal >= low AND one.diagonal <= high)"))
-    return bands.where("reduce(near.n, 0L, (total, n) -> total + n) >= least_votes").selectExpr(
+    bands = bands.withColumn("near", F.expr("filter(near, one -> one.diagonal >= low AND one.diagonal <= low + drift)"))
+    bands = bands.where("reduce(near.n, 0L, (total, n) -> total + n) >= least_votes")
+    bands = bands.withColumn("high", F.array_max("near.diagonal"))
+    return top_k_per_group(bands, [*KEY, "template", "high"], ["low"], 1).selectExpr(
         *(*KEY, "template", "low", "high"),
         "array_min(transform(near, one -> (one.first AS offset, one.diagonal AS at))).at AS start",
         "array_max(transform(near, one -> (one.last AS offset, one.diagonal AS at))).at + extent AS end",
-        "greatest(high - drift, 0) AS origin",
-        "low + drift + extent - greatest(high - drift, 0) AS reach",
+        "greatest(low - drift, 0) AS origin",
+        "high + drift + extent - greatest(low - drift, 0) AS reach",
     )
 
 
@@ -129,10 +131,11 @@ def _with_words(bands: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verify(bands: DataFrame, known: DataFrame) -> DataFrame:
-    """Find each band's span of best score, by edit distance with a character standing for each word.
+    """Keep each band's span of best score if that is enough, by edit distance with a character for each word.
 
-    All good spans of a band run through its votes, so what a start and an end change in the distance adds up.
-    Each is therefore tried on its own, and only their best combination is measured.
+    Every start is measured with the suggested end, and every end with the suggested start. That bounds the edits
+    of any other span from below: moving one end by a word changes them by one at most, and the alignments of
+    nested spans cross, so that they can swap their tails. Only spans that may still be the best are measured.
     """
 
     def spelled(words: str) -> str:
@@ -142,40 +145,36 @@ def _verify(bands: DataFrame, known: DataFrame) -> DataFrame:
     def edits(start: str, end: str) -> str:
         return f"levenshtein(substring(seen, {start} - origin + 1, {end} - {start}), wanted)"
 
+    def score(start: str, end: str, n_edits: str) -> str:
+        return f"1D - {n_edits} / greatest({end} - {start}, extent)"
+
     def span(start: str, end: str, n_edits: str) -> str:
-        score = f"1D - ({n_edits}) / greatest({end} - {start}, extent) AS score"
-        return f"struct({score}, {start} - {end} AS shortness, {start} AS start, {end} AS end, {n_edits} AS edits)"
+        return f"({score(start, end, n_edits)} AS score, {start} - {end} AS shortness, {start} AS start, {end} AS end)"
 
-    def around(place: str, least: str, most: str) -> str:
-        return f"sequence(greatest({place} - slack, {least}), least({place} + slack, {most}))"
+    def tried(place: str, offset: str, n_edits: str) -> str:
+        first = f"least({place}, greatest(low + {offset} - slack, origin))"
+        last = f"greatest({place}, least(high + {offset} + slack, limit))"
+        return f"transform(if(suggested = 0, array(), sequence({first}, {last})), at -> (at AS at, {n_edits} AS n))"
 
     spans = bands.join(known, "template").selectExpr("*", f"{spelled('words')} seen", f"{spelled('wording')} wanted")
     spans = spans.withColumn("limit", F.expr("origin + size(words)"))
     spans = spans.withColumn("start", F.expr("least(greatest(start, origin), limit - 1)"))
     spans = spans.withColumn("end", F.expr("greatest(least(end, limit), start + 1)"))
     spans = spans.withColumn("suggested", F.expr(edits("start", "end")))
-    # A better span has at most suggested / min_score edits, and ends no further than that from a vote's diagonal.
-    spans = spans.withColumn("slack", F.expr("if(suggested = 0, 0, int(ceil(suggested / min_score)) + high - low)"))
-    spans = spans.selectExpr(
-        "*",
-        f"transform({around('start', 'origin', 'end - 1')}, at -> (at AS at, {edits('at', 'end')} AS n)) AS starts",
-        f"transform({around('end', 'start + 1', 'limit')}, at -> (at AS at, {edits('start', 'at')} AS n)) AS ends",
-    )
-    combined = f"transform(filter(ends, b -> b.at > a.at), b -> {span('a.at', 'b.at', 'a.n + b.n - suggested')})"
-    spans = spans.withColumn("tried", F.expr(f"array_max(transform(starts, a -> array_max({combined})))"))
-    measured = span("tried.start", "tried.end", edits("tried.start", "tried.end"))
-    best = f"inline(array(greatest({measured}, {span('start', 'end', 'suggested')})))"
-    spans = spans.selectExpr(*KEY, "template", "label", "is_phrase", "min_score", "extent", "low", "high", best)
-    return spans.withColumn("explained", F.expr("extent - 2 * edits"))
-
-
-def _best_of_nested(bands: DataFrame) -> DataFrame:
-    """Keep the bands that reach their least score and beat all within them, so stray votes do not stretch a match."""
-    merit = F.expr(f"if(score + {_SLIGHTLY} >= min_score, struct(explained, score, low - high AS narrowness), NULL)")
-    upwards = Window.partitionBy(*KEY, "template", "low").orderBy("high")
-    downwards = Window.partitionBy(*KEY, "template", "high").orderBy(F.desc("low"))
-    bands = bands.repartition(*KEY).withColumn("merit", merit).withColumn("best", F.max("merit").over(upwards))
-    return bands.withColumn("best", F.max("best").over(downwards)).where("merit = best")
+    # A better span has no more edits than the slack, and so ends no further than that from a vote's diagonal.
+    slack = "least(int(ceil(suggested / min_score)), drift) AS slack"
+    spans = spans.selectExpr("*", slack, f"greatest({score('start', 'end', 'suggested')}, min_score) AS to_beat")
+    # Generators keep their results from being computed again wherever they are used.
+    starts, ends = tried("start", "0", edits("at", "end")), tried("end", "extent", edits("start", "at"))
+    spans = spans.selectExpr("*", f"inline(array(({starts} AS starts, {ends} AS ends)))")
+
+    crossing = "if((a.at - start) * (b.at - end) <= 0, a.n + b.n - suggested, 0)"
+    fewest = f"greatest(a.n - abs(b.at - end), b.n - abs(a.at - start), abs(b.at - a.at - extent), {crossing})"
+    hopeful = f"filter(ends, b -> b.at > a.at AND {score('a.at', 'b.at', fewest)} + {_SLIGHTLY} >= to_beat)"
+    measured = f"transform({hopeful}, b -> {span('a.at', 'b.at', edits('a.at', 'b.at'))})"
+    best = f"greatest(array_max(transform(starts, a -> array_max({measured}))), {span('start', 'end', 'suggested')})"
+    spans = spans.selectExpr(*KEY, "template", "label", "is_phrase", "min_score", "extent", f"inline(array({best}))")
+    return spans.where(f"score + {_SLIGHTLY} >= min_score")
 
 
 def _best_of_overlapping(matches: DataFrame) -> DataFrame:
@@ -183,5 +182,6 @@ def _best_of_overlapping(matches: DataFrame) -> DataFrame:
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     matches = matches.withColumn("is_apart", F.col("start") >= reach)
     matches = matches.withColumn("cluster", F.count_if("is_apart").over(in_order))
-    best_first = Window.partitionBy(*KEY, "is_phrase", "cluster").orderBy(F.desc("explained"), "template", "start")
+    merits = F.expr("extent * (2 * score - 1)").desc(), "template", F.desc("shortness"), "start"
+    best_first = Window.partitionBy(*KEY, "is_phrase", "cluster").orderBy(*merits)
     return matches.withColumn("rank", F.row_number().over(best_first)).where("is_phrase OR rank = 1")
