@@ -1,10 +1,11 @@
 """Slow and plain versions of the operators."""
 
 import hashlib
+import math
 import os
 import re
 from collections import Counter, defaultdict
-from itertools import accumulate, product
+from itertools import accumulate, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -58,6 +59,23 @@ def quality_measures(text):
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def quality_verdicts(rows):
+    """``(doc_id, base_failed, kept)`` for each row of ``(doc_id, text, source)``, under the default rules."""
+
+    def normalised(text):
+        return [tuple(spaced_words(re.sub("[0-9]", "0", line))) for line in lower(text).split("\n")]
+
+    distinct, results = {(text or "", host) for _, text, host in rows}, []
+    hosts = Counter(host for _, host in distinct)
+    spread = Counter((host, line) for text, host in distinct for line in set(normalised(text)))
+    for doc_id, text, host in rows:
+        n_words, *_, n_repeated = quality_measures(text)
+        n_left = sum(len(line) for line in normalised(text) if spread[host, line] <= min(max(5, hosts[host] / 100), 100))
+        failed = n_words < 50 or 2 * n_repeated > n_words
+        results.append((doc_id, failed, not failed and n_left >= max(50, n_words / 2)))
+    return results
+
+
 def fingerprint(text, width=3):
     words = spaced_words(lower(text))
     shingles = [words[at : at + width] for at in range(max(len(words) - width + 1, bool(words)))]
@@ -163,6 +181,29 @@ def pattern_findings(text):
     return sorted(found, key=lambda finding: finding[1])
 
 
+def character_chain(tokens):
+    """The chance of one character after another, mixed with its own frequency and with plain chance."""
+    pairs = Counter(pair for token in tokens for pair in pairwise(token))
+    leaving, arriving = (Counter(pair[end] for pair in pairs.elements()) for end in (0, 1))
+
+    def chance(a, b):
+        anywhere = arriving[b] / arriving.total()
+        return 0.85 * (pairs[a, b] / leaving[a] if leaving[a] else anywhere) + 0.14 * anywhere + 0.01 / 128
+
+    return chance
+
+
+def secret_findings(text, random_chain, ordinary_chain):
+    """The findings of the patterns, and the long strings outside them that are likelier as random ones."""
+    found = pattern_findings(text)
+    for match in re.finditer("[A-Za-z0-9+/_-]{16,}", text or ""):
+        bits = [math.log2(random_chain(*pair) / ordinary_chain(*pair)) for pair in pairwise(match[0])]
+        is_covered = any(start <= match.start() and match.end() <= end for _, start, end in found)
+        if len(set(match[0])) >= 8 and sum(bits) > 0.5 * len(bits) and not is_covered:
+            found.append(("random", *match.span()))
+    return sorted(found, key=lambda finding: finding[1])
+
+
 def token_groups(texts):
     """For each text its groups as ``(A ids, B ids)``, from both libraries run on the whole text."""
     folder = Path(os.environ["TOKENIZER_DIR"])
