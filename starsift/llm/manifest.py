@@ -13,18 +13,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.tables import store
 from starsift.operators.ranking import numbered, ranked_in_group
-from starsift.operators.skew import HotKeys
+from starsift.operators.skew import HotKeys, shuffle_partitions
 from starsift.workspace import known_row_count, materialize_measuring
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-# Above this level, buckets of ranks grow no wider. That bounds the rows of a join key, even for the root.
-WIDEST_LEVEL = 3
+# A task of the join to the ancestors gets at least about this many buckets of ranks.
+TASK_BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -170,18 +171,20 @@ def _siblings(children: str, rank: str) -> str:
 def _ancestors(runs: DataFrame, manifest: Manifest) -> DataFrame:
     """Join each ``run`` to the nodes whose intervals contain it.
 
-    Each level cuts the ranks into buckets as wide as a full node of that level, so a bucket meets only a few
-    nodes and containment becomes a join on equal buckets.
+    Each level cuts the ranks into buckets as wide as a full node of that level. A node is filed at the lowest
+    level whose buckets are as wide as itself, so it lies in two at most, and containment becomes a join on equal
+    buckets. The widths end below a task's share of the ranks: the root is no hot key, but has a copy in each bucket.
     """
+    n_leaves = manifest.nodes.agg(F.expr("coalesce(max(high), 0)")).first()[0]
+    widest = n_leaves // (TASK_BUCKETS * shuffle_partitions(runs)) + manifest.fan_out
+    full_nodes = takewhile(lambda width: width < widest, (manifest.fan_out**level for level in count(1)))
+    widths = f"array({', '.join(f'{width}L' for width in (*full_nodes, widest))})"
 
-    def bucket(rank: str) -> str:
-        return f"{rank} DIV bigint(pow({manifest.fan_out}, tier))"
-
-    nodes = manifest.nodes.selectExpr("*", f"least(level, {WIDEST_LEVEL}) AS tier")
-    nodes = nodes.selectExpr("*", f"explode(sequence({bucket('low')}, {bucket('(high - 1)')})) AS bucket")
-    probes = runs.selectExpr("run", f"explode(sequence(1, {WIDEST_LEVEL})) AS tier")
-    probes = probes.selectExpr("*", f"{bucket('run')} AS bucket")
-    return probes.join(nodes, ["tier", "bucket"]).where("low <= run AND run < high")
+    fitting = f"array_min(filter({widths}, width -> width >= least(high - low, {widest}))) AS width"
+    buckets = "explode(sequence(low DIV width, (high - 1) DIV width)) AS bucket"
+    nodes = manifest.nodes.selectExpr("*", fitting).selectExpr("*", buckets)
+    probes = runs.selectExpr("run", f"explode({widths}) AS width").selectExpr("*", "run DIV width AS bucket")
+    return probes.join(nodes, ["width", "bucket"]).where("low <= run AND run < high")
 
 
 def _with_proofs(leaves: DataFrame, manifest: Manifest) -> DataFrame:
@@ -201,6 +204,6 @@ def _with_proofs(leaves: DataFrame, manifest: Manifest) -> DataFrame:
         F.expr(f"{in_order}.step AS shared"),
     )
     first_step = f"IF(own IS NULL, array(), array({_siblings('own', 'rank')}))"
-    joined = leaves.where("run IS NOT NULL").join(paths.hint("merge"), "run", "left")
+    joined = leaves.where("run IS NOT NULL").join(paths, "run", "left")
     proof = f"{first_step} || coalesce(shared, array()) AS proof"
     return joined.selectExpr(*leaves.columns, "coalesce(subroot, leaf) AS subroot", proof)

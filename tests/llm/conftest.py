@@ -11,7 +11,7 @@ TINY = {
     "decontamination.MAX_BITMAP_BITS": 256,
     "license_scan.BROADCAST_WORDS": 0,
     "line_dedup.BLOCK_CHARS": 300,
-    "manifest.WIDEST_LEVEL": 2,
+    "manifest.TASK_BUCKETS": 1,
     "repeated_spans.SHARE_STRETCHES": 3,
     "repeated_spans.BLOCK_WINDOWS": 997,
     "simhash.SAMPLE_STEP": 2,

@@ -1,5 +1,7 @@
 """Merkle manifests against trees that are built in plain lists. The changes to the copies are made up."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,13 @@ def test_lone_leaves_full_runs_and_last_runs_of_one(spark, sizes):
     assert_same_rows(inclusion_proofs(manifest), proofs)
 
 
+def test_a_node_over_a_trillion_ranks_is_not_copied_for_each_of_its_runs(spark):
+    rows = [(n, "text", f"source{n // 20}") for n in range(40)]
+    manifest = build_manifest(docs_of(spark, rows), FIELDS)
+    stretched = manifest.nodes.withColumn("high", F.expr(f"IF(high = 40, {10**12}, high)"))
+    assert_same_rows(inclusion_proofs(replace(manifest, nodes=stretched)), plain_proofs(rows, 16)[1])
+
+
 def test_a_root_worked_out_by_hand(spark):
     manifest = build_manifest(docs_of(spark, [(10, "é", "s"), (9, "", "s"), (-1, None, None)]), FIELDS)
     assert manifest.root == sha256(sha256("2:-1--") + sha256(sha256("1:91:s0:") + sha256("2:101:s2:é")))
