@@ -7,10 +7,11 @@ import math
 from dataclasses import dataclass
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.documents import let, text_or_empty
+from starsift.llm.tables import load_record, save_record
 
 # The alphabets in which keys and tokens are usually written.
 RANDOM_ALPHABETS = (
@@ -54,6 +55,15 @@ class CharacterModels:
         total = F.aggregate(_steps(token), F.lit(0.0), lambda so_far, step: so_far + ratios[step])
         return total / F.greatest(F.length(token) - 1, F.lit(1))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the models to a new folder, so that later scans need not train again."""
+        save_record(spark, {"ratios": self.ratios}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CharacterModels:
+        """Read saved models."""
+        return cls(tuple(load_record(spark, path).ratios))
+
 
 def train_character_models(samples: DataFrame) -> CharacterModels:
     """Fit both chains on all rows of ``(token, is_random)``. Rows with a null are skipped.

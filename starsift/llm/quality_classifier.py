@@ -1,24 +1,46 @@
 """A quality classifier that learns from a list of trusted documents and the rest of the corpus, without bad examples.
 
-The texts are read once, into a table of ``text_features``. Training and scoring both work on that table.
+The texts are read once, into a table of their style (``text_features``) and their hashed words (``word_odds``).
+Training and scoring both work on that table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.llm import arrays
 from starsift.llm.batches import map_batches
 from starsift.llm.documents import text_or_empty
 from starsift.llm.pu_learning import LinearModel, Training, fit_positive_unlabelled
-from starsift.llm.tables import store
+from starsift.llm.tables import load_record, save_record, store
 from starsift.llm.text_features import N_FEATURES, style_features
+from starsift.llm.word_odds import N_WORD_FEATURES, WordOdds, word_buckets
 from starsift.operators.skew import skew_join
-from starsift.workspace import scratch_scope
+from starsift.workspace import known_row_count, scratch_scope
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The odds of the ``words``, and the ``linear`` model over them and the style. Its size is fixed."""
+
+    words: WordOdds
+    linear: LinearModel
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_record(spark, {"ratios": self.words.ratios, **asdict(self.linear)}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """Read a saved model."""
+        saved = load_record(spark, path)
+        return cls(WordOdds(np.float32(saved.ratios)), LinearModel(tuple(saved.weights), saved.bias, saved.prior))
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, training: Training = Training()) -> DataFrame:
@@ -29,29 +51,41 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, training: Training = T
     trusted, and repeated or unknown trusted ids change nothing. Without any trusted document every score is
     0.5. Other columns are ignored, and an empty table gives no rows.
     """
-    features = store(document_features(docs))
-    return score_quality(features, train_quality_model(features, trusted, training))
+    described = store(describe_documents(docs))
+    return score_quality(described, train_quality_model(described, trusted, training))
 
 
-def document_features(docs: DataFrame) -> DataFrame:
-    """Return ``(doc_id, features)`` for each row."""
+def describe_documents(docs: DataFrame) -> DataFrame:
+    """Return ``(doc_id, features, words)`` for each row."""
 
     def describe(batch: pa.RecordBatch) -> Iterator[dict]:
-        values, offsets = style_features(batch["text"]).ravel(), N_FEATURES * np.arange(len(batch) + 1)
-        yield {"doc_id": batch["doc_id"], "features": pa.ListArray.from_arrays(offsets, values)}
+        style = arrays.lists_of(style_features(batch["text"]))
+        yield {"doc_id": batch["doc_id"], "features": style, "words": word_buckets(batch["text"])}
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return map_batches(texts, describe, "doc_id long, features array<float>")
+    return map_batches(texts, describe, "doc_id long, features array<float>, words binary")
+
+
+def train_quality_model(
+    described: DataFrame, trusted: DataFrame, training: Training = Training(), max_vouching: int = 1_000_000
+) -> QualityModel:
+    """Fit a model to all rows of a stored ``describe_documents``; the ``doc_id`` in ``trusted`` are known positives.
+
+    The words of all rows are held against those of about ``max_vouching`` trusted ones at most, chosen by a hash.
+    Their ids are broadcast, so no words are shuffled. The linear model learns from every trusted row.
+    """
 
+    def marked(joined: DataFrame) -> DataFrame:
+        return joined.drop("doc_id").fillna({"is_trusted": False})
 
-def train_quality_model(features: DataFrame, trusted: DataFrame, training: Training = Training()) -> LinearModel:
-    """Fit a model to all stored ``document_features``; the ``doc_id`` in ``trusted`` are its known positives."""
-    ids = trusted.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct()
-    with scratch_scope(features.sparkSession):
-        examples = skew_join(features, ids, "doc_id", "left").select("features", "is_trusted").fillna(False)
-        return fit_positive_unlabelled(store(examples), N_FEATURES, training)
+    with scratch_scope(described.sparkSession):
+        ids = store(trusted.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct())
+        vouching = ids.where(f"pmod(xxhash64(doc_id), {known_row_count(ids) // max_vouching + 1}) = 0")
+        words = WordOdds.count(marked(described.join(F.broadcast(vouching), "doc_id", "left")))
+        examples = store(marked(skew_join(store(words.added_to(described)), ids, "doc_id", "left")))
+        return QualityModel(words, fit_positive_unlabelled(examples, N_FEATURES + N_WORD_FEATURES, training))
 
 
-def score_quality(features: DataFrame, model: LinearModel) -> DataFrame:
-    """Return ``(doc_id, score)`` for the ``document_features`` of any documents."""
-    return features.select("doc_id", model.probability("features").alias("score"))
+def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
+    """Return ``(doc_id, score)`` for the ``describe_documents`` of any documents, also of another corpus."""
+    return model.words.added_to(described).select("doc_id", model.linear.probability("features").alias("score"))

@@ -1,8 +1,9 @@
-"""Input tables, and intermediate ones that leave nothing else on disk."""
+"""Input tables, saved models, and intermediate tables that leave nothing else on disk."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from starsift.operators.skew import use_all_cores
 from starsift.sources.dataset import Dataset
@@ -23,6 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return use_all_cores(spark.read.parquet(Dataset(spark, data_dir).path(name)))
 
 
+def save_record(spark: SparkSession, values: dict, path: str) -> None:
+    """Write the numbers of a model, or other values of a fixed size, as a new table of one row."""
+    spark.createDataFrame(pa.Table.from_pylist([values])).write.parquet(path)
+
+
+def load_record(spark: SparkSession, path: str) -> Row:
+    """Read what ``save_record`` wrote."""
+    return spark.read.parquet(path).first()
+
+
 def store(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` into a table, by default in the cluster's shared folder, and release its shuffle files."""
     conf = df.sparkSession.conf

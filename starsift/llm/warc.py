@@ -78,6 +78,9 @@ def read_archive(spark: SparkSession, folder: str, where: Column | str = "true")
 
     A revisit comes with the payload and the ``page_id`` of its response, selected or not. A payload that does not
     match its record's digest is an error.
+
+    Every written row comes back, repeated ones included: a null html as an empty payload, a null id or URL as
+    null, and a payload of any length whole. Other columns are not archived, and an empty archive gives no rows.
     """
     index = read_index(spark, folder).withColumn("location", F.struct(*Location._fields))
     selected = index.where(where).select("url", "refers_to", "payload_bytes", "location")

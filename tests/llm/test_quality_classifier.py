@@ -1,11 +1,19 @@
 """Learning quality from trusted documents alone. The spoilt texts are made up for the tests."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from starsift.llm.pu_learning import Training, fit_positive_unlabelled
-from starsift.llm.quality_classifier import classify_quality
+from starsift.llm.quality_classifier import (
+    QualityModel,
+    classify_quality,
+    describe_documents,
+    score_quality,
+    train_quality_model,
+)
 from starsift.llm.tables import store
 from starsift.llm.text_features import N_FEATURES, style_features
 from tests.llm.corpus import frame, prose
@@ -69,6 +77,22 @@ def test_spoilt_texts_score_low_among_odd_rows(session, odd_rows):
     assert len({scores[40 + n] for n in range(9)}) == 1 and scores[60] == scores[61]
 
 
+def test_a_saved_model_tells_new_texts_of_one_style_apart_by_their_vocabulary(spark, tmp_path):
+    words = [word for word in dict.fromkeys(prose("words", 3000).split()) if len(word) == 6]
+    common, lures = words[:300], words[300:340]
+
+    def texts(ids, n_lures):
+        draws = {n: random.Random(n) for n in ids}
+        return [(n, " ".join(one.sample(common, 60 - n_lures) + one.sample(lures, n_lures))) for n, one in draws.items()]
+
+    good, bad = texts(range(900), 0), texts(range(1000, 1300), 8)
+    described = store(describe_documents(frame(spark, good + bad)))
+    train_quality_model(described, frame(spark, good[::2]), max_vouching=300).save(spark, f"{tmp_path}/model")
+    unseen = describe_documents(frame(spark, texts(range(2000, 2100), 0) + texts(range(3000, 3100), 8)))
+    scores = rows_of(score_quality(unseen, QualityModel.load(spark, f"{tmp_path}/model")))
+    assert sum((score >= 0.3) == (n < 3000) for n, score in scores) >= 196
+
+
 def test_nothing_trusted_everything_trusted_and_no_documents(spark):
     docs, nothing = frame(spark, [(1, "some text"), (2, None)]), frame(spark, [])
     assert dict(rows_of(classify_quality(docs, nothing))) == {1: 0.5, 2: 0.5}
