@@ -37,7 +37,7 @@ def refine(graph: Graph, labels: DataFrame, two_m: int, min_gain: float) -> Data
         vertices = open_to_change.join(links, "id", "left").withColumn("links", F.expr("coalesce(links, array())"))
         starts = vertices.withColumn("start", F.expr(f"explode(sequence(0, {N_STARTS - 1}))"))
         starts = starts.repartition(shuffle_partitions(labels), "region", "start").groupBy("region", "start")
-        outcomes = starts.applyInArrow(lambda region: search_region(region, two_m), schema)
+        outcomes = starts.applyInArrow(lambda region: search_region(region, two_m, min_gain), schema)
         best = outcomes.groupBy("region").agg(F.expr("max(struct(gain, -start, members)) AS best"))
         best, gain = materialize_measuring(best, "sum(CAST(best.gain AS decimal(20, 18)))")
         unchanged = placed.where("region IS NULL").drop("region")

@@ -126,21 +126,22 @@ class _Partition:
             del self.members[label], self._totals[label]
 
 
-def search_region(region: pa.Table, two_m: int) -> pa.Table:
+def search_region(region: pa.Table, two_m: int, min_gain: float) -> pa.Table:
     """Search from one ``start``, and return ``(region, start, gain, members)`` with the new community of each member.
 
     Start 0 begins with the given communities, and the others with none. Communities are named by their least id.
+    A sweep counts as a gain only above the region's share of ``min_gain``, which bounds the number of sweeps.
     """
     vertices = region.sort_by("id").to_pylist()
     start = vertices[0]["start"]
     partition = _Partition(vertices, two_m, random.Random(f"{vertices[0]['region']} {start}"))
     if start:
         partition.start_afresh()
-    n_idle = 0
+    n_idle, least_gain = 0, min_gain * sum(vertex["degree"] for vertex in vertices) * two_m / 2
     while n_idle < _PATIENCE:
         before = partition.gain
         partition.sweep()
-        n_idle = 0 if partition.gain > before else n_idle + 1
+        n_idle = 0 if partition.gain - before > least_gain else n_idle + 1
     names = {label: vertices[min(members)]["id"] for label, members in partition.members.items()}
     members = [
         {"id": vertex["id"], "degree": vertex["degree"], "community": names[label]}

@@ -81,9 +81,10 @@ def best_by_cutting(edges):
 def searched(edges, labels):
     """The best outcome of all starts for a region that is the whole graph."""
     links = {v: [{"id": other, "weight": 1} for other in own] for v, own in brute_force.neighbours(edges).items()}
-    rows = [{"id": v, "degree": len(own), "community": labels[v], "region": 0, "links": own} for v, own in links.items()]
-    starts = (pa.Table.from_pylist([row | {"start": start} for row in rows]) for start in range(N_STARTS))
-    best = max((search_region(start, 2 * len(edges)).to_pylist()[0] for start in starts), key=lambda one: one["gain"])
+    rows = [{"id": v, "degree": len(own), "community": labels[v], "links": own} for v, own in links.items()]
+    starts = (pa.Table.from_pylist([row | {"region": 0, "start": start} for row in rows]) for start in range(N_STARTS))
+    outcomes = (search_region(start, 2 * len(edges), min_gain=1e-4).to_pylist()[0] for start in starts)
+    best = max(outcomes, key=lambda outcome: outcome["gain"])
     return best["gain"], {member["id"]: member["community"] for member in best["members"]}
 
 
