@@ -39,6 +39,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     content.predict_content_matches,
     content.find_similar_profiles,
     content.recommend_from_profiles,
+    content.measure_profile_recall,
     collaborative.train_neighbourhood_model,
     collaborative.predict_stars,
     collaborative.store_item_model,
@@ -53,6 +54,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     communities.store_user_influence,
     communities.suggest_user_links,
     communities.store_graph_blocks,
+    communities.store_user_brokerage,
+    communities.store_twin_classes,
     communities.store_community_evolution,
     learning.learn_factors,
     learning.learn_text_stars,

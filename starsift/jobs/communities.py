@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.graph.blocks import describe_blocks
+from starsift.operators.graph.brokers import brokerage
 from starsift.operators.graph.communities import label_propagation, member_lists, with_positions
 from starsift.operators.graph.covisits import covisit_edges, covisit_graph
 from starsift.operators.graph.evolution import community_evolution
@@ -15,6 +16,7 @@ from starsift.operators.graph.pagerank import pagerank
 from starsift.operators.graph.paths import edge_betweenness
 from starsift.operators.graph.suggestions import suggest_links
 from starsift.operators.graph.triangles import triangle_communities
+from starsift.operators.graph.twins import describe_classes, quotient, twin_classes
 from starsift.sources.readers import read_reviews, read_visits
 from starsift.sources.reports import write_betweenness_report, write_community_report
 from starsift.sources.versions import Versions, claim
@@ -112,6 +114,23 @@ def store_graph_blocks(spark: SparkSession, min_common: int, visits: str, output
     return write_table(describe_blocks(covisit_graph(read_visits(spark, visits), min_common)), output)
 
 
+def store_user_brokerage(spark: SparkSession, min_common: int, visits: str, output: str) -> DataFrame:
+    """Store each linked user's betweenness, and into what parts the graph would fall without them."""
+    return _store_by_user(brokerage(covisit_graph(read_visits(spark, visits), min_common)), output)
+
+
+def store_twin_classes(spark: SparkSession, min_common: int, visits: str, output: str) -> DataFrame:
+    """Store the classes of users who are linked to each other and to just the same others, such as rings of accounts.
+
+    ``output`` gets the tables classes, and edges with the smaller graph between the classes' leaders.
+    """
+    graph = covisit_graph(read_visits(spark, visits), min_common)
+    classes = twin_classes(graph)
+    between = quotient(graph, classes)
+    write_table(between.edges, f"{output}/edges")
+    return _store_by_user(describe_classes(classes, between), f"{output}/classes")
+
+
 def store_community_evolution(
     spark: SparkSession, min_common: int, reviews: str, output: str, iterations: int = 5
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.recommend.content import build_profiles, matching_pairs
 from starsift.operators.recommend.neighbour_descent import Descent
-from starsift.operators.recommend.profile_search import recommend_by_content, similar_profiles
+from starsift.operators.recommend.profile_search import recommend_by_content, search_recall, similar_profiles
 from starsift.sources.models import read_content_model, write_content_model
 from starsift.sources.readers import read_pairs, read_reviews, read_stopwords
 from starsift.sources.writers import write_json_lines, write_table
@@ -54,3 +54,21 @@ def recommend_from_profiles(
     """
     saved, descent = read_content_model(spark, model), None if exact else Descent(n_trees)
     return write_table(recommend_by_content(saved, read_reviews(spark, reviews), n_businesses, descent), output)
+
+
+def measure_profile_recall(
+    spark: SparkSession,
+    model: str,
+    lists: str,
+    output: str,
+    reviews: str | None = None,
+    n_matches: int = 5,
+    one_in: int = 100,
+) -> DataFrame:
+    """Write how many of the best matches some stored lists hold, from an exact search for one profile in so many.
+
+    The lists are those of similar profiles, or with ``reviews`` those recommended to users. Use it to choose the trees.
+    """
+    reviewed = read_reviews(spark, reviews) if reviews else None
+    recall = search_recall(read_content_model(spark, model), spark.read.parquet(lists), n_matches, reviewed, one_in)
+    return write_json_lines(recall, output)

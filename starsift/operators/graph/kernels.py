@@ -72,14 +72,19 @@ class _Search(NamedTuple):
     roots: np.ndarray
     dist: np.ndarray
     n_paths: np.ndarray
-    hops: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    hops: list[tuple[np.ndarray, ...]]
 
 
-def _searches(n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray) -> Iterator[_Search]:
-    """Search from all roots, a batch at a time. ``hops`` lists each level's parent cells, child cells and edges."""
+def _searches(
+    n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray, twins: np.ndarray | None = None
+) -> Iterator[_Search]:
+    """Search from all roots, a batch at a time. A path counts once for each of the ``twins`` of a vertex it leaves.
+
+    ``hops`` lists each level's parent cells, child cells and edges, and the paths along each.
+    """
     tail = np.concatenate([src, dst])
     arcs = np.argsort(tail, kind="stable")
-    jump = np.concatenate([dst - src, src - dst])[arcs]
+    jump, edge_of_arc = np.concatenate([dst - src, src - dst])[arcs], arcs % len(src)
     fan_out = np.bincount(tail, minlength=n)
     arcs_end = fan_out.cumsum()
     batch_size = max(1, _BATCH_CELLS // len(src))
@@ -96,9 +101,10 @@ def _searches(n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray) -> It
             child = parent + jump[arc]
             unseen = np.flatnonzero(dist[child] < 0)
             parent, child = parent[unseen], child[unseen]
-            hops.append((parent, child, arcs[arc[unseen]] % len(src)))
+            along = n_paths[parent] if twins is None else n_paths[parent] * twins[parent % n]
+            hops.append((parent, child, edge_of_arc[arc[unseen]], along))
             dist[child] = len(hops)
-            np.add.at(n_paths, child, n_paths[parent])
+            np.add.at(n_paths, child, along)
             claimed_by[child] = parent
             frontier = child[claimed_by[child] == parent]
         yield _Search(batch, dist, n_paths, hops)
@@ -116,14 +122,15 @@ class _Flows(NamedTuple):
     roots: np.ndarray
     sent: np.ndarray
     received: np.ndarray
+    twins: np.ndarray | None = None
 
     def carried(self, roots: np.ndarray) -> np.ndarray:
         """What each edge carries for some of the roots (Brandes, 2001)."""
         total = np.zeros(len(self.edges))
-        for search in _searches(len(self.sent), self.src, self.dst, roots):
+        for search in _searches(len(self.sent), self.src, self.dst, roots, self.twins):
             reach = np.outer(self.sent[search.roots], self.received).ravel()
-            for parent, child, edge in reversed(search.hops):
-                share = reach[child] * search.n_paths[parent] / search.n_paths[child]
+            for parent, child, edge, along in reversed(search.hops):
+                share = reach[child] * along / search.n_paths[child]
                 np.add.at(reach, parent, share)
                 np.add.at(total, edge, share)
         return total
@@ -169,12 +176,15 @@ def block_cut_tree(weights: np.ndarray, src: np.ndarray, dst: np.ndarray) -> tup
     return block, np.where(home[ends] == block, own[ends], below[0] - below[block])
 
 
-def _block_flows(edges: np.ndarray, src: np.ndarray, dst: np.ndarray, end_weights: np.ndarray) -> _Flows:
+def _block_flows(
+    edges: np.ndarray, src: np.ndarray, dst: np.ndarray, end_weights: np.ndarray, twins: np.ndarray | None = None
+) -> _Flows:
     """The flows between all vertices of one block. Each pair is met from both ends, and so sends half."""
     vertices, ends = np.unique([src[edges], dst[edges]], return_inverse=True)
     weights = np.empty(len(vertices))
     weights[ends] = end_weights[:, edges]
-    return _Flows(edges, *ends, np.arange(len(vertices)), weights / 2, weights)
+    own_twins = None if twins is None else twins[vertices]
+    return _Flows(edges, *ends, np.arange(len(vertices)), weights / 2, weights, own_twins)
 
 
 class Scoring(NamedTuple):
@@ -190,13 +200,16 @@ class Scoring(NamedTuple):
         return cls(np.zeros(len(src)), [flows])
 
     @classmethod
-    def by_blocks(cls, weights: np.ndarray, src: np.ndarray, dst: np.ndarray) -> Scoring:
+    def by_blocks(
+        cls, weights: np.ndarray, src: np.ndarray, dst: np.ndarray, twins: np.ndarray | None = None
+    ) -> Scoring:
         """Search each block on its own (Puzis et al., 2012). Bridges, and so trees, need no search at all."""
         block, end_weights = block_cut_tree(weights, src, dst)
         is_bridge = np.bincount(block)[block] == 1
         others = np.flatnonzero(~is_bridge)[np.argsort(block[~is_bridge], kind="stable")]
         blocks = np.split(others, np.flatnonzero(np.diff(block[others])) + 1) if len(others) else []
-        return cls(is_bridge * end_weights.prod(axis=0), [_block_flows(one, src, dst, end_weights) for one in blocks])
+        flows = [_block_flows(edges, src, dst, end_weights, twins) for edges in blocks]
+        return cls(is_bridge * end_weights.prod(axis=0), flows)
 
     @classmethod
     def of_removal(cls, n: int, src: np.ndarray, dst: np.ndarray, edge: int) -> Scoring:
@@ -245,9 +258,9 @@ def _far_half_shares(n: int, src: np.ndarray, dst: np.ndarray, roots: np.ndarray
     for search in _searches(n, src, dst, roots):
         # Column j of a flow is for the paths that end j levels further on. Row 0 serves cells without children.
         row, beyond = np.zeros(len(search.dist), np.int64), np.zeros((1, 0))
-        for level, (parent, child, edge) in reversed(list(enumerate(search.hops[1:], 2))):
+        for level, (parent, child, edge, along) in reversed(list(enumerate(search.hops[1:], 2))):
             reach = np.column_stack([np.ones(len(child)), beyond[row[child], : level - 1]])
-            flow = reach * (search.n_paths[parent] / search.n_paths[child])[:, None]
+            flow = reach * (along / search.n_paths[child])[:, None]
             np.add.at(total, edge, flow.sum(1) + flow[:, : level - 1].sum(1))
             row[parent] = np.arange(1, len(parent) + 1)
             beyond = np.zeros((len(parent) + 1, flow.shape[1]))
@@ -278,14 +291,14 @@ def path_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def betweenness_part(edges: pa.Table, sample: slice | None) -> pa.Table:
     """Return what one slice of the roots of one component adds to ``(src, dst, betweenness)``.
 
-    The edges carry the ``weight`` of their ends, or with a ``sample`` their ``draw``. That selects from the
-    vertices in the order of their draws, and only far halves of paths count then.
+    The edges carry the ``weight`` and the ``twins`` of their ends, or with a ``sample`` their ``draw``. That selects
+    from the vertices in the order of their draws, and only far halves of paths count then.
     """
     edges = in_order(edges)
     ids, src, dst = indexed(edges)
     if sample is None:
-        weights = per_vertex(edges, "weight", len(ids), src, dst).astype(float)
-        score = Scoring.by_blocks(weights, src, dst).share(*slice_of(edges))
+        weights, twins = (per_vertex(edges, name, len(ids), src, dst).astype(float) for name in ("weight", "twins"))
+        score = Scoring.by_blocks(weights, src, dst, twins).share(*slice_of(edges))
     else:
         roots = np.argsort(per_vertex(edges, "draw", len(ids), src, dst), kind="stable")[sample]
         score = _far_half_shares(len(ids), src, dst, _own_slice(roots, edges)) / 2

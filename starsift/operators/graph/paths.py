@@ -6,11 +6,13 @@ one level at a time.
 
 Exact betweenness is found block by block, with whatever hangs on a block folded into the weights of its vertices.
 No search starts in a tree or crosses a cut vertex, and the small blocks of a large component go to tasks.
+Before that, each class of twins is folded into one vertex, so that a clique costs no more than its edges.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, GroupedData
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from starsift.operators.graph import kernels
 from starsift.operators.graph.blocks import block_edges
 from starsift.operators.graph.model import Graph
+from starsift.operators.graph.twins import folded, twin_classes
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.skew import HotKeys, shuffle_partitions, skew_join
 from starsift.workspace import known_row_count, materialize, outlive_scope, scratch_scope
@@ -31,6 +34,8 @@ TASK_WORK = 20_000_000
 SLICE_ROOTS = 256
 # Roots times edges that the search by joins takes on at once; this bounds its scratch tables.
 JOIN_WORK = 50_000_000_000
+# A graph of up to this many edges is searched in less time than folding its twins would take.
+UNFOLDED_EDGES = 100_000
 # An estimate begins with two samples of this many roots in each component.
 FIRST_ROOTS = 32
 
@@ -61,12 +66,15 @@ def _root_batches(graph: Graph, sample: slice | None = None) -> list[DataFrame]:
     return [roots.where(f"pmod(hash(root), {n_batches}) = {batch}") for batch in range(n_batches)]
 
 
-def _levels(graph: Graph, roots: DataFrame) -> list[DataFrame]:
-    """Return ``(root, id, n_paths)`` for each distance from the roots; the last level is empty."""
-    arcs = graph.arcs.select("id", "neighbour")
+def _levels(graph: Graph, roots: DataFrame, twins: str = "1") -> list[DataFrame]:
+    """Return ``(root, id, n_paths)`` for each distance from the roots; the last level is empty.
+
+    ``twins`` is SQL for how many vertices an ``id`` stands for.
+    """
+    arcs, onward = graph.arcs.select("id", "neighbour"), F.expr(f"sum(n_paths * {twins})")
     levels = [materialize(roots.selectExpr("root", "root AS id", "1D AS n_paths"))]
     while known_row_count(levels[-1]):
-        reached = graph.hubs.join(arcs, levels[-1], "id").groupBy("root", "neighbour").sum("n_paths")
+        reached = graph.hubs.join(arcs, levels[-1], "id").groupBy("root", "neighbour").agg(onward)
         # In an undirected graph, a neighbour that was seen before is in one of the last two levels.
         seen = reduce(DataFrame.union, levels[-2:])
         levels.append(materialize(reached.toDF("root", "id", "n_paths").join(seen, ["root", "id"], "left_anti")))
@@ -77,10 +85,10 @@ def _betweenness_by_joins(graph: Graph, roots: DataFrame, far_half: bool) -> Dat
     """Pass path shares back from the deepest level and return the roots' part of ``(src, dst, betweenness)``.
 
     A share travels back to the level ``stop``: the root, or with ``far_half`` the middle of its path. Paths
-    of one edge are left out then; otherwise the ids are structs with a ``weight``.
+    of one edge are left out then; otherwise the ids are structs with a ``weight`` and ``twins``.
     """
-    arcs = graph.arcs.select("id", "neighbour")
-    levels = _levels(graph, roots)
+    arcs, twins = graph.arcs.select("id", "neighbour"), "1" if far_half else "id.twins"
+    levels = _levels(graph, roots, twins)
     flows = [levels[-1].selectExpr("root", "id AS parent", "id AS child", "0 AS depth", "0D AS stop", "0D AS share")]
     for depth in range(len(levels) - 2, 0, -1):
         stop, share = ((depth + 1) / 2, "1D") if far_half else (0, "double(root.weight) * id.weight")
@@ -88,7 +96,7 @@ def _betweenness_by_joins(graph: Graph, roots: DataFrame, far_half: bool) -> Dat
         passing = flows[-1].where(f"stop <= {depth}").select("root", "parent", "stop", "share")
         reach = ending.union(passing).groupBy("root", "id", "stop").agg(F.sum("share").alias("reach"))
         children = reach.join(levels[depth].toDF("root", "id", "child_paths"), ["root", "id"])
-        parents = levels[depth - 1].withColumnRenamed("id", "neighbour")
+        parents = levels[depth - 1].selectExpr("root", "id AS neighbour", f"n_paths * {twins} AS n_paths")
         hops = graph.hubs.join(arcs, children, "id").join(parents, ["root", "neighbour"])
         share = "reach * n_paths / child_paths AS share"
         flow = ("neighbour AS parent", "id AS child", f"{depth} AS depth", "stop", share)
@@ -110,9 +118,9 @@ def shortest_path_counts(graph: Graph) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _shares_in_tasks(graph: Graph, edges: DataFrame, per_end: str, sample: slice | None = None) -> DataFrame:
+def _shares_in_tasks(graph: Graph, edges: DataFrame, per_end: Sequence[str], sample: slice | None = None) -> DataFrame:
     """Search components that fit in a task. ``per_end`` is the SQL of what the kernel needs to know of an ``{end}``."""
-    slices = _root_slices(edges, *(per_end.format(end=end) for end in ("src", "dst")), sample=sample)
+    slices = _root_slices(edges, *(sql.format(end=end) for sql in per_end for end in ("src", "dst")), sample=sample)
     schema = f"src {graph.id_type}, dst {graph.id_type}, betweenness double"
     return slices.applyInArrow(lambda some: kernels.betweenness_part(some, sample), schema)
 
@@ -129,29 +137,43 @@ def _total(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).groupBy("src", "dst").agg(F.sum("betweenness").alias("betweenness"))
 
 
-def _exact(graph: Graph) -> DataFrame:
-    """A task finds the blocks of a small component itself. Those of a large one are found by joins."""
+def _by_blocks(graph: Graph) -> DataFrame:
+    """Score a ``folded`` graph. A task finds the blocks of a small component itself, and joins those of a large one."""
     small, large = graph.split_by_size(TASK_EDGES)
-    parts = [_shares_in_tasks(graph, small, "1L AS {end}_weight")]
+    parts = [_shares_in_tasks(graph, small, ["1L AS {end}_weight", "{end}_twins"])]
     if large:
         edges = block_edges(large)
         sizes = edges.groupBy("block").agg(F.count("*").alias("component_size"))
-        edges = materialize(skew_join(edges, sizes, "block").withColumnRenamed("block", "component"))
-        bridges = edges.where("component_size = 1")
+        edges = skew_join(edges, sizes, "block").join(graph.edges, ["src", "dst"])
+        edges = materialize(edges.withColumnRenamed("block", "component"))
+        bridges, fitting = edges.where("component_size = 1"), edges.where(f"component_size BETWEEN 2 AND {TASK_EDGES}")
         parts.append(bridges.selectExpr("src", "dst", "double(src_weight) * dst_weight AS betweenness"))
-        parts.append(_shares_in_tasks(graph, edges.where(f"component_size BETWEEN 2 AND {TASK_EDGES}"), "{end}_weight"))
+        parts.append(_shares_in_tasks(graph, fitting, ["{end}_weight", "{end}_twins"]))
         # A cut vertex becomes a vertex of its own in each block.
-        ends = (f"struct(component, {end} AS id, {end}_weight AS weight) AS {end}" for end in ("src", "dst"))
+        ends = map("struct(component, {0} AS id, {0}_weight AS weight, {0}_twins AS twins) {0}".format, ("src", "dst"))
         cores = edges.where(f"component_size > {max(TASK_EDGES, 1)}").selectExpr(*ends, "component", "component_size")
         for shares in _shares_by_joins(Graph(cores)):
             parts.append(shares.selectExpr("src.id AS src", "dst.id AS dst", "betweenness"))
     return _total(parts)
 
 
+def _exact(graph: Graph) -> DataFrame:
+    """The edges between two classes of twins share their paths evenly. An edge within a class serves only its ends."""
+    if graph.n_edges <= min(UNFOLDED_EDGES, TASK_EDGES):
+        return _total([_shares_in_tasks(graph, graph.component_edges, ["1L AS {end}_weight", "1L AS {end}_twins"])])
+    classes = twin_classes(graph)
+    reduced = folded(graph, classes)
+    shared = _by_blocks(reduced).join(reduced.edges, ["src", "dst"])
+    shared = shared.selectExpr("array(src, dst) AS leaders", "betweenness / (src_twins * dst_twins) AS betweenness")
+    led = graph.label_ends(graph.edges.select("src", "dst"), classes, "leader")
+    led = materialize(led.selectExpr("src", "dst", "sort_array(array(src_leader, dst_leader)) AS leaders"))
+    return skew_join(led, shared, "leaders", "left").selectExpr("src", "dst", "coalesce(betweenness, 1D) betweenness")
+
+
 def _path_shares(graph: Graph, sample: slice) -> DataFrame:
     """Return the part of ``(src, dst, betweenness)`` that a sample of each component's roots finds."""
     small, large = graph.split_by_size(TASK_EDGES)
-    parts = [_shares_in_tasks(graph, small, "xxhash64({end}) AS {end}_draw", sample)]
+    parts = [_shares_in_tasks(graph, small, ["xxhash64({end}) AS {end}_draw"], sample)]
     if large:
         # An edge that no sampled root's paths cross still needs its row.
         parts += [large.edges.selectExpr("src", "dst", "0D AS betweenness"), *_shares_by_joins(large, sample)]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.graph.model import Graph
+from starsift.operators.skew import skew_join
 from starsift.workspace import materialize
 
 
@@ -32,3 +33,19 @@ def quotient(graph: Graph, classes: DataFrame, n_kept: int = 1) -> Graph:
     """Return the graph between the ``n_kept`` least members of each of the ``twin_classes``."""
     kept = classes.where(f"place <= {n_kept}")
     return Graph(graph.label_ends(graph.edges.select("src", "dst"), kept, "place").select("src", "dst"))
+
+
+def folded(graph: Graph, classes: DataFrame) -> Graph:
+    """Return the quotient graph with the other members as leaves of their leader, so that all vertices still count.
+
+    Edges have ``src_twins`` and ``dst_twins``, the sizes of their ends' classes.
+    """
+    between = graph.label_ends(graph.edges.select("src", "dst"), classes.where("place = 1"), "n_twins")
+    leaves = classes.where("place > 1").select("leader", "id", "n_twins", "n_twins")
+    return Graph(between.selectExpr("src", "dst", "src_n_twins AS src_twins", "dst_n_twins AS dst_twins").union(leaves))
+
+
+def describe_classes(classes: DataFrame, between: Graph) -> DataFrame:
+    """Return ``(id, leader, n_twins, degree, n_linked_classes)``, given the ``quotient`` graph ``between`` them."""
+    described = skew_join(classes, between.degrees.toDF("leader", "n_linked_classes"), "leader", "left")
+    return described.select("id", "leader", "n_twins", "degree", "n_linked_classes").fillna({"n_linked_classes": 0})

@@ -159,6 +159,18 @@ def user_graph_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.store_graph_blocks(spark, MIN_COMMON, data.path("visits"), data.output("blocks"))
 
 
+def user_brokerage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every linked user's betweenness, and how many others would lose their connection without them."""
+    data = Dataset(spark, data_dir)
+    return jobs.store_user_brokerage(spark, MIN_COMMON, data.path("visits"), data.output("brokerage"))
+
+
+def user_twin_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every linked user's class of people with just the same links, and that class's links to other classes."""
+    data = Dataset(spark, data_dir)
+    return jobs.store_twin_classes(spark, MIN_COMMON, data.path("visits"), data.output("twins"))
+
+
 def community_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of the reviews up to each year, and how they form, grow, merge and split."""
     data = Dataset(spark, data_dir)

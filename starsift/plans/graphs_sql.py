@@ -142,3 +142,64 @@ members AS (SELECT DISTINCT name, unnest(link) AS user_id FROM chains)
 SELECT name[1] AS community_src, name[2] AS community_dst, user_id,
        count(*) OVER (PARTITION BY name) AS size, count(*) OVER (PARTITION BY user_id) AS n_communities
 FROM members"""
+
+# For every two connected users: the least neighbour of the one that the other still reaches once it is gone.
+_PARTS = """reached(gone, neighbour, user_id) AS (
+    SELECT user_id, neighbour, neighbour FROM arcs
+    UNION
+    SELECT gone, reached.neighbour, arcs.neighbour FROM reached JOIN arcs USING (user_id) WHERE arcs.neighbour <> gone),
+parts AS (SELECT gone, user_id, min(neighbour) AS part FROM reached GROUP BY ALL)"""
+
+# Two links are in one block if no user's removal parts them.
+USER_GRAPH_BLOCKS = f"""WITH RECURSIVE {_GRAPH}, {_PARTS},
+cut_users AS (SELECT gone FROM parts GROUP BY 1 HAVING count(DISTINCT part) > 1),
+links AS (
+    SELECT src, dst, list([gone, part] ORDER BY gone) AS sides
+    FROM (SELECT user_id AS src, neighbour AS dst FROM arcs WHERE src < dst)
+    JOIN parts ON user_id = CASE WHEN gone = src THEN dst ELSE src END GROUP BY ALL),
+blocks AS (
+    SELECT sides, min([src, dst]) AS name, count(DISTINCT member) AS block_size
+    FROM links, unnest([src, dst]) ends(member) GROUP BY 1)
+SELECT src, dst, name[1] AS block_src, name[2] AS block_dst, block_size, block_size = 2 AS is_bridge,
+       src IN (FROM cut_users) AS src_is_cut, dst IN (FROM cut_users) AS dst_is_cut
+FROM links JOIN blocks USING (sides)"""
+
+USER_BROKERAGE = f"""WITH RECURSIVE {_GRAPH}, {_PATHS}, {_PARTS},
+through AS (
+    SELECT one.root AS user_id, sum(one.n_paths * two.n_paths / whole.n_paths) AS share
+    FROM paths one JOIN paths two ON two.root = one.root AND one.user_id < two.user_id
+    JOIN paths whole ON whole.root = one.user_id AND whole.user_id = two.user_id
+    WHERE one.dist > 0 AND two.dist > 0 AND whole.dist = one.dist + two.dist GROUP BY 1),
+losses AS (
+    SELECT gone AS user_id, count(*) AS n_parts, (sum(size) - max(size))::BIGINT AS n_cut_off,
+           ((sum(size) * sum(size) - sum(size * size)) // 2)::BIGINT AS n_parted_pairs
+    FROM (SELECT gone, count(*) AS size FROM parts GROUP BY gone, part) GROUP BY 1)
+SELECT user_id, degree, coalesce(share, 0) AS betweenness, n_parts, n_cut_off, n_parted_pairs
+FROM degrees JOIN losses USING (user_id) LEFT JOIN through USING (user_id)"""
+
+USER_TWIN_CLASSES = f"""WITH {_GRAPH},
+circles AS (SELECT user_id, list_sort(list_append(list(neighbour), user_id)) AS circle FROM arcs GROUP BY 1),
+classes AS (
+    SELECT user_id, min(user_id) OVER (PARTITION BY circle) AS leader, count(*) OVER (PARTITION BY circle) AS n_twins
+    FROM circles)
+SELECT own.*, count(*) AS degree, count(DISTINCT far.leader) FILTER (far.leader <> own.leader) AS n_linked_classes
+FROM arcs JOIN classes own USING (user_id) JOIN classes far ON far.user_id = neighbour GROUP BY ALL"""
+
+# Users and businesses get the year before their ids, so that the graphs of all years lie side by side.
+COMMUNITY_EVOLUTION = f"""WITH dated AS (
+    SELECT user_id, business_id, date[:4] AS year FROM reviews
+    WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND regexp_matches(date, '^[0-9]{{4}}')),
+years AS (SELECT year, lag(year) OVER (ORDER BY year) AS before FROM dated GROUP BY year),
+visited AS (
+    SELECT DISTINCT years.year || user_id AS user_id, years.year || business_id AS business_id
+    FROM dated JOIN years ON dated.year <= years.year),
+{_ARCS}, {_MEMBERS},
+flows AS (
+    SELECT now.community, earlier.community[5:] AS source, count(*) AS n
+    FROM members now JOIN years ON year = now.user_id[:4]
+    LEFT JOIN members earlier ON earlier.user_id = before || now.user_id[5:] GROUP BY ALL)
+SELECT community[:4]::INT AS year, community[5:] AS community, sum(n)::BIGINT AS size,
+       coalesce(sum(n) FILTER (source IS NULL), 0)::BIGINT AS n_new, count(source) AS n_sources,
+       first(source ORDER BY n DESC, source) FILTER (source IS NOT NULL) AS predecessor,
+       coalesce(max(n) FILTER (source IS NOT NULL), 0) AS n_shared
+FROM flows GROUP BY flows.community"""

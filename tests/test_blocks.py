@@ -1,7 +1,10 @@
-"""Blocks, bridges and cut vertices against what removing each vertex does."""
+"""Blocks and cut vertices against what removing each vertex does, and betweenness by blocks and twins."""
 
+import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
+
+import pytest
 
 from starsift.operators.graph import paths
 from starsift.operators.graph.blocks import describe_blocks
@@ -73,3 +76,28 @@ def test_a_large_component_is_searched_from_the_vertices_of_its_large_blocks_onl
     expected = [(*edge, float(score)) for edge, score in brute_force.betweenness(edges).items()]
     assert_same_rows(edge_betweenness(graph_of(spark, edges)), expected)
     assert sorted(roots) == [f"g{n:04}" for n in range(6)]
+
+
+def with_twins(edges, seed):
+    """Replace every vertex by a clique of one to three with the same links."""
+    draw = random.Random(seed)
+    copies = {vertex: [f"{n}{vertex}" for n in range(draw.randint(1, 3))] for vertex in brute_force.neighbours(edges)}
+    return edges_of(pair for a, b in edges for pair in combinations(copies[a] + copies[b], 2))
+
+
+@pytest.mark.parametrize("task_edges", [1000, 5], ids=["in tasks", "by joins"])
+def test_folded_twins_give_the_betweenness_of_the_definition(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(paths, "UNFOLDED_EDGES", 0)
+    monkeypatch.setattr(paths, "TASK_EDGES", task_edges)
+    edges = with_twins(SHAPES + tree(9, 1, n_extra=4), seed=0)
+    expected = [(*edge, float(score)) for edge, score in brute_force.betweenness(edges).items()]
+    assert_same_rows(edge_betweenness(graph_of(spark, edges)), expected)
+
+
+def test_a_clique_reaches_the_search_as_a_star(spark, monkeypatch):
+    clique = spark.range(1, 1000).selectExpr("explode(sequence(0L, id - 1)) AS src", "id AS dst")
+    sizes, search = [], paths._by_blocks
+    monkeypatch.setattr(paths, "_by_blocks", lambda graph: sizes.append(graph.n_edges) or search(graph))
+    scores = edge_betweenness(Graph(clique.union(spark.createDataFrame([(0, 1000), (1, 1000)]))))
+    assert_same_rows(scores.groupBy("betweenness").count(), [(500.0, 2), (1.5, 2 * 998), (1.0, 998 * 997 // 2 + 1)])
+    assert sizes == [1000]

@@ -94,6 +94,20 @@ def test_content_model_and_matches(run, files, expected, tmp_path):
     assert_same_rows(json_rows(tmp_path / "out", "user_id", "business_id", "sim"), expected("content_match_predict"))
 
 
+def test_recall_of_stored_lists_is_the_share_of_the_best_matches_that_they_hold(run, files, tmp_path):
+    model, measures = tmp_path / "model", ("n_profiles", "recall", "sim_share")
+    run("train-content-model", files / "reviews", model, files / "stopwords")
+    run("find-similar-profiles", model, tmp_path / "four", "--exact", "--n-neighbours", 4)
+    run("measure-profile-recall", model, tmp_path / "four", tmp_path / "of_four", "--one-in", 2)
+    ((_, recall, sim_share),) = json_rows(tmp_path / "of_four", *measures)
+    assert recall == 0.8 < sim_share < 1
+
+    run("recommend-from-profiles", model, files / "reviews", tmp_path / "five", "--n-trees", 1)
+    of_users = "--reviews", files / "reviews", "--one-in", 1
+    run("measure-profile-recall", model, tmp_path / "five", tmp_path / "of_five", *of_users)
+    assert json_rows(tmp_path / "of_five", *measures)[0][1:] == pytest.approx((1, 1))
+
+
 @pytest.mark.parametrize(
     ("kind", "ids", "model_query", "query"),
     [
