@@ -67,7 +67,7 @@ def describe_documents(docs: DataFrame) -> DataFrame:
 
 
 def train_quality_model(
-    described: DataFrame, trusted: DataFrame, training: Training = Training(), max_vouching: int = 1_000_000
+    described: DataFrame, trusted: DataFrame, training: Training = Training(), max_vouching: int = 100_000
 ) -> QualityModel:
     """Fit a model to all rows of a stored ``describe_documents``; the ``doc_id`` in ``trusted`` are known positives.
 
