@@ -70,7 +70,8 @@ def quality_verdicts(rows):
     spread = Counter((host, line) for text, host in distinct for line in set(normalised(text)))
     for doc_id, text, host in rows:
         n_words, *_, n_repeated = quality_measures(text)
-        n_left = sum(len(line) for line in normalised(text) if spread[host, line] <= min(max(5, hosts[host] / 100), 100))
+        limit = min(max(5, hosts[host] / 100), 100)
+        n_left = sum(len(line) for line in normalised(text) if spread[host, line] <= limit)
         failed = n_words < 50 or 2 * n_repeated > n_words
         results.append((doc_id, failed, not failed and n_left >= max(50, n_words / 2)))
     return results

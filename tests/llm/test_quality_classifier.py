@@ -82,8 +82,8 @@ def test_a_saved_model_tells_new_texts_of_one_style_apart_by_their_vocabulary(sp
     common, lures = words[:300], words[300:340]
 
     def texts(ids, n_lures):
-        draws = {n: random.Random(n) for n in ids}
-        return [(n, " ".join(one.sample(common, 60 - n_lures) + one.sample(lures, n_lures))) for n, one in draws.items()]
+        draws = {n: random.Random(n).sample for n in ids}
+        return [(n, " ".join(draw(common, 60 - n_lures) + draw(lures, n_lures))) for n, draw in draws.items()]
 
     good, bad = texts(range(900), 0), texts(range(1000, 1300), 8)
     described = store(describe_documents(frame(spark, good + bad)))

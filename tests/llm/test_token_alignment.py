@@ -47,7 +47,8 @@ def test_chunks_align_like_whole_texts(aligner, texts):
 
 
 def test_odd_documents_get_the_counts_of_plain_dictionaries(session, odd_rows):
-    texts = ["has a \u2581 mark", "\u2581", " ", "ends in a space ", "two  spaces  ", "<s>a<|endoftext|></s>", " " * 999]
+    texts = ["has a \u2581 mark", "\u2581", " ", "ends in a space ", "two  spaces  "]
+    texts += ["<s>a<|endoftext|></s>", " " * 999]
     rows = odd_rows + [(100 + n, text) for n, text in enumerate(texts)]
     docs, (expected, by_pair) = frame(session, rows), brute_force.alignments(rows)
     counts = count_pairs(docs, broadcast_tokenizers(session))
