@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Roots are searched together in batches of about this many root and edge combinations.
-_BATCH_CELLS = 1_000_000
+# Roots are searched together in batches of about this many root and edge combinations, which fit a core's cache.
+_BATCH_CELLS = 150_000
 
 
 def indexed(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
