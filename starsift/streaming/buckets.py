@@ -30,9 +30,11 @@ class BucketTable:
     n_buckets: int
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the distinct rows of a batch."""
+        """Store the distinct rows of a batch, with Parquet's Bloom filter of the keys in each row group."""
         placed = rows.selectExpr("*", f"{batch_id}L AS batch", self._bucket).hint("rebalance", "bucket")
-        placed.sortWithinPartitions("bucket", self.key).write.partitionBy("bucket").mode("append").parquet(self.path)
+        filtered = {f"parquet.bloom.filter.enabled#{self.key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+        writer = placed.sortWithinPartitions("bucket", self.key).write.options(**filtered)
+        writer.partitionBy("bucket").mode("append").parquet(self.path)
 
     def lookup(self, rows: DataFrame, before: int) -> DataFrame:
         """Return what the batches before ``before`` brought for the keys of ``rows``, as a scratch table.

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from starsift.streaming import buckets, visits
 from starsift.streaming.buckets import BucketTable
 from starsift.streaming.runner import Pace
@@ -27,6 +29,21 @@ def test_lookups_drop_replayed_rows_and_read_only_their_own_buckets(spark, tmp_p
     assert table.lookup(batch(spark, 0, 0), before=2).collect() == []
 
 
+def test_a_lookup_skips_the_rows_of_files_without_its_keys_though_their_range_has_them(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path), "owner string, item bigint", "owner", n_buckets=1)
+    even, odd = (spark.range(start, 140, 2).selectExpr("string(id) AS owner", "id AS item") for start in (100, 101))
+    table.append(even, 0)
+    # The items of the first batch are spoilt for the test, so reading them would fail.
+    [file] = tmp_path.glob("bucket=0/*.parquet")
+    file.with_name(f".{file.name}.crc").unlink()
+    items = pq.read_metadata(file).row_group(0).column(1)
+    with file.open("r+b") as stored:
+        stored.seek(items.data_page_offset)
+        stored.write(b"\xff" * items.total_compressed_size)
+    table.append(odd, 1)
+    assert_same_rows(table.lookup(odd, before=2), [(str(n), n, 1) for n in range(101, 140, 2)])
+
+
 def test_a_link_through_a_crowded_business_is_found_without_reading_the_crowd(spark, tmp_path, monkeypatch):
     arrivals, output, n_found, lookup = tmp_path / "arrivals", str(tmp_path / "output"), [], BucketTable.lookup
 
