@@ -1,6 +1,6 @@
 """Results that grow with the stream of visits.
 
-Spark's keyed state lets each visit through once. A batch then looks up the earlier visits that it needs in tables
+Spark's keyed state lets each visit through once. Earlier visits that the state does not hold are looked up in tables
 of ``n_buckets`` partitions. The more partitions, the less a small batch reads, and the more files it writes.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.baskets.containment import as_itemset, containing_baskets
+from starsift.operators.bloom import probably_in
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.recommend.ratings import PAIR
 from starsift.operators.sets.overlap import changed_pairs
@@ -17,17 +18,18 @@ from starsift.operators.skew import skew_join
 from starsift.sources import schemas
 from starsift.sources.readers import read_candidate_sets
 from starsift.sources.versions import KeyedTable, Versions, claim
+from starsift.streaming.baskets import growing_baskets
 from starsift.streaming.buckets import BucketTable
 from starsift.streaming.runner import CATCH_UP, Pace, add_to_totals, first_arrivals, run
 from starsift.streaming.sources import stream_visits
-from starsift.workspace import is_empty, materialize
+from starsift.workspace import is_empty, materialize, project
 
 # A business with more visitors than this is crowded. The limit steers what is read and changes no result.
 CROWD_VISITORS = 1_000
 
 
-def _new_visits(spark: SparkSession, visits: str, pace: Pace) -> DataFrame:
-    return first_arrivals(stream_visits(spark, visits, pace).select(*PAIR).dropna(), *PAIR)
+def _complete_visits(spark: SparkSession, visits: str, pace: Pace) -> DataFrame:
+    return stream_visits(spark, visits, pace).select(*PAIR).dropna()
 
 
 class _PastVisits:
@@ -84,7 +86,7 @@ def follow_user_graph(
         links = pairs.where(f"n_before < {min_common}")
         edges.write(batch_id, links.selectExpr("least(id1, id2) AS src", "greatest(id1, id2) AS dst"))
 
-    run(_new_visits(spark, visits, pace), output, link, pace)
+    run(first_arrivals(_complete_visits(spark, visits, pace), *PAIR), output, link, pace)
     return edges.read_all("src string, dst string")
 
 
@@ -94,22 +96,28 @@ def follow_set_support(
     """Keep the support of the watched sets of businesses current.
 
     A user adds to a set's support in the one batch that brings the last of its businesses. The first batch
-    stores every set, with or without support.
+    stores every set, with or without support. Baskets of watched businesses are kept in Spark's keyed state, so
+    no earlier visit is read from a file, except for the rare user whose basket has outgrown the state.
     """
-    claim(spark, output, n_buckets=n_buckets)
+    claim(spark, output, overflow_buckets=n_buckets)
     given = read_candidate_sets(spark, candidate_sets)
     watched = materialize(given.select("set_id", as_itemset("business_ids").alias("itemset")))
     supports = KeyedTable(spark, f"{output}/table", "set_id bigint, support bigint", ["set_id"])
-    past = BucketTable(spark, f"{output}/by_user", schemas.PAIRS, "user_id", n_buckets)
+    overflow = BucketTable(spark, f"{output}/overflow", schemas.PAIRS, "user_id", n_buckets)
 
-    def count(new: DataFrame, batch_id: int) -> None:
-        past.append(new, batch_id)
-        grown = new.union(past.lookup(new, batch_id).select(*PAIR)).toDF("basket", "item")
+    def count(baskets: DataFrame, batch_id: int) -> None:
+        grown = project(baskets, "user_id AS basket", "business_id AS item")
+        if not (overflowing := baskets.where("overflows").select(*PAIR)).isEmpty():
+            overflow.append(overflowing, batch_id)
+            grown = grown.union(overflow.lookup(overflowing, batch_id).select(*PAIR))
         members = containing_baskets(watched, grown).withColumn("item", F.explode("itemset"))
-        completed = members.join(new.toDF("basket", "item"), ["basket", "item"], "left_semi")
+        new = baskets.where("is_new").selectExpr("user_id AS basket", "business_id AS item")
+        completed = members.join(new, ["basket", "item"], "left_semi")
         gains = completed.groupBy("itemset").agg(F.count_distinct("basket").alias("support"))
         gains = skew_join(watched, gains, "itemset", "inner" if batch_id else "left").fillna({"support": 0})
         add_to_totals(supports, gains.drop("itemset"), batch_id)
 
-    run(_new_visits(spark, visits, pace), output, count, pace)
+    businesses = watched.selectExpr("explode(itemset) AS business_id").distinct()
+    relevant = probably_in(_complete_visits(spark, visits, pace), businesses, "business_id")
+    run(growing_baskets(first_arrivals(relevant, *PAIR)), output, count, pace)
     return watched.select("set_id").join(supports.read(), "set_id", "left").fillna({"support": 0})

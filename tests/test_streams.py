@@ -10,7 +10,8 @@ import pytest
 
 from starsift.jobs.collaborative import train_neighbourhood_model
 from starsift.sources.versions import KeyedTable, Versions
-from starsift.streaming import feeds, reviews, scoring, visits
+from starsift.streaming import baskets, feeds, reviews, scoring, visits
+from starsift.streaming.buckets import BucketTable
 from starsift.streaming.runner import Pace
 from tests.support import odd_tables
 from tests.support.faults import stopped_before
@@ -71,12 +72,19 @@ def test_batches_restarts_and_replays_do_not_matter(final_states, odd_dir, name)
     assert_same_rows(final_states[name].result(), run_sql(odd_dir, STATEMENTS[name])[1])
 
 
-def test_a_stop_between_two_writes_of_a_batch_loses_nothing(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("overflowing", [False, True])
+def test_a_stop_between_two_writes_of_a_batch_loses_nothing(spark, odd_dir, tmp_path, monkeypatch, overflowing):
+    if overflowing:
+        monkeypatch.setattr(baskets, "STATE_BUSINESSES", 4)
+    else:
+        # Baskets that fit the state need no lookup of earlier visits.
+        monkeypatch.delattr(BucketTable, "lookup")
     arguments = deliver(tmp_path, "visits", range(3)), f"{odd_dir}/candidate_sets.parquet", str(tmp_path / "output")
     with stopped_before("table/changes", version=1):
         visits.follow_set_support(spark, *arguments, Pace(1))
     expected = run_sql(odd_dir, STATEMENTS["stream_candidate_support"])[1]
     assert_same_rows(visits.follow_set_support(spark, *arguments, Pace(1)), expected)
+    assert (tmp_path / "output" / "overflow").exists() == overflowing
 
 
 def test_invalid_lines_of_a_text_feed_are_quarantined_unchanged(spark, tmp_path):
@@ -129,3 +137,21 @@ def test_the_stored_support_table_has_every_watched_set(spark, tmp_path):
     visits.follow_set_support(spark, *(str(tmp_path / name) for name in ("visits", "sets", "output")))
     stored = KeyedTable(spark, str(tmp_path / "output" / "table"), "set_id bigint, support bigint", ["set_id"])
     assert_same_rows(stored.read(), [(1, 1), (2, 0)])
+
+
+def test_a_user_with_more_visits_than_the_state_holds_completes_sets_across_batches(spark, tmp_path):
+    arrivals, many = tmp_path / "arrivals", range(2, 3 * baskets.STATE_BUSINESSES)
+    arrivals.mkdir()
+    sets = (json.dumps({"set_id": n, "business_ids": ["0", "1", str(n)]}) for n in many)
+    (tmp_path / "sets").write_text("\n".join(sets))
+    for name, businesses in [("first", [0]), ("second", many), ("third", [0, 1, 2])]:
+        (arrivals / name).write_text("user_id,business_id\n" + "".join(f"u,{n}\n" for n in businesses))
+        supports = visits.follow_set_support(spark, str(arrivals), str(tmp_path / "sets"), str(tmp_path / "output"))
+    assert rows_of(supports.groupBy("support").count()) == [(1, len(many))]
+
+
+def test_sets_without_a_member_have_no_support(spark, tmp_path):
+    (tmp_path / "visits").write_text("user_id,business_id\nu,a\n")
+    (tmp_path / "sets").write_text('{"set_id": 1, "business_ids": [null]}\n{"set_id": 2}\n')
+    supports = visits.follow_set_support(spark, *(str(tmp_path / name) for name in ("visits", "sets", "output")))
+    assert_same_rows(supports, [(1, 0), (2, 0)])
