@@ -17,7 +17,7 @@ from starsift.operators.recommend.correlation import (
 from starsift.operators.recommend.prediction import predict_item_based, predict_user_based
 from starsift.operators.recommend.ratings import PAIR, distinct_pairs, rating_matrix
 from starsift.sources.models import read_similarities, write_similarities
-from starsift.sources.readers import read_numbered_lines, read_pairs, read_reviews
+from starsift.sources.readers import read_numbered_lines, read_pairs, read_review_columns, read_reviews
 from starsift.sources.versions import KeyedTable
 from starsift.sources.writers import write_json_lines
 from starsift.workspace import materialize
@@ -66,7 +66,7 @@ def predict_stars(
     User-based prediction takes users' mean stars from the side file ``averages``, else from the reviews.
     """
     _check(kind)
-    requests, history = distinct_pairs(read_pairs(spark, pairs)), read_reviews(spark, reviews)
+    requests, history = distinct_pairs(read_pairs(spark, pairs)), read_review_columns(spark, reviews, *PAIR, "stars")
     similarities = read_similarities(spark, model, kind)
     if kind == "item_based":
         predictions = predict_item_based(requests, history, similarities, n_neighbours)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.operators.ranking import dense_index
 from starsift.operators.recommend.ratings import join_both_sides, mean_stars, rating_matrix
 from starsift.operators.reviews import visits_by_state, visits_in_state
-from starsift.sources.readers import read_businesses, read_reviews, read_visits
+from starsift.sources.readers import read_businesses, read_review_columns, read_reviews, read_visits
 from starsift.sources.versions import replace_partitions
 from starsift.sources.writers import CSV_OPTIONS, write_table, write_user_averages, write_visits
 from starsift.workspace import materialize
@@ -26,8 +26,8 @@ def export_all_states(spark: SparkSession, reviews: str, businesses: str, output
     ``output`` holds the ``state=...`` folders of the last run only. Those of the run before, vanished states
     included, are set aside under ``output/_replaced``, where readers do not look.
     """
-    visits = visits_by_state(read_reviews(spark, reviews), read_businesses(spark, businesses).where("state <> ''"))
-    visits = materialize(visits)
+    pairs = read_review_columns(spark, reviews, "user_id", "business_id")
+    visits = materialize(visits_by_state(pairs, read_businesses(spark, businesses).where("state <> ''")))
     replace_partitions(spark, output, visits.write.format("csv").options(**CSV_OPTIONS).partitionBy("state"))
     return visits.groupBy("state").agg(
         F.count("*").alias("n_rows"),

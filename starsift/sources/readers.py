@@ -13,6 +13,7 @@ from starsift.functions.json_values import json_object
 from starsift.functions.text import trimmed
 from starsift.operators.ranking import numbered
 from starsift.sources import schemas
+from starsift.workspace import materialize
 
 # With a null marker of its own, an empty field is null while a quoted one stays an empty string.
 CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0"}
@@ -48,6 +49,15 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     return read_records(spark, path, schemas.REVIEWS)
 
 
+def read_review_columns(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """Read some columns of the reviews, for a job that scans them several times.
+
+    Each scan of JSON lines would parse every field, the text too, so those columns are stored in a scratch table.
+    """
+    reviews = read_reviews(spark, path).select(*columns)
+    return reviews if is_parquet(path) else materialize(reviews)
+
+
 def read_businesses(spark: SparkSession, path: str) -> DataFrame:
     """Read the business catalogue from JSON lines."""
     return read_records(spark, path, schemas.BUSINESSES)

@@ -42,6 +42,12 @@ def test_a_malformed_json_line_fails_the_read(spark, file_with, line):
         reviews.where("review_id = 'r'").select("review_id").collect()
 
 
+def test_review_columns_are_parsed_once(spark, file_with):
+    stars = readers.read_review_columns(spark, file_with('{"review_id": "r", "stars": 4, "text": "long"}\n'), "stars")
+    file_with("a second scan of the input would fail on this line\n")
+    assert rows_of(stars) == [(4.0,)]
+
+
 def test_csv_drops_recurring_headers_and_keeps_ids_as_text(spark, file_with):
     path = file_with("user_id,business_id\r\n07,1\r\nuser_id,business_id\r\n7, 2")
     assert rows_of(readers.read_visits(spark, path)) == [("07", "1"), ("7", " 2")]
