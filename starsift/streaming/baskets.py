@@ -1,4 +1,4 @@
-"""Each user's businesses so far, in Spark's keyed state, so that a batch costs the same however many came before."""
+"""Each user's businesses so far, in Spark's keyed state, so that a batch reads only the baskets of its own users."""
 
 from __future__ import annotations
 
