@@ -2,7 +2,8 @@
 
 from pyspark import cloudpickle
 
-from starsift.operators.recommend import kernels
+from starsift.operators.recommend import kernels, packing
 
-# Ship the kernel with each task, so that executors need not have this package installed.
+# Ship the kernels with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(kernels)
+cloudpickle.register_pickle_by_value(packing)
