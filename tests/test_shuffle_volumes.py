@@ -1,10 +1,12 @@
 """Jobs shuffle little beyond their input. All ids and texts are made up for the tests."""
 
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.recommend.content import build_profiles
+from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.workspace import materialize
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.shuffles import compute, random_reviews, traffic
@@ -34,3 +36,16 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_profiles(texts, monk
     monkeypatch.setattr("starsift.operators.skew.BROADCAST_BYTES", 0)
     monkeypatch.setattr("starsift.operators.recommend.content.BROADCAST_WEIGHTS", 0)
     assert_same_rows(build_profiles(*few).user_terms(), usual)
+
+
+def test_a_search_leaves_no_shuffle_files_and_no_settings_behind(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    catalog = spark.range(60).selectExpr("string(id) AS id", "sequence(id, id + 9) AS terms")
+    before, settings = files(), spark.conf.getAll
+    found = match_among(catalog, 1, Descent(n_trees=1, min_gain=1))
+    assert {row[3] for row in rows_of(found.matches)} == {0.9}
+    assert files() <= before and spark.conf.getAll == settings and found.matches.sparkSession is spark
