@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.recommend.content import build_profiles
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
+from starsift.operators.recommend.profile_tiles import TileSearch
 from starsift.workspace import materialize
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.shuffles import compute, random_reviews, traffic
@@ -49,3 +50,12 @@ def test_a_search_leaves_no_shuffle_files_and_no_settings_behind(spark):
     found = match_among(catalog, 1, Descent(n_trees=1, min_gain=1))
     assert {row[3] for row in rows_of(found.matches)} == {0.9}
     assert files() <= before and spark.conf.getAll == settings and found.matches.sparkSession is spark
+
+
+def test_matches_that_cannot_enter_a_list_stay_in_their_tile(spark):
+    catalog = spark.range(8).selectExpr("id", "sequence(id, id + 9) AS terms")
+    search = TileSearch(catalog, catalog, catalog.selectExpr("id", "id AS match_id"), depth=2)
+    visit, block = (catalog.where(ids).selectExpr("0 AS tile", "id") for ids in ("id = 0", "true"))
+    lists = materialize(search.best(search.score(visit, block.where("id IN (0, 2, 3)"))))
+    assert_same_rows(lists, [(0, 2, 0.8, 1), (0, 3, 0.7, 2)])
+    assert_same_rows(search.score(visit, block.where("id = 1 OR id >= 3"), lists), [(0, 1, 0.9), (0, 3, 0.7)])
