@@ -12,7 +12,7 @@ from starsift.operators.recommend.content import business_profiles
 from starsift.operators.recommend.offsets import adjusted_stars
 from starsift.operators.recommend.ratings import PAIR, distinct_pairs, latest_ratings, rating_matrix, split_by_year
 from starsift.operators.recommend.top_lists import fit_covisit_model, recommend_by_covisits
-from starsift.sources.readers import read_businesses, read_reviews, read_stopwords
+from starsift.sources.readers import read_businesses, read_review_columns, read_reviews, read_stopwords
 from starsift.sources.writers import write_table
 from starsift.workspace import materialize
 
@@ -66,5 +66,6 @@ def learn_categories(
     spark: SparkSession, reviews: str, businesses: str, stopwords: str, output: str, n_categories: int = 3
 ) -> DataFrame:
     """Learn categories from review words, and propose some for every reviewed business without looking at its own."""
-    profiles = business_profiles(read_reviews(spark, reviews), read_stopwords(spark, stopwords))
+    texts = read_review_columns(spark, reviews, "business_id", "text")
+    profiles = business_profiles(texts, read_stopwords(spark, stopwords))
     return write_table(propose_categories(profiles, read_businesses(spark, businesses), n_categories), output)

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.categories import distinct_tags
-from starsift.operators.ranking import list_heads, top_k_per_group
-from starsift.operators.skew import HotKeys, skew_join
-from starsift.workspace import materialize
+from starsift.operators.ranking import list_heads, numbered, top_k_per_group
+from starsift.operators.skew import HotKeys, sized_partitions, skew_join
+from starsift.workspace import known_row_count, materialize, materialize_measuring
 
 N_FOLDS = 10
 # A term's share of a tag is shrunk as if this many more businesses had the term.
 SHRINKAGE = 10
 # A term votes for at most this many tags.
 TAGS_PER_TERM = 10
+# A task counts the tags, or the votes, of about this many terms of businesses at most.
+TASK_TERMS = 500_000
 
 # Votes are whole numbers of this part of a share, so that the order of adding decides nothing.
 _UNITS = 1_000_000
@@ -32,16 +34,19 @@ def propose_categories(profiles: DataFrame, businesses: DataFrame, k: int) -> Da
     among the other examples fill up, so a business gets fewer than ``k`` only if those have no more.
     """
     fold = f"int(pmod(xxhash64(business_id), {N_FOLDS})) AS fold"
-    terms = materialize(profiles.selectExpr("business_id", "term", fold))
     catalogue = businesses.select("business_id", distinct_tags("categories").alias("tags"))
-    described = terms.select("business_id", "fold").distinct().join(catalogue, "business_id", "left")
-    described = materialize(described.withColumn("tags", F.expr("coalesce(tags, array())")))
-    examples = described.where("size(tags) > 0")
-    by_tag = materialize(_per_fold(examples.withColumn("category", F.explode("tags")), "of_tag", "category"))
-
-    ballots = terms.selectExpr("business_id", "struct(term, fold) AS voter")
-    votes = skew_join(ballots, _votes(terms, examples, by_tag), "voter").groupBy("business_id", "category")
-    voted = votes.agg(F.sum("vote").alias("votes"), F.lit(0).alias("n_others"))
+    terms = profiles.groupBy("business_id").agg(F.collect_list("term").alias("terms"))
+    described = terms.join(catalogue, "business_id", "left").selectExpr(
+        "business_id", "monotonically_increasing_id() AS number", fold, "terms", "coalesce(tags, array()) AS tags"
+    )
+    described, n_terms = materialize_measuring(described, "sum(size(terms))")
+    examples, n_tasks = described.where("size(tags) > 0"), sized_partitions(described, n_terms, TASK_TERMS)
+    by_tag = _per_fold(examples.select("fold", F.explode("tags").alias("category")), "of_tag", "category")
+    by_tag = numbered(by_tag, ["category"], "tag")
+
+    leading = _tally(described, _votes(examples, by_tag, n_tasks), known_row_count(by_tag), n_tasks, k)
+    named = HotKeys.from_counts(by_tag, "tag", "n").join(leading, by_tag.select("tag", "category"), "tag")
+    voted = named.join(described, "number").selectExpr("business_id", "category", "votes", "0 AS n_others")
     candidates = voted.unionByName(_commonest(described, by_tag, k)).groupBy("business_id", "category")
     candidates = candidates.agg(*(F.max(name).alias(name) for name in ("votes", "n_others")))
     best_first = [F.desc("votes"), F.expr("IF(votes > 0, 0, -n_others)"), "category"]
@@ -54,20 +59,39 @@ def _per_fold(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n"), outside.alias(name))
 
 
-def _votes(terms: DataFrame, examples: DataFrame, by_tag: DataFrame) -> DataFrame:
-    """Return ``(voter, category, vote)``, where a voter is a term as the businesses outside one fold use it."""
-    used = terms.join(examples.drop("fold"), "business_id")
-    pairs = _per_fold(used.withColumn("category", F.explode("tags")), "of_pair", "term", "category")
+def _votes(examples: DataFrame, by_tag: DataFrame, n_tasks: int) -> DataFrame:
+    """Return ``(voter, votes)``, where a voter is a term as the businesses outside one fold use it.
+
+    Each of its ``votes`` is one number, ``vote * n_tags + tag``.
+    """
+
+    def by_term_and_tag(rows: DataFrame) -> DataFrame:
+        return _per_fold(rows.withColumn("category", F.explode("tags")), "of_pair", "term", "category")
+
+    used = examples.select(F.explode("terms").alias("term"), "fold", "tags")
+    by_term, most = materialize_measuring(_per_fold(used, "of_term", "term"), "max(n)")
+    pairs = HotKeys.from_counts(by_term, "term", "n", most).aggregate(used, "term", n_tasks, by_term_and_tag)
     pairs = materialize(pairs.where("n > 1").drop("n"))
-    by_term = _per_fold(used, "of_term", "term").drop("n")
-    counted = HotKeys(pairs, "category").join(skew_join(pairs, by_term, "term"), by_tag.drop("n"), "category")
+    counted = HotKeys(pairs, "category").join(skew_join(pairs, by_term.drop("n"), "term"), by_tag.drop("n"), "category")
     counted = counted.withColumn("of_all", _per_fold(examples, "of_all").select("of_all").scalar())
     folds = counted.selectExpr("*", "posexplode(of_pair) AS (fold, n)").where("n > 1")
     # One business less than were seen, as a single one can have any tag by chance.
     excess = "n - 1 - try_divide(of_term[fold] * of_tag[fold], of_all[fold])"
     vote = f"bigint({_UNITS} * ({excess}) / (of_term[fold] + {SHRINKAGE})) AS vote"
-    votes = folds.selectExpr("struct(term, fold) AS voter", "category", vote).where("vote > 0")
-    return materialize(top_k_per_group(votes, ["voter"], [F.desc("vote"), "category"], TAGS_PER_TERM).drop("rank"))
+    votes = folds.selectExpr("term", "fold", "tag", vote).where("vote > 0")
+    best = top_k_per_group(votes, ["term", "fold"], [F.desc("vote"), "tag"], TAGS_PER_TERM).groupBy("term", "fold")
+    lists = best.agg(F.expr(f"collect_list(vote * {known_row_count(by_tag)} + tag) AS votes"))
+    return materialize(lists.selectExpr("struct(term, fold) AS voter", "votes"))
+
+
+def _tally(described: DataFrame, votes: DataFrame, n_tags: int, n_tasks: int, k: int) -> DataFrame:
+    """Return ``(number, tag, votes)`` for each business's ``k`` leading tags. A term's votes reach it as one row."""
+    ballots = described.withColumn("term", F.explode("terms")).selectExpr("number", "struct(term, fold) AS voter")
+    cast = HotKeys(ballots, "voter", known_row_count(described)).join(ballots, votes, "voter").drop("voter")
+    single = cast.repartition(n_tasks, "number").selectExpr("number", "explode(votes) AS vote")
+    single = single.selectExpr("number", f"vote % {n_tags} AS tag", f"vote DIV {n_tags} AS amount")
+    totals = single.groupBy("number", "tag").agg(F.sum("amount").alias("votes"))
+    return top_k_per_group(totals, ["number"], [F.desc("votes"), "tag"], k).drop("rank")
 
 
 def _commonest(described: DataFrame, by_tag: DataFrame, k: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators.learning.categories import propose_categories
 from starsift.operators.recommend.content import build_profiles
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.profile_tiles import TileSearch
@@ -59,3 +60,14 @@ def test_matches_that_cannot_enter_a_list_stay_in_their_tile(spark):
     lists = materialize(search.best(search.score(visit, block.where("id IN (0, 2, 3)"))))
     assert_same_rows(lists, [(0, 2, 0.8, 1), (0, 3, 0.7, 2)])
     assert_same_rows(search.score(visit, block.where("id = 1 OR id >= 3"), lists), [(0, 1, 0.9), (0, 3, 0.7)])
+
+
+def test_the_votes_of_a_term_reach_a_business_as_one_row(unmerged_spark):
+    tags = "concat_ws(',', transform(sequence(0, 9), i -> string(id % 4 * 10 + i))) AS categories"
+    businesses = unmerged_spark.range(400).selectExpr("string(id) AS business_id", tags, "id % 4 AS kind")
+    terms = businesses.selectExpr("business_id", "explode(sequence(kind * 20, kind * 20 + 19)) AS term")
+    with traffic(unmerged_spark) as moved:
+        found = rows_of(propose_categories(terms, businesses, 1))
+    assert_same_rows(found, [(str(n), 1, str(n % 4 * 10)) for n in range(400)])
+    n_votes = 400 * 20 * 10
+    assert moved.rows < n_votes
