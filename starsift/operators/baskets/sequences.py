@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import day_of
+from starsift.operators.numbering import Numbering, PairNumbers
 from starsift.operators.sets.overlap import Threshold, overlapping_pairs
 from starsift.operators.sets.tiles import bucket_matches
 from starsift.operators.skew import HotKeys, skew_join
@@ -36,7 +37,9 @@ def frequent_sequences(discoveries: DataFrame, min_support: int, max_size: int |
     """
     if max_size is not None and max_size < 2:
         raise ValueError("max_size must be at least 2")
-    levels, candidates = [], _pair_occurrences(materialize_once(discoveries), min_support)
+    discoveries = materialize_once(discoveries)
+    numbers = PairNumbers(discoveries)
+    levels, candidates = [], _pair_occurrences(materialize(numbers.encode(discoveries)), min_support)
     while True:
         candidates = materialize(candidates).withColumn("business_ids", F.expr(f"{_path_with('id')}.business_id"))
         counts = candidates.groupBy("business_ids").agg(F.count("*").alias("support"))
@@ -45,12 +48,20 @@ def frequent_sequences(discoveries: DataFrame, min_support: int, max_size: int |
         size = len(levels) + 1
         # A longer sequence needs one of this size for each business that can be left out of it.
         if size == max_size or known_row_count(level) <= size:
-            return reduce(DataFrame.union, levels)
+            return _with_ids(reduce(DataFrame.union, levels), numbers.businesses)
         hot = HotKeys.from_counts(level, "business_ids", "support", at_most=top_support)
         followed = hot.join(candidates, level.select("business_ids"), "business_ids")
         candidates = _longer_occurrences(followed.select("base", "id"), known_row_count(level))
 
 
+def _with_ids(sequences: DataFrame, businesses: Numbering) -> DataFrame:
+    """Turn the numbers in ``business_ids`` back into ids."""
+    places = sequences.selectExpr("*", "posexplode(business_ids) AS (place, id)")
+    in_order = F.expr("sort_array(collect_list(struct(place, id))).id AS ids")
+    named = businesses.decode(places, "id").groupBy(sequences.columns).agg(in_order)
+    return named.selectExpr("ids AS business_ids", "size", "support")
+
+
 def _path_with(discovery: str) -> str:
     """SQL for the discoveries of ``base`` and a further one, earliest first."""
     return f"sort_array(array_append(base.path, struct({discovery}.day, {discovery}.business_id)))"

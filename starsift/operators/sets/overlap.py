@@ -4,6 +4,9 @@ Joining sets on every member is quadratic in the most popular one. But two sets
 members also share one outside the ``t - 1`` most popular members of each (prefix filtering; Chaudhuri,
 Ganti and Kaushik, 2006). So each set holds those members back. Candidates come from the rest, and the
 held-back members are looked up only for the candidates that can still qualify.
+
+Candidates far outnumber the rows of the sets, so they are kept narrow and few: sets and members go by numbers,
+and a word of bits per set shows most held-back members to be missing from the other set without a lookup.
 """
 
 from __future__ import annotations
@@ -14,14 +17,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.sets.tiles import bucket_matches
-from starsift.operators.skew import HotKeys, skew_join
-from starsift.workspace import materialize_measuring, materialize_once
+from starsift.operators.numbering import Numbering
+from starsift.operators.sets.tiles import BLOCK_ROWS, bucket_matches
+from starsift.operators.skew import HotKeys, sized_partitions, skew_join
+from starsift.workspace import known_row_count, materialize, materialize_measuring, materialize_once
 
 # A member of at most this many sets costs less to join on than to look up, and is never held back.
 RARE_MEMBER_SETS = 32
 # A set holds back at most this many members, which bounds the lookups per pair. The others are joined on.
 MAX_HELD_MEMBERS = 1_000
+# A task totals about this many matches at most.
+TASK_MATCHES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -52,13 +58,23 @@ def memberships(df: DataFrame, key: str, member: str) -> DataFrame:
     return rows.selectExpr(f"{key} AS id", f"{member} AS member").distinct()
 
 
+def _with_popularity(sets: DataFrame) -> DataFrame:
+    """Replace each ``member`` by a number, and add its ``popularity``: the number of sets that have it."""
+    members = sets.groupBy("member").agg(F.expr("count(*) AS popularity"))
+    # After a sort, a retried task counts the same way.
+    members = members.sortWithinPartitions("member").withColumn("number", F.monotonically_increasing_id())
+    return materialize(skew_join(sets, members, "member").drop("member").withColumnRenamed("number", "member"))
+
+
 def _cutoffs(rated: DataFrame, threshold: Threshold) -> DataFrame:
     """Return ``(id, n, cutoff, n_held)``: a set holds back its ``n_held`` members more popular than ``cutoff``.
 
+    Each of these sets a bit of ``held_bits``, and each member that any set could hold back one of ``popular_bits``.
     The window runs over a set's distinct popularity values, of which there are at most
     ``sqrt(2 * rows)`` however large the set is.
     """
-    levels = rated.groupBy("id", F.expr(f"greatest(popularity, {RARE_MEMBER_SETS}) AS level")).count()
+    levels = rated.groupBy("id", F.expr(f"greatest(popularity, {RARE_MEMBER_SETS}) AS level"))
+    levels = levels.agg(F.expr("count(*) AS count"), F.expr("bit_or(shiftleft(1L, hash(member) & 63)) AS bits"))
     from_top = Window.partitionBy("id").orderBy(F.desc("level"))
     whole_set = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     levels = levels.withColumns({"n": F.sum("count").over(whole_set), "n_top": F.sum("count").over(from_top)})
@@ -68,25 +84,40 @@ def _cutoffs(rated: DataFrame, threshold: Threshold) -> DataFrame:
         levels.where(threshold.met("n", "n", "n"))
         .withColumn("held", F.expr(held))
         .groupBy("id", "n")
-        .agg(F.expr("max(IF(held, 0, level)) AS cutoff"), F.expr("sum(IF(held, count, 0)) AS n_held"))
+        .agg(
+            F.expr("max(IF(held, 0, level)) AS cutoff"),
+            F.expr("sum(IF(held, count, 0)) AS n_held"),
+            F.expr("bit_or(IF(held, bits, 0)) AS held_bits"),
+            F.expr(f"bit_or(IF(level > {RARE_MEMBER_SETS}, bits, 0)) AS popular_bits"),
+        )
     )
 
 
-def _joined_totals(
-    ranked: DataFrame, largest: int, threshold: Threshold, amounts: Mapping[str, str], focus: str | None
-) -> DataFrame:
-    """Total ``amounts`` over the members that neither set holds back, for the pairs that can still qualify.
+def _matches(ranked: DataFrame, largest: int, threshold: Threshold, focus: str | None) -> DataFrame:
+    """Return a row for each pair of sets and each shared member that neither holds back.
 
-    The shared members that this misses are all held back by the set with the lower cutoff.
+    The shared members that this misses are all held back by the set with the lower cutoff, and are at most ``n_held``.
     """
+
+    def unseen(holder: int, other: int) -> str:
+        return f"n_held{holder} - bit_count(held_bits{holder} & ~popular_bits{other})"
+
     joinable = ranked.where("popularity BETWEEN 2 AND cutoff").drop("popularity")
     return (
         bucket_matches(joinable, "member", largest, focus)
         .where(threshold.met("least(n1, n2)"))
-        .selectExpr("*", "cutoff1 <= cutoff2 AS first_holds", "IF(cutoff1 <= cutoff2, n_held1, n_held2) AS n_held")
-        .groupBy("id1", "id2", "n1", "n2", "first_holds", "n_held")
+        .selectExpr("*", "cutoff1 <= cutoff2 AS first_holds", "IF(n1 <= n2, id1, id2) AS smaller")
+        .selectExpr("*", f"IF(first_holds, {unseen(1, 2)}, {unseen(2, 1)}) AS n_held")
+    )
+
+
+def _joined_totals(matches: DataFrame, threshold: Threshold, amounts: Mapping[str, str]) -> DataFrame:
+    """Total ``amounts`` over the ``matches``, for the pairs that can still qualify."""
+    return (
+        matches.groupBy("smaller", "id1", "id2", "n1", "n2", "first_holds", "n_held")
         .agg(*(F.expr(f"sum({amount}) AS joined_{name}") for name, amount in amounts.items()))
         .where(threshold.met("least(joined_n_common + n_held, n1, n2)"))
+        .drop("smaller")
     )
 
 
@@ -98,11 +129,9 @@ def _with_held_members(
     popular = ranked.where(f"popularity > {RARE_MEMBER_SETS}").selectExpr(
         "id AS other", "member", "value AS other_value", "true AS shared"
     )
-    # A pair with nothing to look up goes by its smaller set, so that a hot set's pairs do not meet on one null key.
-    other = "IF(IF(member IS NULL, n1 > n2, first_holds), id2, id1) AS other"
     looked_up = (
-        hot_sets.join(candidates.selectExpr("*", "IF(first_holds, id1, id2) AS holder"), held, "holder", "left")
-        .selectExpr("*", other)
+        hot_sets.join(candidates.selectExpr("*", "IF(first_holds, id1, id2) AS holder"), held, "holder")
+        .selectExpr("*", "IF(first_holds, id2, id1) AS other")
         .join(popular, ["other", "member"], "left")
         .selectExpr(
             "*",
@@ -127,16 +156,25 @@ def overlapping_pairs(
     returned, and ``id1`` is a focused set rather than the lesser one.
     """
     sets = materialize_once(sets)
-    hot_sets = HotKeys(sets, "id")
-    rated = skew_join(sets, sets.groupBy("member").agg(F.expr("count(*) AS popularity")), "member")
-    with_cutoffs = hot_sets.join(rated, _cutoffs(hot_sets.colocate(rated, "id"), threshold), "id")
-    ranked, largest = materialize_measuring(with_cutoffs, "max(IF(popularity <= cutoff, popularity, 0))")
+    hot_sets, rated = HotKeys(sets, "id"), _with_popularity(sets)
+    numbers = Numbering(_cutoffs(hot_sets.colocate(rated, "id"), threshold), known_row_count(sets))
+    ranked, largest, n_matches = materialize_measuring(
+        hot_sets.join(rated, numbers.table, "id").drop("id").withColumnRenamed("number", "id"),
+        "max(IF(popularity <= cutoff, popularity, 0))",
+        f"sum(IF(popularity <= cutoff, least(popularity - 1, {BLOCK_ROWS}), 0)) DIV 2",
+    )
     if not sums:
         ranked = ranked.withColumn("value", F.lit(1))
     amounts = {"n_common": "1", **(sums or {})}
-    candidates = _joined_totals(ranked, largest, threshold, amounts, focus)
-    totals = _with_held_members(candidates, ranked, hot_sets, amounts)
-    return totals.where(threshold.met("n_common")).select("id1", "id2", "n1", "n2", *amounts)
+    matches = _matches(ranked, largest, threshold, focus)
+    # Partial totals are wider than matches. They pay only where pairs recur: among few sets, or between hot ones.
+    if len(hot_sets) < 2 and n_matches < known_row_count(numbers.table) ** 2 // 2:
+        matches = matches.repartition(sized_partitions(sets, n_matches, TASK_MATCHES), "smaller")
+    candidates = materialize(_joined_totals(matches, threshold, amounts))
+    settled = candidates.where("n_held = 0").withColumns({name: F.col(f"joined_{name}") for name in amounts})
+    looked_up = _with_held_members(candidates.where("n_held > 0"), ranked, numbers.hot_numbers, amounts)
+    pairs = settled.unionByName(looked_up).where(threshold.met("n_common"))
+    return numbers.decode(pairs.select("id1", "id2", "n1", "n2", *amounts), "id1", "id2")
 
 
 def changed_pairs(

@@ -1,14 +1,17 @@
 """Jobs shuffle little beyond their input. All ids and texts are made up for the tests."""
 
+import math
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators.baskets.sequences import first_review_days, frequent_sequences
 from starsift.operators.learning.categories import propose_categories
 from starsift.operators.recommend.content import build_profiles
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.profile_tiles import TileSearch
+from starsift.operators.sets.overlap import Threshold, memberships, overlapping_pairs
 from starsift.workspace import materialize
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.shuffles import compute, random_reviews, traffic
@@ -71,3 +74,17 @@ def test_the_votes_of_a_term_reach_a_business_as_one_row(unmerged_spark):
     assert_same_rows(found, [(str(n), 1, str(n % 4 * 10)) for n in range(400)])
     n_votes = 400 * 20 * 10
     assert moved.rows < n_votes
+
+
+def test_candidate_pairs_are_shuffled_once_and_without_their_ids(spark, reviews):
+    n_matches = 400 * math.comb(20, 2)
+    with traffic(spark) as moved:
+        compute(overlapping_pairs(memberships(reviews, "business_id", "user_id"), Threshold(min_common=3)))
+    assert moved.bytes < 50 * n_matches
+
+
+def test_sequences_grow_without_their_ids(spark, reviews):
+    discoveries = materialize(first_review_days(reviews))
+    with traffic(spark) as moved:
+        compute(frequent_sequences(discoveries, 2, max_size=3))
+    assert moved.bytes < 3e6
