@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.scores import clamp_stars, nanos
+from starsift.operators.numbering import PairNumbers
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.recommend.ratings import PAIR, join_both_sides, mean_stars, rated
 from starsift.operators.sets.overlap import both_ways
@@ -102,7 +103,13 @@ def predict_with_fallbacks(
 
     The source is the first with an answer: item_based, user_based, business_mean, user_mean, global_mean.
     """
-    requests = materialize_once(requests)
+    requests, reviews = materialize_once(requests), rated(reviews).select(*PAIR, "stars")
+    numbers = PairNumbers(requests, reviews)
+    requests, reviews = materialize(numbers.encode(requests)), materialize(numbers.encode(reviews))
+    item_model = numbers.businesses.encode(item_model, "id1", "id2")
+    user_model = numbers.users.encode(user_model, "id1", "id2")
+    if averages is not None:
+        averages = numbers.users.encode(averages, "user_id").where("user_id IS NOT NULL")
     item_based = predict_item_based(requests, reviews, item_model).selectExpr(*PAIR, "stars AS item_based")
     user_based = predict_user_based(requests, reviews, user_model, averages).toDF(*PAIR, "user_based")
     user_means = mean_stars(reviews, "user_id").selectExpr("user_id", "avg_stars AS user_mean")
@@ -116,4 +123,4 @@ def predict_with_fallbacks(
     sources = ["item_based", "user_based", "business_mean", "user_mean"]
     source = F.coalesce(*(F.when(F.isnotnull(name), name) for name in sources), F.lit("global_mean"))
     stars = clamp_stars(F.coalesce(*sources, "global_mean"))
-    return answers.select(*PAIR, stars.alias("stars"), source.alias("source"))
+    return numbers.decode(answers.select(*PAIR, stars.alias("stars"), source.alias("source")))

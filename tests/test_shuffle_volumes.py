@@ -10,6 +10,7 @@ from starsift.operators.baskets.sequences import first_review_days, frequent_seq
 from starsift.operators.learning.categories import propose_categories
 from starsift.operators.recommend.content import build_profiles
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
+from starsift.operators.recommend.prediction import predict_with_fallbacks
 from starsift.operators.recommend.profile_tiles import TileSearch
 from starsift.operators.sets.overlap import Threshold, memberships, overlapping_pairs
 from starsift.workspace import materialize
@@ -88,3 +89,18 @@ def test_sequences_grow_without_their_ids(spark, reviews):
     with traffic(spark) as moved:
         compute(frequent_sequences(discoveries, 2, max_size=3))
     assert moved.bytes < 3e6
+
+
+def test_fallback_predictions_walk_the_neighbours_without_their_ids(unmerged_spark, reviews):
+    reviews = materialize(reviews, session=unmerged_spark)
+    models = [ring(reviews, side, n_partners=10) for side in ("business_id", "user_id")]
+    with traffic(unmerged_spark) as moved:
+        compute(predict_with_fallbacks(reviews.select("user_id", "business_id"), reviews, *models))
+    assert moved.bytes < 25e6
+
+
+def ring(reviews, side, n_partners):
+    """A model that pairs each id with the next ones in order."""
+    later = f"collect_list({side}) OVER (ORDER BY {side} ROWS BETWEEN 1 FOLLOWING AND {n_partners} FOLLOWING) AS later"
+    ids = reviews.select(side).distinct().selectExpr(f"{side} AS id1", later)
+    return materialize(ids.selectExpr("id1", "explode(later) AS id2", "0.5D AS sim"))
