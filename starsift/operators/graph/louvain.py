@@ -11,17 +11,22 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.graph.components import connected_components
 from starsift.operators.graph.model import Graph
 from starsift.operators.graph.refinement import refine
-from starsift.operators.skew import HotKeys, skew_join
+from starsift.operators.skew import HotKeys, shuffle_partitions, skew_join
+from starsift.session import side_session
 from starsift.workspace import materialize
 
 # Moves that are made together can undo each other, so this many sweeps without a gain are waited out.
 PATIENCE = 4
+# Only the tables of a graph with up to this many edges may be broadcast.
+BROADCAST_EDGES = 2_000
+# A step gets no more tasks than one per core or per this many edges, whichever is more.
+TASK_EDGES = 100_000
 
 # Gains are added up as whole numbers of this part of an edge, so that the order of adding decides nothing.
 _UNITS = 1_000_000
@@ -83,12 +88,22 @@ def _solve(graph: Graph, degrees: DataFrame, two_m: int, min_gain: float) -> Dat
     return refine(graph, _move_vertices(graph, labels, two_m, min_gain), two_m, min_gain)
 
 
+def _session_for(graph: Graph) -> SparkSession:
+    """A session for hundreds of steps, whose broadcasts and task reports all pass through Spark's driver."""
+    spark = graph.edges.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, graph.n_edges // TASK_EDGES)
+    settings = {"spark.sql.shuffle.partitions": str(min(n_tasks, shuffle_partitions(graph.edges)))}
+    if graph.n_edges > BROADCAST_EDGES:
+        settings |= {f"spark.sql.{scope}autoBroadcastJoinThreshold": "-1" for scope in ("", "adaptive.")}
+    return side_session(spark, settings)
+
+
 def louvain(graph: Graph, min_gain: float = 1e-4) -> DataFrame:
     """Return ``(id, community)``. Each community is connected and named by its least id; reruns agree.
 
     Vertices stop moving when that would raise the modularity by no more than ``min_gain``.
     """
-    weighted = Graph(graph.edges.selectExpr("src", "dst", "1L AS weight"))
-    labels = _solve(weighted, graph.degrees, 2 * graph.n_edges, min_gain)
-    inner = graph.label_ends(graph.edges, labels, "community").where("src_community = dst_community")
-    return connected_components(inner, labels)
+    weighted = Graph(materialize(graph.edges.selectExpr("src", "dst", "1L AS weight"), session=_session_for(graph)))
+    labels = _solve(weighted, weighted.degrees, 2 * graph.n_edges, min_gain)
+    inner = weighted.label_ends(weighted.edges, labels, "community").where("src_community = dst_community")
+    return materialize(connected_components(inner, labels), session=graph.edges.sparkSession)

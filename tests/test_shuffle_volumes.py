@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.baskets.sequences import first_review_days, frequent_sequences
+from starsift.operators.graph import louvain
+from starsift.operators.graph.model import Graph
 from starsift.operators.learning.categories import propose_categories
 from starsift.operators.recommend.content import build_profiles
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
@@ -104,3 +106,11 @@ def ring(reviews, side, n_partners):
     later = f"collect_list({side}) OVER (ORDER BY {side} ROWS BETWEEN 1 FOLLOWING AND {n_partners} FOLLOWING) AS later"
     ids = reviews.select(side).distinct().selectExpr(f"{side} AS id1", later)
     return materialize(ids.selectExpr("id1", "explode(later) AS id2", "0.5D AS sim"))
+
+
+def test_the_sweeps_over_a_large_graph_broadcast_nothing(spark):
+    graph = Graph(spark.range(2_500).selectExpr("2 * id AS src", "2 * id + 1 AS dst"))
+    with traffic(spark) as moved:
+        communities = louvain.louvain(graph, min_gain=5)
+    assert communities.count() == 5_000 and communities.sparkSession is spark
+    assert moved.broadcasts == 0
