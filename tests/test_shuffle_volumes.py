@@ -10,7 +10,7 @@ from starsift.operators.baskets.sequences import first_review_days, frequent_seq
 from starsift.operators.graph import louvain
 from starsift.operators.graph.model import Graph
 from starsift.operators.learning.categories import propose_categories
-from starsift.operators.recommend.content import build_profiles
+from starsift.operators.recommend.content import build_profiles, score_pairs
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.prediction import predict_with_fallbacks
 from starsift.operators.recommend.profile_tiles import TileSearch
@@ -114,3 +114,12 @@ def test_the_sweeps_over_a_large_graph_broadcast_nothing(spark):
         communities = louvain.louvain(graph, min_gain=5)
     assert communities.count() == 5_000 and communities.sparkSession is spark
     assert moved.broadcasts == 0
+
+
+def test_profiles_reach_their_pairs_in_under_two_bytes_a_term(unmerged_spark):
+    terms = "transform(sequence(0, 299), i -> bigint(i * 60 + pmod(hash(id, i), 60) - 500)) AS features"
+    profiles = unmerged_spark.range(300).selectExpr("string(id) AS id", terms)
+    model = profiles.selectExpr("explode(array('user', 'business')) AS kind", "*")
+    with traffic(unmerged_spark) as moved:
+        scored = rows_of(score_pairs(profiles.selectExpr("id AS user_id", "id AS business_id"), model))
+    assert [row[2] for row in scored] == [1.0] * 300 and moved.bytes < 2 * 3 * 300 * 300
