@@ -14,7 +14,7 @@ from starsift.operators.recommend.content import build_profiles, score_pairs
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.prediction import predict_with_fallbacks
 from starsift.operators.recommend.profile_tiles import TileSearch
-from starsift.operators.sets.overlap import Threshold, memberships, overlapping_pairs
+from starsift.operators.sets.overlap import Threshold, changed_pairs, memberships, overlapping_pairs
 from starsift.workspace import materialize
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.shuffles import compute, random_reviews, traffic
@@ -123,3 +123,10 @@ def test_profiles_reach_their_pairs_in_under_two_bytes_a_term(unmerged_spark):
     with traffic(unmerged_spark) as moved:
         scored = rows_of(score_pairs(profiles.selectExpr("id AS user_id", "id AS business_id"), model))
     assert [row[2] for row in scored] == [1.0] * 300 and moved.bytes < 2 * 3 * 300 * 300
+
+
+def test_the_pairs_of_changed_sets_are_found_without_their_ids(spark, reviews):
+    sets = reviews.selectExpr("business_id AS id", "user_id AS member")
+    with traffic(spark) as moved:
+        compute(changed_pairs(sets, materialize(sets.select("id").distinct()), min_common=3))
+    assert moved.bytes < 6e6
