@@ -8,7 +8,7 @@ from starsift.operators.recommend.content import build_profiles, matching_pairs
 from starsift.operators.recommend.neighbour_descent import Descent
 from starsift.operators.recommend.profile_search import recommend_by_content, search_recall, similar_profiles
 from starsift.sources.models import read_content_model, write_content_model
-from starsift.sources.readers import read_pairs, read_reviews, read_stopwords
+from starsift.sources.readers import read_pairs, read_review_columns, read_reviews, read_stopwords
 from starsift.sources.writers import write_json_lines, write_table
 
 
@@ -16,7 +16,8 @@ def train_content_model(
     spark: SparkSession, reviews: str, model: str, stopwords: str, business_size: int = 200, user_size: int = 500
 ) -> DataFrame:
     """Save the characteristic terms of every business and user, as term numbers."""
-    profiles = build_profiles(read_reviews(spark, reviews), read_stopwords(spark, stopwords), business_size, user_size)
+    texts = read_review_columns(spark, reviews, "user_id", "business_id", "text")
+    profiles = build_profiles(texts, read_stopwords(spark, stopwords), business_size, user_size)
     write_content_model(profiles.model(), model)
     return read_content_model(spark, model)
 
