@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.scores import clamp_stars
+from starsift.operators.numbering import PairNumbers
 from starsift.operators.recommend.ratings import join_both_sides
-from starsift.operators.skew import HotKeys
-from starsift.workspace import materialize, materialize_once
+from starsift.operators.repeated_join import RepeatedJoin
+from starsift.operators.skew import sized_partitions
+from starsift.workspace import known_row_count, materialize, materialize_once
 
 # The prediction of a model that has seen no rating: the middle of the scale.
 NEUTRAL_STARS = 3.0
+# A task fits the tastes behind about this many ratings at most.
+TASK_RATINGS = 500_000
 
 
 @dataclass(frozen=True)
@@ -72,6 +77,10 @@ def _best_taste(other: str, rank: int, regularization: float) -> Column:
     return solve(F.expr(f"array({', '.join(moments + products)})"), F.count("*"))
 
 
+def _tastes(rated: DataFrame, side: str, taste: Column) -> DataFrame:
+    return rated.groupBy(f"{side}_id").agg(taste.alias(f"{side}_taste"))
+
+
 def fit_factors(
     ratings: DataFrame,
     rank: int = 8,
@@ -84,7 +93,9 @@ def fit_factors(
     if min(rank, iterations) < 1 or regularization <= 0:
         raise ValueError("rank, iterations and regularization must be positive")
     ratings = materialize_once(ratings)
-    hot = {side: HotKeys(ratings, f"{side}_id") for side in ("user", "business")}
+    numbers, n_ratings = PairNumbers(ratings), known_row_count(ratings)
+    ratings, ids = materialize(numbers.encode(ratings)), {"user": numbers.users, "business": numbers.businesses}
+    hot = {side: ids[side].hot_numbers for side in ids}
     mean = ratings.agg(F.coalesce(F.avg("stars"), F.lit(NEUTRAL_STARS))).first()[0]
     residuals, biases = ratings.select("user_id", "business_id", (F.col("stars") - mean).alias("residual")), {}
     for side in ("business", "user"):
@@ -92,11 +103,16 @@ def fit_factors(
         explained = hot[side].join(residuals, biases[side], f"{side}_id")
         residuals = explained.selectExpr("user_id", "business_id", f"residual - {side}_bias AS residual")
     residuals = materialize(residuals)
-
-    draws = ", ".join(f"xxhash64(user_id, {seed}, {i}) / pow(2, 63) * sqrt(3 / {rank})" for i in range(rank))
-    tastes = {"user": biases["user"].selectExpr("user_id", f"array({draws}) AS user_taste")}
-    for side, other in [("business", "user"), ("user", "business")] * iterations:
-        rated = hot[other].join(residuals, tastes[other], f"{other}_id").groupBy(f"{side}_id")
-        taste = _best_taste(f"{other}_taste", rank, regularization)
-        tastes[side] = materialize(rated.agg(taste.alias(f"{side}_taste")))
-    return FactorModel(mean, *(biases[side].join(tastes[side], f"{side}_id") for side in ("user", "business")))
+    residuals_by = {side: RepeatedJoin(residuals, f"{side}_id", hot[side], n_ratings) for side in ids}
+
+    draws = ", ".join(f"xxhash64(id, {seed}, {i}) / pow(2, 63) * sqrt(3 / {rank})" for i in range(rank))
+    tastes = {"user": numbers.users.table.selectExpr("number AS user_id", f"array({draws}) AS user_taste")}
+    n_tasks = sized_partitions(ratings, n_ratings, TASK_RATINGS)
+    for _ in range(iterations):
+        for side, other in ("business", "user"), ("user", "business"):
+            fit = partial(_tastes, side=side, taste=_best_taste(f"{other}_taste", rank, regularization))
+            fitted = hot[side].aggregate(residuals_by[other].to(tastes[other]), f"{side}_id", n_tasks, fit)
+            # One stored table per iteration is enough to cut the lineage.
+            tastes[side] = materialize(fitted) if side == "business" else fitted
+    named = (ids[side].decode(biases[side].join(tastes[side], f"{side}_id"), f"{side}_id") for side in ids)
+    return FactorModel(mean, *map(materialize, named))

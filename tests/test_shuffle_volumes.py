@@ -10,6 +10,7 @@ from starsift.operators.baskets.sequences import first_review_days, frequent_seq
 from starsift.operators.graph import louvain
 from starsift.operators.graph.model import Graph
 from starsift.operators.learning.categories import propose_categories
+from starsift.operators.learning.factors import fit_factors
 from starsift.operators.recommend.content import build_profiles, score_pairs
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.prediction import predict_with_fallbacks
@@ -116,6 +117,12 @@ def test_the_sweeps_over_a_large_graph_broadcast_nothing(spark):
     assert moved.broadcasts == 0
 
 
+def test_ratings_rather_than_their_normal_equations_are_shuffled(spark, reviews):
+    with traffic(spark) as moved:
+        fit_factors(reviews, iterations=2)
+    assert moved.bytes < 3e6
+
+
 def test_profiles_reach_their_pairs_in_under_two_bytes_a_term(unmerged_spark):
     terms = "transform(sequence(0, 299), i -> bigint(i * 60 + pmod(hash(id, i), 60) - 500)) AS features"
     profiles = unmerged_spark.range(300).selectExpr("string(id) AS id", terms)
