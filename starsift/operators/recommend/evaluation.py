@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.scores import nanos
+from starsift.operators.numbering import PairNumbers
 from starsift.operators.recommend import top_lists
 from starsift.operators.recommend.content import build_profiles, score_pairs
 from starsift.operators.recommend.correlation import fit_item_model, fit_user_model
@@ -43,7 +44,9 @@ def top_list_hits(reviews: DataFrame, year: int, k: int) -> DataFrame:
     """
     training, held_out = split_by_year(reviews, year)
     ratings = materialize(rating_matrix(training))
-    reviewed = distinct_pairs(held_out).withColumn("hit", F.lit(True))
+    numbers = PairNumbers(ratings)
+    ratings = materialize(numbers.encode(ratings))
+    reviewed = materialize(numbers.encode(distinct_pairs(held_out)).dropna()).withColumn("hit", F.lit(True))
     lists = {
         "popular": top_lists.recommend_popular(ratings, k),
         "item_based": top_lists.recommend_item_based(ratings, fit_item_model(ratings), k),
