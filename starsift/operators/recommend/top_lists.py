@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.scores import nanos
+from starsift.operators.numbering import PairNumbers
 from starsift.operators.ranking import list_heads, top_k_per_group
 from starsift.operators.recommend.ratings import PAIR, join_both_sides
 from starsift.operators.sets.overlap import Threshold, both_ways, overlapping_pairs
@@ -42,9 +43,19 @@ def recommend_user_based(ratings: DataFrame, model: DataFrame, k: int = 5, n_par
     their ratings. For all other candidates their stars are looked up, which leaves the result exact.
     """
     ratings = materialize_once(ratings)
+    closest = _closest(both_ways(model, "user_id", "neighbour_id"), "user_id", "neighbour_id", n_partners)
+    if dict(ratings.dtypes)["business_id"] != "string":
+        return _by_neighbours(ratings, closest, k, n_partners)
+    closest = materialize(closest)
+    numbers = PairNumbers(ratings, closest)
+    closest = numbers.users.encode(closest, "user_id", "neighbour_id")
+    return numbers.decode(_by_neighbours(materialize(numbers.encode(ratings)), closest, k, n_partners))
+
+
+def _by_neighbours(ratings: DataFrame, closest: DataFrame, k: int, n_partners: int) -> DataFrame:
+    """The lists that stored ``ratings`` give for each user's ``closest`` as ``(user_id, neighbour_id, sim)``."""
     theirs = project(ratings, "user_id AS neighbour_id", "business_id", "stars")
     activity = ratings.groupBy("user_id").count()
-    closest = _closest(both_ways(model, "user_id", "neighbour_id"), "user_id", "neighbour_id", n_partners)
     hot_users = HotKeys(ratings, "user_id")
     by_activity = hot_users.join(closest, activity.toDF("neighbour_id", "n_rated"), "neighbour_id")
     neighbours = materialize(top_k_per_group(by_activity, ["user_id"], [F.desc("n_rated"), "neighbour_id"], n_partners))

@@ -16,6 +16,7 @@ from starsift.operators.recommend.evaluation import top_list_hits
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.prediction import predict_with_fallbacks
 from starsift.operators.recommend.profile_tiles import TileSearch
+from starsift.operators.recommend.top_lists import recommend_user_based
 from starsift.operators.sets.overlap import Threshold, changed_pairs, memberships, overlapping_pairs
 from starsift.workspace import materialize
 from tests.support.results import assert_same_rows, rows_of
@@ -130,6 +131,13 @@ def test_top_lists_are_evaluated_without_their_ids(spark, reviews):
     assert moved.bytes < 6e6
 
 
+def test_the_votes_of_neighbours_travel_without_their_ids(spark, reviews):
+    model = ring(reviews, "user_id", n_partners=5)
+    with traffic(spark) as moved:
+        compute(recommend_user_based(reviews, model))
+    assert moved.bytes < 4e6
+
+
 def test_profiles_reach_their_pairs_in_under_two_bytes_a_term(unmerged_spark):
     terms = "transform(sequence(0, 299), i -> bigint(i * 60 + pmod(hash(id, i), 60) - 500)) AS features"
     profiles = unmerged_spark.range(300).selectExpr("string(id) AS id", terms)
