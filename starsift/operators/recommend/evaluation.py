@@ -14,13 +14,14 @@ from starsift.operators.recommend import top_lists
 from starsift.operators.recommend.content import build_profiles, score_pairs
 from starsift.operators.recommend.correlation import fit_item_model, fit_user_model
 from starsift.operators.recommend.prediction import predict_item_based, predict_user_based
-from starsift.operators.recommend.ratings import PAIR, distinct_pairs, rating_matrix, split_by_year
+from starsift.operators.recommend.ratings import PAIR, distinct_pairs, rated, rating_matrix, split_by_year
 from starsift.workspace import materialize, project
 
 
 def neighbourhood_errors(reviews: DataFrame, year: int) -> DataFrame:
     """Return ``(method, n_test, n_predicted, rmse, mae)`` for item-based and user-based prediction."""
-    training, held_out = split_by_year(reviews, year)
+    reviews = rated(reviews).select(*PAIR, "review_id", "stars", "date")
+    training, held_out = split_by_year(materialize(PairNumbers(reviews).encode(reviews)), year)
     ratings, truth = materialize(rating_matrix(training)), materialize(rating_matrix(held_out))
     requests = project(truth, *PAIR)
 

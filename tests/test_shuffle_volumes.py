@@ -12,7 +12,7 @@ from starsift.operators.graph.model import Graph
 from starsift.operators.learning.categories import propose_categories
 from starsift.operators.learning.factors import fit_factors
 from starsift.operators.recommend.content import build_profiles, score_pairs
-from starsift.operators.recommend.evaluation import top_list_hits
+from starsift.operators.recommend.evaluation import neighbourhood_errors, top_list_hits
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.prediction import predict_with_fallbacks
 from starsift.operators.recommend.profile_tiles import TileSearch
@@ -138,6 +138,13 @@ def test_the_votes_of_neighbours_travel_without_their_ids(spark, reviews):
     assert moved.bytes < 4e6
 
 
+def test_prediction_errors_are_measured_without_the_ids(unmerged_spark, reviews):
+    reviews = materialize(reviews, session=unmerged_spark)
+    with traffic(unmerged_spark) as moved:
+        compute(neighbourhood_errors(reviews, 2023))
+    assert moved.bytes < 10e6
+
+
 def test_profiles_reach_their_pairs_in_under_two_bytes_a_term(unmerged_spark):
     terms = "transform(sequence(0, 299), i -> bigint(i * 60 + pmod(hash(id, i), 60) - 500)) AS features"
     profiles = unmerged_spark.range(300).selectExpr("string(id) AS id", terms)
