@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.graph.communities import with_sizes
 from starsift.operators.graph.components import connected_components
+from starsift.operators.numbering import Numbering
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.sets.overlap import Threshold, both_ways, overlapping_pairs, with_jaccard
 from starsift.operators.skew import HotKeys, skew_join
@@ -50,10 +51,12 @@ def _deciding_pairs(sets: DataFrame, n_first: int, min_jaccard: float) -> DataFr
 def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
     """Return ``(id, rank, neighbour_id, sim)`` for the ``k`` most similar sets of each, ties going to the least id."""
     sets = materialize_once(sets)
-    candidates = HotKeys(sets, "id").colocate(_deciding_pairs(sets, k + 1, min_jaccard=0.0), "id")
+    numbers = Numbering.of("id", sets)
+    sets = materialize(numbers.encode(sets, "id"))
+    candidates = numbers.hot_numbers.colocate(_deciding_pairs(sets, k + 1, min_jaccard=0.0), "id")
     scored = candidates.groupBy("id", "neighbour_id").agg(F.max("sim").alias("sim"))
     best = top_k_per_group(scored, ["id"], [F.desc("sim"), "neighbour_id"], k)
-    return best.select("id", "rank", "neighbour_id", "sim")
+    return numbers.decode(best.select("id", "rank", "neighbour_id", "sim"), "id", "neighbour_id")
 
 
 def cluster_sets(sets: DataFrame, min_jaccard: float) -> DataFrame:

@@ -17,6 +17,7 @@ from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.prediction import predict_with_fallbacks
 from starsift.operators.recommend.profile_tiles import TileSearch
 from starsift.operators.recommend.top_lists import recommend_user_based
+from starsift.operators.sets.neighbours import nearest_sets
 from starsift.operators.sets.overlap import Threshold, changed_pairs, memberships, overlapping_pairs
 from starsift.workspace import materialize
 from tests.support.results import assert_same_rows, rows_of
@@ -145,6 +146,12 @@ def test_prediction_errors_are_measured_without_the_ids(unmerged_spark, reviews)
     assert moved.bytes < 10e6
 
 
+def test_nearest_sets_are_ranked_without_their_ids(spark, reviews):
+    with traffic(spark) as moved:
+        compute(nearest_sets(reviews.selectExpr("business_id AS id", "user_id AS member"), k=10))
+    assert moved.bytes < 4e6
+
+
 def test_profiles_reach_their_pairs_in_under_two_bytes_a_term(unmerged_spark):
     terms = "transform(sequence(0, 299), i -> bigint(i * 60 + pmod(hash(id, i), 60) - 500)) AS features"
     profiles = unmerged_spark.range(300).selectExpr("string(id) AS id", terms)
