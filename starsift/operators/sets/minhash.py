@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.ranking import numbered
 from starsift.operators.sets import tiles
 from starsift.operators.sets.overlap import Threshold, overlapping_pairs
 from starsift.operators.skew import skew_join
@@ -146,13 +147,15 @@ def recall_by_hash_count(sets: DataFrame, threshold: Threshold, hash_counts: Seq
     sets = materialize_once(sets)
     digest = "struct(count(*) AS n, bit_xor(xxhash64(0, member)) AS low, bit_xor(xxhash64(1, member)) AS high) content"
     classes = sets.groupBy("id").agg(F.expr(digest)).groupBy("content").agg(F.min("id").alias("id"), F.count("*"))
-    classes = materialize(classes.toDF("content", "id", "size"))
-    distinct = materialize(skew_join(sets, classes.select("id"), "id"))
+    classes = numbered(classes.toDF("content", "id", "size"), ["id"], "number")
+    # A class goes by one number that also tells its size, so that its many pairs are narrow and need no lookup.
+    n_classes = max(known_row_count(classes), 1)
+    labels = classes.selectExpr("id", f"(size - 1) * {n_classes} + number AS label")
+    distinct = materialize(skew_join(sets, labels, "id").selectExpr("label AS id", "member"))
 
     truth = overlapping_pairs(distinct, threshold).selectExpr("id1", "id2", "true AS is_true")
     pairs = band_candidates(distinct, max(hash_counts), 1, seed).join(truth, ["id1", "id2"], "full")
-    for side in (1, 2):
-        pairs = pairs.join(classes.selectExpr(f"id AS id{side}", f"size AS size{side}"), f"id{side}")
+    pairs = pairs.withColumns({f"size{side}": F.expr(f"id{side} DIV {n_classes} + 1") for side in (1, 2)})
     alike = classes.selectExpr(threshold.met("content.n", "content.n", "content.n"), "0", "size * (size - 1) DIV 2")
     pairs = pairs.selectExpr("is_true", "first_band", "size1 * size2 AS n_pairs").union(alike)
 

@@ -17,6 +17,7 @@ from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.prediction import predict_with_fallbacks
 from starsift.operators.recommend.profile_tiles import TileSearch
 from starsift.operators.recommend.top_lists import recommend_user_based
+from starsift.operators.sets.minhash import recall_by_hash_count
 from starsift.operators.sets.neighbours import nearest_sets
 from starsift.operators.sets.overlap import Threshold, changed_pairs, memberships, overlapping_pairs
 from starsift.workspace import materialize
@@ -152,6 +153,13 @@ def test_nearest_sets_are_ranked_without_their_ids(spark, reviews):
     assert moved.bytes < 4e6
 
 
+def test_recall_is_counted_on_pairs_without_their_ids(spark, reviews):
+    sets = reviews.selectExpr("business_id AS id", "user_id AS member")
+    with traffic(spark) as moved:
+        compute(recall_by_hash_count(sets, Threshold(min_jaccard=0.05), [50]))
+    assert moved.bytes < 8e6
+
+
 def test_profiles_reach_their_pairs_in_under_two_bytes_a_term(unmerged_spark):
     terms = "transform(sequence(0, 299), i -> bigint(i * 60 + pmod(hash(id, i), 60) - 500)) AS features"
     profiles = unmerged_spark.range(300).selectExpr("string(id) AS id", terms)
