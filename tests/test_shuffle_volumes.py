@@ -174,3 +174,9 @@ def test_the_pairs_of_changed_sets_are_found_without_their_ids(spark, reviews):
     with traffic(spark) as moved:
         compute(changed_pairs(sets, materialize(sets.select("id").distinct()), min_common=3))
     assert moved.bytes < 6e6
+
+
+def test_pairs_that_qualify_with_one_shared_member_get_their_ids_last(spark, reviews):
+    with traffic(spark) as moved:
+        compute(overlapping_pairs(memberships(reviews, "business_id", "user_id"), Threshold(min_jaccard=0.05)))
+    assert moved.bytes < 6e6
