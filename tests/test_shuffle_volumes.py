@@ -12,6 +12,7 @@ from starsift.operators.graph.model import Graph
 from starsift.operators.learning.categories import propose_categories
 from starsift.operators.learning.factors import fit_factors
 from starsift.operators.recommend.content import build_profiles, score_pairs
+from starsift.operators.recommend.correlation import fit_user_model
 from starsift.operators.recommend.evaluation import neighbourhood_errors, top_list_hits
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.prediction import predict_with_fallbacks
@@ -180,3 +181,9 @@ def test_pairs_that_qualify_with_one_shared_member_get_their_ids_last(spark, rev
     with traffic(spark) as moved:
         compute(overlapping_pairs(memberships(reviews, "business_id", "user_id"), Threshold(min_jaccard=0.05)))
     assert moved.bytes < 6e6
+
+
+def test_users_are_correlated_without_their_ids(spark, reviews):
+    with traffic(spark) as moved:
+        compute(fit_user_model(reviews))
+    assert moved.bytes < 4e6
