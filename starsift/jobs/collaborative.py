@@ -7,6 +7,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.bloom import probably_in, without
 from starsift.operators.feeds import latest_records, parse_review_lines, parse_user_averages
 from starsift.operators.recommend.correlation import (
     fit_item_model,
@@ -20,7 +21,7 @@ from starsift.sources.models import read_similarities, write_similarities
 from starsift.sources.readers import read_numbered_lines, read_pairs, read_review_columns, read_reviews
 from starsift.sources.versions import KeyedTable
 from starsift.sources.writers import write_json_lines
-from starsift.workspace import materialize
+from starsift.workspace import already_stored, materialize
 
 ModelKind = Literal["item_based", "user_based"]
 
@@ -89,7 +90,7 @@ def store_item_model(spark: SparkSession, reviews: str, store: str) -> DataFrame
     ratings, model = item_model_tables(spark, store)
     ratings.merge(rating_matrix(read_reviews(spark, reviews)), version=0)
     if model.next_version() == 0:
-        model.merge(fit_item_model(ratings.read()))
+        model.merge(fit_item_model(already_stored(ratings.read())))
     return model.read()
 
 
@@ -104,9 +105,9 @@ def refresh_item_model(spark: SparkSession, feed: str, store: str, export: str |
     if model.next_version() == 0:
         raise FileNotFoundError(f"no item-based model is stored at {store}")
     stored = ratings.read()
-    fed = latest_records(parse_review_lines(read_numbered_lines(spark, feed)), PAIR, stored.columns)
-    updates = materialize(fed.join(stored, stored.columns, "left_anti"))
-    current = stored.join(updates, PAIR, "left_anti").unionByName(updates)
+    fed = materialize(latest_records(parse_review_lines(read_numbered_lines(spark, feed)), PAIR, stored.columns))
+    updates = materialize(fed.join(probably_in(stored, fed, *PAIR), stored.columns, "left_anti"))
+    current = without(stored, updates, *PAIR).unionByName(updates)
     changes = materialize(item_model_changes(model.read(), current, updates))
     model.merge(changes.withColumnRenamed("new_sim", "sim"), delete_where="sim IS NULL")
     ratings.merge(updates)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +15,30 @@ _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 3
 
 
-def probably_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Keep the ``rows`` whose ``column`` is among the ``keys``, and about 1% of the others, without a shuffle.
-
-    The column must have one type in both tables. More of the others pass as the keys outgrow the largest
-    filter, and once it would be nearly full, all do.
-    """
+def _split(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Return the ``rows`` that pass the filter of the ``keys``, and the others."""
     keys = materialize_once(keys)
     n_keys = known_row_count(keys)
     if n_keys > 32 * MAX_WORDS:
-        return rows
-    hashed = f"xxhash64({column})"
+        return rows, rows.limit(0)
+    hashed = f"xxhash64({', '.join(columns)})"
     word = f"shiftrightunsigned({hashed}, {6 * _BITS_PER_KEY}) % {min(n_keys // _KEYS_PER_WORD + 1, MAX_WORDS)}"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
-    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    words = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def probably_in(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """Keep the ``rows`` whose ``columns`` are among the ``keys``, and about 1% of the others, without a shuffle.
+
+    Each column must have one type in both tables. More of the others pass as the keys outgrow the largest
+    filter, and once it would be nearly full, all do.
+    """
+    return _split(rows, keys, columns)[0]
+
+
+def without(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """An exact anti join on ``columns`` that reads ``rows`` twice, but shuffles only those ``probably_in`` the keys."""
+    doubtful, clear = _split(rows, keys := materialize_once(keys), columns)
+    return clear.unionByName(doubtful.join(keys, list(columns), "left_anti"))

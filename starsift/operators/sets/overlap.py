@@ -17,10 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.operators.bloom import probably_in
 from starsift.operators.numbering import Numbering
 from starsift.operators.sets.tiles import BLOCK_ROWS, bucket_matches
 from starsift.operators.skew import HotKeys, sized_partitions, skew_join
-from starsift.workspace import known_row_count, materialize, materialize_measuring, materialize_once
+from starsift.workspace import known_row_count, materialize, materialize_measuring, materialize_once, project
 
 # A member of at most this many sets costs less to join on than to look up, and is never held back.
 RARE_MEMBER_SETS = 32
@@ -145,19 +146,23 @@ def _with_held_members(
 
 
 def overlapping_pairs(
-    sets: DataFrame, threshold: Threshold, sums: Mapping[str, str] | None = None, focus: str | None = None
+    sets: DataFrame, threshold: Threshold, sums: Mapping[str, str] | None = None, focus: str | DataFrame | None = None
 ) -> DataFrame:
     """Return ``(id1, id2, n1, n2, n_common, *sums)`` for every pair that meets ``threshold``, with ``id1 < id2``.
 
     ``sums`` names SQL expressions to total over the shared members. They see the ``value`` column of
     ``sets`` as ``value1`` and ``value2``.
 
-    ``focus`` names a boolean column that is constant per set. Only pairs with a focused set are then
-    returned, and ``id1`` is a focused set rather than the lesser one.
+    ``focus`` names a boolean column that is constant per set, or is a table of distinct ``id``. Only pairs
+    with a focused set are then returned, and ``id1`` is a focused set rather than the lesser one.
     """
     sets = materialize_once(sets)
     hot_sets, rated = HotKeys(sets, "id"), _with_popularity(sets)
-    numbers = Numbering(_cutoffs(hot_sets.colocate(rated, "id"), threshold), known_row_count(sets))
+    cutoffs = _cutoffs(hot_sets.colocate(rated, "id"), threshold)
+    if isinstance(focus, DataFrame):
+        marks, focus = focus.selectExpr("id", "true AS is_focused"), "is_focused"
+        cutoffs = cutoffs.join(marks, "id", "left").fillna({focus: False})
+    numbers = Numbering(cutoffs, known_row_count(sets))
     ranked, largest, n_matches = materialize_measuring(
         hot_sets.join(rated, numbers.table, "id").drop("id").withColumnRenamed("number", "id"),
         "max(IF(popularity <= cutoff, popularity, 0))",
@@ -182,11 +187,12 @@ def changed_pairs(
 ) -> DataFrame:
     """Return ``(id1, id2, n_common, *sums)`` for the overlapping pairs that have a set in ``changed``.
 
-    ``changed`` holds distinct ids, and ``id1`` is one of them. Only the members of these sets are searched.
+    ``changed`` holds distinct ids, and ``id1`` is one of them. ``sets`` is read twice, so that hardly any rows
+    but those with a member of these sets are shuffled.
     """
-    marked = skew_join(sets, changed.selectExpr("id", "true AS changed"), "id", "left").fillna({"changed": False})
-    relevant = HotKeys(sets, "member").join(marked, marked.where("changed").select("member").distinct(), "member")
-    return overlapping_pairs(relevant, Threshold(min_common), sums, focus="changed").drop("n1", "n2")
+    changed = project(materialize_once(changed), f"try_cast(id AS {dict(sets.dtypes)['id']}) AS id")
+    relevant = probably_in(sets, probably_in(sets, changed, "id").select("member").distinct(), "member")
+    return overlapping_pairs(relevant, Threshold(min_common), sums, focus=changed).drop("n1", "n2")
 
 
 def with_jaccard(pairs: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
 """Jobs shuffle little beyond their input. All ids and texts are made up for the tests."""
 
+import json
 import math
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.jobs.collaborative import item_model_tables, refresh_item_model, store_item_model
 from starsift.operators.baskets.sequences import first_review_days, frequent_sequences
 from starsift.operators.graph import louvain
 from starsift.operators.graph.model import Graph
 from starsift.operators.learning.categories import propose_categories
 from starsift.operators.learning.factors import fit_factors
 from starsift.operators.recommend.content import build_profiles, score_pairs
-from starsift.operators.recommend.correlation import fit_user_model
+from starsift.operators.recommend.correlation import fit_item_model, fit_user_model
 from starsift.operators.recommend.evaluation import neighbourhood_errors, top_list_hits
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.prediction import predict_with_fallbacks
@@ -187,3 +189,16 @@ def test_users_are_correlated_without_their_ids(spark, reviews):
     with traffic(spark) as moved:
         compute(fit_user_model(reviews))
     assert moved.bytes < 4e6
+
+
+def test_a_small_feed_leaves_most_stored_ratings_unshuffled(unmerged_spark, reviews, tmp_path):
+    dump, feed, store = str(tmp_path / "reviews.parquet"), tmp_path / "feed.json", str(tmp_path / "store")
+    reviews.write.parquet(dump)
+    business = min(rows_of(store_item_model(unmerged_spark, dump, store)))[0]
+    flipped = reviews.where(F.col("business_id") == business).withColumn("stars", 6 - F.col("stars"))
+    feed.write_text("".join(json.dumps(row.asDict()) + "\n" for row in flipped.collect()))
+    with traffic(unmerged_spark) as moved:
+        changes = rows_of(refresh_item_model(unmerged_spark, str(feed), store))
+    assert changes and moved.rows < 8_000
+    ratings, model = item_model_tables(unmerged_spark, store)
+    assert_same_rows(model.read(), rows_of(fit_item_model(ratings.read())))
