@@ -202,3 +202,13 @@ def test_a_small_feed_leaves_most_stored_ratings_unshuffled(unmerged_spark, revi
     assert changes and moved.rows < 8_000
     ratings, model = item_model_tables(unmerged_spark, store)
     assert_same_rows(model.read(), rows_of(fit_item_model(ratings.read())))
+
+
+def test_profiles_that_no_pair_names_are_not_shuffled(unmerged_spark):
+    profiles = unmerged_spark.range(2_000).selectExpr("string(id) AS id", "sequence(id, id + 3) AS features")
+    model = profiles.selectExpr("explode(array('user', 'business')) AS kind", "*")
+    pairs = unmerged_spark.range(10).selectExpr("string(id) AS user_id", "string(id - 1) AS business_id")
+    with traffic(unmerged_spark) as moved:
+        scored = rows_of(score_pairs(pairs, model))
+    assert_same_rows(scored, [(str(n), str(n - 1), 0.75 if n else 0.0) for n in range(10)])
+    assert moved.rows < 400
