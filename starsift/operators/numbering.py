@@ -42,13 +42,16 @@ class Numbering:
         """The numbers of the ``hot_ids``."""
         return HotKeys.from_counts(self.table, "number", "n", self._at_most)
 
-    def encode(self, df: DataFrame, *columns: str) -> DataFrame:
-        """Replace the ids in ``columns`` by their numbers; a null or unknown id gives null."""
-        return self._replace(df, columns, "id", "number", self.hot_ids)
+    def encode(self, df: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
+        """Replace the ids in ``columns`` by their numbers; a null or unknown id gives null.
 
-    def decode(self, df: DataFrame, *columns: str) -> DataFrame:
-        """Replace the numbers in ``columns`` by their ids."""
-        return self._replace(df, columns, "number", "id", self.hot_numbers)
+        ``hot`` gives the hot values of a table whose rows are not among the counts.
+        """
+        return self._replace(df, columns, "id", "number", self.hot_ids if hot is None else hot)
+
+    def decode(self, df: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
+        """Replace the numbers in ``columns`` by their ids. ``hot`` is as for ``encode``."""
+        return self._replace(df, columns, "number", "id", self.hot_numbers if hot is None else hot)
 
     def _replace(self, df: DataFrame, columns: tuple[str, ...], old: str, new: str, hot: HotKeys) -> DataFrame:
         for column in columns:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.scores import clamp_stars, nanos
-from starsift.operators.numbering import PairNumbers
+from starsift.operators.bloom import probably_in
+from starsift.operators.numbering import Numbering, PairNumbers
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.recommend.ratings import PAIR, join_both_sides, mean_stars, rated
 from starsift.operators.sets.overlap import both_ways
 from starsift.operators.skew import HotKeys, two_sided_join
-from starsift.workspace import known_row_count, materialize, materialize_measuring, materialize_once
+from starsift.workspace import known_row_count, materialize, materialize_measuring, materialize_once, project
 
 # A user-based prediction, or its deviation from the user's mean, this close to 0 counts as no prediction.
 _NEGLIGIBLE = 1e-12
@@ -75,7 +76,31 @@ def predict_user_based(
 
     A user's mean is taken from ``averages`` if it is there, else from ``reviews``. Stars are not clamped.
     """
-    means = mean_stars(reviews, "user_id").selectExpr("user_id", "avg_stars AS mean")
+    requests, reviews, model = materialize_once(requests), rated(reviews), materialize_once(model)
+    if {dict(reviews.dtypes)["user_id"], dict(model.dtypes)["id1"]} != {"string"}:
+        return _from_deviations(requests, reviews, model, averages, k)
+    users = Numbering.of("id", project(model, "id1 AS id"), project(model, "id2 AS id"))
+    requests = materialize(users.encode(requests.select(*PAIR), "user_id", hot=HotKeys(requests, "user_id")).dropna())
+    businesses, busy_users = Numbering.of("business_id", requests), HotKeys(requests, "user_id")
+    requests, model = businesses.encode(requests, "business_id"), users.encode(model, "id1", "id2")
+    if averages is not None:
+        averages = materialize(users.encode(averages, "user_id").where("user_id IS NOT NULL"))
+    predictions = _from_deviations(requests, _numbered_reviews(reviews, users, businesses), model, averages, k)
+    return businesses.decode(users.decode(predictions, "user_id", hot=busy_users), "business_id")
+
+
+def _numbered_reviews(reviews: DataFrame, users: Numbering, businesses: Numbering) -> DataFrame:
+    """Return all ``(user_id, business_id, stars)`` of the ``users`` by numbers; an unknown business gives null."""
+    own = probably_in(reviews.select(*PAIR, "stars"), project(users.table, "id AS user_id"), "user_id")
+    own = users.encode(own, "user_id", hot=HotKeys(reviews, "user_id")).where("user_id IS NOT NULL")
+    return materialize(businesses.encode(own, "business_id", hot=HotKeys(reviews, "business_id")))
+
+
+def _from_deviations(
+    requests: DataFrame, reviews: DataFrame, model: DataFrame, averages: DataFrame | None, k: int
+) -> DataFrame:
+    """User-based prediction on ids that are cheap to shuffle. Every row of ``reviews`` counts for its user's mean."""
+    means = reviews.groupBy("user_id").agg(F.avg("stars").alias("mean"))
     if averages is not None:
         means = means.join(averages, "user_id", "full").selectExpr("user_id", "coalesce(avg_stars, mean) AS mean")
     requests, model = materialize_once(requests), materialize_once(model)

@@ -17,7 +17,7 @@ from starsift.operators.recommend.content import build_profiles, score_pairs
 from starsift.operators.recommend.correlation import fit_item_model, fit_user_model
 from starsift.operators.recommend.evaluation import neighbourhood_errors, top_list_hits
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
-from starsift.operators.recommend.prediction import predict_with_fallbacks
+from starsift.operators.recommend.prediction import predict_user_based, predict_with_fallbacks
 from starsift.operators.recommend.profile_tiles import TileSearch
 from starsift.operators.recommend.top_lists import recommend_user_based
 from starsift.operators.sets.minhash import recall_by_hash_count
@@ -212,3 +212,11 @@ def test_profiles_that_no_pair_names_are_not_shuffled(unmerged_spark):
         scored = rows_of(score_pairs(pairs, model))
     assert_same_rows(scored, [(str(n), str(n - 1), 0.75 if n else 0.0) for n in range(10)])
     assert moved.rows < 400
+
+
+def test_user_based_prediction_walks_the_neighbours_without_their_ids(unmerged_spark, reviews):
+    reviews = materialize(reviews, session=unmerged_spark)
+    model, requests = ring(reviews, "user_id", n_partners=10), reviews.where("date > '2023'")
+    with traffic(unmerged_spark) as moved:
+        predicted = rows_of(predict_user_based(requests.select("user_id", "business_id"), reviews, model))
+    assert predicted and moved.bytes < 8e6
