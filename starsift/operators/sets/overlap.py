@@ -7,6 +7,7 @@ held-back members are looked up only for the candidates that can still qualify.
 
 Candidates far outnumber the rows of the sets, so they are kept narrow and few: sets and members go by numbers,
 and a word of bits per set shows most held-back members to be missing from the other set without a lookup.
+The rest are compared in the joins that give the sets their ids back, of which only the second moves the pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from starsift.workspace import known_row_count, materialize, materialize_measuri
 RARE_MEMBER_SETS = 32
 # A set holds back at most this many members, which bounds the lookups per pair. The others are joined on.
 MAX_HELD_MEMBERS = 1_000
+# A set with at most this many members that are not rare lists them in one row, which saves looking them up.
+LISTED_MEMBERS = 64
 # A task totals about this many matches at most.
 TASK_MATCHES = 1_000_000
 
@@ -90,59 +93,126 @@ def _cutoffs(rated: DataFrame, threshold: Threshold) -> DataFrame:
             F.expr("sum(IF(held, count, 0)) AS n_held"),
             F.expr("bit_or(IF(held, bits, 0)) AS held_bits"),
             F.expr(f"bit_or(IF(level > {RARE_MEMBER_SETS}, bits, 0)) AS popular_bits"),
+            F.expr(f"sum(IF(level > {RARE_MEMBER_SETS}, count, 0)) <= {LISTED_MEMBERS} AS is_listed"),
         )
     )
 
 
+def _summaries(ranked: DataFrame, numbers: Numbering) -> DataFrame:
+    """Return ``(number, id, n, held, popular)`` per set. The last two are arrays of ``member`` and of ``value``."""
+    rows = ranked.where(f"is_listed AND popularity > {RARE_MEMBER_SETS}")
+    rows = rows.selectExpr("id AS number", "member", "value", "popularity > cutoff AS is_held").repartition("number")
+    lists = rows.groupBy("number").agg(
+        F.expr("collect_list(IF(is_held, struct(member, value), NULL)) AS held"),
+        F.expr("collect_list(struct(member, value)) AS popular"),
+    )
+    arrays = (f"struct({name}.member AS member, {name}.value AS value) AS {name}" for name in ("held", "popular"))
+    return materialize(numbers.table.join(lists, "number", "left").selectExpr("number", "id", "n", *arrays))
+
+
 def _matches(ranked: DataFrame, largest: int, threshold: Threshold, focus: str | None) -> DataFrame:
-    """Return a row for each pair of sets and each shared member that neither holds back.
+    """Return a row for each pair of a ``smaller`` and a ``larger`` set and each shared member that neither holds back.
 
     The shared members that this misses are all held back by the set with the lower cutoff, and are at most ``n_held``.
+    ``smaller_holds`` tells which set that is, and is null if nothing is missed.
     """
 
     def unseen(holder: int, other: int) -> str:
         return f"n_held{holder} - bit_count(held_bits{holder} & ~popular_bits{other})"
 
     joinable = ranked.where("popularity BETWEEN 2 AND cutoff").drop("popularity")
-    return (
+    matches = (
         bucket_matches(joinable, "member", largest, focus)
         .where(threshold.met("least(n1, n2)"))
-        .selectExpr("*", "cutoff1 <= cutoff2 AS first_holds", "IF(n1 <= n2, id1, id2) AS smaller")
+        .selectExpr("*", "cutoff1 <= cutoff2 AS first_holds", "n1 <= n2 AS smaller_first")
         .selectExpr("*", f"IF(first_holds, {unseen(1, 2)}, {unseen(2, 1)}) AS n_held")
     )
+    return matches.selectExpr(
+        "*",
+        "IF(smaller_first, id1, id2) AS smaller",
+        "IF(smaller_first, id2, id1) AS larger",
+        "IF(n_held > 0, smaller_first = first_holds, NULL) AS smaller_holds",
+        "n_held > 0 AND NOT (is_listed1 AND is_listed2) AS needs_lookup",
+    )
 
 
 def _joined_totals(matches: DataFrame, threshold: Threshold, amounts: Mapping[str, str]) -> DataFrame:
     """Total ``amounts`` over the ``matches``, for the pairs that can still qualify."""
     return (
-        matches.groupBy("smaller", "id1", "id2", "n1", "n2", "first_holds", "n_held")
+        matches.groupBy("smaller", "larger", "smaller_first", "smaller_holds", "needs_lookup", "n1", "n2", "n_held")
         .agg(*(F.expr(f"sum({amount}) AS joined_{name}") for name, amount in amounts.items()))
         .where(threshold.met("least(joined_n_common + n_held, n1, n2)"))
-        .drop("smaller")
+        .drop("n1", "n2", "n_held")
     )
 
 
+def _with_summary(pairs: DataFrame, summaries: DataFrame, side: str, hot_sets: HotKeys | None = None) -> DataFrame:
+    """Add the ``id`` and ``n`` of the smaller or the larger set, and the ``list`` of its members left to compare."""
+    summaries = summaries.withColumnRenamed("number", side)
+    joined = hot_sets.join(pairs, summaries, side) if hot_sets else pairs.join(summaries, side)
+    holds = f"(smaller_holds = {side == 'smaller'})"
+    members = f"CASE WHEN needs_lookup THEN NULL WHEN {holds} THEN held WHEN NOT {holds} THEN popular END"
+    return joined.selectExpr(*pairs.columns, f"id AS {side}_id", f"n AS {side}_n", f"{members} AS {side}_list")
+
+
+def _plus(first: str, second: str) -> str:
+    """SQL for a sum that skips nulls, as the aggregate does."""
+    return f"coalesce({first} + {second}, {first}, {second})"
+
+
 def _with_held_members(
     candidates: DataFrame, ranked: DataFrame, hot_sets: HotKeys, amounts: Mapping[str, str]
 ) -> DataFrame:
-    """Complete the totals by looking up one set's held-back members in the other set."""
+    """Complete the totals by looking up one set's held-back members in the other set, however large that is."""
     held = ranked.where("popularity > cutoff").selectExpr("id AS holder", "member", "value AS holder_value")
-    popular = ranked.where(f"popularity > {RARE_MEMBER_SETS}").selectExpr(
-        "id AS other", "member", "value AS other_value", "true AS shared"
+    popular = ranked.where(f"popularity > {RARE_MEMBER_SETS}")
+    sides = candidates.selectExpr(
+        "*", "IF(smaller_holds, smaller, larger) AS holder", "IF(smaller_holds, larger, smaller) AS other"
     )
-    looked_up = (
-        hot_sets.join(candidates.selectExpr("*", "IF(first_holds, id1, id2) AS holder"), held, "holder")
-        .selectExpr("*", "IF(first_holds, id2, id1) AS other")
-        .join(popular, ["other", "member"], "left")
+    lookups = sides.selectExpr("holder", "other", "smaller_holds = smaller_first AS first_holds")
+    found = (
+        hot_sets.join(lookups, held, "holder")
+        .join(popular.selectExpr("id AS other", "member", "value AS other_value"), ["other", "member"])
         .selectExpr(
             "*",
             "IF(first_holds, holder_value, other_value) AS value1",
             "IF(first_holds, other_value, holder_value) AS value2",
         )
+        .groupBy("holder", "other")
+        .agg(*(F.expr(f"sum({amount}) AS held_{name}") for name, amount in amounts.items()))
     )
-    return looked_up.groupBy(*candidates.columns).agg(
-        *(F.expr(f"joined_{name} + sum(IF(shared, {amount}, 0)) AS {name}") for name, amount in amounts.items())
+    totals = {f"joined_{name}": F.expr(_plus(f"joined_{name}", f"held_{name}")) for name in amounts}
+    return sides.join(found, ["holder", "other"], "left").withColumns(totals).select(candidates.columns)
+
+
+def _with_listed_members(pairs: DataFrame, threshold: Threshold, sums: Mapping[str, str]) -> DataFrame:
+    """Add the members that both lists have, and return ``(id1, id2, n1, n2, n_common, *sums)`` where that is enough."""
+    sides = (
+        f"IF(smaller_first = {number == 1}, smaller_{name}, larger_{name}) AS {name}{number}"
+        for name in ("id", "n", "list")
+        for number in (1, 2)
+    )
+    values = (
+        f"transform(shared, m -> list{number}.value[int(array_position(list{number}.member, m)) - 1]) AS values{number}"
+        for number in (1, 2)
+    )
+
+    def total(name: str) -> str:
+        terms, start = f"zip_with(values1, values2, (value1, value2) -> {sums[name]})", f"joined_{name}"
+        add = f"(so_far, term) -> cast({_plus('so_far', 'term')} AS {dict(pairs.dtypes)[start]})"
+        return f"coalesce(aggregate({terms}, {start}, {add}), {start}) AS {name}"
+
+    counts = "id1", "id2", "n1", "n2", "n_common"
+    qualified = (
+        pairs.selectExpr("*", *sides)
+        .selectExpr("*", "array_intersect(list1.member, list2.member) AS shared")
+        .selectExpr("*", "joined_n_common + coalesce(array_size(shared), 0) AS n_common")
+        .where(threshold.met("n_common"))
+        .selectExpr("*", *values)
+        .selectExpr(*counts, *map(total, sums))
     )
+    # The sums pass through a generator, so that later filters use them instead of computing them again.
+    return qualified.select(*counts, F.inline(F.array(F.struct(*sums)))) if sums else qualified
 
 
 def overlapping_pairs(
@@ -175,11 +245,15 @@ def overlapping_pairs(
     # Partial totals are wider than matches. They pay only where pairs recur: among few sets, or between hot ones.
     if len(hot_sets) < 2 and n_matches < known_row_count(numbers.table) ** 2 // 2:
         matches = matches.repartition(sized_partitions(sets, n_matches, TASK_MATCHES), "smaller")
-    candidates = materialize(_joined_totals(matches, threshold, amounts))
-    settled = candidates.where("n_held = 0").withColumns({name: F.col(f"joined_{name}") for name in amounts})
-    looked_up = _with_held_members(candidates.where("n_held > 0"), ranked, numbers.hot_numbers, amounts)
-    pairs = settled.unionByName(looked_up).where(threshold.met("n_common"))
-    return numbers.decode(pairs.select("id1", "id2", "n1", "n2", *amounts), "id1", "id2")
+    summaries = _summaries(ranked, numbers)
+    # The totals lie at their smaller set already. In its order, its summary takes next to no room in the files.
+    totals = _with_summary(_joined_totals(matches, threshold, amounts), summaries, "smaller")
+    candidates, n_lookups = materialize_measuring(totals.sortWithinPartitions("smaller"), "count_if(needs_lookup)")
+    if n_lookups:
+        looked_up = _with_held_members(candidates.where("needs_lookup"), ranked, numbers.hot_numbers, amounts)
+        candidates = candidates.where("NOT needs_lookup").unionByName(looked_up)
+    pairs = _with_summary(candidates, summaries, "larger", numbers.hot_numbers)
+    return _with_listed_members(pairs, threshold, sums or {})
 
 
 def changed_pairs(

@@ -12,6 +12,7 @@ TINY = {
     "sets.tiles.BLOCK_ROWS": 8,
     "sets.overlap.RARE_MEMBER_SETS": 2,
     "sets.overlap.MAX_HELD_MEMBERS": 5,
+    "sets.overlap.LISTED_MEMBERS": 6,
     "sets.minhash.SHARD_MEMBERS": 4,
     "baskets.itemsets.TASK_BASKETS": 11,
     "graph.components.CONTRACT_EDGES": 5,

@@ -72,6 +72,21 @@ def test_a_member_of_every_set_is_counted_but_never_joined_on(spark, monkeypatch
     assert joined[0].count() == 10_000
 
 
+@pytest.mark.parametrize("n_listed", [0, 6, 64])
+def test_sums_are_the_same_whether_held_members_are_listed_or_looked_up(spark, monkeypatch, n_listed):
+    monkeypatch.setattr(overlap, "RARE_MEMBER_SETS", 2)
+    monkeypatch.setattr(overlap, "LISTED_MEMBERS", n_listed)
+    sets, threshold = skewed_sets(), Threshold(min_common=3)
+    valued = table_of(spark, sets).selectExpr("*", "100 * id + member AS value")
+    sums = {"first": "value1", "odd_second": "IF(value2 % 2 = 1, value2, NULL)"}
+    expected = []
+    for a, b, *counts in qualifying(sets, threshold):
+        shared = sets[a] & sets[b]
+        odd = [100 * b + member for member in shared if member % 2]
+        expected.append((a, b, *counts, sum(100 * a + member for member in shared), sum(odd) if odd else None))
+    assert_same_rows(overlapping_pairs(valued, threshold, sums), expected)
+
+
 def test_changed_pairs_are_those_with_a_changed_set(spark, any_limits):
     sets, changed, threshold = skewed_sets(), {0, 7, 8, 51}, Threshold(min_common=3)
     found = changed_pairs(table_of(spark, sets), spark.createDataFrame(changed, "int").toDF("id"), min_common=3)

@@ -220,3 +220,11 @@ def test_user_based_prediction_walks_the_neighbours_without_their_ids(unmerged_s
     with traffic(unmerged_spark) as moved:
         predicted = rows_of(predict_user_based(requests.select("user_id", "business_id"), reviews, model))
     assert predicted and moved.bytes < 8e6
+
+
+def test_pairs_get_both_ids_back_in_one_shuffle(unmerged_spark):
+    sets, n_pairs = unmerged_spark.range(300).selectExpr("string(id) AS id", "0 AS member"), math.comb(300, 2)
+    with traffic(unmerged_spark) as moved:
+        pairs = rows_of(overlapping_pairs(sets, Threshold(min_jaccard=0.05)))
+    assert len({(id1, id2) for id1, id2, *_ in pairs if id1 < id2}) == len(pairs) == n_pairs
+    assert moved.rows < 2.2 * n_pairs
