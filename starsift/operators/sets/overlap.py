@@ -32,6 +32,8 @@ MAX_HELD_MEMBERS = 1_000
 LISTED_MEMBERS = 64
 # A task totals about this many matches at most.
 TASK_MATCHES = 1_000_000
+# A bound that is computed in floating point is lowered by this share, so that rounding loses no pair.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,11 @@ class Threshold:
             condition += f" AND {n_common} / ({n1} + {n2} - {n_common}) >= {self.min_jaccard}D"
         return f"({condition})"
 
+    def least_common(self) -> str:
+        """SQL for a number of shared members below which sets of sizes ``n1`` and ``n2`` cannot qualify."""
+        share = self.min_jaccard / (1 + self.min_jaccard) * (1 - _ROUNDING)
+        return f"greatest({self.min_common}, ceil((n1 + n2) * {share}D))"
+
 
 def memberships(df: DataFrame, key: str, member: str) -> DataFrame:
     """Return the distinct ``(id, member)`` rows of two columns, without nulls."""
@@ -114,7 +121,8 @@ def _matches(ranked: DataFrame, largest: int, threshold: Threshold, focus: str |
     """Return a row for each pair of a ``smaller`` and a ``larger`` set and each shared member that neither holds back.
 
     The shared members that this misses are all held back by the set with the lower cutoff, and are at most ``n_held``.
-    ``smaller_holds`` tells which set that is, and is null if nothing is missed.
+    Matches are the bulk of what is shuffled, so all that a pair's matches agree on is one number, ``code``: how many
+    of them the pair needs, above four bits that say which set is first and where the missed members are to be found.
     """
 
     def unseen(holder: int, other: int) -> str:
@@ -127,22 +135,32 @@ def _matches(ranked: DataFrame, largest: int, threshold: Threshold, focus: str |
         .selectExpr("*", "cutoff1 <= cutoff2 AS first_holds", "n1 <= n2 AS smaller_first")
         .selectExpr("*", f"IF(first_holds, {unseen(1, 2)}, {unseen(2, 1)}) AS n_held")
     )
+    needed = f"greatest({threshold.least_common()} - n_held, 1)"
+    missed = "IF(smaller_first = first_holds, 2, 4) + IF(is_listed1 AND is_listed2, 0, 8)"
     return matches.selectExpr(
-        "*",
         "IF(smaller_first, id1, id2) AS smaller",
         "IF(smaller_first, id2, id1) AS larger",
-        "IF(n_held > 0, smaller_first = first_holds, NULL) AS smaller_holds",
-        "n_held > 0 AND NOT (is_listed1 AND is_listed2) AS needs_lookup",
+        f"16 * {needed} + IF(n_held > 0, {missed}, 0) + int(smaller_first) AS code",
+        "value1",
+        "value2",
     )
 
 
-def _joined_totals(matches: DataFrame, threshold: Threshold, amounts: Mapping[str, str]) -> DataFrame:
-    """Total ``amounts`` over the ``matches``, for the pairs that can still qualify."""
+def _joined_totals(matches: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
+    """Total ``amounts`` over the ``matches``, for the pairs that can still qualify.
+
+    ``smaller_holds`` tells which set holds back the members that may be missed, and is null if there are none.
+    """
+    flags = (
+        "(code & 1) > 0 AS smaller_first",
+        "IF((code & 6) > 0, (code & 2) > 0, NULL) AS smaller_holds",
+        "(code & 8) > 0 AS needs_lookup",
+    )
     return (
-        matches.groupBy("smaller", "larger", "smaller_first", "smaller_holds", "needs_lookup", "n1", "n2", "n_held")
+        matches.groupBy("smaller", "larger", "code")
         .agg(*(F.expr(f"sum({amount}) AS joined_{name}") for name, amount in amounts.items()))
-        .where(threshold.met("least(joined_n_common + n_held, n1, n2)"))
-        .drop("n1", "n2", "n_held")
+        .where("joined_n_common >= code DIV 16")
+        .selectExpr("* EXCEPT (code)", *flags)
     )
 
 
@@ -247,7 +265,7 @@ def overlapping_pairs(
         matches = matches.repartition(sized_partitions(sets, n_matches, TASK_MATCHES), "smaller")
     summaries = _summaries(ranked, numbers)
     # The totals lie at their smaller set already. In its order, its summary takes next to no room in the files.
-    totals = _with_summary(_joined_totals(matches, threshold, amounts), summaries, "smaller")
+    totals = _with_summary(_joined_totals(matches, amounts), summaries, "smaller")
     candidates, n_lookups = materialize_measuring(totals.sortWithinPartitions("smaller"), "count_if(needs_lookup)")
     if n_lookups:
         looked_up = _with_held_members(candidates.where("needs_lookup"), ranked, numbers.hot_numbers, amounts)

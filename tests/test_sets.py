@@ -63,6 +63,14 @@ def test_a_jaccard_of_exactly_the_threshold_qualifies(spark):
     assert rows_of(overlapping_pairs(table_of(spark, sets), Threshold(min_jaccard=0.05))) == [(1, 2, 10, 11, 1)]
 
 
+@pytest.mark.parametrize("parts", [3, 10, 20])
+def test_the_least_overlap_is_exact_for_any_sizes(spark, parts):
+    threshold = Threshold(min_jaccard=1 / parts)
+    sizes = spark.range(1, 100_000).selectExpr("id AS n1", "id + id % 2 * id AS n2")
+    bounds = sizes.selectExpr("*", f"{threshold.least_common()} AS bound")
+    assert bounds.where(f"NOT {threshold.met('bound')} OR {threshold.met('(bound - 1)')}").isEmpty()
+
+
 @pytest.mark.parametrize("threshold", [Threshold(min_common=2), Threshold(min_jaccard=0.25, min_size=3)])
 def test_a_member_of_every_set_is_counted_but_never_joined_on(spark, monkeypatch, threshold):
     joined = []

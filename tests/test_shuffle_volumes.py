@@ -228,3 +228,13 @@ def test_pairs_get_both_ids_back_in_one_shuffle(unmerged_spark):
         pairs = rows_of(overlapping_pairs(sets, Threshold(min_jaccard=0.05)))
     assert len({(id1, id2) for id1, id2, *_ in pairs if id1 < id2}) == len(pairs) == n_pairs
     assert moved.rows < 2.2 * n_pairs
+
+
+def test_matches_travel_without_the_sizes_of_their_sets(spark):
+    rows = spark.range(20_000).selectExpr("pmod(hash(id), 2000) AS id", "id DIV 200 AS member").distinct()
+    own = spark.range(2_000).selectExpr("int(id)", "explode(sequence(0, pmod(hash(id), 20))) AS n")
+    sets = materialize(rows.union(own.selectExpr("id", "-1 - 20 * id - n")))
+    with traffic(spark) as moved:
+        compute(overlapping_pairs(sets, Threshold(min_jaccard=0.05)))
+    n_matches = 100 * math.comb(200, 2)
+    assert moved.bytes < 9 * n_matches
