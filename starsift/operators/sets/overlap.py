@@ -32,6 +32,8 @@ MAX_HELD_MEMBERS = 1_000
 LISTED_MEMBERS = 64
 # A task totals about this many matches at most.
 TASK_MATCHES = 1_000_000
+# A bucket of the stored sets has between about these many rows.
+MIN_BUCKET_ROWS, MAX_BUCKET_ROWS = 10_000, 1_000_000
 # A bound that is computed in floating point is lowered by this share, so that rounding loses no pair.
 _ROUNDING = 1e-9
 
@@ -74,7 +76,7 @@ def _with_popularity(sets: DataFrame) -> DataFrame:
     members = sets.groupBy("member").agg(F.expr("count(*) AS popularity"))
     # After a sort, a retried task counts the same way.
     members = members.sortWithinPartitions("member").withColumn("number", F.monotonically_increasing_id())
-    return materialize(skew_join(sets, members, "member").drop("member").withColumnRenamed("number", "member"))
+    return skew_join(sets, members, "member").drop("member").withColumnRenamed("number", "member")
 
 
 def _cutoffs(rated: DataFrame, threshold: Threshold) -> DataFrame:
@@ -245,14 +247,16 @@ def overlapping_pairs(
     with a focused set are then returned, and ``id1`` is a focused set rather than the lesser one.
     """
     sets = materialize_once(sets)
-    hot_sets, rated = HotKeys(sets, "id"), _with_popularity(sets)
-    cutoffs = _cutoffs(hot_sets.colocate(rated, "id"), threshold)
+    hot_sets, n_rows = HotKeys(sets, "id"), known_row_count(sets)
+    n_buckets = min(sized_partitions(sets, n_rows, MAX_BUCKET_ROWS), n_rows // MIN_BUCKET_ROWS + 1)
+    rated = hot_sets.bucketed(_with_popularity(sets), "id", n_buckets)
+    cutoffs = _cutoffs(rated, threshold)
     if isinstance(focus, DataFrame):
         marks, focus = focus.selectExpr("id", "true AS is_focused"), "is_focused"
         cutoffs = cutoffs.join(marks, "id", "left").fillna({focus: False})
-    numbers = Numbering(cutoffs, known_row_count(sets))
+    numbers = Numbering(cutoffs, n_rows)
     ranked, largest, n_matches = materialize_measuring(
-        hot_sets.join(rated, numbers.table, "id").drop("id").withColumnRenamed("number", "id"),
+        hot_sets.join_bucketed(rated, numbers.table, "id").drop("id").withColumnRenamed("number", "id"),
         "max(IF(popularity <= cutoff, popularity, 0))",
         f"sum(IF(popularity <= cutoff, least(popularity - 1, {BLOCK_ROWS}), 0)) DIV 2",
     )

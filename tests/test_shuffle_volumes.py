@@ -238,3 +238,11 @@ def test_matches_travel_without_the_sizes_of_their_sets(spark):
         compute(overlapping_pairs(sets, Threshold(min_jaccard=0.05)))
     n_matches = 100 * math.comb(200, 2)
     assert moved.bytes < 9 * n_matches
+
+
+def test_ratings_go_to_their_user_once(unmerged_spark):
+    ratings = unmerged_spark.range(20_000).selectExpr("id % 100 AS user_id", "id AS business_id", "3D AS stars")
+    with traffic(unmerged_spark) as moved:
+        compute(fit_user_model(ratings))
+    # Counting the raters of each business and joining these counts are the other two shuffles.
+    assert moved.rows < 3.2 * 20_000
