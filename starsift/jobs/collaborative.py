@@ -16,9 +16,9 @@ from starsift.operators.recommend.correlation import (
     item_model_changes,
 )
 from starsift.operators.recommend.prediction import predict_item_based, predict_user_based
-from starsift.operators.recommend.ratings import PAIR, distinct_pairs, rating_matrix
+from starsift.operators.recommend.ratings import PAIR, RATING_COLUMNS, distinct_pairs, rating_matrix
 from starsift.sources.models import read_similarities, write_similarities
-from starsift.sources.readers import read_numbered_lines, read_pairs, read_review_columns, read_reviews
+from starsift.sources.readers import read_numbered_lines, read_pairs, read_review_columns
 from starsift.sources.versions import KeyedTable
 from starsift.sources.writers import write_json_lines
 from starsift.workspace import already_stored, materialize
@@ -42,7 +42,7 @@ def train_neighbourhood_model(
     The model is complete by default. With ``lsh_bands`` of ``lsh_rows`` values, MinHash proposes the pairs of users.
     """
     _check(kind)
-    ratings = rating_matrix(read_reviews(spark, reviews))
+    ratings = rating_matrix(read_review_columns(spark, reviews, *RATING_COLUMNS))
     if kind == "item_based":
         pairs = fit_item_model(ratings)
     elif lsh_bands is None:
@@ -88,7 +88,8 @@ def item_model_tables(spark: SparkSession, store: str) -> tuple[KeyedTable, Keye
 def store_item_model(spark: SparkSession, reviews: str, store: str) -> DataFrame:
     """Save the ratings and their item-based model as tables that a refresh can update; existing ones are kept."""
     ratings, model = item_model_tables(spark, store)
-    ratings.merge(rating_matrix(read_reviews(spark, reviews)), version=0)
+    if ratings.next_version() == 0:
+        ratings.merge(rating_matrix(read_review_columns(spark, reviews, *RATING_COLUMNS)))
     if model.next_version() == 0:
         model.merge(fit_item_model(already_stored(ratings.read())))
     return model.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import dense_index
-from starsift.operators.recommend.ratings import join_both_sides, mean_stars, rating_matrix
+from starsift.operators.recommend.ratings import RATING_COLUMNS, join_both_sides, mean_stars, rating_matrix
 from starsift.operators.reviews import visits_by_state, visits_in_state
 from starsift.sources.readers import read_businesses, read_review_columns, read_reviews, read_visits
 from starsift.sources.versions import replace_partitions
@@ -45,7 +45,7 @@ def export_user_averages(spark: SparkSession, reviews: str, output: str) -> Data
 
 def export_rating_matrix(spark: SparkSession, reviews: str, output: str) -> DataFrame:
     """Store the latest ratings by gap-free numbers, as the tables users, businesses and matrix."""
-    ratings = materialize(rating_matrix(read_reviews(spark, reviews)))
+    ratings = materialize(rating_matrix(read_review_columns(spark, reviews, *RATING_COLUMNS)))
     users = write_table(dense_index(ratings, "user_id", "user_idx"), f"{output}/users")
     businesses = write_table(dense_index(ratings, "business_id", "business_idx"), f"{output}/businesses")
     indexed = join_both_sides(ratings, users, businesses)

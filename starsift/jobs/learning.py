@@ -10,7 +10,7 @@ from starsift.operators.learning.factors import FactorModel, fit_factors
 from starsift.operators.learning.text_stars import fit_text_model, predict_from_text
 from starsift.operators.recommend.content import business_profiles
 from starsift.operators.recommend.offsets import adjusted_stars
-from starsift.operators.recommend.ratings import PAIR, distinct_pairs, latest_ratings, rating_matrix, split_by_year
+from starsift.operators.recommend.ratings import PAIR, RATING_COLUMNS, distinct_pairs, latest_ratings, rating_matrix, split_by_year
 from starsift.operators.recommend.top_lists import fit_covisit_model, recommend_by_covisits
 from starsift.sources.readers import read_businesses, read_review_columns, read_reviews, read_stopwords
 from starsift.sources.writers import write_table
@@ -59,7 +59,8 @@ def learn_adjusted_stars(spark: SparkSession, reviews: str, output: str, shrinka
 
     ``shrinkage`` pulls every offset towards zero like so many ratings of the overall mean.
     """
-    return write_table(adjusted_stars(rating_matrix(read_reviews(spark, reviews)), shrinkage), output)
+    ratings = rating_matrix(read_review_columns(spark, reviews, *RATING_COLUMNS))
+    return write_table(adjusted_stars(ratings, shrinkage), output)
 
 
 def learn_categories(

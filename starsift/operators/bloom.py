@@ -42,3 +42,13 @@ def without(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
     """An exact anti join on ``columns`` that reads ``rows`` twice, but shuffles only those ``probably_in`` the keys."""
     doubtful, clear = _split(rows, keys := materialize_once(keys), columns)
     return clear.unionByName(doubtful.join(keys, list(columns), "left_anti"))
+
+
+def split_repeated(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Return the ``rows`` that may equal another in ``columns``, and those that certainly do not.
+
+    Only a hash of each row is shuffled, at the price of reading the rows three times.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    repeated, single = _split(hashed, hashed.groupBy("_hash").count().where("count > 1").drop("count"), ["_hash"])
+    return repeated.drop("_hash"), single.drop("_hash")

@@ -19,6 +19,7 @@ from starsift.operators.recommend.evaluation import neighbourhood_errors, top_li
 from starsift.operators.recommend.neighbour_descent import Descent, match_among
 from starsift.operators.recommend.prediction import predict_user_based, predict_with_fallbacks
 from starsift.operators.recommend.profile_tiles import TileSearch
+from starsift.operators.recommend.ratings import rating_matrix
 from starsift.operators.recommend.top_lists import recommend_user_based
 from starsift.operators.sets.minhash import recall_by_hash_count
 from starsift.operators.sets.neighbours import nearest_sets
@@ -246,3 +247,12 @@ def test_ratings_go_to_their_user_once(unmerged_spark):
         compute(fit_user_model(ratings))
     # Counting the raters of each business and joining these counts are the other two shuffles.
     assert moved.rows < 3.2 * 20_000
+
+
+def test_only_pairs_with_several_reviews_are_shuffled_to_find_the_latest(spark, reviews):
+    later = reviews.where("user_id < '04'").withColumns({"date": F.lit("2024-01-01"), "stars": F.lit(2.5)})
+    with traffic(spark) as moved:
+        ratings = rows_of(rating_matrix(reviews.union(later).union(later)))
+    expected = reviews.selectExpr("user_id", "business_id", "IF(user_id < '04', 2.5D, stars)")
+    assert_same_rows(ratings, rows_of(expected))
+    assert not later.isEmpty() and moved.bytes < 50 * 8_000
